@@ -9,12 +9,7 @@ from weektwo.functions.columns import named
 from weektwo.functions.dates import start_of_day
 from weektwo.operators.forest import IS_LEAF
 from weektwo.operators.inputs import is_usable, prepare, purchase_leaks
-from weektwo.operators.metrics import (
-    GATE_COLUMNS,
-    IS_RIGHT,
-    gate_cohorts,
-    holdout_report,
-)
+from weektwo.operators.metrics import GATE_COLUMNS, IS_RIGHT, gate_cohorts, holdout_report
 from weektwo.operators.scoring import Models
 from weektwo.schemas import COHORT, EDITION, INPUTS, LABEL
 from weektwo.settings import Settings, Training, Windows
@@ -41,10 +36,11 @@ def saved_model_holdout(
     report: DataFrame, models: Models, training: Training = Training()
 ) -> DataFrame:
     """Every saved model's accuracy on the dates it was trained for and on all later ones."""
+    side = "IF(install_date <= train_end, 'train', 'test')"
     rows = (
         models.assign(prepare(report), "train_end")
         .where(F.datediff("train_end", "install_date") < training.lookback_days)
-        .selectExpr("*", "IF(install_date <= train_end, 'train', 'test') AS side")
+        .select("*", *named(side=side, n_rows="1", n_retained=LABEL))
     )
     scores = holdout_report(models.forest.predict(rows))
     every_model = models.catalog.select("model_id").join(scores, "model_id", "left")

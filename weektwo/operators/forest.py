@@ -33,8 +33,8 @@ def descend(rows: DataFrame, depth: int) -> DataFrame:
     steps = [f"array({', '.join(f'double({name})' for name in INPUTS)}) AS _inputs"]
     at = "_root"
     for step in range(depth):
-        goes_left = f"_inputs[_tested[{at}]] <= _threshold[{at}]"
-        steps.append(f"IF({goes_left}, _left[{at}], _right[{at}]) AS _step{step}")
+        goes_left = f"get(_inputs, get(_tested, {at})) <= get(_threshold, {at})"
+        steps.append(f"get(IF({goes_left}, _left, _right), {at}) AS _step{step}")
         at = f"_step{step}"
     return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{at} AS _at")
 
@@ -59,7 +59,7 @@ class Forest:
         """Add `LEAF_COLUMNS` from the tree that each row's `model_id` names; null without one."""
         walked = descend(rows.join(self.lookup(self._packed()), "model_id", "left"), self.depth)
         too_deep = f"raise_error('a tree is more than {self.depth} splits deep')"
-        leaf = f"IF(_at IS NULL, NULL, coalesce(_leaves[_at], {too_deep}))"
+        leaf = f"IF(_at IS NULL, NULL, coalesce(get(_leaves, _at), {too_deep}))"
         # The generator also keeps later filters from being pushed into the walk, where each
         # step would be copied into the next.
         return walked.selectExpr(*rows.columns, f"inline(array({leaf}))")

@@ -96,14 +96,18 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return auc_from_counts(scored.groupBy(*by, "probability").agg(*label_counts()), by)
 
 
-def holdout_report(scored: DataFrame, weight: str = "1") -> DataFrame:
-    """Each model's accuracy on the `train` and `test` side, and the gap that shows overfitting."""
+def holdout_report(scored: DataFrame) -> DataFrame:
+    """Each model's accuracy on the `train` and `test` side, and the gap that shows overfitting.
 
-    def count(side: str, condition: str = "true") -> str:
-        return f"sum(IF(side = '{side}' AND {condition}, {weight}, 0))"
+    A scored row stands for `n_rows` players, of whom `n_retained` came back.
+    """
+
+    def count(side: str, amount: str = "n_rows") -> str:
+        return f"sum(IF(side = '{side}', {amount}, 0))"
 
     def accuracy(side: str) -> str:
-        return f"try_divide({count(side, IS_RIGHT)}, {count(side)})"
+        n_right = f"IF({PREDICTION} = 1, n_retained, n_rows - n_retained)"
+        return f"try_divide({count(side, n_right)}, {count(side)})"
 
     report = named(
         n_train=count("train"),
