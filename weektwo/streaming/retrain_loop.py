@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from weektwo.operators.inputs import prepare
 from weektwo.operators.metrics import cell_counts, quality_gate
-from weektwo.operators.scoring import with_predictions
-from weektwo.plans.maintenance import score_stored_rows
 from weektwo.plans.retraining import Cohort, retrain
 from weektwo.schemas import BIGINT, BOOLEAN, COHORT, DATE, DOUBLE, EDITION, INT, STRING, schema_of
 from weektwo.settings import Scope, Settings
@@ -67,14 +65,13 @@ class RetrainLoop(StreamJob):
         due = self._due(today) if today else None
         if due is None:
             return
-        rows = with_predictions(self._live.report.cohorts(due), self._store.models())
-        self._report.replace_cohorts(due, rows)
+        self._report.replace_cohorts(due, self._live.report.cohorts(due))
         self._judge(due, today)
         training = self._settings.training
         history = replace(due, start=due.start - timedelta(training.lookback_days))
         failing = self._failing(today)
-        if retrain(self._report.cohorts(history), self._store, failing, training).published:
-            score_stored_rows(self._report, self._store.models(), due)
+        retrain(self._report.cohorts(history), self._store, failing, training)
+        self._write_back(due)
         self._clock_log.record({"today": today})
 
     def decisions(self) -> DataFrame:
@@ -113,6 +110,21 @@ class RetrainLoop(StreamJob):
         verdicts = quality_gate(cells, self._settings.gate).withColumn("judged_on", F.lit(today))
         self.verdicts.append_new(verdicts, COHORT)
 
+    def _write_back(self, due: Scope) -> None:
+        """Score a judged cohort with the model it ended up with, and the others with the latest."""
+        models = self._store.models()
+        decided = self.decisions().selectExpr(*COHORT, "nvl(retrained_version, model_version) own")
+        versions = models.forest.lookup(models.catalog.select(*EDITION, "model_version", "model_id"))
+        rows = (
+            models.latest()
+            .assign(prepare(self._report.cohorts(due)), "model_version")
+            .drop("model_id")
+            .join(decided.where(due.holds()), COHORT, "left")
+            .withColumn("model_version", F.expr("IF(own > 0, own, model_version)"))
+            .join(versions, [*EDITION, "model_version"])
+        )
+        self._report.write_predictions(due, models.forest.predict(rows))
+
     def _failing(self, today: date) -> list[Cohort]:
         """Each edition's newest cohort, if it failed today and has not led to a model yet."""
         wanted = "NOT passed AND retrained_version IS NULL"
