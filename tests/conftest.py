@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import awkward_tables, write_tables
-from weektwo.session import local_session
+from weektwo.session import LOCAL_JVM_OPTIONS, local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
-    jvm = "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    jvm = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1"
     config = {
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.driver.extraJavaOptions": f"{jvm} -Dderby.system.home={scratch}",

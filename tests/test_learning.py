@@ -16,7 +16,7 @@ from tests.made_up import report_frame, report_row
 from weektwo.learning import challengers, experiments, growth, splits
 from weektwo.learning.tuning import fold_examples, tune
 from weektwo.operators.inputs import prepare, tally
-from weektwo.operators.sampling import split_by_date, split_train_test, stratified_folds
+from weektwo.operators.sampling import split_by_date, split_train_test, tally_by_fold
 from weektwo.queries import training as queries
 from weektwo.queries.snapshot import Snapshot
 from weektwo.queries.sql import expected_sql
@@ -109,7 +109,8 @@ def test_tuning_agrees_with_fitting_every_candidate_on_every_fold(spark, awkward
     folds = defaultdict(list)
     for example in fold_examples(rows, training).collect():
         labels = [int(n < example.n_retained) for n in range(example.n_rows)]
-        folds[example.fold] += [example.asDict() | {LABEL: label} for label in labels]
+        part = example.fold if example.side == "train" else None
+        folds[part] += [example.asDict() | {LABEL: label} for label in labels]
     test = folds.pop(None)
     train = [row for fold in folds.values() for row in fold]
 
@@ -268,10 +269,14 @@ def test_folds_are_even_in_every_stratum(spark, sample_dir):
         assert sum(sizes) == stratum_size and max(sizes) - min(sizes) <= 1
 
 
-def test_folds_do_not_depend_on_the_row_order(spark):
+def test_tallied_folds_are_even_and_do_not_depend_on_the_row_order(spark):
     rows = [report_row(n % 150, retained=n % 3 == 0, level_max=n % 4) for n in range(200)]
+    rows += [rows[0]] * 101
     dealt = [
-        tuples(stratified_folds(prepare(report_frame(spark, order)).repartition(parts), [LABEL]))
+        tally_by_fold(prepare(report_frame(spark, order)).repartition(parts), [], Training())
         for order, parts in ((rows, 1), (random.Random(1).sample(rows, len(rows)), 5))
     ]
-    assert_same_rows(*dealt)
+    assert_same_rows(*map(tuples, dealt))
+    sizes = tuples(dealt[0].groupBy("fold").sum("n_rows", "n_retained"))
+    assert sorted(retained for _, _, retained in sizes) == [33, 33, 34, 34, 34]
+    assert sorted(n_rows - retained for _, n_rows, retained in sizes) == [26, 26, 27, 27, 27]

@@ -34,7 +34,7 @@ FRESH = [report_row(9, load_days=5)]
 @pytest.fixture
 def table(spark, tmp_path):
     table = ReportTable(spark, str(tmp_path / "report"))
-    assert table.append(report_frame(spark, STALE + OTHERS)) == 6
+    assert table.append(report_frame(spark, STALE + OTHERS)) == (6, {str(DAY), str(NEXT_DAY)})
     return table
 
 
@@ -87,7 +87,7 @@ def test_a_prediction_reaches_only_its_own_install(spark, table):
 def test_rows_that_do_not_fit_are_not_appended(spark, table):
     with pytest.raises(SchemaError, match="load_days is double"):
         table.append(report_frame(spark, FRESH).withColumn("load_days", F.lit(1.5)))
-    assert table.append(report_frame(spark, [])) == 0
+    assert table.append(report_frame(spark, [])) == (0, set())
     assert_holds(table, STALE + OTHERS)
 
 

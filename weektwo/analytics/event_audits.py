@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weektwo.functions.columns import named, stamped, total
+from weektwo.functions.columns import named, total
 from weektwo.functions.dates import seconds_between, within
+from weektwo.functions.last_known import stamped
 from weektwo.operators.events import EventTables, normalize_events, return_events, scan_events
 from weektwo.operators.installs import PLAIN_LANGUAGE, STORE_PLATFORM
 from weektwo.operators.joins import join_days

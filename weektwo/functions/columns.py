@@ -2,30 +2,16 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def named(**columns: Column | str) -> list[Column]:
     """Columns named by keyword, for `select` and `agg`. Text is read as a SQL expression."""
-    return [(F.expr(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()]
-
-
-def constant_array(values: Iterable[float], element_type: str) -> Column:
-    """An array of numbers that Spark folds into a single literal, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def stamped(value: str, ts: str = "ts") -> Column:
-    """A value with its time, or null without a value.
-
-    The `max` of these is the last known value, the greater one on equal times. Unlike a
-    window it is combined map-side, and a maximum can be merged again with later ones.
-    """
-    return F.expr(f"IF({value} IS NULL, NULL, struct({ts} AS ts, {value} AS value))")
+    return [
+        F.expr(f"{column} AS `{name}`") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]
 
 
 def total(amount: Column | str, where: Column | None = None) -> Column:

@@ -10,24 +10,33 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 from itertools import batched, islice
+from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from weektwo.functions.columns import constant_array
 from weektwo.learning.splits import BLOCK_WIDTH, GINI_TOLERANCE, best_cuts, value_counts
 from weektwo.learning.tree import ROOT, Node, Tree
 from weektwo.operators.forest import Forest, descend
 from weektwo.operators.inputs import summed_counts
-from weektwo.schemas import INPUTS, NODE_SCHEMA
+from weektwo.schemas import BIGINT, DOUBLE, INPUTS, INT, NODE_SCHEMA, schema_of
 from weektwo.session import small_frame
 from weektwo.settings import Limits
 from weektwo.sources.folders import materialized
 
-# Bounds the nodes that travel with one pass and the cuts that come back from it.
+# Bounds the nodes that are broadcast for one pass and the cuts that come back from it.
 TREES_PER_PASS = 128
 
-NodeId = tuple[int, int]
+_LAYOUT_SCHEMA = schema_of(
+    model_id=BIGINT,
+    _root=INT,
+    _tested=ArrayType(INT),
+    _threshold=ArrayType(DOUBLE),
+    _left=ArrayType(INT),
+    _right=ArrayType(INT),
+    _open=ArrayType(ArrayType(INT)),
+)
 
 
 def grow_trees(examples: DataFrame, limits: Limits) -> dict[int, Tree]:
@@ -45,7 +54,7 @@ def grow_trees(examples: DataFrame, limits: Limits) -> dict[int, Tree]:
         in_blocks = any(size > BLOCK_WIDTH for *_, size in roots) and _has_wide_input(table)
         for batch in batched(trees.items(), TREES_PER_PASS):
             for depth in range(limits.max_depth):
-                if not _add_level(table, dict(batch), depth, limits.max_leaf_nodes, in_blocks):
+                if not _add_level(table, dict(batch), depth, limits, in_blocks):
                     break
     return trees
 
@@ -68,66 +77,52 @@ def _has_wide_input(examples: DataFrame) -> bool:
 
 
 def _add_level(
-    examples: DataFrame, trees: dict[int, Tree], depth: int, leaf_cap: int | None, in_blocks: bool
+    examples: DataFrame, trees: dict[int, Tree], depth: int, limits: Limits, in_blocks: bool
 ) -> bool:
     """Split the open leaves at `depth`, and say whether any could be split."""
-    open_leaves = [
-        (model_id, number)
+    layouts = [
+        _layout(model_id, tree, open_leaves)
         for model_id, tree in trees.items()
-        for number in _open_leaves(tree, depth, leaf_cap)
+        if (open_leaves := _open_leaves(tree, depth, limits.max_leaf_nodes))
     ]
-    if not open_leaves:
+    if not layouts:
         return False
-    candidates: dict[int, list[Row]] = defaultdict(list)
-    routed = _route(examples, trees, open_leaves, depth)
-    for cut in best_cuts(routed, ["leaf"], in_blocks).collect():
-        candidates[cut.leaf].append(cut)
-    for leaf, cuts in candidates.items():
+    packed = F.broadcast(small_frame(examples.sparkSession, layouts, _LAYOUT_SCHEMA))
+    # Every level walks the same number of steps, so its code is generated and compiled once.
+    walked = descend(examples.join(packed, "model_id"), limits.max_depth - 1)
+    routed = walked.selectExpr(*examples.columns, "explode(get(_open, _at)) AS node_no")
+
+    candidates: dict[tuple[int, int], list[Row]] = defaultdict(list)
+    for cut in best_cuts(routed, ["model_id", "node_no"], in_blocks).collect():
+        candidates[cut.model_id, cut.node_no].append(cut)
+    for (model_id, number), cuts in candidates.items():
         good_enough = min(cut.gini for cut in cuts) + GINI_TOLERANCE
         tied = (cut for cut in cuts if cut.gini <= good_enough)
         best = min(tied, key=lambda cut: (cut.input_no, cut.threshold))
         left = Node(best.n_left - best.retained_left, best.retained_left)
-        model_id, number = open_leaves[leaf]
         trees[model_id].split(number, INPUTS[best.input_no], best.threshold, left)
     return bool(candidates)
 
 
-def _open_leaves(tree: Tree, depth: int, leaf_cap: int | None) -> list[int]:
+def _open_leaves(tree: Tree, depth: int, leaf_cap: int | None) -> set[int]:
     """The impure leaves at `depth` that growth can reach before it runs out of leaves.
 
     Deeper splits only add competition, so a leaf that misses the cut now misses it for good.
     """
     level = next(islice(tree.cut(depth, leaf_cap).levels(), depth, None), [])
-    return [number for number in level if tree.nodes[number].impurity > 0]
-
-
-def _route(
-    examples: DataFrame, trees: dict[int, Tree], open_leaves: list[NodeId], depth: int
-) -> DataFrame:
-    """The examples that reach an open leaf, with that leaf's index as `leaf`."""
-    # Open leaves are laid out first, so that their position is their index.
-    everything = ((model_id, number) for model_id, tree in trees.items() for number in tree.nodes)
-    position = {key: at for at, key in enumerate(dict.fromkeys([*open_leaves, *everything]))}
-    tested, thresholds, lefts, rights = [], [], [], []
-    for model_id, number in position:
-        node = trees[model_id].nodes[number]
-        left, right = node.children or (number, number)
-        tested.append(INPUTS.index(node.feature) if node.children else 0)
-        thresholds.append(node.threshold)
-        lefts.append(position[model_id, left])
-        rights.append(position[model_id, right])
-    roots = F.map_from_arrays(
-        constant_array(trees, "bigint"),
-        constant_array((position[model_id, ROOT] for model_id in trees), "int"),
-    )
-    layout = {
-        "_root": roots[F.col("model_id")],
-        "_tested": constant_array(tested, "int"),
-        "_threshold": constant_array(thresholds, "double"),
-        "_left": constant_array(lefts, "int"),
-        "_right": constant_array(rights, "int"),
+    return {number for number in level if tree.nodes[number].impurity > 0}
+
+
+def _layout(model_id: int, tree: Tree, open_leaves: set[int]) -> dict[str, Any]:
+    """The tree as `descend` reads it. `_open` lists a node's own number if it is to be split."""
+    position = {number: at for at, number in enumerate(tree.nodes)}
+    nodes = list(tree.nodes.values())
+    return {
+        "model_id": model_id,
+        "_root": position[ROOT],
+        "_tested": [INPUTS.index(node.feature) if node.children else 0 for node in nodes],
+        "_threshold": [node.threshold for node in nodes],
+        "_left": [position.get(node.left_no, at) for at, node in enumerate(nodes)],
+        "_right": [position.get(node.right_no, at) for at, node in enumerate(nodes)],
+        "_open": [[number] if number in open_leaves else [] for number in tree.nodes],
     }
-    walked = descend(examples.withColumns(layout), depth)
-    # As a generator rather than a filter, the test is not pushed down into the walk.
-    leaf = f"explode(IF(_at < {len(open_leaves)}, array(_at), NULL)) AS leaf"
-    return walked.selectExpr(*examples.columns, leaf)

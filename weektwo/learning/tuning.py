@@ -18,10 +18,10 @@ from pyspark.sql.types import ArrayType
 from weektwo.functions.columns import named
 from weektwo.learning.growth import forest_of, grow_trees
 from weektwo.learning.tree import Tree
-from weektwo.operators.inputs import summed_counts, tally
+from weektwo.operators.inputs import summed_counts
 from weektwo.operators.metrics import auc_from_counts, holdout_report
-from weektwo.operators.sampling import stratified_folds
-from weektwo.schemas import BIGINT, DOUBLE, INPUTS, INSTALL, INT, LABEL, schema_of
+from weektwo.operators.sampling import tally_by_fold
+from weektwo.schemas import BIGINT, DOUBLE, INT, schema_of
 from weektwo.session import small_frame
 from weektwo.settings import Limits, Training
 from weektwo.sources.folders import materialized
@@ -58,11 +58,8 @@ class Finalist:
 
 
 def fold_examples(rows: DataFrame, training: Training) -> DataFrame:
-    """Tally prepared rows by their `study`, their `side` and, if they train, a stratified fold."""
-    rows = rows.select("study", "side", *INSTALL, *INPUTS, LABEL)
-    dealt = stratified_folds(rows.where("side = 'train'"), ["study", LABEL], training)
-    both = dealt.unionByName(rows.where("side = 'test'"), allowMissingColumns=True)
-    return tally(both, ["study", "side", "fold"])
+    """Tally prepared rows by their `study`, their `side` and a stratified `fold`."""
+    return tally_by_fold(rows, ["study", "side"], training)
 
 
 def grid_search(examples: DataFrame, training: Training) -> Search:

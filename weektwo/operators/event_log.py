@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weektwo.functions.columns import named, stamped
+from weektwo.functions.columns import named
+from weektwo.functions.last_known import stamped
 from weektwo.operators.events import EVENT
 from weektwo.operators.joins import join_days, observation_join
 from weektwo.schemas import INSTALL, PLAYER, REPORT_SCHEMA

@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from weektwo.schemas import PLAYER
 from weektwo.settings import Days, Windows
 
+# About 100 MB as a broadcast table of ids.
+MAX_BROADCAST_USERS = 4_000_000
+
+
+def narrow_to_users(events: DataFrame, installs: DataFrame) -> DataFrame:
+    """Drop other users' events during the scan, if a count shows the installs to be few.
+
+    This only saves work. With many installs, all events are left to the join that follows.
+    """
+    users = installs.select("user_id")
+    if users.count() > MAX_BROADCAST_USERS:
+        return events
+    return events.join(F.broadcast(users), "user_id", "left_semi")
+
 
 def join_events(events: DataFrame, installs: DataFrame, days: Days) -> DataFrame:
     """Join single events to installs, adding `day_no`.

@@ -10,43 +10,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weektwo.functions.columns import named, stamped, total
+from weektwo.functions.columns import named, total
 from weektwo.functions.dates import within
+from weektwo.functions.last_known import pack, stamped, unpack
 from weektwo.operators.events import normalize_events, return_events, scan_events
 from weektwo.operators.installs import select_cohort
-from weektwo.operators.joins import join_days
+from weektwo.operators.joins import join_days, narrow_to_users
 from weektwo.schemas import INSTALL, PLAYER, REPORT_SCHEMA
 from weektwo.settings import Scope, Windows
 from weektwo.sources.tables import GameTables
 
-_DAY = [*PLAYER, "event_date", "challenge_date"]
+_DAY = [*PLAYER, "event_date", "challenge_date", "name", "balance_band"]
 # Challenge plays are counted, so they keep their identity until repeats have been merged.
 _FACT = [*_DAY, "is_challenge", "challenge_ts", "challenge_level"]
 _MERGES = {
     "is_counted": "bool_or(is_counted)",
     "first_ts": "min(first_ts)",
+    "last_ts": "max(last_ts)",
     "level_max": "max(level_max)",
-    "last_balance": "max(last_balance)",
-    "last_tap": "max(last_tap)",
+    "balance_code": "max(balance_code)",
 }
 
 
 def event_facts(returns: DataFrame) -> DataFrame:
     """What each return event contributes to the report."""
     is_challenge = "source = 'challenge_play_levels'"
-    return returns.select(
-        *_DAY,
-        *named(
-            is_challenge=is_challenge,
-            challenge_ts=f"IF({is_challenge}, ts, NULL)",
-            challenge_level=f"IF({is_challenge}, level, NULL)",
-            is_counted="is_counted",
-            first_ts="ts",
-            level_max="IF(source = 'play_levels', level, NULL)",
-            last_balance=stamped("coin_after"),
-            last_tap=stamped("name"),
-        ),
+    band, code = pack("coin_after")
+    derived = named(
+        is_challenge=is_challenge,
+        challenge_ts=f"IF({is_challenge}, ts, NULL)",
+        challenge_level=f"IF({is_challenge}, level, NULL)",
+        first_ts="ts",
+        last_ts="ts",
+        level_max="IF(source = 'play_levels', level, NULL)",
+        balance_band=band,
+        balance_code=code,
     )
+    return returns.select(*PLAYER, "event_date", "challenge_date", "name", "is_counted", *derived)
 
 
 def merge_facts(facts: DataFrame) -> DataFrame:
@@ -54,10 +54,17 @@ def merge_facts(facts: DataFrame) -> DataFrame:
     return facts.groupBy(_FACT).agg(*named(**_MERGES))
 
 
+def with_last_values(facts: DataFrame) -> DataFrame:
+    """Add `last_balance` and `last_tap`, which can be compared across dates."""
+    balance, tap = unpack("balance_band", "balance_code"), stamped("name", "last_ts")
+    return facts.withColumns({"last_balance": balance, "last_tap": tap})
+
+
 def daily_facts(facts: DataFrame) -> DataFrame:
-    """One row per player, date and challenge played, with `challenge_games` distinct plays."""
+    """A few rows per player and date, with distinct challenge plays as `challenge_games`."""
     once = facts.where("NOT is_challenge").unionByName(merge_facts(facts.where("is_challenge")))
-    return once.groupBy(_DAY).agg(*named(**_MERGES, challenge_games="count(challenge_date)"))
+    merged = named(**_MERGES, challenge_games="count(challenge_date)")
+    return with_last_values(once.groupBy(_DAY).agg(*merged))
 
 
 def feature_columns(observed: Column) -> list[Column]:
@@ -104,8 +111,11 @@ def build_report(
     tables: GameTables, scope: Scope = Scope(), windows: Windows = Windows()
 ) -> DataFrame:
     """The report rows of every cohort in scope, from the eight raw tables."""
-    installs = select_cohort(tables.installs(), scope)
-    return report_from_facts(read_facts(tables, scope, windows), installs, windows)
+    facts, installs = read_facts(tables, scope, windows), select_cohort(tables.installs(), scope)
+    # Over a short span of install dates, most events in reach belong to other cohorts.
+    if scope.start and scope.end and (scope.end - scope.start).days <= windows.both.last:
+        facts = narrow_to_users(facts, tables.installs().where(scope.holds()))
+    return report_from_facts(facts, installs, windows)
 
 
 def daily_feature_snapshots(

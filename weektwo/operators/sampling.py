@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weektwo.functions.columns import named
 from weektwo.operators.ordering import running_totals
-from weektwo.schemas import INSTALL, LABEL
+from weektwo.schemas import INPUTS, INSTALL, LABEL
 from weektwo.settings import Training
 
 # A stratum is dealt in 4,096 blocks, told apart by the top bits of the hash.
@@ -20,6 +21,10 @@ def _draw(purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *INSTALL)
 
 
+def _block(training: Training) -> Column:
+    return F.shiftright(_draw("folds", training.seed), 64 - _BLOCK_BITS)
+
+
 def labelled_installs(prepared: DataFrame) -> DataFrame:
     """One row per install, retained if any of its rows is."""
     return prepared.groupBy(INSTALL).agg(F.max(LABEL).alias(LABEL))
@@ -32,18 +37,38 @@ def split_train_test(rows: DataFrame, training: Training = Training()) -> DataFr
 
 
 def stratified_folds(
-    rows: DataFrame, strata: Sequence[str], training: Training = Training()
+    installs: DataFrame, strata: Sequence[str], training: Training = Training()
 ) -> DataFrame:
-    """Add `stratum_size` and `fold`; within a stratum, fold sizes differ by at most one.
+    """Add `stratum_size` and `fold` to distinct installs.
 
-    Rows are dealt out in the order of their hash, so the result does not depend on the row
-    order or the file layout.
+    They are dealt out in the order of their hash. Within a stratum, fold sizes therefore differ
+    by at most one, and nothing depends on the row order or the file layout.
     """
-    order = ["_draw", *(column for column in rows.columns if column not in strata)]
-    drawn = rows.withColumns({"_draw": _draw("folds", training.seed), "_n": F.lit(1)})
-    dealt = running_totals(drawn, strata, order, ["_n"], F.shiftright("_draw", 64 - _BLOCK_BITS))
+    drawn = installs.withColumns({"_draw": _draw("folds", training.seed), "_n": F.lit(1)})
+    dealt = running_totals(drawn, strata, ["_draw", *INSTALL], ["_n"], _block(training))
     return dealt.selectExpr(
-        *rows.columns, "_n_total AS stratum_size", f"int(_n_before % {training.folds}) AS fold"
+        *installs.columns, "_n_total AS stratum_size", f"int(_n_before % {training.folds}) AS fold"
+    )
+
+
+def tally_by_fold(prepared: DataFrame, by: Sequence[str], training: Training) -> DataFrame:
+    """Like `tally`, with each group's rows of each label dealt evenly into a `fold`.
+
+    Rows of one block with equal inputs are counted first and dealt by arithmetic, so that a
+    mass of copies never has to be sorted.
+    """
+    folds, strata = training.folds, [*by, LABEL]
+    piles = (
+        prepared.groupBy(*strata, *INPUTS, _block(training).alias("block"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("_draw", F.xxhash64("block", *INPUTS))
+    )
+    share = f"(n - turn + {folds - 1}) DIV {folds}"
+    return (
+        running_totals(piles, strata, ["block", "_draw", *INPUTS], ["n"], F.col("block"))
+        .withColumn("turn", F.expr(f"explode(sequence(0, least(n, {folds}) - 1))"))
+        .groupBy(*by, F.expr(f"int((n_before + turn) % {folds}) AS fold"), *INPUTS)
+        .agg(*named(n_rows=f"sum({share})", n_retained=f"sum({LABEL} * ({share}))"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weektwo.operators.events import normalize_events, player_days, return_events, scan_events
 from weektwo.operators.installs import select_cohort
-from weektwo.operators.joins import join_days
+from weektwo.operators.joins import join_days, narrow_to_users
 from weektwo.operators.report import event_facts, report_from_facts
 from weektwo.operators.scoring import Models, with_predictions
 from weektwo.schemas import BUILT_COLUMNS, INSTALL, REPORT_SCHEMA, STRING, schema_of
@@ -79,10 +79,11 @@ class LateArrivals:
             return self._read_changes()
         scope = Scope(start=date.fromisoformat(dates[0]), end=date.fromisoformat(dates[-1]))
         events = scan_events(self._events.where(_received_before(until)), scope, self._windows)
+        facts = event_facts(narrow_to_users(events, installs))
         values = F.struct(*BUILT_COLUMNS)
         stored = self._report.read(dates).select(*INSTALL, values.alias("stored"))
         return (
-            report_from_facts(event_facts(events), installs, self._windows)
+            report_from_facts(facts, installs, self._windows)
             .join(stored, INSTALL, "left")
             .where(~values.eqNullSafe(F.col("stored")))
             .selectExpr(*REPORT_SCHEMA.names, "IF(stored IS NULL, 'inserted', 'updated') AS action")

@@ -27,7 +27,8 @@ def append_missing_cohorts(
     scope = Scope(end=windows.last_predictable(today))
     stored = report.cohorts(scope).select(COHORT).distinct()
     missing = select_cohort(tables.installs(), scope).join(stored, COHORT, "left_anti")
-    return report.append(report_from_facts(read_facts(tables, scope, windows), missing, windows))
+    rows = report_from_facts(read_facts(tables, scope, windows), missing, windows)
+    return report.append(rows).n_rows
 
 
 def score_stored_rows(report: ReportTable, models: Models, scope: Scope = Scope()) -> None:

@@ -166,8 +166,8 @@ class Refresh:
 
     def _write_back(self, span: Scope, outcomes: list[Outcome]) -> None:
         chosen = small_frame(self._report.spark, map(asdict, outcomes), OUTCOME_SCHEMA)
-        rows = prepare(self._report.cohorts(span))
-        rows = rows.join(chosen.select("install_date", "model_id"), "install_date")
+        one_per_date = F.broadcast(chosen.select("install_date", "model_id"))
+        rows = prepare(self._report.cohorts(span)).join(one_per_date, "install_date")
         self._report.write_predictions(span, self._store.models().forest.predict(rows))
 
     def _model_fields(self) -> dict:

@@ -9,6 +9,7 @@ from datetime import date
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weektwo.learning.tuning import tune
 from weektwo.operators.inputs import prepare
@@ -75,9 +76,10 @@ def training_history(
         for study, scope in enumerate(scopes)
     )
     all_dates = Scope(start=min(s.start for s in scopes), end=max(s.end for s in scopes))
+    one_per_cohort = F.broadcast(small_frame(report.sparkSession, records, _HISTORY_SCHEMA))
     return (
         report.where(all_dates.holds())
-        .join(small_frame(report.sparkSession, records, _HISTORY_SCHEMA), EDITION)
+        .join(one_per_cohort, EDITION)
         .where("install_date BETWEEN window_start AND window_end")
         .select(*report.columns, "study")
     )

@@ -83,14 +83,16 @@ FACT_SCHEMA = schema_of(
     PLAYER_SCHEMA,
     event_date=DATE,
     challenge_date=DATE,
+    name=STRING,
+    balance_band=BIGINT,
     is_challenge=BOOLEAN,
     challenge_ts=TIMESTAMP,
     challenge_level=INT,
     is_counted=BOOLEAN,
     first_ts=TIMESTAMP,
+    last_ts=TIMESTAMP,
     level_max=INT,
-    last_balance=schema_of(ts=TIMESTAMP, value=BIGINT),
-    last_tap=schema_of(ts=TIMESTAMP, value=STRING),
+    balance_code=BIGINT,
 )
 
 PLAY = [*PLAYER, "ts", "level", "coin_after"]

@@ -16,12 +16,16 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-# Suits one machine running many short jobs. A cluster brings its own configuration.
+# These suit one machine running many short jobs. A cluster brings its own configuration.
+LOCAL_JVM_OPTIONS = (
+    "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 _LOCAL_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "12g",
-    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.artifact.isolation.enabled": "false",

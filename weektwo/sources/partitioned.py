@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weektwo.functions.columns import named
 from weektwo.schemas import conform
 from weektwo.session import small_frame
 from weektwo.sources.folders import Folder, materialized
@@ -18,6 +20,11 @@ _READY = "ready.json"
 _APPLIED = "applied.json"
 
 
+class Written(NamedTuple):
+    n_rows: int
+    partitions: set[str]
+
+
 class PartitionedTable:
     """Plain Hive-style Parquet, partitioned by one date or integer column that is never null.
 
@@ -51,23 +58,22 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(self.schema.names)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add `rows` and return how many there were."""
-        writer, written = self._writer(rows)
-        writer.mode("append").parquet(self.folder.path)
-        return written.get["n_rows"]
+    def append(self, rows: DataFrame) -> Written:
+        return self._write(rows, "append")
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add those `rows` whose key is not stored yet, a null being equal to a null.
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> set[str]:
+        """Add those `rows` whose key is not stored yet, and return the partitions of all `rows`.
 
-        The key must decide the partition. The stored side is first cut down to the matching
-        keys, so a small batch is joined without shuffling the partitions it is checked against.
+        The key must decide the partition; a null equals a null. The stored side is first cut
+        down to matching keys, so a small batch does not shuffle the partitions it is checked in.
         """
         if not self.partitions():
-            return self.append(rows)
+            return self.append(rows).partitions
         with materialized(rows) as batch:
-            known = _filter_by_key(self.read(self.partitions_of(batch)), batch, key, "left_semi")
-            return self.append(_filter_by_key(batch, known, key, "left_anti"))
+            partitions = self.partitions_of(batch)
+            known = _filter_by_key(self.read(partitions), batch, key, "left_semi")
+            self.append(_filter_by_key(batch, known, key, "left_anti"))
+        return partitions
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Overwrite the partitions that `rows` fall into, and empty the rest of `partitions`.
@@ -75,10 +81,8 @@ class PartitionedTable:
         Old files give way only once all new ones are written. `rows` must not come from this
         table, so that a stopped job can always compute them again; otherwise use `rewrite`.
         """
-        writer, written = self._writer(rows)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
-        untouched = self.partitions().difference(written.get["partitions"].split(","))
-        for partition in untouched.intersection(partitions):
+        stored = self.partitions().intersection(partitions)
+        for partition in stored - self._write(rows, "overwrite").partitions:
             self.read([]).drop(self.column).write.parquet(self._path_of(partition), "overwrite")
 
     def rewrite(
@@ -122,15 +126,16 @@ class PartitionedTable:
     def _path_of(self, partition: str) -> str:
         return f"{self.folder.path}/{self.column}={partition}"
 
-    def _writer(self, rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
+    def _write(self, rows: DataFrame, mode: str) -> Written:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = conform(rows, self.schema, self.folder.path).hint("rebalance", self.column)
-        written = Observation()
-        partitions = F.array_join(F.collect_set(self.column).cast("array<string>"), ",")
-        observed = balanced.observe(
-            written, F.count("*").alias("n_rows"), partitions.alias("partitions")
-        )
-        return observed.write.partitionBy(self.column), written
+        seen = Observation()
+        partitions = f"array_join(CAST(collect_set({self.column}) AS ARRAY<STRING>), ' ')"
+        observed = balanced.observe(seen, *named(n_rows="count(*)", partitions=partitions))
+        writer = observed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, mode, partitionBy=self.column)
+        totals = seen.get
+        return Written(totals["n_rows"], set(totals["partitions"].split()))
 
     def _apply(self, staged: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{staged.path}/rows")

@@ -36,8 +36,8 @@ class DailyActivity(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         plays = counted_events(batch).select(PLAY_SCHEMA.names)
-        self.plays.append_new(plays.distinct(), PLAY)
-        self.counts.upsert(self._count(self.plays.read(self.plays.partitions_of(plays))), _DAY)
+        dates = self.plays.append_new(plays.distinct(), PLAY)
+        self.counts.upsert(self._count(self.plays.read(dates)), _DAY)
 
     def current(self) -> DataFrame:
         return self.counts.read().drop("month")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weektwo.operators.events import return_events, scan_events
-from weektwo.operators.joins import join_events
+from weektwo.operators.joins import join_events, narrow_to_users
 from weektwo.operators.report import event_facts, merge_facts, report_from_facts
-from weektwo.schemas import DATE, FACT_SCHEMA, INSTALL, schema_of
+from weektwo.schemas import BIGINT, DATE, FACT_SCHEMA, INSTALL, schema_of
 from weektwo.settings import Windows
 from weektwo.sources.folders import materialized
 from weektwo.sources.report_table import ReportTable
 from weektwo.streaming.runner import StreamJob
 
+_STORED_FACTS = schema_of(FACT_SCHEMA, batch_id=BIGINT, install_date=DATE)
+
 
 class LiveReport(StreamJob):
     """Keeps `report` equal to a batch build over all events seen, for the given installs.
@@ -27,13 +30,15 @@ class LiveReport(StreamJob):
     ) -> None:
         super().__init__(spark, path)
         self._installs, self._windows = installs, windows
-        self.facts = self._table("facts", schema_of(FACT_SCHEMA, install_date=DATE), "install_date")
+        self.facts = self._table("facts", _STORED_FACTS, "install_date")
         self.report = ReportTable(spark, f"{path}/report")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         facts = merge_facts(event_facts(scan_events(return_events(batch))))
-        with materialized(join_events(facts, self._installs, self._windows.both)) as arrived:
-            self.facts.append(arrived)
-            touched = arrived.select(self._installs.columns).distinct()
-            known = self.facts.read(self.facts.partitions_of(arrived)).drop("install_date")
-            self.report.upsert(report_from_facts(known, touched, self._windows), INSTALL)
+        arrived = join_events(facts, self._installs.select(INSTALL), self._windows.both)
+        written = self.facts.append(arrived.withColumn("batch_id", F.lit(batch_id)))
+        stored = self.facts.read(written.partitions)
+        touched = stored.where(F.col("batch_id") == batch_id).select(INSTALL).distinct()
+        with materialized(self._installs.join(touched, INSTALL)) as installs:
+            known = narrow_to_users(stored.select(FACT_SCHEMA.names), installs)
+            self.report.upsert(report_from_facts(known, installs, self._windows), INSTALL)

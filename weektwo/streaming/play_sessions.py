@@ -46,9 +46,9 @@ class PlaySessions(StreamJob):
         self.sessions = self._table("sessions", SESSION_SCHEMA, "start_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        plays = counted_events(batch).select(PLAY_SCHEMA.names)
-        self.plays.append_new(plays.distinct().withColumn("batch_id", F.lit(batch_id)), PLAY)
-        new = self.plays.read(self.plays.partitions_of(plays)).where(f"batch_id = {batch_id}")
+        plays = counted_events(batch).select(PLAY_SCHEMA.names).distinct()
+        dates = self.plays.append_new(plays.withColumn("batch_id", F.lit(batch_id)), PLAY)
+        new = self.plays.read(dates).where(F.col("batch_id") == batch_id)
         spans = group_into_spans(new, self._gap_minutes).agg(
             *named(
                 session_start="min(ts)",

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named
 from weektwo.operators.events import counted_events
-from weektwo.operators.report import event_facts
-from weektwo.schemas import FACT_SCHEMA, INT, PLAYER, PLAYER_SCHEMA, TIMESTAMP, schema_of
+from weektwo.operators.report import event_facts, merge_facts, with_last_values
+from weektwo.schemas import BIGINT, INT, PLAYER, PLAYER_SCHEMA, STRING, TIMESTAMP, schema_of
 from weektwo.sources.folders import materialized
 from weektwo.streaming.runner import StreamJob
 
@@ -19,8 +19,8 @@ STATE_SCHEMA = schema_of(
     first_ts=TIMESTAMP,
     last_ts=TIMESTAMP,
     level_max=INT,
-    last_balance=FACT_SCHEMA["last_balance"].dataType,
-    last_tap=FACT_SCHEMA["last_tap"].dataType,
+    last_balance=schema_of(ts=TIMESTAMP, value=BIGINT),
+    last_tap=schema_of(ts=TIMESTAMP, value=STRING),
     bucket=INT,
 )
 
@@ -39,9 +39,8 @@ class PlayerState(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64(*PLAYER), F.lit(self._n_buckets)).cast("int")
-        rows = event_facts(counted_events(batch))
-        rows = rows.withColumns({"last_ts": F.col("first_ts"), "bucket": bucket})
-        with materialized(_merge(rows)) as changed:
+        facts = with_last_values(merge_facts(event_facts(counted_events(batch))))
+        with materialized(_merge(facts.withColumn("bucket", bucket))) as changed:
             self.state.rewrite(
                 self.state.partitions_of(changed),
                 lambda stored: _merge(stored.unionByName(changed)),
