@@ -19,7 +19,8 @@ def query(data_dir: str, sql: str) -> list[dict]:
 
 def usable_rows(data_dir: str) -> list[dict]:
     features = expected_sql("model_features")
-    return query(data_dir, f"SELECT * REPLACE (install_date::DATE AS install_date) FROM ({features})")
+    dated = f"SELECT * REPLACE (install_date::DATE AS install_date) FROM ({features})"
+    return query(data_dir, dated)
 
 
 def latest_trees(data_dir: str) -> list[tuple[dict, Nodes, list[dict]]]:
@@ -91,7 +92,8 @@ def grow(rows: list[dict], max_depth: int, max_leaves: int | None = None) -> Nod
     while splittable and (max_leaves is None or len(nodes) < 2 * max_leaves - 1):
         no = max(splittable, key=lambda k: (splittable[k][0], -k))
         _, feature, threshold, members, depth = splittable.pop(no)
-        nodes[no] |= dict(feature=feature, threshold=threshold, left_no=2 * no + 1, right_no=2 * no + 2)
+        children = dict(left_no=2 * no + 1, right_no=2 * no + 2)
+        nodes[no] |= dict(feature=feature, threshold=threshold, **children)
         add_leaf(2 * no + 1, [row for row in members if row[feature] <= threshold], depth + 1)
         add_leaf(2 * no + 2, [row for row in members if row[feature] > threshold], depth + 1)
     return nodes

@@ -70,7 +70,9 @@ def stump(model_id: int, feature: str = "load_days", threshold: float = 4.5) ->
 
 def in_memory(spark: SparkSession, **rows: Iterable[dict]) -> GameTables:
     """Tables that are not given are empty."""
-    return GameTables(spark, lambda name: small_frame(spark, rows.get(name, []), TABLE_SCHEMAS[name]))
+    return GameTables(
+        spark, lambda name: small_frame(spark, rows.get(name, []), TABLE_SCHEMAS[name])
+    )
 
 
 def report_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
@@ -152,7 +154,7 @@ def _any_event(rng: random.Random, owner: dict) -> dict:
         item_type=rng.choice(["hint", "video_hint", "shuffle", "Hint", None]),
         slot=rng.choice(["coin", "hint", "spin", "coin ", None]),
         name=rng.choice(["enjoy-yes", "enjoy-no", "ｚenjoy", "𝒜enjoy", "Enjoy-Yes", "menu", None]),
-        **{column: rng.choice(coins) for column in ("coin_after", "coin_before", "coin_award", "cost")},
+        **{name: rng.choice(coins) for name in ("coin_after", "coin_before", "coin_award", "cost")},
     )
     return _with_gaps(rng, owner | fields, keep=["received_ts"])
 

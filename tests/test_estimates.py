@@ -36,7 +36,8 @@ def test_active_players(spark, data_dir):
     estimates = engagement.approx_active_players(spark, data_dir).collect()
     assert len(estimates) == len({app for app, _ in active}) * 61 * 3
     for app, end_date, window_days, estimate in estimates:
-        exact = len(set().union(*(active[app, end_date - timedelta(n)] for n in range(window_days))))
+        days = (active[app, end_date - timedelta(n)] for n in range(window_days))
+        exact = len(set().union(*days))
         assert estimate == pytest.approx(exact, rel=0.03, abs=min(exact, 1))
 
 

@@ -24,7 +24,7 @@ from weektwo.sources.tables import run_query
 
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     # Made-up text: every short combination of the characters that delimited files trip over.
-    tricky = ['"', "|", "\n", "\r", "\\", " ", "\t", "\0", "﻿", "#", "a"]
+    tricky = ['"', "|", "\n", "\r", "\\", " ", "\t", "\0", "\ufeff", "#", "a"]
     texts = [None, *ODD_TEXTS, "x" * 70_000]
     texts += ["".join(letters) for n in (1, 2, 3) for letters in product(tricky, repeat=n)]
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
@@ -40,13 +40,14 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
 def test_files_are_ordered_and_a_mass_of_copies_is_spread(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = [report_row(n % 50, app_name="ab"[n % 2]) if n % 3 else report_row(7) for n in range(900)]
+    rows = [report_row(n % 50, app_name="ab"[n % 2]) for n in range(600)] + [report_row(7)] * 300
     export_report(report_frame(session, rows).repartition(8), str(tmp_path / "export"))
 
     per_file = []
     for file in sorted((tmp_path / "export").glob("*.csv")):
         lines = csv.DictReader(file.read_text().splitlines(), delimiter="|")
-        per_file.append([(*map(line.get, REPORT_ORDER[:-1]), int(line["user_id"])) for line in lines])
+        typed = (line | {"user_id": int(line["user_id"])} for line in lines)
+        per_file.append([tuple(map(line.get, REPORT_ORDER)) for line in typed])
     keys = [key for file in per_file for key in file]
     assert len(keys) == 900 and keys == sorted(keys)
     assert max(map(len, per_file)) < 300
@@ -106,7 +107,8 @@ def test_unbound_parameters_and_missing_result_columns_are_errors(spark):
 
 
 def test_broken_events_are_quarantined_whole(spark, tmp_path):
-    costs = [event(None, "2024-01-01 10:00:00.000001", cost=5), event(1, "2024-01-01") | {"ts": None}]
+    timeless = event(1, "2024-01-01") | {"ts": None}
+    costs = [event(None, "2024-01-01 10:00:00.000001", cost=5), timeless]
     tables = in_memory(spark, coin_costs=[*costs, costs[1], event(1, "2024-01-01")])
     screen_events(tables, str(tmp_path / "quarantine"))
     rows = spark.read.parquet(str(tmp_path / "quarantine")).orderBy("verdict").collect()
@@ -117,11 +119,10 @@ def test_broken_events_are_quarantined_whole(spark, tmp_path):
 
 
 def test_broken_report_rows_are_quarantined_with_all_their_rules(spark, tmp_path: Path):
-    rows = [report_row(1), report_row(2, load_days=8, challenge_gids=1), report_row(3), report_row(3)]
+    rows = [report_row(1), report_row(2, load_days=8, challenge_gids=1)] + [report_row(3)] * 2
     screen_report(report_frame(spark, rows), str(tmp_path / "quarantine"))
-    stored = spark.read.parquet(str(tmp_path / "quarantine")).select("user_id", "rules")
-    assert sorted(tuples(stored)) == [
-        (2, ["load_days_range", "challenge_order"]),
-        (3, ["repeated_install"]),
-        (3, ["repeated_install"]),
+    stored = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert sorted(tuples(stored.select("user_id", "n_copies", "rules"))) == [
+        (2, 1, ["load_days_range", "challenge_order"]),
+        (3, 2, ["repeated_install"]),
     ]

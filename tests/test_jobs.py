@@ -28,6 +28,7 @@ from weektwo.sources.report_table import ReportTable
 
 QUICK = Training(folds=2, depths=(1, 2), leaf_caps=(4,))
 DAYS = [date(2024, 4, 14) + timedelta(n) for n in range(11)]
+LAST_STORED = date(2024, 4, 1)
 RANGE = Scope("word", "En", DAYS[0], DAYS[-1])
 
 
@@ -46,7 +47,7 @@ def changing_game(folder, history: bool = True, model: bool = True) -> str:
             if (level > 4) == (n == 0):
                 plays.append(event(user, day + timedelta(7)))
     stored = [
-        report_row(n, "2024-04-01", retained=n % 10 <= 4, level_max=n % 10) for n in range(1000, 1100)
+        report_row(1000 + n, LAST_STORED, retained=n % 10 < 5, level_max=n % 10) for n in range(100)
     ]
     return write_tables(
         folder,
@@ -115,7 +116,7 @@ def test_without_a_model_the_first_is_trained_if_there_is_history(spark, tmp_pat
 def test_an_empty_cohort_is_cleared_and_retrains_nothing(spark, tmp_path):
     data = Snapshot(spark, changing_game(tmp_path))
     report, store = data.copies()
-    [outcome] = refresh(data, report, store, Scope("word", "En", date(2024, 4, 1), date(2024, 4, 1)))
+    [outcome] = refresh(data, report, store, Scope("word", "En", LAST_STORED, LAST_STORED))
     assert (outcome.n_rows, outcome.passed, outcome.retrained) == (0, None, False)
     assert versions(store) == [3] and report.read().count() == 1
 
@@ -182,6 +183,8 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     cli.main(["export", report, f"--out={tmp_path}/export", "--app=word"])
     exported = read_export(spark, f"{tmp_path}/export").groupBy("retention_predict").count()
     assert_same_rows(tuples(exported), [(0, 55), (1, 55)])
+    cli.main(["query", data, "--name=latest_model"])
+    assert "2023-12-01(56)" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="new or empty"):
         cli.main(["adopt", data, report, models])
 

@@ -94,8 +94,9 @@ def test_a_fitted_tree_scores_both_sides_from_the_training_side_alone(spark, sam
     tree = brute_force.grow(train, 8, 80)
     scored = queries.tree_fit(spark, sample_dir).select(*INSTALL, "is_train", "probability")
     expected = [
-        (*map(row.get, INSTALL), row["install_date"] < TEST_START, brute_force.probability(tree, row))
-        for row in rows
+        (*map(row.get, INSTALL), side is train, brute_force.probability(tree, row))
+        for side in (train, test)
+        for row in side
     ]
     assert_same_rows(tuples(scored), expected)
     assert brute_force.accuracy(tree, test) >= rule_accuracy(test) - 0.05
@@ -227,7 +228,8 @@ def test_the_logistic_baseline_reaches_the_optimum(request, spark, tables):
         curvature = x.T @ (x * (p * (1 - p))[:, None]) / len(y) + ridge
         weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(y) + ridge @ weights)
     actual = [row.probability for row in queries.logistic_baseline(spark, data_dir).collect()]
-    assert sorted(actual) == pytest.approx(sorted(1 / (1 + np.exp(-design(test) @ weights))), abs=1e-6)
+    optimum = 1 / (1 + np.exp(-design(test) @ weights))
+    assert sorted(actual) == pytest.approx(sorted(optimum), abs=1e-6)
 
 
 def test_the_ensemble_holds_up_on_later_players_and_is_repeatable(spark, sample_dir):
@@ -236,7 +238,8 @@ def test_the_ensemble_holds_up_on_later_players_and_is_repeatable(spark, sample_
     assert len(scored) == len(test)
     assert fmean(row[PREDICTION] == row[LABEL] for row in scored) >= rule_accuracy(test) - 0.02
     alone = brute_force.auc([row["load_days"] for row in test], [row[LABEL] for row in test])
-    assert brute_force.auc([r.probability for r in scored], [r[LABEL] for r in scored]) >= alone - 0.01
+    auc = brute_force.auc([row.probability for row in scored], [row[LABEL] for row in scored])
+    assert auc >= alone - 0.01
 
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "3")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from tests.comparison import assert_matches_sql
-from weektwo.queries import audits, engagement, evaluation, jobs, sql, steps, streams, training
+from weektwo.queries import ready_made, sql
 
 SAME_RESULT_AS = {
     "stream_retention_report": "retention_report",
@@ -17,10 +16,8 @@ SAME_RESULT_AS = {
 }
 QUERIES = {
     name: query
-    for module in (jobs, evaluation, training, engagement, audits, streams, steps)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__
-    and (files(sql) / f"{SAME_RESULT_AS.get(name, name)}.sql").is_file()
+    for name, query in ready_made().items()
+    if (files(sql) / f"{SAME_RESULT_AS.get(name, name)}.sql").is_file()
 }
 
 
@@ -54,5 +51,5 @@ def test_query_matches_its_sql(request, results, name, tables):
 
 
 def test_every_statement_belongs_to_a_query():
-    statements = {f.name.removesuffix(".sql") for f in files(sql).iterdir() if f.name.endswith("sql")}
-    assert statements <= set(QUERIES)
+    statements = {file.name for file in files(sql).iterdir() if file.name.endswith(".sql")}
+    assert statements <= {f"{name}.sql" for name in QUERIES}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples
 from tests.made_up import INT_MAX, event, in_memory, install
-from weektwo.operators.inputs import prepare, without_late_purchases
+from weektwo.operators.inputs import prepare
 from weektwo.operators.installs import rejected_installs
 from weektwo.operators.report import build_report
 from weektwo.schemas import INPUTS, LABEL, REPORT_SCHEMA, SchemaError
@@ -91,7 +91,8 @@ def test_model_inputs_of_a_small_cohort(spark):
         (3, 0, 4, 0, 0, 200, 0, 0, 0),
         (8, 1, 1, 0, 0, 225, -1, 0, 1),
     ]
-    assert prepare(without_late_purchases(report)).where("iap_status_m = 1").isEmpty()
+    honest = build_report(in_memory(spark, **STORY), windows=Windows(hide_late_purchases=True))
+    assert honest.where("first_iap_date IS NOT NULL").isEmpty()
 
 
 def test_a_reinstall_has_its_own_windows_and_balances_do_not_overflow(spark):
@@ -123,9 +124,9 @@ def test_a_reinstall_has_its_own_windows_and_balances_do_not_overflow(spark):
 )
 def test_any_window_length_agrees_with_a_direct_count(spark, days, plays):
     start = datetime(2024, 1, 1)
-    rows = [event(user, start + timedelta(half / 2), coin_after=coins) for user, half, coins in plays]
+    rows = [event(user, start + timedelta(half / 2), coin_after=n) for user, half, n in plays]
     tables = in_memory(
-        spark, player_install_date=[install(user) for user in (1, 2, 3)], play_levels=rows + rows[::-2]
+        spark, player_install_date=list(map(install, (1, 2, 3))), play_levels=rows + rows[::-2]
     )
     expected = []
     for user in (1, 2, 3):
@@ -167,7 +168,7 @@ def test_missing_and_mistyped_columns_are_named(spark):
 def test_columns_bind_by_name_and_may_be_narrower(spark):
     good = in_memory(spark, **STORY)
     installs = good.installs().withColumns(
-        {"bias": F.col("bias") == "true", "user_id": F.col("user_id").cast("int"), "extra": F.lit(1)}
+        {"bias": F.col("bias") == "true", "user_id": F.expr("int(user_id)"), "extra": F.lit(1)}
     )
     installs = installs.select(installs.columns[::-1])
     tables = GameTables(spark, lambda n: installs if n == "player_install_date" else good.table(n))

@@ -61,8 +61,9 @@ def test_a_date_without_new_rows_ends_up_empty(spark, table, edition):
 
 @pytest.mark.parametrize("scope", [COHORT, Scope(start=DAY, end=DAY)])
 def test_a_failed_build_changes_nothing(spark, table, scope):
+    one_astray = report_frame(spark, [*FRESH, report_row(7, NEXT_DAY)]).distinct()
     with pytest.raises(Exception, match="lies outside"):
-        table.replace_cohorts(scope, report_frame(spark, [*FRESH, report_row(7, NEXT_DAY)]).distinct())
+        table.replace_cohorts(scope, one_astray)
     assert_holds(ReportTable(spark, table.folder.path), STALE + OTHERS)
 
 

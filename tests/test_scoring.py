@@ -28,7 +28,8 @@ def load(spark, catalog, nodes) -> Models:
 def ladder(model_id: int, depth: int) -> list[dict]:
     """A tree in which a player of level k ends in leaf 100 + k, or else in the deepest leaf."""
     rungs = [node(model_id, k, 1, 1, "level_max", k + 0.5, 100 + k, k + 1) for k in range(depth)]
-    return [*rungs, *(node(model_id, 100 + k, 1, 0) for k in range(depth)), node(model_id, depth, 0, 1)]
+    exits = [node(model_id, 100 + k, 1, 0) for k in range(depth)]
+    return [*rungs, *exits, node(model_id, depth, 0, 1)]
 
 
 def test_the_highest_version_scores_and_a_threshold_goes_left(spark):

@@ -154,10 +154,11 @@ def test_the_loop_retrains_on_a_failed_gate_and_goes_on_with_the_new_model(spark
     report, store = data.copies()
     events = data.tables.table("play_levels").toArrow().to_pylist()
     job = RetrainLoop(
-        spark, str(tmp_path / "job"), data.installs(), report, store, DAYS[0], Settings(training=QUICK)
+        spark, f"{tmp_path}/job", data.installs(), report, store, DAYS[0], Settings(training=QUICK)
     )
     second_matures = datetime(2024, 4, 30, 6)
-    inbox = write_tables(tmp_path / "inbox", play_levels=[*events[:-15], event(999, second_matures)])
+    first_delivery = [*events[:-15], event(999, second_matures)]
+    inbox = write_tables(tmp_path / "inbox", play_levels=first_delivery)
     with stopping(store, "publish", after=True):
         job.catch_up(event_stream(spark, inbox))
     write_tables(tmp_path / "inbox", play_levels=[event(999, second_matures + timedelta(1))])

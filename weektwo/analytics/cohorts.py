@@ -94,7 +94,7 @@ def window_length_sweep(
         join_days(player_days(returns), installs, Windows(max(lengths)).both, keep_inactive=True)
         .groupBy(INSTALL)
         .agg(*named(**per_install))
-        .selectExpr(*EDITION, f"stack({len(lengths)}, {each}) AS (window_days, load_days, returned)")
+        .selectExpr("*", f"stack({len(lengths)}, {each}) AS (window_days, load_days, returned)")
         .groupBy(*EDITION, "window_days")
         .agg(*figures)
     )

@@ -13,10 +13,10 @@ from weektwo.functions.dates import seconds_between, within
 from weektwo.functions.last_known import stamped
 from weektwo.operators.events import EventTables, normalize_events, return_events, scan_events
 from weektwo.operators.installs import PLAIN_LANGUAGE, STORE_PLATFORM
-from weektwo.operators.joins import join_days
+from weektwo.operators.joins import join_days, with_install_days, within_any_install
 from weektwo.operators.quantiles import approx_quantiles
 from weektwo.schemas import COHORT, INSTALL, PLAYER
-from weektwo.settings import Days, Windows
+from weektwo.settings import Windows
 
 LEDGER_TABLES = ("play_levels", "coin_gains", "coin_costs")
 
@@ -25,25 +25,19 @@ def event_verdicts(
     events: DataFrame, installs: DataFrame, windows: Windows = Windows()
 ) -> DataFrame:
     """Count the normalized events of each table by whether the report uses them, or why not."""
-
-    def any_install(days: Days) -> str:
-        return f"exists(dates, d -> datediff(event_date, d) BETWEEN {days.first} AND {days.last})"
-
     verdict = f"""CASE
         WHEN defect IS NOT NULL THEN defect
         WHEN NOT {STORE_PLATFORM} THEN 'other_platform'
         WHEN NOT {PLAIN_LANGUAGE} THEN 'language_variant'
-        WHEN dates IS NULL THEN 'no_install'
-        WHEN event_date < array_min(dates) THEN 'before_install'
-        WHEN is_counted AND {any_install(windows.observation)} THEN 'used'
-        WHEN is_return AND {any_install(windows.outcome)} THEN 'used'
-        WHEN {any_install(windows.both)} THEN 'not_counted'
+        WHEN install_days IS NULL THEN 'no_install'
+        WHEN unix_date(event_date) < array_min(install_days) THEN 'before_install'
+        WHEN is_counted AND {within_any_install(windows.observation)} THEN 'used'
+        WHEN is_return AND {within_any_install(windows.outcome)} THEN 'used'
+        WHEN {within_any_install(windows.both)} THEN 'not_counted'
         ELSE 'outside_windows' END"""
-    install_dates = installs.groupBy(PLAYER).agg(F.collect_set("install_date").alias("dates"))
+    alike = events.groupBy(*PLAYER, "event_date", "source", "defect", "is_counted", "is_return")
     return (
-        events.groupBy(*PLAYER, "event_date", "source", "defect", "is_counted", "is_return")
-        .count()
-        .join(install_dates, PLAYER, "left")
+        with_install_days(alike.count(), installs)
         .groupBy("source", F.expr(verdict).alias("verdict"))
         .agg(F.sum("count").alias("n_rows"))
     )

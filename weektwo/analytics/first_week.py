@@ -18,7 +18,7 @@ def level_dropoff(
     returns: DataFrame, installs: DataFrame, windows: Windows = Windows()
 ) -> DataFrame:
     """Per level: who played it, who got no further, and who of those never came back."""
-    played = "source = 'play_levels' AND level IS NOT NULL"
+    played = "source = 'play_levels'"
     plays = returns.where(played).select(*PLAYER, "event_date", "level", "ts").distinct()
     # Other events have no level here. They only tell whether the player came back.
     others = returns.where(f"NOT ({played})").select(*PLAYER, "event_date")

@@ -76,7 +76,7 @@ def feature_drift(prepared: DataFrame, training: Training = Training()) -> DataF
 
 
 def feature_correlations(prepared: DataFrame) -> DataFrame:
-    """Per edition, the Pearson correlation of every two of the inputs and the label, in one pass."""
+    """Per edition, the Pearson correlation of every two of the inputs and the label."""
     variables = [*INPUTS, LABEL]
     pairs = list(combinations(variables, 2))
     moments = named(

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from weektwo.functions.columns import named, total
 from weektwo.functions.dates import within
 from weektwo.operators.events import player_days
-from weektwo.operators.joins import join_days
+from weektwo.operators.joins import join_days, join_null_safe
 from weektwo.schemas import BUILT_COLUMNS, EDITION, INSTALL, PLAYER
 from weektwo.settings import Windows
 
+# As many as a 64-bit mask can record.
+_SALTS = 64
+
 
 def _rules(windows: Windows) -> dict[str, str]:
     """What no correct build gives, by the name of the rule."""
@@ -29,31 +32,47 @@ def _rules(windows: Windows) -> dict[str, str]:
 
 
 def rule_violations(report: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """The report rows that break a rule, with the names of all they break in `rules`."""
-    repeated = (
+    """The distinct report rows that break a rule, with their `n_copies` and all their `rules`.
+
+    Copies are merged first, and the join that finds repeated installs is salted, so one install
+    may hold any share of the table. Each install is repeated only for the salts that it uses.
+    """
+    variants = (
         report.groupBy(report.columns)
-        .count()
-        .groupBy(INSTALL)
-        .agg(*named(n_copies="sum(count)", n_variants="count(*)"))
-        .where("n_copies > 1")
+        .agg(F.count("*").alias("n_copies"))
+        .withColumn("salt", F.pmod(F.hash(*report.columns), F.lit(_SALTS)))
+    )
+    per_install = named(
+        n_stored="sum(n_copies)", n_variants="count(*)", salts="bit_or(shiftleft(1L, salt))"
+    )
+    used_salts = f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(salts, salt) = 1)"
+    repeated = (
+        variants.groupBy(INSTALL)
+        .agg(*per_install)
+        .where("n_stored > 1")
+        .selectExpr(*INSTALL, "n_variants", f"explode({used_salts}) AS salt")
     )
     broken = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in _rules(windows).items())
     return (
-        report.join(repeated, INSTALL, "left")
+        join_null_safe(variants, repeated, [*INSTALL, "salt"], "left")
         .where(" OR ".join(_rules(windows).values()))
-        .selectExpr(*report.columns, f"array_compact(array({broken})) AS rules")
+        .selectExpr(*report.columns, "n_copies", f"array_compact(array({broken})) AS rules")
     )
 
 
 def rule_counts(report: DataFrame, violations: DataFrame) -> DataFrame:
     """Per edition and rule, all its rows and those that break the rule."""
-    broken = violations.select(*EDITION, F.explode("rules").alias("rule"))
+    broken = (
+        violations.withColumn("rule", F.explode("rules"))
+        .groupBy(*EDITION, "rule")
+        .agg(F.sum("n_copies").alias("n_broken"))
+    )
     return (
         report.groupBy(EDITION)
         .agg(F.count("*").alias("n_rows"))
         .withColumn("rule", F.explode(F.lit(list(_rules(Windows())))))
-        .join(broken.groupBy(*EDITION, "rule").count(), [*EDITION, "rule"], "left")
-        .selectExpr(*EDITION, "rule", "n_rows", "nvl(count, 0) AS n_broken")
+        .join(broken, [*EDITION, "rule"], "left")
+        .fillna(0, ["n_broken"])
     )
 
 

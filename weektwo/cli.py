@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from weektwo.plans import exports, maintenance, retraining
 from weektwo.plans.backfill import backfill
 from weektwo.plans.refresh import OUTCOME_SCHEMA, Refresh
+from weektwo.queries import ready_made
 from weektwo.session import local_session, small_frame
 from weektwo.settings import Gate, Scope, Settings, Training, Windows
 from weektwo.sources.model_store import ModelStore
 from weektwo.sources.report_table import ReportTable
 from weektwo.sources.tables import GameTables
 
+_SHOWN_ROWS = 100
+
 
 def _iso_date(text: str) -> date:
     try:
@@ -28,32 +31,14 @@ def _iso_date(text: str) -> date:
         raise ArgumentTypeError(f"{text!r} is not a date of the form YYYY-MM-DD") from None
 
 
-_OPTIONS = {
-    "data": dict(required=True, help="folder of the input tables"),
-    "report": dict(required=True, help="folder of the report table"),
-    "models": dict(required=True, help="folder of the model store"),
-    "out": dict(required=True, help="new folder to write to"),
-    "app": dict(help="app name"),
-    "language": dict(help="puzzle language"),
-    "start": dict(type=_iso_date, help="first install date"),
-    "end": dict(type=_iso_date, help="last install date"),
-    "before": dict(type=_iso_date, required=True, help="train on the cohorts before this date"),
-    "today": dict(type=_iso_date, help="run as of this date instead of the current one"),
-    "window-days": dict(type=int, default=Windows.days, help="length of each window"),
-    "min-score": dict(type=float, default=Gate.min_score, help="least accuracy that passes"),
-    "max-omission": dict(type=float, default=Gate.max_omission, help="most omission that passes"),
-    "lookback-days": dict(type=int, default=Training.lookback_days, help="length of the history"),
-    "test-share": dict(type=float, default=Training.test_share, help="share of rows held out"),
-    "seed": dict(type=int, default=Training.seed, help="seed of the holdout and the folds"),
-}
-_TRAINING = ["lookback-days", "test-share", "seed"]
-_SCOPE = ["app", "language", "start", "end"]
-
-
 def _scope(args: Namespace) -> Scope:
     return Scope(args.app, args.language, args.start, args.end)
 
 
+def _windows(args: Namespace) -> Windows:
+    return Windows(args.window_days, hide_late_purchases=args.hide_late_purchases)
+
+
 def _training(args: Namespace) -> Training:
     return Training(args.lookback_days, args.test_share, args.seed)
 
@@ -70,14 +55,13 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """The daily job: build, store and score cohorts, and retrain on a failed gate."""
-    gate = Gate(args.min_score, args.max_omission)
     job = Refresh(
         GameTables.from_parquet(spark, args.data),
         ReportTable(spark, args.report),
         ModelStore(spark, args.models),
         Scope(args.app, args.language, args.start, args.end or args.start),
         args.today or date.today(),
-        Settings(Windows(args.window_days), gate, _training(args)),
+        Settings(_windows(args), Gate(args.min_score, args.max_omission), _training(args)),
     )
     return small_frame(spark, map(asdict, job.run()), OUTCOME_SCHEMA)
 
@@ -85,15 +69,20 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace cohorts in the report table by a fresh, unscored build."""
     tables, report = GameTables.from_parquet(spark, args.data), ReportTable(spark, args.report)
-    maintenance.rebuild_cohorts(tables, report, _scope(args), Windows(args.window_days))
+    maintenance.rebuild_cohorts(tables, report, _scope(args), _windows(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild every date from --start to one window before today, resuming after a stop."""
-    tables, report = GameTables.from_parquet(spark, args.data), ReportTable(spark, args.report)
-    today, windows = args.today or date.today(), Windows(args.window_days)
-    done = backfill(tables, report, args.start, today, windows, app=args.app, language=args.language)
-    return done.orderBy("install_date")
+    return backfill(
+        GameTables.from_parquet(spark, args.data),
+        ReportTable(spark, args.report),
+        args.start,
+        args.today or date.today(),
+        _windows(args),
+        app=args.app,
+        language=args.language,
+    ).orderBy("install_date")
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -121,31 +110,66 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     exports.export_report(ReportTable(spark, args.report).cohorts(_scope(args)), args.out)
 
 
+def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a ready-made query over --data, and show its first rows or write it all to --out."""
+    result = ready_made()[args.name](spark, args.data)
+    if args.out is None:
+        return result
+    result.write.parquet(args.out)
+    return None
+
+
+_OPTIONS = {
+    "data": dict(help="folder of the input tables"),
+    "report": dict(help="folder of the report table"),
+    "models": dict(help="folder of the model store"),
+    "out": dict(help="new folder to write to"),
+    "name": dict(choices=sorted(ready_made()), metavar="NAME", help="one of: %(choices)s"),
+    "app": dict(help="app name"),
+    "language": dict(help="puzzle language"),
+    "start": dict(type=_iso_date, help="first install date"),
+    "end": dict(type=_iso_date, help="last install date"),
+    "before": dict(type=_iso_date, help="train on the cohorts before this date"),
+    "today": dict(type=_iso_date, help="run as of this date instead of the current one"),
+    "window-days": dict(type=int, default=Windows.days, help="length of each window"),
+    "hide-late-purchases": dict(action="store_true", help="ignore purchases after the observation"),
+    "min-score": dict(type=float, default=Gate.min_score, help="least accuracy that passes"),
+    "max-omission": dict(type=float, default=Gate.max_omission, help="most omission that passes"),
+    "lookback-days": dict(type=int, default=Training.lookback_days, help="length of the history"),
+    "test-share": dict(type=float, default=Training.test_share, help="share of rows held out"),
+    "seed": dict(type=int, default=Training.seed, help="seed of the holdout and the folds"),
+}
+_WINDOWS = "window-days hide-late-purchases"
+_TRAINING = "lookback-days test-share seed"
+
+# Each command with its function, its required options and its other options.
+_COMMANDS = {
+    "adopt": (_adopt, "data report models", ""),
+    "refresh": (
+        _refresh,
+        "data report models app language start",
+        f"end today {_WINDOWS} min-score max-omission {_TRAINING}",
+    ),
+    "rebuild": (_rebuild, "data report start end", f"app language {_WINDOWS}"),
+    "backfill": (_backfill, "data report start", f"app language today {_WINDOWS}"),
+    "score": (_score, "report models", "app language start end"),
+    "retrain": (_retrain, "report models app language before", _TRAINING),
+    "first-models": (_first_models, "report models before", _TRAINING),
+    "export": (_export, "report out", "app language start end"),
+    "query": (_query, "data name", "out"),
+}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="weektwo", description="Retention reports and churn models.")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, run, options: Sequence[str], required: Sequence[str] = ()) -> None:
+    for name, (run, required, optional) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options:
-            command.add_argument(f"--{option}", **{"required": option in required} | _OPTIONS[option])
-
-    daily = ["today", "window-days", "min-score", "max-omission", *_TRAINING]
-    edition = ["app", "language"]
-    add("adopt", _adopt, ["data", "report", "models"])
-    add("refresh", _refresh, ["data", "report", "models", *_SCOPE, *daily], [*edition, "start"])
-    add("rebuild", _rebuild, ["data", "report", *_SCOPE, "window-days"], ["start", "end"])
-    add(
-        "backfill",
-        _backfill,
-        ["data", "report", *edition, "start", "today", "window-days"],
-        ["start"],
-    )
-    add("score", _score, ["report", "models", *_SCOPE])
-    add("retrain", _retrain, ["report", "models", *edition, "before", *_TRAINING], edition)
-    add("first-models", _first_models, ["report", "models", "before", *_TRAINING])
-    add("export", _export, ["report", "out", *_SCOPE])
+        for option in required.split():
+            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+        for option in optional.split():
+            command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
 
 
@@ -164,4 +188,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("weektwo").setLevel(logging.INFO)
     summary = args.run(_session(), args)
     if summary is not None:
-        summary.show(10_000, truncate=False)
+        summary.show(_SHOWN_ROWS, truncate=False)

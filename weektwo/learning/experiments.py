@@ -12,7 +12,7 @@ from weektwo.functions.columns import named
 from weektwo.learning.growth import fit_trees
 from weektwo.learning.tree import ROOT
 from weektwo.learning.tuning import FOLD_SCORES, LIMITS, fold_examples, grid_search, tune
-from weektwo.operators.inputs import prepare, tally, without_late_purchases
+from weektwo.operators.inputs import prepare, tally
 from weektwo.operators.metrics import CELLS, HOLDOUT_SCORES, IS_RIGHT, cell_counts
 from weektwo.operators.report import build_report
 from weektwo.operators.sampling import split_by_date
@@ -44,12 +44,12 @@ def fit_and_score(rows: DataFrame, limits: Limits) -> DataFrame:
 
 
 def early_churn_model(
-    tables: GameTables, scope: Scope, windows: Windows, test_start: date, limits: Limits
+    tables: GameTables, scope: Scope, observed_days: int, test_start: date, limits: Limits
 ) -> DataFrame:
-    """Fit and score on what is known at the end of a shortened observation, purchases included."""
-    report = without_late_purchases(build_report(tables, scope, windows), windows)
-    rows = prepare(materialize(report, "early-report"))
-    return fit_and_score(split_by_date(rows, test_start), limits)
+    """Fit and score on only what is known after `observed_days`, straight from the raw tables."""
+    windows = Windows(observed_days=observed_days, hide_late_purchases=True)
+    report = materialize(build_report(tables, scope, windows), "early-report")
+    return fit_and_score(split_by_date(prepare(report), test_start), limits)
 
 
 def cross_validate(prepared: DataFrame, training: Training = Training()) -> DataFrame:
@@ -82,11 +82,11 @@ def walk_forward(
     """
     newest = -settings.windows.days
     oldest = newest - settings.training.lookback_days + 1
+    lead_days = F.datediff("install_date", "test_start")
     rows = (
         prepared.select("*", F.explode(F.lit(sorted(set(test_starts)))).alias("test_start"))
-        .withColumn("lead_days", F.datediff("install_date", "test_start"))
-        .where(f"lead_days BETWEEN {oldest} AND {newest} OR lead_days BETWEEN 0 AND {test_days - 1}")
-        .selectExpr("*", "bigint(unix_date(test_start)) AS model_id", "lead_days < 0 AS is_train")
+        .where(lead_days.between(oldest, newest) | lead_days.between(0, test_days - 1))
+        .select("*", *named(model_id="bigint(unix_date(test_start))", is_train=lead_days < 0))
     )
     forest = fit_trees(tally(rows.where("is_train"), ["model_id"]), limits)
     scored = forest.predict(rows.withColumn("model_id", F.expr("IF(is_train, NULL, model_id)")))
@@ -125,4 +125,5 @@ def own_versus_pooled(rows: DataFrame, limits: Limits) -> DataFrame:
         own_accuracy=accuracy(IS_RIGHT, "is_own"),
         pooled_accuracy=accuracy(IS_RIGHT, "NOT is_own"),
     )
-    return forest.predict(rows).groupBy(EDITION).agg(*comparison).where("n_train > 0 AND n_test > 0")
+    editions = forest.predict(rows).groupBy(EDITION).agg(*comparison)
+    return editions.where("n_train > 0 AND n_test > 0")

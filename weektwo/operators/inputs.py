@@ -28,11 +28,6 @@ def purchase_leaks(windows: Windows = Windows()) -> Column:
     return F.expr(f"(datediff(first_iap_date, install_date) > {windows.observation.last}) IS TRUE")
 
 
-def without_late_purchases(report: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    known = F.when(~purchase_leaks(windows), F.col("first_iap_date"))
-    return report.withColumn("first_iap_date", known)
-
-
 def drop_incomplete(report: DataFrame) -> DataFrame:
     return report.where(is_usable())
 

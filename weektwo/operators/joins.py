@@ -1,7 +1,9 @@
-"""Pair a player's activity with each of their installs whose window it falls into."""
+"""Joins, above all of a player's activity with each install whose window it falls into."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +68,25 @@ def join_days(
     joined = installs.join(activity, in_window, "left" if keep_inactive else "inner")
     own = [column for column in summaries.columns if column not in PLAYER]
     return joined.selectExpr(*installs.columns, *own, f"{day_no} AS day_no")
+
+
+def with_install_days(summaries: DataFrame, installs: DataFrame) -> DataFrame:
+    """Add `install_days`, all install dates of a row's player as day numbers, or null.
+
+    Unlike `join_days`, this leaves a row single however many installs it meets.
+    """
+    days = F.collect_set(F.unix_date("install_date")).alias("install_days")
+    return summaries.join(installs.groupBy(PLAYER).agg(days), PLAYER, "left")
+
+
+def within_any_install(days: Days) -> str:
+    """SQL for whether `event_date` lies in `days` of at least one of the `install_days`."""
+    today = "unix_date(event_date)"
+    return f"arrays_overlap(install_days, sequence({today} - {days.last}, {today} - {days.first}))"
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A left, semi or anti join on `key` in which a null equals a null."""
+    renamed = {name: f"_right_{name}" for name in key}
+    same = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -14,6 +14,7 @@ from weektwo.functions.columns import named, total
 from weektwo.functions.dates import within
 from weektwo.functions.last_known import pack, stamped, unpack
 from weektwo.operators.events import normalize_events, return_events, scan_events
+from weektwo.operators.inputs import purchase_leaks
 from weektwo.operators.installs import select_cohort
 from weektwo.operators.joins import join_days, narrow_to_users
 from weektwo.schemas import INSTALL, PLAYER, REPORT_SCHEMA
@@ -87,6 +88,9 @@ def report_from_facts(
     facts: DataFrame, installs: DataFrame, windows: Windows = Windows()
 ) -> DataFrame:
     """One unscored report row per install with a counted event in its observation window."""
+    if windows.hide_late_purchases:
+        known = F.when(~purchase_leaks(windows), F.col("first_iap_date"))
+        installs = installs.withColumn("first_iap_date", known)
     observed = within(windows.observation) & F.col("is_counted")
     first_return = F.min(F.when(within(windows.outcome), F.col("first_ts")))
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,33 +55,31 @@ class LateArrivals:
         if last is None:
             raise ValueError("there is no first table to bring up to date; build one")
         resumed = [] if last["applied"] else [self._apply(last)]
-        since = datetime.fromisoformat(last["until"])
-        until = until or self._end_of_arrivals(since)
-        if until <= since:
-            return self._read_changes(*resumed)
-
-        arrivals = self._events.where(~_received_before(since) & _received_before(until))
-        touched = join_days(player_days(arrivals), self._installs, self._windows.both)
-        intake = {"until": until.isoformat(), "changes": unique_name("intake"), "applied": False}
-        with materialized(touched.select(self._installs.columns).distinct()) as installs:
-            self._changes(installs, until).write.parquet(self._path(intake["changes"]))
+        events = self._events.where(_received_before(until)) if until else self._events
+        with materialized(self._touched(events, datetime.fromisoformat(last["until"]))) as touched:
+            extent = touched.selectExpr("min(install_date)", "max(install_date)", "max(arrival)")
+            [(start, end, newest)] = extent.collect()
+            if newest is None:
+                return self._read_changes(*resumed)
+            name = unique_name("intake")
+            changes = self._changes(events, touched.drop("arrival"), Scope(start=start, end=end))
+            changes.write.parquet(self._path(name))
+        # The newest moment is read again next time, as its load may still have been under way.
+        intake = {"until": (until or newest).isoformat(), "changes": name, "applied": False}
         self._log.record(intake)
         return self._read_changes(*resumed, self._apply(intake))
 
-    def _end_of_arrivals(self, since: datetime) -> datetime:
-        [(newest,)] = self._events.where(~_received_before(since)).agg(F.max("received_ts")).collect()
-        return newest + timedelta(microseconds=1) if newest else since
+    def _touched(self, events: DataFrame, since: datetime) -> DataFrame:
+        """The installs in whose windows an event has arrived since, with the last `arrival`."""
+        days = player_days(events.where(~_received_before(since)), arrival="max(received_ts)")
+        touched = join_days(days, self._installs, self._windows.both)
+        return touched.groupBy(self._installs.columns).agg(F.max("arrival").alias("arrival"))
 
-    def _changes(self, installs: DataFrame, until: datetime) -> DataFrame:
+    def _changes(self, events: DataFrame, installs: DataFrame, scope: Scope) -> DataFrame:
         """Rebuild the installs from all their events, and keep the rows that differ."""
-        dates = sorted(self._report.partitions_of(installs))
-        if not dates:
-            return self._read_changes()
-        scope = Scope(start=date.fromisoformat(dates[0]), end=date.fromisoformat(dates[-1]))
-        events = scan_events(self._events.where(_received_before(until)), scope, self._windows)
-        facts = event_facts(narrow_to_users(events, installs))
+        facts = event_facts(narrow_to_users(scan_events(events, scope, self._windows), installs))
         values = F.struct(*BUILT_COLUMNS)
-        stored = self._report.read(dates).select(*INSTALL, values.alias("stored"))
+        stored = self._report.cohorts(scope).select(*INSTALL, values.alias("stored"))
         return (
             report_from_facts(facts, installs, self._windows)
             .join(stored, INSTALL, "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from weektwo.operators.installs import select_cohort
@@ -12,6 +13,8 @@ from weektwo.settings import Scope, Windows
 from weektwo.sources.report_table import ReportTable
 from weektwo.sources.tables import GameTables
 
+logger = logging.getLogger(__name__)
+
 
 def rebuild_cohorts(
     tables: GameTables, report: ReportTable, scope: Scope = Scope(), windows: Windows = Windows()
@@ -28,7 +31,9 @@ def append_missing_cohorts(
     stored = report.cohorts(scope).select(COHORT).distinct()
     missing = select_cohort(tables.installs(), scope).join(stored, COHORT, "left_anti")
     rows = report_from_facts(read_facts(tables, scope, windows), missing, windows)
-    return report.append(rows).n_rows
+    inserted = report.append(rows).n_rows
+    logger.info("Inserted %d rows into %s", inserted, report.folder.path)
+    return inserted
 
 
 def score_stored_rows(report: ReportTable, models: Models, scope: Scope = Scope()) -> None:

@@ -6,7 +6,7 @@ import logging
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from weektwo.operators.inputs import label_counts, prepare

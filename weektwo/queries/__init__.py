@@ -3,3 +3,23 @@
 Each is a function of `(spark, data_dir)` that returns a DataFrame. The folder is only read: a job
 that changes the report or the models works on a copy in scratch space.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = ("jobs", "evaluation", "training", "engagement", "audits", "streams", "steps")
+
+
+def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every run in this package, by name."""
+    return {
+        name: run
+        for module in (import_module(f"{__name__}.{name}") for name in _MODULES)
+        for name, run in inspect.getmembers(module, inspect.isfunction)
+        if run.__module__ == module.__name__ and not name.startswith("_")
+    }

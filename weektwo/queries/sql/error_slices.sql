@@ -4,7 +4,8 @@ WITH sliced AS (
                AS dimension,
            unnest([platform, first_nation, load_days::VARCHAR, enjoy_status_m::VARCHAR,
                    iap_status_m::VARCHAR]) AS slice
-    FROM (SELECT *, avg((NOT is_right)::INT) OVER (PARTITION BY app_name, puzzle_language) AS overall
+    FROM (SELECT *,
+                 avg((NOT is_right)::INT) OVER (PARTITION BY app_name, puzzle_language) AS overall
           FROM scored_rows)
 )
 SELECT app_name, puzzle_language, dimension, slice, count(*) AS n_rows,

@@ -9,7 +9,8 @@ WITH judged AS (
                 WHEN bool_and(event_date < install_date) THEN 'before_install'
                 WHEN NOT bool_or(event_date - install_date BETWEEN 0 AND 13) THEN 'outside_windows'
                 WHEN bool_or(counted AND event_date - install_date BETWEEN 0 AND 6
-                             OR is_return AND event_date - install_date BETWEEN 7 AND 13) THEN 'used'
+                             OR is_return AND event_date - install_date BETWEEN 7 AND 13)
+                    THEN 'used'
                 ELSE 'not_counted' END AS verdict
     FROM (SELECT *, row_number() OVER () AS row_no FROM all_events)
     LEFT JOIN merged_installs USING (user_id, app_name, platform, puzzle_language)

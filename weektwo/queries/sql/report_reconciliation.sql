@@ -6,7 +6,8 @@ WITH compared AS (
                min(IF(s.level_max IS DISTINCT FROM b.level_max, 'level_max', NULL)),
                min(IF(s.load_days IS DISTINCT FROM b.load_days, 'load_days', NULL)),
                min(IF(s.challenge_gids IS DISTINCT FROM b.challenge_gids, 'challenge_gids', NULL)),
-               min(IF(s.challenge_games IS DISTINCT FROM b.challenge_games, 'challenge_games', NULL)),
+               min(IF(s.challenge_games IS DISTINCT FROM b.challenge_games,
+                      'challenge_games', NULL)),
                min(IF(s.coin_after IS DISTINCT FROM b.coin_after, 'coin_after', NULL)),
                min(IF(s.enjoy_status IS DISTINCT FROM b.enjoy_status, 'enjoy_status', NULL)),
                min(IF(s.first_iap_date IS DISTINCT FROM b.first_iap_date, 'first_iap_date', NULL)),

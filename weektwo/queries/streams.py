@@ -26,7 +26,8 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention report, kept current as events arrive."""
-    job = LiveReport(spark, scratch_path(spark, "live-report"), Snapshot(spark, data_dir).installs())
+    installs = Snapshot(spark, data_dir).installs()
+    job = LiveReport(spark, scratch_path(spark, "live-report"), installs)
     job.catch_up(event_stream(spark, data_dir))
     return job.report.read()
 
@@ -40,7 +41,8 @@ def stream_player_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of plays, players and first-week players."""
-    job = DailyActivity(spark, scratch_path(spark, "activity"), Snapshot(spark, data_dir).installs())
+    installs = Snapshot(spark, data_dir).installs()
+    job = DailyActivity(spark, scratch_path(spark, "activity"), installs)
     job.catch_up(event_stream(spark, data_dir, "play_levels"))
     return job.current()
 

@@ -14,7 +14,7 @@ from weektwo.operators.forest import IS_LEAF, NODE_CLASS
 from weektwo.operators.inputs import tally
 from weektwo.queries.snapshot import MATURE_COHORTS, Snapshot
 from weektwo.schemas import EDITION, INSTALL, LABEL, PREDICTION
-from weektwo.settings import Limits, Training, Windows
+from weektwo.settings import Limits, Training
 from weektwo.sources.folders import scratch_path
 
 # Stored installs before this date train the models, and later ones test them.
@@ -110,7 +110,7 @@ def early_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = experiments.early_churn_model(
         Snapshot(spark, data_dir).tables,
         MATURE_COHORTS,
-        Windows(observed_days=3),
+        observed_days=3,
         test_start=date(2024, 4, 1),
         limits=SHALLOW,
     )

@@ -34,11 +34,14 @@ class Mode(StrEnum):
 class Windows:
     """The first `days` days give the features, and the `days` days after them give the label.
 
-    `observed_days` ends the observation early and leaves the label where it is.
+    `observed_days` ends the observation early and leaves the label where it is. A first purchase
+    is reported whenever it was made; `hide_late_purchases` leaves out those after the observation,
+    which a model cannot know when it scores a young cohort.
     """
 
     days: int = 7
     observed_days: int | None = None
+    hide_late_purchases: bool = False
 
     def __post_init__(self) -> None:
         if self.days < 1:

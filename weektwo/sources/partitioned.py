@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weektwo.functions.columns import named
+from weektwo.operators.joins import join_null_safe
 from weektwo.schemas import conform
 from weektwo.session import small_frame
 from weektwo.sources.folders import Folder, materialized
@@ -30,13 +31,19 @@ class PartitionedTable:
 
     Only one job at a time may open a table; anyone can read it with `spark.read.parquet`.
     Partitions are named by their value as text.
+
+    Rows are regrouped before a write, which gives a small partition one file and spreads a large
+    one over many tasks. Turn that off where every write fills a single partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, column: str, regroup: bool = True
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self.column = column
         self.folder = Folder(spark, path)
+        self._regroup = regroup
         self._finish_stopped_rewrites()
 
     def partitions(self) -> set[str]:
@@ -71,8 +78,8 @@ class PartitionedTable:
             return self.append(rows).partitions
         with materialized(rows) as batch:
             partitions = self.partitions_of(batch)
-            known = _filter_by_key(self.read(partitions), batch, key, "left_semi")
-            self.append(_filter_by_key(batch, known, key, "left_anti"))
+            known = join_null_safe(self.read(partitions), batch, key, "left_semi")
+            self.append(join_null_safe(batch, known, key, "left_anti"))
         return partitions
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
@@ -120,18 +127,19 @@ class PartitionedTable:
             kept = edits.where("_kept").select(self.schema.names)
             self.rewrite(
                 self.partitions_of(edits),
-                lambda stored: _filter_by_key(stored, edits, key, "left_anti").unionByName(kept),
+                lambda stored: join_null_safe(stored, edits, key, "left_anti").unionByName(kept),
             )
 
     def _path_of(self, partition: str) -> str:
         return f"{self.folder.path}/{self.column}={partition}"
 
     def _write(self, rows: DataFrame, mode: str) -> Written:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = conform(rows, self.schema, self.folder.path).hint("rebalance", self.column)
+        rows = conform(rows, self.schema, self.folder.path)
+        if self._regroup:
+            rows = rows.hint("rebalance", self.column)
         seen = Observation()
         partitions = f"array_join(CAST(collect_set({self.column}) AS ARRAY<STRING>), ' ')"
-        observed = balanced.observe(seen, *named(n_rows="count(*)", partitions=partitions))
+        observed = rows.observe(seen, *named(n_rows="count(*)", partitions=partitions))
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode, partitionBy=self.column)
         totals = seen.get
@@ -147,8 +155,3 @@ class PartitionedTable:
         for staged in map(staging.child, staging.names()):
             if _READY in staged.names():
                 self._apply(staged)
-
-
-def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.selectExpr(*(f"{name} AS _other_{name}" for name in key))
-    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in key)), how)

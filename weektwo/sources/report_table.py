@@ -58,12 +58,15 @@ class ReportTable(PartitionedTable):
         Rows match on player and install date, so a reinstall keeps its own prediction. An
         install scored more than once takes its lowest class and is never multiplied.
         """
-        classes = (
-            scored.where(scope.holds()).groupBy(INSTALL).agg(F.min(PREDICTION).alias(PREDICTION))
-        )
-        self.rewrite(
-            self.partitions_in(scope),
-            lambda stored: stored.join(classes, INSTALL, "left").withColumn(
-                "retention_predict", F.coalesce(PREDICTION, "retention_predict")
-            ),
-        )
+        classes = scored.groupBy(INSTALL).agg(F.min(PREDICTION).alias(PREDICTION))
+
+        def update(stored: DataFrame) -> DataFrame:
+            return (
+                stored.where(scope.holds())
+                .join(classes, INSTALL, "left")
+                .withColumn("retention_predict", F.coalesce(PREDICTION, "retention_predict"))
+                .drop(PREDICTION)
+                .unionByName(stored.where(~scope.holds()))
+            )
+
+        self.rewrite(self.partitions_in(scope), update)

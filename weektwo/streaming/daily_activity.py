@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named
 from weektwo.operators.events import counted_events
+from weektwo.operators.joins import with_install_days, within_any_install
 from weektwo.schemas import BIGINT, DATE, PLAY, PLAY_SCHEMA, PLAYER, STRING, schema_of
 from weektwo.settings import Windows
 from weektwo.streaming.runner import StreamJob
@@ -43,14 +44,13 @@ class DailyActivity(StreamJob):
         return self.counts.read().drop("month")
 
     def _count(self, plays: DataFrame) -> DataFrame:
-        first, last = self._windows.observation
-        is_new = f"exists(dates, d -> datediff(event_date, d) BETWEEN {first} AND {last})"
-        counts = named(n_plays="sum(count)", n_players="count(*)", n_first_week=f"count_if({is_new})")
-        dates = self._installs.groupBy(PLAYER).agg(F.collect_set("install_date").alias("dates"))
+        counts = named(
+            n_plays="sum(count)",
+            n_players="count(*)",
+            n_first_week=f"count_if({within_any_install(self._windows.observation)})",
+        )
         return (
-            plays.groupBy(*PLAYER, "event_date")
-            .count()
-            .join(dates, PLAYER, "left")
+            with_install_days(plays.groupBy(*PLAYER, "event_date").count(), self._installs)
             .groupBy(_DAY)
             .agg(*counts)
             .withColumn("month", F.trunc("event_date", "month"))

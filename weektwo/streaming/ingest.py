@@ -36,6 +36,7 @@ class EventIngest(StreamJob):
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA, "batch_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.replace(broken_events(batch).withColumn("batch_id", F.lit(batch_id)))
+        broken = broken_events(batch).hint("rebalance")
+        self.quarantine.replace(broken.withColumn("batch_id", F.lit(batch_id)))
         events = counted_events(batch).select(ACTIVITY_SCHEMA.names).distinct()
         self.events.append_new(events, EVENT)

@@ -75,6 +75,7 @@ class PlaySessions(StreamJob):
 
     def _sessions_near(self, plays: DataFrame) -> DataFrame:
         gap = f"INTERVAL {self._gap_minutes} MINUTES"
-        reach = plays.groupBy(PLAYER).agg(*named(since=f"min(ts) - {gap}", until=f"max(ts) + {gap}"))
-        sessions = self.sessions.read().join(reach, PLAYER)
-        return sessions.where("session_end >= since AND session_start <= until").drop("since", "until")
+        reach = named(since=f"min(ts) - {gap}", until=f"max(ts) + {gap}")
+        sessions = self.sessions.read().join(plays.groupBy(PLAYER).agg(*reach), PLAYER)
+        near = sessions.where("session_end >= since AND session_start <= until")
+        return near.select(SESSION_SCHEMA.names)

@@ -114,14 +114,14 @@ class RetrainLoop(StreamJob):
         """Score a judged cohort with the model it ended up with, and the others with the latest."""
         models = self._store.models()
         decided = self.decisions().selectExpr(*COHORT, "nvl(retrained_version, model_version) own")
-        versions = models.forest.lookup(models.catalog.select(*EDITION, "model_version", "model_id"))
+        ids = models.catalog.select(*EDITION, "model_version", "model_id")
         rows = (
             models.latest()
             .assign(prepare(self._report.cohorts(due)), "model_version")
             .drop("model_id")
             .join(decided.where(due.holds()), COHORT, "left")
             .withColumn("model_version", F.expr("IF(own > 0, own, model_version)"))
-            .join(versions, [*EDITION, "model_version"])
+            .join(models.forest.lookup(ids), [*EDITION, "model_version"])
         )
         self._report.write_predictions(due, models.forest.predict(rows))
 

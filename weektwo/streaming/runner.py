@@ -61,4 +61,5 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _table(self, name: str, schema: StructType, partition_by: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.path}/{name}", schema, partition_by)
+        regroup = partition_by != "batch_id"
+        return PartitionedTable(self.spark, f"{self.path}/{name}", schema, partition_by, regroup)
