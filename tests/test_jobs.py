@@ -15,6 +15,7 @@ from weektwo.plans import backfill as backfill_module
 from weektwo.plans import maintenance
 from weektwo.plans.backfill import backfill
 from weektwo.plans.exports import read_export
+from weektwo.plans.labels import unfinished_dates
 from weektwo.plans.late_arrivals import LateArrivals
 from weektwo.plans.refresh import Refresh
 from weektwo.plans.retraining import Cohort, retrain, train_first_models
@@ -25,6 +26,7 @@ from weektwo.settings import Scope, Settings, Training
 from weektwo.sources import model_store
 from weektwo.sources.model_store import ModelStore
 from weektwo.sources.report_table import ReportTable
+from weektwo.sources.tables import GameTables
 
 QUICK = Training(folds=2, depths=(1, 2), leaf_caps=(4,))
 DAYS = [date(2024, 4, 14) + timedelta(n) for n in range(11)]
@@ -121,6 +123,24 @@ def test_an_empty_cohort_is_cleared_and_retrains_nothing(spark, tmp_path):
     assert versions(store) == [3] and report.read().count() == 1
 
 
+def test_cohorts_stored_young_get_their_labels_before_they_train_a_model(spark, tmp_path):
+    data = Snapshot(spark, changing_game(tmp_path))
+    report, store = data.copies()
+    first_day, earlier = Scope("word", "En", DAYS[0], DAYS[0]), DAYS[0] + timedelta(8)
+    first_plays = data.tables.table("play_levels").where("level IS NOT NULL")
+    known_then = GameTables(
+        spark, lambda name: first_plays if name == "play_levels" else data.tables.table(name)
+    )
+    maintenance.refresh_young_cohorts(known_then, report, store.models(), earlier)
+    totals = ["count(retention_ts)", "sum(retention_predict)"]
+    assert tuples(report.cohorts(first_day).selectExpr(totals)) == [(0, 5)]
+    assert unfinished_dates(report, first_day, TODAY) == [DAYS[0]]
+
+    [outcome] = refresh(data, report, store, Scope("word", "En", DAYS[1], DAYS[1]))
+    assert outcome.retrained and unfinished_dates(report, first_day, TODAY) == []
+    assert tuples(report.cohorts(first_day).selectExpr(totals)) == [(5, 5)]
+
+
 def test_a_half_saved_model_is_never_offered(spark, tmp_path):
     data = Snapshot(spark, changing_game(tmp_path))
     store, cohorts = data.store_copy(), [Cohort("word", "En", DAYS[0])]

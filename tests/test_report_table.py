@@ -67,12 +67,13 @@ def test_a_failed_build_changes_nothing(spark, table, scope):
     assert_holds(ReportTable(spark, table.folder.path), STALE + OTHERS)
 
 
-def test_a_rewrite_stopped_half_way_is_finished_when_the_table_is_opened(spark, table):
-    with stopping(PartitionedTable, "replace"):
+@pytest.mark.parametrize("new_process", [True, False])
+def test_a_rewrite_stopped_half_way_is_finished_by_the_next_use(spark, table, new_process):
+    with stopping(PartitionedTable, "_overwrite"):
         table.replace_cohorts(COHORT, report_frame(spark, FRESH))
     # The worst moment of an overwrite: the old partition is gone and the new one not yet there.
     shutil.rmtree(Path(table.folder.path, f"install_date={DAY}"))
-    reopened = ReportTable(spark, table.folder.path)
+    reopened = ReportTable(spark, table.folder.path) if new_process else table
     assert_holds(reopened, OTHERS + FRESH)
 
     reopened.replace_cohorts(COHORT, report_frame(spark, STALE))

@@ -45,7 +45,7 @@ JOBS = {
         lambda job: job.report.read(),
     ),
     "stream_player_state": (
-        lambda data, path: PlayerState(data.spark, path, n_buckets=3),
+        lambda data, path: PlayerState(data.spark, path),
         lambda spark, inbox: event_stream(spark, inbox, *STATE_TABLES),
         PlayerState.current,
     ),

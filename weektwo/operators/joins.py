@@ -14,15 +14,20 @@ from weektwo.settings import Days, Windows
 MAX_BROADCAST_USERS = 4_000_000
 
 
-def narrow_to_users(events: DataFrame, installs: DataFrame) -> DataFrame:
-    """Drop other users' events during the scan, if a count shows the installs to be few.
+def narrow_to_users(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows of users who are not in `wanted` during the scan, if a count shows it small.
 
-    This only saves work. With many installs, all events are left to the join that follows.
+    This only saves work ahead of a join with `wanted`. If that is large, all rows go to the join.
     """
-    users = installs.select("user_id")
+    users = wanted.select("user_id")
     if users.count() > MAX_BROADCAST_USERS:
-        return events
-    return events.join(F.broadcast(users), "user_id", "left_semi")
+        return rows
+    return rows.join(F.broadcast(users), "user_id", "left_semi")
+
+
+def of_players(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """The rows of the given players. For a few players, the others' rows are never shuffled."""
+    return narrow_to_users(rows, players).join(players, PLAYER, "left_semi")
 
 
 def join_events(events: DataFrame, installs: DataFrame, days: Days) -> DataFrame:

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from dataclasses import replace
 from datetime import date, timedelta
-from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
 
 from weektwo.functions.columns import named
+from weektwo.plans.labels import note_build
 from weektwo.plans.maintenance import rebuild_cohorts
 from weektwo.schemas import BIGINT, DATE, schema_of
 from weektwo.session import small_frame
@@ -54,22 +52,16 @@ def backfill(
             *(dict(run, step="counted", install_date=d, n_rows=held.get(d, 0)) for d in new_dates)
         )
 
-    finished = logged("finished")
-    for dates in _steps([day for day in scope.dates() if day not in finished], dates_per_step):
-        rebuild_cohorts(tables, report, replace(scope, start=dates[0], end=dates[-1]), windows)
-        log.record(*(dict(run, step="finished", install_date=day) for day in dates))
-        logger.info("Rebuilt %s to %s", dates[0], dates[-1])
+    for span in scope.spans(set(scope.dates()) - logged("finished").keys(), dates_per_step):
+        rebuild_cohorts(tables, report, span, windows)
+        note_build(report, span, today)
+        log.record(*(dict(run, step="finished", install_date=day) for day in span.dates()))
+        logger.info("Rebuilt %s to %s", span.start, span.end)
 
     counted = logged("counted")
     return _summary(report, scope, {day: counted[day]["n_rows"] for day in scope.dates()})
 
 
-def _steps(dates: list[date], size: int) -> Iterator[tuple[date, ...]]:
-    """Cut sorted dates into runs of at most `size` consecutive days."""
-    for _, run in groupby(enumerate(dates), lambda item: item[1] - timedelta(item[0])):
-        yield from batched((day for _, day in run), size)
-
-
 def _summary(report: ReportTable, scope: Scope, replaced: dict[date, int]) -> DataFrame:
     before = small_frame(
         report.spark,

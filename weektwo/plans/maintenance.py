@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from weektwo.operators.installs import select_cohort
 from weektwo.operators.report import build_report, read_facts, report_from_facts
 from weektwo.operators.scoring import Models, with_predictions
+from weektwo.plans.labels import note_build
 from weektwo.schemas import COHORT
 from weektwo.settings import Scope, Windows
 from weektwo.sources.report_table import ReportTable
@@ -32,6 +33,7 @@ def append_missing_cohorts(
     missing = select_cohort(tables.installs(), scope).join(stored, COHORT, "left_anti")
     rows = report_from_facts(read_facts(tables, scope, windows), missing, windows)
     inserted = report.append(rows).n_rows
+    note_build(report, _young_cohorts(today, windows), today)
     logger.info("Inserted %d rows into %s", inserted, report.folder.path)
     return inserted
 
@@ -52,7 +54,12 @@ def refresh_young_cohorts(
 
     Rows and predictions are stored in the same write, so readers never see them unscored.
     """
-    start = windows.last_evaluable(today) + timedelta(1)
-    scope = Scope(start=start, end=windows.last_predictable(today))
+    scope = _young_cohorts(today, windows)
     report.replace_cohorts(scope, with_predictions(build_report(tables, scope, windows), models))
+    note_build(report, scope, today)
     return scope
+
+
+def _young_cohorts(today: date, windows: Windows) -> Scope:
+    start = windows.last_evaluable(today) + timedelta(1)
+    return Scope(start=start, end=windows.last_predictable(today))

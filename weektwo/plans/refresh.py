@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weektwo.operators.inputs import label_counts, prepare
 from weektwo.operators.metrics import GATE_COLUMNS, cell_counts, quality_gate
+from weektwo.plans.labels import complete_labels, note_build
 from weektwo.plans.maintenance import rebuild_cohorts
 from weektwo.plans.retraining import Cohort, retrain
 from weektwo.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
@@ -104,6 +105,7 @@ class Refresh:
         span = replace(self._scope, start=due[0], end=due[-1]) if due else None
         if span:
             rebuild_cohorts(self._tables, self._report, span, self._settings.windows)
+            note_build(self._report, span, self._today)
         for day in pending:
             outcomes[day] = outcomes.get(day) or self._judge(day)
             if outcomes[day].step == MEASURED:
@@ -129,7 +131,7 @@ class Refresh:
         return outcome
 
     def _retrain(self, failed: Outcome) -> Outcome:
-        training = self._settings.training
+        training, windows = self._settings.training, self._settings.windows
         cohort = Cohort(self._scope.app, self._scope.language, failed.install_date)
         # A newer model of this name can only be the one that a stopped run published.
         retrained = (
@@ -138,8 +140,10 @@ class Refresh:
             and self._model.model_name == training.model_name(cohort.install_date)
         )
         if not retrained:
-            history = self._report.cohorts(training.history(*cohort))
-            for published in retrain(history, self._store, [cohort], training).published:
+            history = training.history(*cohort)
+            complete_labels(self._tables, self._report, history, self._today, windows)
+            rows = self._report.cohorts(history)
+            for published in retrain(rows, self._store, [cohort], training).published:
                 self._model, retrained = published.model, True
         outcome = replace(failed, step=DECIDED)
         if retrained:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from enum import StrEnum
-from itertools import product
+from itertools import batched, groupby, product
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -108,6 +109,13 @@ class Scope:
             raise ValueError("this job needs both a start date and an end date")
         return [self.start + timedelta(n) for n in range((self.end - self.start).days + 1)]
 
+    def spans(self, dates: Iterable[date], longest: int | None = None) -> Iterator[Scope]:
+        """The same editions on the given dates, as scopes of consecutive days."""
+        for _, run in groupby(enumerate(sorted(dates)), lambda item: item[1] - timedelta(item[0])):
+            days = [day for _, day in run]
+            for span in batched(days, longest or len(days)):
+                yield replace(self, start=span[0], end=span[-1])
+
     def holds(self, date_column: str = "install_date", days_after: int = 0) -> Column:
         """Whether a row is in scope, with the end moved out by `days_after` days."""
         condition = F.lit(True)

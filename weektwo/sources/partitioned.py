@@ -29,7 +29,7 @@ class Written(NamedTuple):
 class PartitionedTable:
     """Plain Hive-style Parquet, partitioned by one date or integer column that is never null.
 
-    Only one job at a time may open a table; anyone can read it with `spark.read.parquet`.
+    Only one job at a time may use this class on a table; anyone can `spark.read.parquet` it.
     Partitions are named by their value as text.
 
     Rows are regrouped before a write, which gives a small partition one file and spreads a large
@@ -44,9 +44,10 @@ class PartitionedTable:
         self.column = column
         self.folder = Folder(spark, path)
         self._regroup = regroup
-        self._finish_stopped_rewrites()
 
     def partitions(self) -> set[str]:
+        """The stored partitions, once any rewrite that was cut short has been finished."""
+        self._finish_stopped_rewrites()
         prefix = f"{self.column}="
         return {n.removeprefix(prefix) for n in self.folder.names() if n.startswith(prefix)}
 
@@ -66,6 +67,7 @@ class PartitionedTable:
         return reader.parquet(*paths).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> Written:
+        self._finish_stopped_rewrites()
         return self._write(rows, "append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> set[str]:
@@ -88,17 +90,15 @@ class PartitionedTable:
         Old files give way only once all new ones are written. `rows` must not come from this
         table, so that a stopped job can always compute them again; otherwise use `rewrite`.
         """
-        stored = self.partitions().intersection(partitions)
-        for partition in stored - self._write(rows, "overwrite").partitions:
-            self.read([]).drop(self.column).write.parquet(self._path_of(partition), "overwrite")
+        self._overwrite(rows, self.partitions().intersection(partitions))
 
     def rewrite(
         self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace `partitions` by `change(their rows)`, losing nothing if the job is stopped.
 
-        The result is staged in full first. If the overwrite is then cut short, the next job to
-        open the table repeats it from the staged copy.
+        The result is staged in full first. If the overwrite is then cut short, the next use of the
+        table repeats it from the staged copy.
         """
         stored = sorted(self.partitions().intersection(partitions))
         rows = conform(change(self.read(stored)), self.schema, self.folder.path)
@@ -115,7 +115,7 @@ class PartitionedTable:
     ) -> None:
         """Store `rows` in place of those with the same key, and drop the `withdrawn` rows.
 
-        The key must decide the partition.
+        Only their partitions are searched, so a row that moves to another must be withdrawn.
         """
         if not self.partitions():
             self.replace(rows)
@@ -145,9 +145,15 @@ class PartitionedTable:
         totals = seen.get
         return Written(totals["n_rows"], set(totals["partitions"].split()))
 
+    def _overwrite(self, rows: DataFrame, stored: Collection[str]) -> None:
+        # A dynamic overwrite leaves alone a partition for which there are no rows.
+        for partition in set(stored) - self._write(rows, "overwrite").partitions:
+            nothing = small_frame(self.spark, [], self.schema).drop(self.column)
+            nothing.write.parquet(self._path_of(partition), "overwrite")
+
     def _apply(self, staged: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{staged.path}/rows")
-        self.replace(rows, json.loads(staged.read_text(_READY)))
+        self._overwrite(rows, json.loads(staged.read_text(_READY)))
         staged.rename(_READY, _APPLIED)
 
     def _finish_stopped_rewrites(self) -> None:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named
 from weektwo.operators.events import counted_events
+from weektwo.operators.joins import of_players
 from weektwo.schemas import DATE, PLAYER, PLAYER_SCHEMA, schema_of
+from weektwo.sources.folders import materialized
 from weektwo.sources.run_log import RunLog
 from weektwo.streaming.runner import StreamJob
 
 _ACTIVE_DAY = [*PLAYER, "event_date"]
+_ALERT = [*PLAYER, "last_active_date"]
 ALERT_SCHEMA = schema_of(PLAYER_SCHEMA, last_active_date=DATE, alert_date=DATE, return_date=DATE)
 
 
@@ -62,12 +65,10 @@ class LapseAlerts(StreamJob):
         if last_revised != today:
             since = (last_revised or self._first_date) - timedelta(self._quiet_days)
             players = players.union(days.where(F.col("event_date") >= since).select(PLAYER))
-        players = players.distinct()
-        due = self._lapses(days.join(players, PLAYER, "left_semi"), today)
-        raised = self.alerts.read().join(players, PLAYER, "left_semi")
-        self.alerts.upsert(
-            due.subtract(raised), [*PLAYER, "last_active_date"], withdrawn=raised.subtract(due)
-        )
+        with materialized(players.distinct()) as players:
+            due = self._lapses(of_players(days, players), today)
+            raised = of_players(self.alerts.read(), players)
+            self.alerts.upsert(due.subtract(raised), _ALERT, withdrawn=raised.subtract(due))
         if last_revised != today:
             self._clock_log.record({"today": today})
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named
 from weektwo.operators.events import counted_events
+from weektwo.operators.joins import narrow_to_users
 from weektwo.operators.sessions import GAP_MINUTES, group_into_spans, number_sessions
 from weektwo.schemas import (
     BIGINT,
@@ -19,6 +20,7 @@ from weektwo.schemas import (
     TIMESTAMP,
     schema_of,
 )
+from weektwo.sources.folders import materialized
 from weektwo.streaming.runner import StreamJob
 
 SESSION_SCHEMA = schema_of(
@@ -49,15 +51,31 @@ class PlaySessions(StreamJob):
         plays = counted_events(batch).select(PLAY_SCHEMA.names).distinct()
         dates = self.plays.append_new(plays.withColumn("batch_id", F.lit(batch_id)), PLAY)
         new = self.plays.read(dates).where(F.col("batch_id") == batch_id)
-        spans = group_into_spans(new, self._gap_minutes).agg(
-            *named(
-                session_start="min(ts)",
-                session_end="max(ts)",
-                n_plays="count(*)",
-                level_max="max(level)",
-            )
+        span = named(
+            session_start="min(ts)",
+            session_end="max(ts)",
+            n_plays="count(*)",
+            level_max="max(level)",
         )
-        nearby = self._sessions_near(new)
+        with materialized(group_into_spans(new, self._gap_minutes).agg(*span)) as spans:
+            nearby = self._sessions_near(spans)
+            merged = self._merge(spans.unionByName(nearby, allowMissingColumns=True), batch_id)
+            self.sessions.upsert(merged, [*PLAYER, "session_start"], withdrawn=nearby)
+
+    def current(self) -> DataFrame:
+        return self.sessions.read().drop("batch_id", "start_date")
+
+    def _sessions_near(self, spans: DataFrame) -> DataFrame:
+        gap = f"INTERVAL {self._gap_minutes} MINUTES"
+        reach = named(since=f"min(session_start) - {gap}", until=f"max(session_end) + {gap}")
+        return (
+            narrow_to_users(self.sessions.read(), spans)
+            .join(spans.groupBy(PLAYER).agg(*reach), PLAYER)
+            .where("session_end >= since AND session_start <= until")
+            .select(SESSION_SCHEMA.names)
+        )
+
+    def _merge(self, parts: DataFrame, batch_id: int) -> DataFrame:
         session = named(
             session_start="min(session_start)",
             session_end="max(session_end)",
@@ -66,16 +84,5 @@ class PlaySessions(StreamJob):
             batch_id=F.lit(batch_id),
             start_date="date(min(session_start))",
         )
-        parts = spans.unionByName(nearby, allowMissingColumns=True)
-        merged = number_sessions(parts, PLAYER, self._gap_minutes).groupBy(*PLAYER, "session_no")
-        self.sessions.upsert(merged.agg(*session), [*PLAYER, "session_start"], withdrawn=nearby)
-
-    def current(self) -> DataFrame:
-        return self.sessions.read().drop("batch_id", "start_date")
-
-    def _sessions_near(self, plays: DataFrame) -> DataFrame:
-        gap = f"INTERVAL {self._gap_minutes} MINUTES"
-        reach = named(since=f"min(ts) - {gap}", until=f"max(ts) + {gap}")
-        sessions = self.sessions.read().join(plays.groupBy(PLAYER).agg(*reach), PLAYER)
-        near = sessions.where("session_end >= since AND session_start <= until")
-        return near.select(SESSION_SCHEMA.names)
+        numbered = number_sessions(parts, PLAYER, self._gap_minutes)
+        return numbered.groupBy(*PLAYER, "session_no").agg(*session)

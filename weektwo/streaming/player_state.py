@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named
 from weektwo.operators.events import counted_events
+from weektwo.operators.joins import of_players
 from weektwo.operators.report import event_facts, merge_facts, with_last_values
-from weektwo.schemas import BIGINT, INT, PLAYER, PLAYER_SCHEMA, STRING, TIMESTAMP, schema_of
+from weektwo.schemas import BIGINT, DATE, INT, PLAYER, PLAYER_SCHEMA, STRING, TIMESTAMP, schema_of
 from weektwo.sources.folders import materialized
 from weektwo.streaming.runner import StreamJob
 
@@ -21,7 +21,7 @@ STATE_SCHEMA = schema_of(
     level_max=INT,
     last_balance=schema_of(ts=TIMESTAMP, value=BIGINT),
     last_tap=schema_of(ts=TIMESTAMP, value=STRING),
-    bucket=INT,
+    last_seen=DATE,
 )
 
 
@@ -29,22 +29,19 @@ class PlayerState(StreamJob):
     """Keeps each player's first and last time, highest level, last balance and last answer.
 
     Values are stored with their times and merged by minimum or maximum, so late and replayed
-    rows are harmless. `n_buckets` must stay the same for the life of the table.
+    rows are harmless. Rows are partitioned by the date last seen, which keeps the active players
+    together and lets those who have left rest in partitions that seldom change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._n_buckets = n_buckets
-        self.state = self._table("state", STATE_SCHEMA, "bucket")
+        self.state = self._table("state", STATE_SCHEMA, "last_seen")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64(*PLAYER), F.lit(self._n_buckets)).cast("int")
         facts = with_last_values(merge_facts(event_facts(counted_events(batch))))
-        with materialized(_merge(facts.withColumn("bucket", bucket))) as changed:
-            self.state.rewrite(
-                self.state.partitions_of(changed),
-                lambda stored: _merge(stored.unionByName(changed)),
-            )
+        with materialized(_merge(facts)) as arrived:
+            previous = of_players(self.state.read(), arrived)
+            self.state.upsert(_merge(arrived.unionByName(previous)), PLAYER, withdrawn=previous)
 
     def current(self) -> DataFrame:
         latest = named(coin_after="last_balance.value", enjoy_status="last_tap.value")
@@ -52,7 +49,12 @@ class PlayerState(StreamJob):
 
 
 def _merge(rows: DataFrame) -> DataFrame:
-    greatest = ("last_ts", "level_max", "last_balance", "last_tap")
-    return rows.groupBy(*PLAYER, "bucket").agg(
-        F.min("first_ts").alias("first_ts"), *(F.max(name).alias(name) for name in greatest)
+    state = named(
+        first_ts="min(first_ts)",
+        last_ts="max(last_ts)",
+        level_max="max(level_max)",
+        last_balance="max(last_balance)",
+        last_tap="max(last_tap)",
+        last_seen="date(max(last_ts))",
     )
+    return rows.groupBy(PLAYER).agg(*state)
