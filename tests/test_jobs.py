@@ -23,7 +23,6 @@ from weektwo.queries.snapshot import FIRST_DATE, TODAY, Snapshot
 from weektwo.queries.sql import expected_sql
 from weektwo.schemas import INSTALL, LABEL, PREDICTION
 from weektwo.settings import Scope, Settings, Training
-from weektwo.sources import model_store
 from weektwo.sources.model_store import ModelStore
 from weektwo.sources.report_table import ReportTable
 from weektwo.sources.tables import GameTables
@@ -144,7 +143,7 @@ def test_cohorts_stored_young_get_their_labels_before_they_train_a_model(spark,
 def test_a_half_saved_model_is_never_offered(spark, tmp_path):
     data = Snapshot(spark, changing_game(tmp_path))
     store, cohorts = data.store_copy(), [Cohort("word", "En", DAYS[0])]
-    with stopping(model_store, "conform", call=2):
+    with stopping(store, "_append", after=True):
         retrain(data.report(), store, cohorts, QUICK)
     assert store.latest("word", "En").model_id == 1
 

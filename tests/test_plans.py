@@ -40,6 +40,19 @@ def test_the_report_scans_each_table_once_with_its_filters_pushed_down(large, sa
         assert sum(bound in scan for scan in scans) == 7
 
 
+def test_event_tables_partitioned_by_date_are_pruned(large, awkward_dir, tmp_path):
+    flat, path = GameTables.from_parquet(large, awkward_dir), str(tmp_path / "plays")
+    plays = flat.table("play_levels").selectExpr("*", "date(ts) AS event_date")
+    plays.write.partitionBy("event_date").parquet(path)
+    by_date = GameTables(
+        large, lambda name: large.read.parquet(path) if name == "play_levels" else flat.table(name)
+    )
+    report = build_report(by_date, FIRST_COHORT)
+    pruning = r"PartitionFilters: \[[^]]*>= 2024-03-01[^]]*<= 2024-03-14"
+    assert any(re.search(pruning, line) for line in plan_of(report))
+    assert_same_rows(tuples(report), tuples(build_report(flat, FIRST_COHORT)))
+
+
 def test_events_are_combined_by_hash_before_the_only_join(large, sample_dir):
     plan = plan_of(build_report(GameTables.from_parquet(large, sample_dir)))
     [join] = [n for n, line in enumerate(plan) if "Join" in line]

@@ -22,7 +22,7 @@ def reached_nodes(report: DataFrame, models: Models) -> DataFrame:
     left. Rows are counted once, at their leaf, and only the counts travel up the paths.
     """
     at_leaves = score(report, models).groupBy("model_id", F.col("leaf_no").alias("node_no"))
-    paths = models.latest().forest.paths()
+    paths = models.latest.forest.paths()
     stops = """array_append(
         transform(path, step -> struct(step.node_no AS stop_no, step.went_left AS went_left)),
         struct(node_no AS stop_no, boolean(NULL) AS went_left))"""
@@ -91,7 +91,8 @@ def prediction_reasons(report: DataFrame, models: Models) -> DataFrame:
         .selectExpr("*", "array_append(path.probability, probability) AS stops")
         .select("model_id", *named(leaf_no="node_no", **reasons))
     )
-    explained = score(report, models).join(models.forest.lookup(per_leaf), ["model_id", "leaf_no"])
+    per_leaf = models.latest.forest.lookup(per_leaf)
+    explained = score(report, models).join(per_leaf, ["model_id", "leaf_no"])
     return explained.select(*INSTALL, *reasons, "probability")
 
 
@@ -112,8 +113,8 @@ def permutation_importance(report: DataFrame, models: Models) -> DataFrame:
         *(f"nvl(array_max({bound(x, 'false')}), double('-inf')) AS above_{x}" for x in INPUTS),
         *(f"nvl(array_min({bound(x, 'true')}), double('inf')) AS up_to_{x}" for x in INPUTS),
     )
-    examples = tally(models.latest().assign(prepare(report)), ["model_id"])
-    held = examples.join(models.forest.lookup(boxes), "model_id").selectExpr(
+    examples = tally(models.latest.assign(prepare(report)), ["model_id"])
+    held = examples.join(models.latest.forest.lookup(boxes), "model_id").selectExpr(
         *NODE,
         "n_rows",
         "IF(node_class = 1, n_retained, n_rows - n_retained) AS n_right",
@@ -139,4 +140,4 @@ def permutation_importance(report: DataFrame, models: Models) -> DataFrame:
 
 
 def _leaves(models: Models) -> DataFrame:
-    return models.latest().forest.paths().where(IS_LEAF)
+    return models.latest.forest.paths().where(IS_LEAF)

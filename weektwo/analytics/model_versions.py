@@ -24,8 +24,7 @@ def latest_model_coverage(report: DataFrame, models: Models) -> DataFrame:
         "n_waiting": F.count_if(is_usable() & F.isnull("retention_predict")),
     }
     return (
-        models.latest()
-        .catalog.join(leaves, "model_id")
+        models.latest.catalog.join(leaves, "model_id")
         .select(*EDITION, "model_id", "model_version", "model_name", "n_leaves")
         .join(report.groupBy(EDITION).agg(*named(**counts)), EDITION, "full")
         .fillna(0, list(counts))
@@ -104,9 +103,9 @@ def purchase_leak_audit(
     report: DataFrame, models: Models, windows: Windows = Windows()
 ) -> DataFrame:
     """Per edition, how much accuracy rests on purchases made after the observation window."""
-    rows = models.latest().assign(prepare(report)).withColumn("leaks", purchase_leaks(windows))
+    rows = models.latest.assign(prepare(report)).withColumn("leaks", purchase_leaks(windows))
     honest = (
-        models.forest.predict(rows)
+        models.latest.forest.predict(rows)
         .selectExpr(*rows.columns, f"{IS_RIGHT} AS was_right")
         .withColumn("iap_status_m", F.expr("IF(leaks, 0, iap_status_m)"))
     )
@@ -118,4 +117,4 @@ def purchase_leak_audit(
         accuracy="count_if(was_right) / count(*)",
         accuracy_without_leak=f"count_if({IS_RIGHT}) / count(*)",
     )
-    return models.forest.predict(honest).groupBy(EDITION).agg(*audit)
+    return models.latest.forest.predict(honest).groupBy(EDITION).agg(*audit)

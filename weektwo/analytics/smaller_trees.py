@@ -58,7 +58,7 @@ def tree_pruning(report: DataFrame, models: Models) -> DataFrame:
         for number, node in pruned.nodes.items():
             yield number, not node.children, sum(reached[number]), errors[number]
 
-    later = models.latest().assign(report, "train_end").where("install_date > train_end")
+    later = models.latest.assign(report, "train_end").where("install_date > train_end")
     columns = {"node_no": INT, "is_leaf": BOOLEAN, "n_rows": BIGINT, "n_errors": BIGINT}
     return _per_tree(later.select(report.columns), models, remaining, **columns)
 
@@ -88,8 +88,7 @@ def _per_tree(
     counts = named(reached_churned=f"count_if({LABEL} = 0)", reached_retained=f"sum({LABEL})")
     at_leaves = score(report, models).groupBy("model_id", F.col("leaf_no").alias("node_no"))
     return (
-        models.latest()
-        .forest.nodes.join(at_leaves.agg(*counts), ["model_id", "node_no"], "left")
+        models.latest.forest.nodes.join(at_leaves.agg(*counts), ["model_id", "node_no"], "left")
         .groupBy("model_id")
         .applyInArrow(run, schema)
     )

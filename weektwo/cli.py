@@ -62,6 +62,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
         Scope(args.app, args.language, args.start, args.end or args.start),
         args.today or date.today(),
         Settings(_windows(args), Gate(args.min_score, args.max_omission), _training(args)),
+        args.run_name,
     )
     return small_frame(spark, map(asdict, job.run()), OUTCOME_SCHEMA)
 
@@ -82,6 +83,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
         _windows(args),
         app=args.app,
         language=args.language,
+        run_name=args.run_name,
     ).orderBy("install_date")
 
 
@@ -131,6 +133,7 @@ _OPTIONS = {
     "end": dict(type=_iso_date, help="last install date"),
     "before": dict(type=_iso_date, help="train on the cohorts before this date"),
     "today": dict(type=_iso_date, help="run as of this date instead of the current one"),
+    "run-name": dict(help="resume the run of this name, or start afresh; today's date by default"),
     "window-days": dict(type=int, default=Windows.days, help="length of each window"),
     "hide-late-purchases": dict(action="store_true", help="ignore purchases after the observation"),
     "min-score": dict(type=float, default=Gate.min_score, help="least accuracy that passes"),
@@ -148,10 +151,10 @@ _COMMANDS = {
     "refresh": (
         _refresh,
         "data report models app language start",
-        f"end today {_WINDOWS} min-score max-omission {_TRAINING}",
+        f"end today run-name {_WINDOWS} min-score max-omission {_TRAINING}",
     ),
     "rebuild": (_rebuild, "data report start end", f"app language {_WINDOWS}"),
-    "backfill": (_backfill, "data report start", f"app language today {_WINDOWS}"),
+    "backfill": (_backfill, "data report start", f"app language today run-name {_WINDOWS}"),
     "score": (_score, "report models", "app language start end"),
     "retrain": (_retrain, "report models app language before", _TRAINING),
     "first-models": (_first_models, "report models before", _TRAINING),

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named
 from weektwo.functions.last_known import stamped
-from weektwo.operators.events import EVENT
+from weektwo.operators.events import EVENT_VALUES
 from weektwo.operators.joins import join_days, observation_join
 from weektwo.schemas import INSTALL, PLAYER, REPORT_SCHEMA
 from weektwo.settings import Windows
 
-LOG_COLUMNS = [*EVENT[:-1], "install_date", "first_nation", "first_iap_date", "type"]
+LOG_COLUMNS = [*PLAYER, *EVENT_VALUES, "install_date", "first_nation", "first_iap_date", "type"]
 
 
 def observation_log(

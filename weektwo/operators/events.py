@@ -16,8 +16,9 @@ from weektwo.settings import Scope, Windows
 
 EventTables = Mapping[str, DataFrame]
 
+EVENT_VALUES = ["ts", "level", "challenge_date", "coin_after", "name"]
 # What identifies an event: deliveries that agree on these columns are the same event.
-EVENT = [*PLAYER, "ts", "level", "challenge_date", "coin_after", "name", "type"]
+EVENT = [*PLAYER, *EVENT_VALUES, "type"]
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,7 @@ SOURCES = {
     "sys_new_taps": EventSource("'sys_new_tap'", is_return="contains(name, 'enjoy')", name="name"),
 }
 
-_DEFECT = (
-    f"CASE WHEN NOT ({COMPLETE_PLAYER}) THEN 'null_player' WHEN ts IS NULL THEN 'null_ts' END"
-)
+_DEFECT = f"CASE WHEN NOT ({COMPLETE_PLAYER}) THEN 'null_player' WHEN ts IS NULL THEN 'null_ts' END"
 _SOUND = f"{COMPLETE_PLAYER} AND ts IS NOT NULL"
 _AS_JSON = "to_json(struct(*), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
 
@@ -72,7 +71,7 @@ def _normalize(name: str, rows: DataFrame) -> DataFrame:
         f"bigint({source.coin_after}) AS coin_after",
         f"string({source.name}) AS name",
         f"{event_type} AS type",
-        "date(ts) AS event_date",
+        "event_date" if "event_date" in rows.columns else "date(ts) AS event_date",
         "received_ts",
         f"'{name}' AS source",
         f"{source.is_return} AS is_return",

@@ -7,7 +7,7 @@ the rows and no Python worker.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,13 +47,18 @@ class Forest:
     n_nodes: int
     depth: int
 
+    @property
+    def is_small(self) -> bool:
+        return self.n_nodes <= MAX_BROADCAST_NODES
+
     def lookup(self, per_node: DataFrame) -> DataFrame:
         """Mark a table with at most one row per node for broadcast, if the forest is small."""
-        return F.broadcast(per_node) if self.n_nodes <= MAX_BROADCAST_NODES else per_node
+        return F.broadcast(per_node) if self.is_small else per_node
 
     def only(self, models: DataFrame) -> Forest:
-        ids = self.lookup(models.select("model_id"))
-        return replace(self, nodes=self.nodes.join(ids, "model_id", "left_semi"))
+        """The trees of the given models. Part of a large forest is counted anew."""
+        nodes = self.nodes.join(self.lookup(models.select("model_id")), "model_id", "left_semi")
+        return Forest(nodes, self.n_nodes if self.is_small else nodes.count(), self.depth)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `LEAF_COLUMNS` from the tree that each row's `model_id` names; null without one."""
@@ -94,6 +99,7 @@ class Forest:
         )
 
     def _packed(self) -> DataFrame:
+        """One row per tree, with the arrays that `descend` reads and what each leaf predicts."""
         inputs = ", ".join(f"'{name}'" for name in INPUTS)
         node = f"""struct(
             node_no,

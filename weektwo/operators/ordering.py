@@ -12,7 +12,10 @@ from weektwo.functions.columns import named
 REPORT_ORDER = ["app_name", "platform", "puzzle_language", "install_date", "user_id"]
 
 
-def _accumulate(by: Sequence[str], order: Sequence[str], key: str, amounts: Sequence[str]):
+def _accumulate(
+    by: Sequence[str], order: Sequence[str], key: str, amounts: Sequence[str]
+) -> dict[str, str]:
+    """The columns of `running_totals` as window expressions that share one sort."""
     group = f"PARTITION BY {', '.join(by) or 'true'}"
     ordered = f"{group} ORDER BY {', '.join(order)}"
     earlier = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -77,17 +80,12 @@ def with_position(rows: DataFrame, order: Sequence[str], run: str) -> DataFrame:
     """
     key = F.struct(*order)
     ranked = rows.withColumn("_rank", F.rank().over(Window.partitionBy(run).orderBy(*order)))
-    summary = named(n="count(*)", first=F.min(key), last=F.max(key), last_rank="max(_rank)")
-    earlier = Window.partitionBy(F.lit(0)).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    summary = named(size="count(*)", first=F.min(key), last=F.max(key), last_rank="max(_rank)")
+    runs = running_totals(ranked.groupBy(run).agg(*summary), [], [run], ["size"])
+    # A run's first key may also end earlier runs. It takes the least position that it has in any.
+    edges = "stack(2, true, first, 1, false, last, last_rank) AS (opens_run, edge, edge_rank)"
     offsets = (
-        ranked.groupBy(run)
-        .agg(*summary)
-        .withColumn("_offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-        .selectExpr(
-            run,
-            "_offset",
-            "stack(2, true, first, 1, false, last, last_rank) AS (opens_run, edge, edge_rank)",
-        )
+        runs.selectExpr(run, "size_before AS _offset", edges)
         .withColumn("_opening", F.expr("min(_offset + edge_rank) OVER (PARTITION BY edge)"))
         .where("opens_run")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class Models:
         depth = min(max(declared_depth, *Training().depths), DEPTH_LIMIT)
         return cls(catalog, Forest(nodes, size, depth))
 
+    @cached_property
     def latest(self) -> Models:
         """Only the highest version of each edition, whatever its name, id or date."""
         newest_first = Window.partitionBy(EDITION).orderBy(F.desc("model_version"))
@@ -43,7 +45,7 @@ class Models:
 
 def score(report: DataFrame, models: Models) -> DataFrame:
     """The usable rows that have a model, prepared and scored with their edition's latest."""
-    return models.forest.predict(models.latest().assign(prepare(report)))
+    return models.latest.forest.predict(models.latest.assign(prepare(report)))
 
 
 def with_predictions(report: DataFrame, models: Models, scope: Scope = Scope()) -> DataFrame:
@@ -53,9 +55,9 @@ def with_predictions(report: DataFrame, models: Models, scope: Scope = Scope())
     nothing is shuffled. The defaults used for scoring do not reach the result.
     """
     originals = report.selectExpr("*", *(f"{name} AS _stored_{name}" for name in DEFAULTS))
-    assigned = models.latest().assign(encode(originals), how="left")
+    assigned = models.latest.assign(encode(originals), how="left")
     model_id = F.when(is_usable() & scope.holds(), F.col("model_id"))
-    scored = models.forest.predict(assigned.withColumn("model_id", model_id))
+    scored = models.latest.forest.predict(assigned.withColumn("model_id", model_id))
     restored = {name: f"_stored_{name}" for name in DEFAULTS}
     restored["retention_predict"] = f"coalesce({PREDICTION}, retention_predict)"
     return scored.selectExpr(*(f"{restored.get(name, name)} AS {name}" for name in report.columns))

@@ -29,15 +29,16 @@ def backfill(
     app: str | None = None,
     language: str | None = None,
     dates_per_step: int = 28,
+    run_name: str | None = None,
 ) -> DataFrame:
     """Replace every date from `start` to one window before `today`, and summarize each.
 
     Dates are built `dates_per_step` at a time. Neighbouring cohorts read mostly the same events,
     so a larger step reads less in total, while a smaller one loses less work to a stop. Calling
-    again with the same arguments does only the unfinished dates.
+    again under the same `run_name`, which is `today` unless given, does only the unfinished dates.
     """
     scope = Scope(app, language, start, today - timedelta(windows.days))
-    log = report.log(f"backfill/{today}")
+    log = report.log(f"backfill/{run_name or today}")
     run = {"app": app, "language": language, "window_days": windows.days}
 
     def logged(step: str) -> dict[date, dict]:

@@ -74,8 +74,9 @@ class Refresh:
     All cohorts are built in one pass and all predictions are written in one more. Only the gate
     decisions go date by date, because a model retrained for one date scores the next.
 
-    Progress is logged per date and `today`. Running again on the same day resumes, and never
-    publishes a model twice; running on a later day starts afresh and picks up late events.
+    Progress is logged per date under `run_name`, which is `today` unless given. Running again
+    under the same name resumes, and never publishes a model twice. Under a new name the job
+    starts afresh and picks up late events.
     """
 
     def __init__(
@@ -86,13 +87,14 @@ class Refresh:
         scope: Scope,
         today: date,
         settings: Settings = Settings(),
+        run_name: str | None = None,
     ) -> None:
         if scope.app is None or scope.language is None:
             raise ValueError("a refresh is for one app and one language")
         self._tables, self._report, self._store = tables, report, store
         self._scope, self._today, self._settings = scope, today, settings
         self._modes = {day: settings.windows.mode(day, today) for day in scope.dates()}
-        self._log = report.log(f"refresh/{today}")
+        self._log = report.log(f"refresh/{run_name or today}")
         self._edition = {"app": scope.app, "language": scope.language}
         self._model = store.latest(scope.app, scope.language)
         self._measured: dict[int | None, dict[date, Row]] = {}
@@ -162,7 +164,7 @@ class Refresh:
         if model_id not in self._measured:
             rows = prepare(self._report.cohorts(replace(self._scope, start=day)))
             rows = rows.withColumn("model_id", F.lit(model_id).cast("bigint"))
-            scored = self._store.models().forest.predict(rows)
+            scored = self._store.forest([model_id]).predict(rows)
             counts = scored.groupBy("install_date").agg(*label_counts(), *cell_counts())
             cohorts = quality_gate(counts, self._settings.gate).collect()
             self._measured[model_id] = {cohort.install_date: cohort for cohort in cohorts}
@@ -172,7 +174,8 @@ class Refresh:
         chosen = small_frame(self._report.spark, map(asdict, outcomes), OUTCOME_SCHEMA)
         one_per_date = F.broadcast(chosen.select("install_date", "model_id"))
         rows = prepare(self._report.cohorts(span)).join(one_per_date, "install_date")
-        self._report.write_predictions(span, self._store.models().forest.predict(rows))
+        forest = self._store.forest({outcome.model_id for outcome in outcomes})
+        self._report.write_predictions(span, forest.predict(rows))
 
     def _model_fields(self) -> dict:
         names = ("model_id", "model_version", "model_name") if self._model else ()

@@ -122,7 +122,7 @@ def first_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     store = data.store_copy()
     published = train_first_models(data.report(), store, FIRST_DATE).published
-    models = store.models()
+    models = store.models().latest
     rows = models.assign(data.prepared(), "model_version", "model_name")
     rows = rows.where(F.col("model_id").isin([model.model_id for model, _ in published]))
     about = ["model_version", "model_name", "probability"]
@@ -141,7 +141,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         retrained=F.lit(outcome.retrained),
         model_name=F.lit(outcome.model_name).cast("string"),
     )
-    scored = store.models().forest.predict(rows)
+    scored = store.forest([outcome.first_model_id]).predict(rows)
     return scored.select(*INSTALL, LABEL, *history, "retention_predict")
 
 

@@ -31,7 +31,6 @@ class Snapshot:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.tables = GameTables.from_parquet(spark, data_dir)
-        self._store = ModelStore(spark, data_dir)
 
     def installs(self, scope: Scope = Scope()) -> DataFrame:
         return select_cohort(self.tables.installs(), scope)
@@ -55,7 +54,7 @@ class Snapshot:
         return prepare(self.report())
 
     def models(self) -> Models:
-        return self._store.models()
+        return Models.load(*self.tables.several("saved_models", "tree_nodes").values())
 
     def report_and_models(self) -> tuple[DataFrame, Models]:
         return tuple(in_parallel(self.spark, self.report, self.models))
@@ -73,7 +72,7 @@ class Snapshot:
 
     def store_copy(self) -> ModelStore:
         copy = ModelStore(self.spark, scratch_path(self.spark, "models"))
-        copy.add(self.tables.table("saved_models"), self.tables.table("tree_nodes"))
+        copy.add(*self.tables.several("saved_models", "tree_nodes").values())
         return copy
 
     def copies(self) -> tuple[ReportTable, ModelStore]:

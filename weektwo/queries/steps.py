@@ -181,7 +181,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog row of each edition's latest model."""
-    return Snapshot(spark, data_dir).models().latest().catalog
+    return Snapshot(spark, data_dir).models().latest.catalog
 
 
 def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,15 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weektwo.learning.tree import Tree
+from weektwo.operators.forest import Forest
 from weektwo.operators.scoring import Models
 from weektwo.schemas import CATALOG_SCHEMA, NODE_SCHEMA, TABLE_SCHEMAS, conform
 from weektwo.session import small_frame
@@ -28,6 +29,18 @@ class FittedModel:
     limits: Limits
     tree: Tree
 
+    def catalog_row(self, model_id: int, version: int) -> SavedModel:
+        return SavedModel(
+            model_id=model_id,
+            app_name=self.app_name,
+            puzzle_language=self.puzzle_language,
+            model_version=version,
+            model_name=self.model_name,
+            train_end=self.train_end,
+            saved_ts=datetime.now(UTC).replace(tzinfo=None),
+            **self.limits._asdict(),
+        )
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -45,7 +58,11 @@ class SavedModel:
 
 
 class ModelStore:
-    """A folder that holds `saved_models.parquet` and `tree_nodes.parquet`, with one publisher."""
+    """A folder that holds `saved_models.parquet` and `tree_nodes.parquet`, with one publisher.
+
+    A model exists once its catalog row does, and that is written last. A stop before then leaves
+    only nodes that nothing refers to.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -64,33 +81,34 @@ class ModelStore:
         newest = versions.orderBy(F.desc("model_version")).first()
         return SavedModel(**newest.asDict()) if newest else None
 
-    def add(self, catalog: DataFrame, nodes: DataFrame) -> None:
-        """Add models that have their ids and versions already, such as those of another store.
+    def forest(self, model_ids: Collection[int | None]) -> Forest:
+        """Just the trees of the given models, however many the store holds."""
+        wanted = F.col("model_id").isin([key for key in model_ids if key is not None])
+        nodes = self._read("tree_nodes").where(wanted)
+        return Models.load(self.catalog().where(wanted), nodes).forest
 
-        A model exists once its catalog row does, and that is written last. A stop in between
-        leaves only nodes that nothing refers to.
-        """
-        for name, rows in (("tree_nodes", nodes), ("saved_models", catalog)):
-            checked = conform(rows, TABLE_SCHEMAS[name], name)
-            checked.hint("rebalance").write.parquet(f"{self.folder.path}/{name}.parquet", "append")
+    def add(self, catalog: DataFrame, nodes: DataFrame) -> None:
+        """Add models that have their ids and versions already, such as those of another store."""
+        self._append("tree_nodes", nodes)
+        self._append("saved_models", catalog)
 
     def publish(self, fitted: Sequence[FittedModel]) -> list[SavedModel]:
-        """Save each model as the next version of its edition, keeping the older ones."""
+        """Save each model as the next version of its edition, once its tree reads back equal."""
         if not fitted:
             return []
         last_id, versions = self._highest_numbers()
-        now = datetime.now(UTC).replace(tzinfo=None)
         saved, nodes = [], []
         for model_id, model in enumerate(fitted, start=last_id + 1):
             edition = (model.app_name, model.puzzle_language)
             versions[edition] = versions.get(edition, 0) + 1
-            about = (versions[edition], model.model_name, model.train_end, now, *model.limits)
-            saved.append(SavedModel(model_id, *edition, *about))
+            saved.append(model.catalog_row(model_id, versions[edition]))
             nodes += model.tree.records(model_id)
-        self.add(
-            small_frame(self.spark, map(asdict, saved), CATALOG_SCHEMA),
-            small_frame(self.spark, nodes, NODE_SCHEMA),
-        )
+
+        self._append("tree_nodes", small_frame(self.spark, nodes, NODE_SCHEMA))
+        reloaded = self._read("tree_nodes").where(F.col("model_id") > last_id).collect()
+        if [node.asDict() for node in sorted(reloaded)] != nodes:
+            raise OSError(f"the trees written to {self.folder.path} do not read back as fitted")
+        self._append("saved_models", small_frame(self.spark, map(asdict, saved), CATALOG_SCHEMA))
         return saved
 
     def _highest_numbers(self) -> tuple[int, dict[tuple[str, str], int]]:
@@ -107,7 +125,11 @@ class ModelStore:
         return max((row.id for row in editions), default=0), versions
 
     def _read(self, name: str) -> DataFrame:
-        schema = TABLE_SCHEMAS[name]
-        if f"{name}.parquet" not in self.folder.names():
+        table, schema = self.folder.child(f"{name}.parquet"), TABLE_SCHEMAS[name]
+        if not table.exists():
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(table.path)
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        checked = conform(rows, TABLE_SCHEMAS[name], name).hint("rebalance")
+        checked.write.parquet(self.folder.child(f"{name}.parquet").path, "append")

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from weektwo.schemas import EVENT_SCHEMAS, TABLE_SCHEMAS, conform
+from weektwo.schemas import DATE, EVENT_SCHEMAS, TABLE_SCHEMAS, conform, schema_of
 from weektwo.session import in_parallel
 
 
@@ -31,19 +31,29 @@ class GameTables:
         return cls(spark, lambda name: spark.read.table(f"{database}.{name}"))
 
     def table(self, name: str) -> DataFrame:
-        """One table; raises `SchemaError` on a missing or mistyped column."""
+        """One table; raises `SchemaError` on a missing or mistyped column.
+
+        An event table may be partitioned by `event_date`, the date of `ts`. That column is then
+        kept, so that a job opens only the dates it needs.
+        """
         if name not in self._opened:
-            self._opened[name] = conform(self._open_table(name), TABLE_SCHEMAS[name], name)
+            rows, schema = self._open_table(name), TABLE_SCHEMAS[name]
+            if name in EVENT_SCHEMAS and "event_date" in rows.columns:
+                schema = schema_of(schema, event_date=DATE)
+            self._opened[name] = conform(rows, schema, name)
         return self._opened[name]
 
+    def several(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables, whose files are listed side by side."""
+        opened = in_parallel(self.spark, *(partial(self.table, name) for name in names))
+        return dict(zip(names, opened))
+
     def installs(self) -> DataFrame:
         return self.table("player_install_date")
 
     def events(self, *names: str) -> dict[str, DataFrame]:
-        """The named event tables, or all seven. Their files are listed side by side."""
-        names = names or tuple(EVENT_SCHEMAS)
-        opened = in_parallel(self.spark, *(partial(self.table, name) for name in names))
-        return dict(zip(names, opened))
+        """The named event tables, or all seven."""
+        return self.several(*(names or EVENT_SCHEMAS))
 
 
 def run_query(

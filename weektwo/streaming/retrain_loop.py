@@ -19,6 +19,7 @@ from weektwo.sources.run_log import RunLog
 from weektwo.streaming.live_report import LiveReport
 from weektwo.streaming.runner import StreamJob
 
+_VERSION = [*EDITION, "model_version"]
 VERDICT_SCHEMA = schema_of(
     app_name=STRING,
     puzzle_language=STRING,
@@ -101,7 +102,7 @@ class RetrainLoop(StreamJob):
         models = self._store.models()
         matured = Scope(end=self._settings.windows.last_evaluable(today))
         rows = prepare(self._report.cohorts(due).where(matured.holds()))
-        rows = models.latest().assign(rows, "model_version", how="left")
+        rows = models.latest.assign(rows, "model_version", how="left")
         cells = (
             models.forest.predict(rows.fillna(0, ["model_version"]))
             .groupBy(*COHORT, "model_version")
@@ -113,15 +114,18 @@ class RetrainLoop(StreamJob):
     def _write_back(self, due: Scope) -> None:
         """Score a judged cohort with the model it ended up with, and the others with the latest."""
         models = self._store.models()
-        decided = self.decisions().selectExpr(*COHORT, "nvl(retrained_version, model_version) own")
-        ids = models.catalog.select(*EDITION, "model_version", "model_id")
+        versions = models.forest.lookup(models.catalog.select(*_VERSION, "model_id"))
+        one_per_cohort = F.broadcast(
+            self.decisions()
+            .where(due.holds())
+            .withColumn("model_version", F.coalesce("retrained_version", "model_version"))
+            .join(versions, _VERSION)
+            .selectExpr(*COHORT, "model_id AS decided_id")
+        )
         rows = (
-            models.latest()
-            .assign(prepare(self._report.cohorts(due)), "model_version")
-            .drop("model_id")
-            .join(decided.where(due.holds()), COHORT, "left")
-            .withColumn("model_version", F.expr("IF(own > 0, own, model_version)"))
-            .join(models.forest.lookup(ids), [*EDITION, "model_version"])
+            models.latest.assign(prepare(self._report.cohorts(due)))
+            .join(one_per_cohort, COHORT, "left")
+            .withColumn("model_id", F.coalesce("decided_id", "model_id"))
         )
         self._report.write_predictions(due, models.forest.predict(rows))
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weektwo.operators.events import normalize_events
-from weektwo.schemas import EVENT_SCHEMAS, TABLE_SCHEMAS, conform
+from weektwo.schemas import TABLE_SCHEMAS, conform
 from weektwo.sources.folders import Folder
 from weektwo.sources.partitioned import PartitionedTable
 from weektwo.sources.tables import GameTables
@@ -20,11 +21,14 @@ def table_stream(
 ) -> DataFrame:
     """The files of `<folder>/<name>.parquet` as a stream with the table's declared schema.
 
-    Files that are there already must fit that schema. A backlog is worked off in batches.
+    The folder may be empty; any files in it must fit that schema. A backlog comes in batches.
     """
     table = Folder(spark, f"{folder}/{name}.parquet")
-    if any(not entry.startswith(("_", ".")) for entry in table.names()):
+    try:
         conform(spark.read.parquet(table.path), TABLE_SCHEMAS[name], name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # Spark streams folders and patterns, so a single file is given as a pattern for itself.
     path = f"{folder}/{{{name}.parquet}}" if table.is_file() else table.path
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
@@ -36,7 +40,7 @@ def event_stream(
 ) -> DataFrame:
     """The named event tables, or all seven, as one stream of normalized events."""
     streams = GameTables(spark, lambda name: table_stream(spark, folder, name, files_per_batch))
-    return normalize_events(streams.events(*(names or EVENT_SCHEMAS)))
+    return normalize_events(streams.events(*names))
 
 
 class StreamJob(ABC):
