@@ -229,7 +229,7 @@ def test_the_logistic_baseline_reaches_the_optimum(request, spark, tables):
         weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(y) + ridge @ weights)
     actual = [row.probability for row in queries.logistic_baseline(spark, data_dir).collect()]
     optimum = 1 / (1 + np.exp(-design(test) @ weights))
-    assert sorted(actual) == pytest.approx(sorted(optimum), abs=1e-6)
+    assert sorted(actual) == pytest.approx(sorted(optimum), abs=1e-10)
 
 
 def test_the_ensemble_holds_up_on_later_players_and_is_repeatable(spark, sample_dir):

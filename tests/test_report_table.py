@@ -15,6 +15,7 @@ from tests.made_up import report_frame, report_row
 from tests.stops import stopping
 from weektwo.schemas import PREDICTION, SchemaError
 from weektwo.settings import Scope
+from weektwo.sources import partitioned
 from weektwo.sources.folders import materialized, scratch_path
 from weektwo.sources.partitioned import PartitionedTable
 from weektwo.sources.report_table import ReportTable
@@ -86,6 +87,18 @@ def test_a_prediction_reaches_only_its_own_install(spark, table):
     assert_holds(table, [STALE[0] | {"retention_predict": 1}, STALE[1], *OTHERS])
 
 
+def test_a_large_write_spreads_a_crowded_date_over_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "_SMALL_WRITE_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    rows = [report_row(n) for n in range(6000)] + OTHERS
+    table = ReportTable(session, str(tmp_path / "report"))
+    table.append(report_frame(session, rows))
+    assert len(table.read([str(DAY)]).inputFiles()) > 1
+    assert len(table.read([str(NEXT_DAY)]).inputFiles()) == 1
+    assert_holds(table, rows)
+
+
 def test_rows_that_do_not_fit_are_not_appended(spark, table):
     with pytest.raises(SchemaError, match="load_days is double"):
         table.append(report_frame(spark, FRESH).withColumn("load_days", F.lit(1.5)))

@@ -6,10 +6,11 @@ as fitting on every row, and each of the many passes reads far less.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+import numpy as np
 from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassificationModel,
@@ -23,6 +24,7 @@ from weektwo.schemas import INPUTS, LABEL, PREDICTION
 from weektwo.sources.folders import materialized
 
 _EXAMPLES_PER_TASK = 100_000
+_COLUMNS = {"labelCol": LABEL, "weightCol": "weight"}
 _PLAIN = [f"double({name})" for name in INPUTS]
 # On this scale a huge coin balance does not dominate a linear model.
 _COMPRESSED = [f"signum({value}) * log1p(abs({value}))" for value in _PLAIN]
@@ -44,16 +46,36 @@ class Logistic:
     def fit(cls, train: DataFrame, penalty: float = 0.005) -> Logistic | None:
         """Minimize mean log loss plus `penalty` times the squared weights; needs both labels."""
         regression = LogisticRegression(
-            regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500
+            **_COLUMNS, regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500
         )
-        model = _fit(regression, train, _COMPRESSED)
-        return model and cls(model.intercept, tuple(model.coefficients.toArray().tolist()))
+        with _examples(train) as examples:
+            if examples is None:
+                return None
+            model = regression.fit(assemble_features(examples, _COMPRESSED))
+            close = cls(model.intercept, tuple(model.coefficients.toArray().tolist()))
+            return close._refined(examples, penalty)
 
     def score(self, prepared: DataFrame) -> DataFrame:
         terms = (F.expr(value) * weight for value, weight in zip(_COMPRESSED, self.weights))
         margin: Column = sum(terms, F.lit(self.intercept))
         return prepared.withColumn("probability", 1 / (1 + F.exp(-margin)))
 
+    def _refined(self, examples: DataFrame, penalty: float) -> Logistic:
+        """One Newton step, which lands on the optimum wherever near it MLlib happened to stop."""
+        x = ["1", *_COMPRESSED]
+
+        def means(factor: str) -> str:
+            return f"array({', '.join(f'sum(weight * {factor} * {v}) / sum(weight)' for v in x)})"
+
+        moments = [means(f"(probability - {LABEL})")]
+        moments += [means(f"probability * (1 - probability) * {value}") for value in x]
+        slope, *curvature = self.score(examples).selectExpr(moments).first()
+        now = np.array([self.intercept, *self.weights])
+        ridge = np.diag([0.0] + [2 * penalty] * len(INPUTS))
+        step = np.linalg.solve(ridge + curvature, ridge @ now + slope)
+        intercept, *weights = (now - step).tolist()
+        return Logistic(intercept, tuple(weights))
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -70,6 +92,7 @@ class Ensemble:
         Rows are not resampled, since one weighted example can stand for a large share of them.
         """
         forest = RandomForestClassifier(
+            **_COLUMNS,
             numTrees=n_trees,
             maxDepth=max_depth,
             featureSubsetStrategy="sqrt",
@@ -77,10 +100,10 @@ class Ensemble:
             bootstrap=False,
             seed=seed,
         )
-        model = _fit(forest, train, _PLAIN)
-        if model is None:
-            return None
-        model.save(path)
+        with _examples(train) as examples:
+            if examples is None:
+                return None
+            forest.fit(assemble_features(examples)).save(path)
         return cls.load(path)
 
     @classmethod
@@ -101,14 +124,13 @@ def predict(model: Logistic | Ensemble | None, prepared: DataFrame) -> DataFrame
     return scored.selectExpr("*", f"int(probability > 0.5) AS {PREDICTION}")
 
 
-def _fit(estimator: Estimator, train: DataFrame, entries: Sequence[str]) -> Model | None:
+@contextmanager
+def _examples(train: DataFrame) -> Iterator[DataFrame | None]:
+    """The distinct labelled inputs with their `weight`; None unless both labels occur."""
     example = [*INPUTS, LABEL]
     with materialized(train.groupBy(example).agg(F.count("*").alias("weight"))) as examples:
         per_label = [size for _, size in examples.groupBy(LABEL).count().collect()]
-        if len(per_label) < 2:
-            return None
         # MLlib samples by position, so a fixed layout is what makes a fit repeatable.
         n_tasks = sum(per_label) // _EXAMPLES_PER_TASK + 1
         laid_out = examples.repartition(n_tasks, *example).sortWithinPartitions(example)
-        weighted = estimator.setParams(labelCol=LABEL, weightCol="weight")
-        return weighted.fit(assemble_features(laid_out, entries))
+        yield laid_out if len(per_label) == 2 else None

@@ -55,6 +55,12 @@ def small_frame(
     return spark.createDataFrame(table, schema)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's figure for the size of all that `rows` read; huge for a source of unknown size."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -13,9 +13,12 @@ from pyspark.sql.types import StructType
 from weektwo.functions.columns import named
 from weektwo.operators.joins import join_null_safe
 from weektwo.schemas import conform
-from weektwo.session import small_frame
+from weektwo.session import input_bytes, small_frame
 from weektwo.sources.folders import Folder, materialized
 
+_SMALL_WRITE_BYTES = 16 * 2**20
+_SMALL_WRITE_TASKS = 8
+
 _STAGING = "_staging"
 _READY = "ready.json"
 _APPLIED = "applied.json"
@@ -133,10 +136,16 @@ class PartitionedTable:
     def _path_of(self, partition: str) -> str:
         return f"{self.folder.path}/{self.column}={partition}"
 
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing would give a small write to a single task, to create every file in turn.
+        if input_bytes(rows) <= _SMALL_WRITE_BYTES:
+            return rows.repartition(_SMALL_WRITE_TASKS, self.column)
+        return rows.hint("rebalance", self.column)
+
     def _write(self, rows: DataFrame, mode: str) -> Written:
         rows = conform(rows, self.schema, self.folder.path)
         if self._regroup:
-            rows = rows.hint("rebalance", self.column)
+            rows = self._by_partition(rows)
         seen = Observation()
         partitions = f"array_join(CAST(collect_set({self.column}) AS ARRAY<STRING>), ' ')"
         observed = rows.observe(seen, *named(n_rows="count(*)", partitions=partitions))
