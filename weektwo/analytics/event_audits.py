@@ -1,16 +1,15 @@
-"""What is wrong with the raw events: unusable, repeated or late rows, bots and broken ledgers."""
+"""What is wrong with the raw events: unusable, repeated or late rows, and bots."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named, total
 from weektwo.functions.dates import seconds_between, within
-from weektwo.functions.last_known import stamped
 from weektwo.operators.events import EventTables, normalize_events, return_events, scan_events
 from weektwo.operators.installs import PLAIN_LANGUAGE, STORE_PLATFORM
 from weektwo.operators.joins import join_days, with_install_days, within_any_install
@@ -18,8 +17,6 @@ from weektwo.operators.quantiles import approx_quantiles
 from weektwo.schemas import COHORT, INSTALL, PLAYER
 from weektwo.settings import Windows
 
-LEDGER_TABLES = ("play_levels", "coin_gains", "coin_costs")
-
 
 def event_verdicts(
     events: DataFrame, installs: DataFrame, windows: Windows = Windows()
@@ -127,68 +124,3 @@ def heavy_users(events: DataFrame, min_share: float = 0.001) -> DataFrame:
         .where(F.col("n_rows") > F.col("table_rows") * min_share)
         .select("source", "user_id", "table_rows", "n_rows")
     )
-
-
-def coin_ledger_breaks(tables: EventTables) -> DataFrame:
-    """Players whose `coin_before` disagrees with their last known balance.
-
-    The previous balance is found in two steps, so that no window holds a whole account: first
-    within the hour, and then, for the checks that open an hour, over one summary per hour.
-    """
-    in_hour = Window.partitionBy(*PLAYER, "hour").orderBy("ts")
-    earlier = in_hour.rowsBetween(Window.unboundedPreceding, -1)
-    within_hours = (
-        _ledger_moments(tables)
-        .withColumn("previous", F.last("balance", ignorenulls=True).over(earlier))
-        .groupBy(*PLAYER, "hour", F.expr("IF(previous IS NULL, claimed, NULL) AS opening_claim"))
-        .agg(
-            *named(
-                closing=F.max(stamped("balance")),
-                n_rows="count(*)",
-                first_ts="min(ts)",
-                n_checked="count(claimed - previous)",
-                n_breaks="count_if(claimed != previous)",
-                difference="sum(claimed - previous)",
-                break_ts="min(IF(claimed != previous, ts, NULL))",
-            )
-        )
-    )
-    by_hour = Window.partitionBy(PLAYER).orderBy("hour")
-    carried = F.max("closing").over(by_hour.rangeBetween(Window.unboundedPreceding, -1))["value"]
-    per_player = named(
-        n_checked="sum(IF(jump IS NULL, n_checked, n_rows))",
-        n_breaks="sum(IF(jump != 0, n_rows, n_breaks))",
-        net_difference="sum(coalesce(jump * n_rows, difference))",
-        first_break_ts="min(IF(jump != 0, first_ts, break_ts))",
-    )
-    return (
-        within_hours.withColumn("jump", F.col("opening_claim") - carried)
-        .groupBy(PLAYER)
-        .agg(*per_player)
-        .where("n_breaks > 0")
-    )
-
-
-def _ledger_moments(tables: EventTables) -> DataFrame:
-    """One row per player and time, with the `balance` after it and the one `claimed` before it.
-
-    Different rows at the same time have no known order, so they claim nothing.
-    """
-    plays, gains, costs = (tables[name] for name in LEDGER_TABLES)
-    entry = ["kind", "level", "coin_before", "amount"]
-    entries = (
-        plays.selectExpr(*PLAYER, "ts", "0", "level", "NULL", "bigint(coin_after)")
-        .union(gains.selectExpr(*PLAYER, "ts", "1", "level", "coin_before", "bigint(coin_award)"))
-        .union(costs.selectExpr(*PLAYER, "ts", "2", "level", "coin_before", "-bigint(cost)"))
-        .toDF(*PLAYER, "ts", *entry)
-        .dropna(subset=[*PLAYER, "ts"])
-    )
-    # The columns hold 32-bit values, so a 64-bit one can stand for null.
-    filled = [f"nvl({column}, {2**40}L)" for column in entry]
-    alone = " AND ".join(f"min({column}) = max({column})" for column in filled)
-    moment = named(
-        balance="max(IF(kind = 0, amount, coin_before + amount))",
-        claimed=f"IF({alone}, max(coin_before), NULL)",
-        hour="unix_date(date(ts)) * 24L + hour(ts)",
-    )
-    return entries.groupBy(*PLAYER, "ts").agg(*moment)

@@ -21,6 +21,8 @@ from weektwo.schemas import INSTALL, PLAYER, REPORT_SCHEMA
 from weektwo.settings import Scope, Windows
 from weektwo.sources.tables import GameTables
 
+# Challenges, enjoyment answers and balance bands are few. As keys they leave only numbers to be
+# aggregated, which Spark does in a hash table instead of sorting the events.
 _DAY = [*PLAYER, "event_date", "challenge_date", "name", "balance_band"]
 # Challenge plays are counted, so they keep their identity until repeats have been merged.
 _FACT = [*_DAY, "is_challenge", "challenge_ts", "challenge_level"]

@@ -48,6 +48,14 @@ class Outcome:
     right_in_predictwrong_after: float | None = None
     passed_after: bool | None = None
 
+    def __str__(self) -> str:
+        parts = [self.mode, f"{self.n_rows} rows"]
+        if self.passed is not None:
+            parts.append(f"gate {'passed' if self.passed else 'failed'} at accuracy {self.score}")
+        if self.retrained:
+            parts.append(f"retrained to accuracy {self.score_after}")
+        return f"{self.install_date}: {', '.join(parts)}, model version {self.model_version}"
+
 
 OUTCOME_SCHEMA = schema_of(
     install_date=DATE,
@@ -112,6 +120,7 @@ class Refresh:
             outcomes[day] = outcomes.get(day) or self._judge(day)
             if outcomes[day].step == MEASURED:
                 outcomes[day] = self._retrain(outcomes[day])
+            logger.info("%s/%s %s", self._scope.app, self._scope.language, outcomes[day])
         if span:
             self._write_back(span, [outcomes[day] for day in span.dates()])
         if pending:
@@ -183,8 +192,6 @@ class Refresh:
 
     def _record(self, *outcomes: Outcome) -> None:
         self._log.record(*({**self._edition, "outcome": asdict(outcome)} for outcome in outcomes))
-        for outcome in outcomes:
-            logger.info("%s/%s: %s", self._scope.app, self._scope.language, outcome)
 
     def _logged_outcomes(self) -> dict[date, Outcome]:
         outcomes = {}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weektwo.analytics import event_audits, report_audits
+from weektwo.analytics import coin_ledger, event_audits, report_audits
 from weektwo.plans import screening
 from weektwo.queries.snapshot import MATURE_COHORTS, Snapshot
 from weektwo.sources.folders import scratch_path
@@ -48,7 +48,7 @@ def late_event_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def coin_ledger_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whose coin balance jumps between events."""
     tables = Snapshot(spark, data_dir).tables
-    return event_audits.coin_ledger_breaks(tables.events(*event_audits.LEDGER_TABLES))
+    return coin_ledger.ledger_breaks(tables.events(*coin_ledger.LEDGER_TABLES))
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,19 +38,22 @@ class DailyActivity(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         plays = counted_events(batch).select(PLAY_SCHEMA.names)
         dates = self.plays.append_new(plays.distinct(), PLAY)
-        self.counts.upsert(self._count(self.plays.read(dates)), _DAY)
+        self.counts.upsert(self._count(dates), _DAY)
 
     def current(self) -> DataFrame:
         return self.counts.read().drop("month")
 
-    def _count(self, plays: DataFrame) -> DataFrame:
+    def _count(self, dates: set[str]) -> DataFrame:
+        player_days = self.plays.read(dates).groupBy(*PLAYER, "event_date").count()
+        observed = F.sequence(*(F.date_add("install_date", n) for n in self._windows.observation))
+        recent = F.arrays_overlap(observed, F.lit(sorted(dates)).cast("array<date>"))
         counts = named(
             n_plays="sum(count)",
             n_players="count(*)",
             n_first_week=f"count_if({within_any_install(self._windows.observation)})",
         )
         return (
-            with_install_days(plays.groupBy(*PLAYER, "event_date").count(), self._installs)
+            with_install_days(player_days, self._installs.where(recent))
             .groupBy(_DAY)
             .agg(*counts)
             .withColumn("month", F.trunc("event_date", "month"))

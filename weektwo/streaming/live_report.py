@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weektwo.operators.events import return_events, scan_events
-from weektwo.operators.joins import join_events, narrow_to_users
+from weektwo.operators.joins import join_days, join_events, narrow_to_users
 from weektwo.operators.report import event_facts, merge_facts, report_from_facts
-from weektwo.schemas import BIGINT, DATE, FACT_SCHEMA, INSTALL, schema_of
+from weektwo.schemas import DATE, FACT_SCHEMA, INSTALL, PLAYER, schema_of
 from weektwo.settings import Windows
 from weektwo.sources.folders import materialized
 from weektwo.sources.report_table import ReportTable
 from weektwo.streaming.runner import StreamJob
 
-_STORED_FACTS = schema_of(FACT_SCHEMA, batch_id=BIGINT, install_date=DATE)
+_STORED_FACTS = schema_of(FACT_SCHEMA, install_date=DATE)
 
 
 class LiveReport(StreamJob):
@@ -34,11 +33,16 @@ class LiveReport(StreamJob):
         self.report = ReportTable(spark, f"{path}/report")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        facts = merge_facts(event_facts(scan_events(return_events(batch))))
-        arrived = join_events(facts, self._installs.select(INSTALL), self._windows.both)
-        written = self.facts.append(arrived.withColumn("batch_id", F.lit(batch_id)))
-        stored = self.facts.read(written.partitions)
-        touched = stored.where(F.col("batch_id") == batch_id).select(INSTALL).distinct()
-        with materialized(self._installs.join(touched, INSTALL)) as installs:
-            known = narrow_to_users(stored.select(FACT_SCHEMA.names), installs)
-            self.report.upsert(report_from_facts(known, installs, self._windows), INSTALL)
+        with (
+            materialized(merge_facts(event_facts(scan_events(return_events(batch))))) as arrived,
+            materialized(self._touched_by(arrived)) as installs,
+        ):
+            written = self.facts.append(join_events(arrived, installs, self._windows.both))
+            known = self.facts.read(written.partitions).select(FACT_SCHEMA.names)
+            rows = report_from_facts(narrow_to_users(known, installs), installs, self._windows)
+            self.report.upsert(rows, INSTALL)
+
+    def _touched_by(self, facts: DataFrame) -> DataFrame:
+        days = facts.select(*PLAYER, "event_date").distinct()
+        touched = join_days(days, narrow_to_users(self._installs, facts), self._windows.both)
+        return touched.select(self._installs.columns).distinct()
