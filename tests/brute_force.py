@@ -8,6 +8,7 @@ from itertools import pairwise
 
 from tests.comparison import connect
 from weektwo.queries.sql import expected_sql
+from weektwo.queries.training import TEST_START
 from weektwo.schemas import INPUTS, LABEL
 
 Nodes = dict[int, dict]
@@ -23,6 +24,11 @@ def usable_rows(data_dir: str) -> list[dict]:
     return query(data_dir, dated)
 
 
+def split_rows(rows: list[dict]) -> tuple[list[dict], list[dict]]:
+    train = [row for row in rows if row["install_date"] < TEST_START]
+    return train, [row for row in rows if row["install_date"] >= TEST_START]
+
+
 def latest_trees(data_dir: str) -> list[tuple[dict, Nodes, list[dict]]]:
     """Each latest model with its nodes and the usable rows of its app and language."""
     nodes, rows = query(data_dir, "FROM tree_nodes"), usable_rows(data_dir)
@@ -61,6 +67,10 @@ def accuracy(nodes: Nodes, rows: list[dict]) -> float:
     return sum(class_of(path(nodes, row)[-1]) == row[LABEL] for row in rows) / len(rows)
 
 
+def rule_accuracy(rows: list[dict]) -> float:
+    return sum((row["load_days"] > 3) == row[LABEL] for row in rows) / len(rows)
+
+
 def auc(scores: list[float], labels: list[int]) -> float:
     churned, retained = (Counter(s for s, y in zip(scores, labels) if y == side) for side in (0, 1))
     wins = sum(

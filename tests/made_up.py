@@ -85,7 +85,9 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         content = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(schema))
-        pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(content, table / ".draft")
+        (table / ".draft").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
+from tests.changing_game import DAYS, LAST_STORED, QUICK, changing_game, versions
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
-from tests.made_up import event, install, report_row, saved_model, stump, write_tables
 from tests.stops import stopping
 from weektwo import cli
 from weektwo.operators.scoring import score
@@ -22,52 +22,18 @@ from weektwo.plans.retraining import Cohort, retrain, train_first_models
 from weektwo.queries.snapshot import FIRST_DATE, TODAY, Snapshot
 from weektwo.queries.sql import expected_sql
 from weektwo.schemas import INSTALL, LABEL, PREDICTION
-from weektwo.settings import Scope, Settings, Training
+from weektwo.settings import Scope, Settings
 from weektwo.sources.model_store import ModelStore
 from weektwo.sources.report_table import ReportTable
 from weektwo.sources.tables import GameTables
 
-QUICK = Training(folds=2, depths=(1, 2), leaf_caps=(4,))
-DAYS = [date(2024, 4, 14) + timedelta(n) for n in range(11)]
-LAST_STORED = date(2024, 4, 1)
 RANGE = Scope("word", "En", DAYS[0], DAYS[-1])
 
 
-def changing_game(folder, history: bool = True, model: bool = True) -> str:
-    """A game whose saved model says that players above level 4 return.
-
-    That holds on the first date only. In the history and from the second date on, it is the
-    players up to level 4 who return.
-    """
-    installs, plays = [], []
-    for n, day in enumerate([*DAYS[:4], DAYS[-1]]):
-        for level in range(10):
-            user = 100 * n + level
-            installs.append(install(user, day))
-            plays.append(event(user, day, level=level))
-            if (level > 4) == (n == 0):
-                plays.append(event(user, day + timedelta(7)))
-    stored = [
-        report_row(1000 + n, LAST_STORED, retained=n % 10 < 5, level_max=n % 10) for n in range(100)
-    ]
-    return write_tables(
-        folder,
-        player_install_date=installs,
-        play_levels=plays,
-        stored_report=stored * history + [report_row(7, DAYS[1], app_name="other")],
-        saved_models=[saved_model(1, version=3)] * model,
-        tree_nodes=stump(1, "level_max") * model,
-    )
-
-
 def refresh(data, report, store, scope=RANGE):
     return Refresh(data.tables, report, store, scope, TODAY, Settings(training=QUICK)).run()
 
 
-def versions(store):
-    return sorted(version for (version,) in tuples(store.catalog().select("model_version")))
-
-
 def assert_range_was_refreshed(outcomes, report, store):
     assert [(o.mode, o.n_rows, o.score, o.retrained, o.model_version) for o in outcomes] == [
         ("evaluate", 10, 1.0, False, 3),

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
+from tests.brute_force import rule_accuracy, split_rows
 from tests.comparison import assert_same_rows, tuples
 from tests.made_up import report_frame, report_row
 from weektwo.learning import challengers, experiments, growth, splits
@@ -20,11 +21,10 @@ from weektwo.operators.sampling import split_by_date, split_train_test, tally_by
 from weektwo.queries import training as queries
 from weektwo.queries.snapshot import Snapshot
 from weektwo.queries.sql import expected_sql
-from weektwo.schemas import INSTALL, LABEL, PREDICTION
+from weektwo.queries.training import TEST_START
+from weektwo.schemas import INPUTS, INSTALL, LABEL, PREDICTION
 from weektwo.settings import Limits, Training
 
-TEST_START = queries.TEST_START
-
 
 def examples_of(prepared):
     return tally(prepared.selectExpr("*", "0L AS model_id"), ["model_id"])
@@ -34,15 +34,6 @@ def nodes_of(tree):
     return {no: {"node_no": no, **node._asdict()} for no, node in tree.nodes.items()}
 
 
-def split_rows(rows):
-    train = [row for row in rows if row["install_date"] < TEST_START]
-    return train, [row for row in rows if row["install_date"] >= TEST_START]
-
-
-def rule_accuracy(rows):
-    return fmean((row["load_days"] > 3) == row[LABEL] for row in rows)
-
-
 def test_one_growth_gives_the_exact_tree_for_all_smaller_limits(spark, awkward_dir):
     rows = brute_force.usable_rows(awkward_dir)
     grown = growth.grow_trees(examples_of(Snapshot(spark, awkward_dir).prepared()), Limits(9, 20))
@@ -149,17 +140,6 @@ def test_tuning_agrees_with_fitting_every_candidate_on_every_fold(spark, awkward
         assert nodes_of(finalist.tree) == refit
 
 
-def test_the_full_grid_finds_a_tree_as_good_as_the_best_single_input(spark, sample_dir):
-    rows = brute_force.usable_rows(sample_dir)
-    results = queries.grid_search(spark, sample_dir).collect()
-    assert sorted(result[:2] for result in results) == Training().candidates
-    assert {result.n_rows for result in results} == {len(rows)}
-    for depth in (4, 5, 6):
-        assert len({result[2:] for result in results if result.max_depth == depth}) == 1
-    alone = brute_force.auc([row["load_days"] for row in rows], [row[LABEL] for row in rows])
-    assert max(result.mean_test_score for result in results) >= alone - 0.02
-
-
 def test_too_few_rows_of_one_label_give_no_candidates(spark):
     rows = prepare(report_frame(spark, [report_row(n, retained=n < 4) for n in range(30)]))
     assert experiments.cross_validate(rows).isEmpty()
@@ -216,7 +196,7 @@ def test_the_early_model_sees_only_the_first_three_days(spark, sample_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_logistic_baseline_reaches_the_optimum(request, spark, tables):
     def design(rows):
-        x = np.array([[row[name] for name in challengers.INPUTS] for row in rows], dtype=float)
+        x = np.array([[row[name] for name in INPUTS] for row in rows], dtype=float)
         return np.column_stack([np.ones(len(x)), np.sign(x) * np.log1p(np.abs(x))])
 
     data_dir = request.getfixturevalue(tables)

@@ -8,10 +8,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tests.changing_game import DAYS, QUICK, changing_game, versions
 from tests.comparison import assert_matches_sql, tuples
 from tests.made_up import awkward_tables, event, write_tables
 from tests.stops import stopping
-from tests.test_jobs import DAYS, QUICK, changing_game, versions
 from weektwo.operators.events import broken_events
 from weektwo.queries.snapshot import FIRST_DATE, TODAY, Snapshot
 from weektwo.queries.sql import expected_sql
@@ -40,7 +40,7 @@ JOBS = {
         lambda job: job.events.read(),
     ),
     "retention_report": (
-        lambda data, path: LiveReport(data.spark, path, data.installs()),
+        lambda data, path: LiveReport(data.spark, path, data.installs),
         event_stream,
         lambda job: job.report.read(),
     ),
@@ -50,7 +50,7 @@ JOBS = {
         PlayerState.current,
     ),
     "stream_daily_activity": (
-        lambda data, path: DailyActivity(data.spark, path, data.installs()),
+        lambda data, path: DailyActivity(data.spark, path, data.installs),
         plays,
         DailyActivity.current,
     ),
@@ -129,6 +129,19 @@ def test_a_late_play_joins_two_sessions_across_midnight(spark, tmp_path):
     ]
 
 
+def test_a_running_job_takes_files_as_they_arrive(spark, tmp_path):
+    job = PlayerState(spark, str(tmp_path / "job"))
+    query = job.start(plays(spark, write_tables(tmp_path / "inbox")), every="100 milliseconds")
+    try:
+        for ts, coins in (("2024-03-02", 20), ("2024-03-01", 99), ("2024-03-03", None)):
+            write_tables(tmp_path / "inbox", play_levels=[event(1, ts, coin_after=coins)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    state = job.current().selectExpr("day(first_ts)", "day(last_ts)", "coin_after")
+    assert tuples(state) == [(1, 3, 20)]
+
+
 def test_an_alert_is_raised_by_time_alone_then_updated_and_withdrawn(spark, tmp_path):
     today = date(2024, 3, 8)
     job = LapseAlerts(spark, str(tmp_path / "job"), FIRST_DATE, lambda: today)
@@ -154,10 +167,10 @@ def test_the_loop_retrains_on_a_failed_gate_and_goes_on_with_the_new_model(spark
     report, store = data.copies()
     events = data.tables.table("play_levels").toArrow().to_pylist()
     job = RetrainLoop(
-        spark, f"{tmp_path}/job", data.installs(), report, store, DAYS[0], Settings(training=QUICK)
+        spark, f"{tmp_path}/job", data.installs, report, store, DAYS[0], Settings(training=QUICK)
     )
     second_matures = datetime(2024, 4, 30, 6)
-    first_delivery = [*events[:-15], event(999, second_matures)]
+    first_delivery = [e for e in events if e["ts"] < second_matures] + [event(999, second_matures)]
     inbox = write_tables(tmp_path / "inbox", play_levels=first_delivery)
     with stopping(store, "publish", after=True):
         job.catch_up(event_stream(spark, inbox))

@@ -56,6 +56,7 @@ class Logistic:
             return close._refined(examples, penalty)
 
     def score(self, prepared: DataFrame) -> DataFrame:
+        """Add `probability`, the chance that the player comes back."""
         terms = (F.expr(value) * weight for value, weight in zip(_COMPRESSED, self.weights))
         margin: Column = sum(terms, F.lit(self.intercept))
         return prepared.withColumn("probability", 1 / (1 + F.exp(-margin)))
@@ -111,6 +112,7 @@ class Ensemble:
         return cls(RandomForestClassificationModel.load(path))
 
     def score(self, prepared: DataFrame) -> DataFrame:
+        """Add `probability`, the chance that the player comes back."""
         retained = vector_to_array(F.col("probability"))[1].alias("probability")
         return self.model.transform(assemble_features(prepared)).select(*prepared.columns, retained)
 

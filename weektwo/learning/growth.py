@@ -66,6 +66,7 @@ def fit_trees(examples: DataFrame, limits: Limits) -> Forest:
 
 
 def forest_of(spark: SparkSession, trees: Mapping[int, Tree]) -> Forest:
+    """Trees by `model_id` as a node table, scored the same way as saved ones."""
     records = [record for model_id, tree in trees.items() for record in tree.records(model_id)]
     depth = max((len(list(tree.levels())) - 1 for tree in trees.values()), default=0)
     return Forest(small_frame(spark, records, NODE_SCHEMA), len(records), depth)

@@ -40,6 +40,8 @@ class Node(NamedTuple):
 
 
 class Tree:
+    """Nodes by number, with the root at 0."""
+
     def __init__(self, nodes: Mapping[int, Node]) -> None:
         self.nodes = dict(nodes)
 
@@ -73,6 +75,7 @@ class Tree:
         self.nodes[right_no] = Node(churned - left.n_churned, retained - left.n_retained)
 
     def gain(self, number: int) -> float:
+        """The impurity that an inner node's split removes."""
         node = self.nodes[number]
         return node.impurity - sum(self.nodes[child].impurity for child in node.children)
 

@@ -48,6 +48,7 @@ def last_known_state(log: DataFrame) -> DataFrame:
 
 
 def user_features(activity: DataFrame, last_state: DataFrame) -> DataFrame:
+    """Join `activity_totals` and `last_known_state` into one row of features per install."""
     return activity.join(last_state, INSTALL, "left")
 
 

@@ -21,7 +21,6 @@ MAX_BROADCAST_NODES = 1_000_000
 IS_LEAF = "left_no = -1"
 PROBABILITY = "n_retained / (n_churned + n_retained)"
 NODE_CLASS = "int(n_retained > n_churned)"
-LEAF_COLUMNS = ["leaf_no", "leaf_rows", "leaf_retained", "probability", PREDICTION]
 
 
 def descend(rows: DataFrame, depth: int) -> DataFrame:
@@ -61,7 +60,11 @@ class Forest:
         return Forest(nodes, self.n_nodes if self.is_small else nodes.count(), self.depth)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `LEAF_COLUMNS` from the tree that each row's `model_id` names; null without one."""
+        """Score each row with the tree that its `model_id` names.
+
+        Adds the `leaf_no`, the leaf's saved `leaf_rows` and `leaf_retained`, its `probability`
+        and its class. All are null for a row without a tree.
+        """
         walked = descend(rows.join(self.lookup(self._packed()), "model_id", "left"), self.depth)
         too_deep = f"raise_error('a tree is more than {self.depth} splits deep')"
         leaf = f"IF(_at IS NULL, NULL, coalesce(get(_leaves, _at), {too_deep}))"

@@ -29,10 +29,12 @@ def purchase_leaks(windows: Windows = Windows()) -> Column:
 
 
 def drop_incomplete(report: DataFrame) -> DataFrame:
+    """Keep the usable rows."""
     return report.where(is_usable())
 
 
 def impute_defaults(report: DataFrame) -> DataFrame:
+    """Fill a missing nation, level or balance from `DEFAULTS`."""
     return report.fillna(DEFAULTS)
 
 

@@ -27,6 +27,7 @@ _REQUIREMENTS = {
 
 
 def is_eligible() -> Column:
+    """Whether an install record meets every requirement for entering a cohort."""
     return F.expr(" AND ".join(_REQUIREMENTS.values()))
 
 

@@ -22,18 +22,21 @@ logger = logging.getLogger(__name__)
 
 
 def note_build(report: ReportTable, scope: Scope, today: date) -> None:
-    report.log("builds").record({**asdict(scope), "as_of": today})
+    """Note that the cohorts in scope hold what was known on `today`."""
+    report.log(f"builds/{today}").record(asdict(scope))
 
 
 def unfinished_dates(
     report: ReportTable, scope: Scope, today: date, windows: Windows = Windows()
 ) -> list[date]:
     """The dates of one edition that were last built on an earlier day, with open labels."""
+    build_days = map(date.fromisoformat, report.log("builds").folder.names())
     built_on = {}
-    for build in report.log("builds").entries():
-        if build["app"] in (None, scope.app) and build["language"] in (None, scope.language):
-            start, end, as_of = (date.fromisoformat(build[k]) for k in ("start", "end", "as_of"))
-            built_on |= {day: as_of for day in scope.dates() if start <= day <= end}
+    for as_of in (day for day in build_days if day > scope.start):
+        for build in report.log(f"builds/{as_of}").entries():
+            if build["app"] in (None, scope.app) and build["language"] in (None, scope.language):
+                covered = (d for d in scope.dates() if build["start"] <= str(d) <= build["end"])
+                built_on |= dict.fromkeys(covered, as_of)
     return sorted(
         day
         for day, as_of in built_on.items()

@@ -46,6 +46,8 @@ class Cohort(NamedTuple):
 
 
 class Published(NamedTuple):
+    """A new catalog row, with the fold scores and holdout scores of its tree."""
+
     model: SavedModel
     scores: dict[str, Any]
 

@@ -28,6 +28,8 @@ MATURE_COHORTS = Scope(end=Windows().last_evaluable(TODAY))
 
 
 class Snapshot:
+    """The tables of a folder in the forms that queries start from, and scratch copies to change."""
+
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.tables = GameTables.from_parquet(spark, data_dir)

@@ -14,7 +14,7 @@ from weektwo.streaming.live_report import LiveReport
 from weektwo.streaming.play_sessions import PlaySessions
 from weektwo.streaming.player_state import STATE_TABLES, PlayerState
 from weektwo.streaming.retrain_loop import RetrainLoop
-from weektwo.streaming.runner import event_stream, table_stream
+from weektwo.streaming.runner import event_stream, install_reader, table_stream
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention report, kept current as events arrive."""
-    installs = Snapshot(spark, data_dir).installs()
-    job = LiveReport(spark, scratch_path(spark, "live-report"), installs)
+    job = LiveReport(spark, scratch_path(spark, "live-report"), install_reader(spark, data_dir))
     job.catch_up(event_stream(spark, data_dir))
     return job.report.read()
 
@@ -41,8 +40,7 @@ def stream_player_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of plays, players and first-week players."""
-    installs = Snapshot(spark, data_dir).installs()
-    job = DailyActivity(spark, scratch_path(spark, "activity"), installs)
+    job = DailyActivity(spark, scratch_path(spark, "activity"), install_reader(spark, data_dir))
     job.catch_up(event_stream(spark, data_dir, "play_levels"))
     return job.current()
 
@@ -70,8 +68,8 @@ def stream_score_and_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retrain_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job run continuously: each matured cohort's verdict, and any model it led to."""
-    data = Snapshot(spark, data_dir)
+    report, store = Snapshot(spark, data_dir).copies()
     path = scratch_path(spark, "retrain-loop")
-    job = RetrainLoop(spark, path, data.installs(), *data.copies(), FIRST_DATE)
+    job = RetrainLoop(spark, path, install_reader(spark, data_dir), report, store, FIRST_DATE)
     job.catch_up(event_stream(spark, data_dir))
     return job.decisions()

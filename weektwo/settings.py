@@ -73,9 +73,11 @@ class Windows:
         return 2 * self.days + 1
 
     def last_predictable(self, today: date) -> date:
+        """The newest install date that can be scored on `today`."""
         return today - timedelta(self.predict_age)
 
     def last_evaluable(self, today: date) -> date:
+        """The newest install date whose labels are complete on `today`."""
         return today - timedelta(self.evaluate_age)
 
     def mode(self, install_date: date, today: date) -> Mode:
@@ -185,6 +187,8 @@ class Training:
 
 @dataclass(frozen=True)
 class Settings:
+    """Everything that the daily job needs to know besides its tables and dates."""
+
     windows: Windows = Windows()
     gate: Gate = Gate()
     training: Training = Training()

@@ -70,6 +70,7 @@ class PartitionedTable:
         return reader.parquet(*paths).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> Written:
+        """Add `rows`, and say how many went into which partitions."""
         self._finish_stopped_rewrites()
         return self._write(rows, "append")
 

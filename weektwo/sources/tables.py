@@ -28,6 +28,7 @@ class GameTables:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> GameTables:
+        """Tables registered under their names in a database of Spark's catalog."""
         return cls(spark, lambda name: spark.read.table(f"{database}.{name}"))
 
     def table(self, name: str) -> DataFrame:

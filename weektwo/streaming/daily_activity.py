@@ -10,7 +10,7 @@ from weektwo.operators.events import counted_events
 from weektwo.operators.joins import with_install_days, within_any_install
 from weektwo.schemas import BIGINT, DATE, PLAY, PLAY_SCHEMA, PLAYER, STRING, schema_of
 from weektwo.settings import Windows
-from weektwo.streaming.runner import StreamJob
+from weektwo.streaming.runner import InstallReader, StreamJob
 
 _DAY = ["event_date", "app_name", "platform"]
 COUNTS_SCHEMA = schema_of(
@@ -28,7 +28,7 @@ class DailyActivity(StreamJob):
     """Keeps the distinct `plays` by date, and recounts the dates that a batch of plays touches."""
 
     def __init__(
-        self, spark: SparkSession, path: str, installs: DataFrame, windows: Windows = Windows()
+        self, spark: SparkSession, path: str, installs: InstallReader, windows: Windows = Windows()
     ) -> None:
         super().__init__(spark, path)
         self._installs, self._windows = installs, windows
@@ -41,6 +41,7 @@ class DailyActivity(StreamJob):
         self.counts.upsert(self._count(dates), _DAY)
 
     def current(self) -> DataFrame:
+        """The counts per date, app and platform."""
         return self.counts.read().drop("month")
 
     def _count(self, dates: set[str]) -> DataFrame:
@@ -53,7 +54,7 @@ class DailyActivity(StreamJob):
             n_first_week=f"count_if({within_any_install(self._windows.observation)})",
         )
         return (
-            with_install_days(player_days, self._installs.where(recent))
+            with_install_days(player_days, self._installs().where(recent))
             .groupBy(_DAY)
             .agg(*counts)
             .withColumn("month", F.trunc("event_date", "month"))

@@ -70,4 +70,5 @@ class LiveGate(StreamJob):
         self.metrics.upsert(quality_gate(cells, self._gate).select("*", stamp, month), COHORT)
 
     def current(self) -> DataFrame:
+        """Each cohort's confusion counts, metrics and verdict."""
         return self.metrics.read().drop("batch_id", "month")

@@ -11,21 +11,22 @@ from weektwo.schemas import DATE, FACT_SCHEMA, INSTALL, PLAYER, schema_of
 from weektwo.settings import Windows
 from weektwo.sources.folders import materialized
 from weektwo.sources.report_table import ReportTable
-from weektwo.streaming.runner import StreamJob
+from weektwo.streaming.runner import InstallReader, StreamJob
 
 _STORED_FACTS = schema_of(FACT_SCHEMA, install_date=DATE)
 
 
 class LiveReport(StreamJob):
-    """Keeps `report` equal to a batch build over all events seen, for the given installs.
+    """Keeps `report` equal to a batch build over all events seen.
 
     Each batch adds its merged facts to `facts`, and the installs it touches are rebuilt from
     their facts by the same code as in a batch build. Repeated facts change nothing, and a return
-    that comes before the install's first events simply waits there for them.
+    that comes before the install's first events simply waits there for them. An install itself
+    must be loaded no later than its events.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, installs: DataFrame, windows: Windows = Windows()
+        self, spark: SparkSession, path: str, installs: InstallReader, windows: Windows = Windows()
     ) -> None:
         super().__init__(spark, path)
         self._installs, self._windows = installs, windows
@@ -44,5 +45,5 @@ class LiveReport(StreamJob):
 
     def _touched_by(self, facts: DataFrame) -> DataFrame:
         days = facts.select(*PLAYER, "event_date").distinct()
-        touched = join_days(days, narrow_to_users(self._installs, facts), self._windows.both)
-        return touched.select(self._installs.columns).distinct()
+        installs = narrow_to_users(self._installs(), facts)
+        return join_days(days, installs, self._windows.both).select(installs.columns).distinct()

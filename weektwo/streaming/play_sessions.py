@@ -63,6 +63,7 @@ class PlaySessions(StreamJob):
             self.sessions.upsert(merged, [*PLAYER, "session_start"], withdrawn=nearby)
 
     def current(self) -> DataFrame:
+        """All sessions, those still open included."""
         return self.sessions.read().drop("batch_id", "start_date")
 
     def _sessions_near(self, spans: DataFrame) -> DataFrame:

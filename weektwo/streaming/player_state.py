@@ -44,6 +44,7 @@ class PlayerState(StreamJob):
             self.state.upsert(_merge(arrived.unionByName(previous)), PLAYER, withdrawn=previous)
 
     def current(self) -> DataFrame:
+        """One row per player, with plain values in place of the stamped ones."""
         latest = named(coin_after="last_balance.value", enjoy_status="last_tap.value")
         return self.state.read().select(*PLAYER, "first_ts", "last_ts", "level_max", *latest)
 

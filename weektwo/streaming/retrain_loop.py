@@ -17,7 +17,7 @@ from weektwo.sources.model_store import ModelStore
 from weektwo.sources.report_table import ReportTable
 from weektwo.sources.run_log import RunLog
 from weektwo.streaming.live_report import LiveReport
-from weektwo.streaming.runner import StreamJob
+from weektwo.streaming.runner import InstallReader, StreamJob
 
 _VERSION = [*EDITION, "model_version"]
 VERDICT_SCHEMA = schema_of(
@@ -46,7 +46,7 @@ class RetrainLoop(StreamJob):
         self,
         spark: SparkSession,
         path: str,
-        installs: DataFrame,
+        installs: InstallReader,
         report: ReportTable,
         store: ModelStore,
         first_date: date,
@@ -56,8 +56,7 @@ class RetrainLoop(StreamJob):
         self._report, self._store = report, store
         self._first_date, self._settings = first_date, settings
         self._clock_log = RunLog(spark, f"{path}/clock")
-        followed = installs.where(Scope(start=first_date).holds())
-        self._live = LiveReport(spark, f"{path}/live", followed, settings.windows)
+        self._live = LiveReport(spark, f"{path}/live", installs, settings.windows)
         self.verdicts = self._table("verdicts", VERDICT_SCHEMA, "judged_on")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

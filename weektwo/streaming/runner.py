@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weektwo.operators.events import normalize_events
+from weektwo.operators.installs import select_cohort
 from weektwo.schemas import TABLE_SCHEMAS, conform
 from weektwo.sources.folders import Folder
 from weektwo.sources.partitioned import PartitionedTable
 from weektwo.sources.tables import GameTables
 
+# Gives the eligible installs as they are now. Jobs call it for every batch.
+InstallReader = Callable[[], DataFrame]
+
+
+def install_reader(spark: SparkSession, folder: str) -> InstallReader:
+    """Opens the install table anew on each call, so that a running job sees new installs."""
+    return lambda: select_cohort(GameTables.from_parquet(spark, folder).installs())
+
 
 def table_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
