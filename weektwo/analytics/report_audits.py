@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weektwo.functions.columns import named, total
 from weektwo.functions.dates import within
 from weektwo.operators.events import player_days
-from weektwo.operators.joins import join_days, join_null_safe
+from weektwo.operators.joins import join_days, join_null_safe, narrow_to_users
 from weektwo.schemas import BUILT_COLUMNS, EDITION, INSTALL, PLAYER
 from weektwo.settings import Windows
 
@@ -155,8 +155,9 @@ def reinstall_overlaps(
         .withColumn("gap_days", F.datediff("next_install_date", "install_date"))
         .withColumn("windows_overlap", F.col("gap_days") <= windows.both.last)
     )
+    days = player_days(narrow_to_users(returns, followed))
     return (
-        join_days(player_days(returns), followed, windows.outcome, keep_inactive=True)
+        join_days(days, followed, windows.outcome, keep_inactive=True)
         .groupBy(followed.columns)
         .agg(F.min("first_ts").alias("retention_ts"))
         .selectExpr("*", "(date(retention_ts) >= next_install_date) IS TRUE return_after_reinstall")

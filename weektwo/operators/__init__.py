@@ -1 +1 @@
-"""Lazy DataFrame-to-DataFrame steps, from raw tables to scored and measured cohorts."""
+"""DataFrame-to-DataFrame steps, from raw tables to scored and measured cohorts."""

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import functions as F
 
 from weektwo.operators.installs import select_cohort
+from weektwo.operators.joins import narrow_to_users
 from weektwo.operators.report import build_report, read_facts, report_from_facts
 from weektwo.operators.scoring import Models, with_predictions
 from weektwo.plans.labels import note_build
 from weektwo.schemas import COHORT
 from weektwo.settings import Scope, Windows
+from weektwo.sources.folders import materialized
 from weektwo.sources.report_table import ReportTable
 from weektwo.sources.tables import GameTables
 
@@ -27,12 +33,19 @@ def rebuild_cohorts(
 def append_missing_cohorts(
     tables: GameTables, report: ReportTable, today: date, windows: Windows = Windows()
 ) -> int:
-    """Add every fully observed cohort that has no stored row, and return the rows inserted."""
+    """Add every fully observed cohort that has no stored row, and return the rows inserted.
+
+    Only the events in reach of those cohorts' dates are read.
+    """
     scope = Scope(end=windows.last_predictable(today))
     stored = report.cohorts(scope).select(COHORT).distinct()
     missing = select_cohort(tables.installs(), scope).join(stored, COHORT, "left_anti")
-    rows = report_from_facts(read_facts(tables, scope, windows), missing, windows)
-    inserted = report.append(rows).n_rows
+    with materialized(missing) as installs:
+        spans = scope.spans(map(date.fromisoformat, report.partitions_of(installs)))
+        in_reach = (span.holds("event_date", windows.both.last) for span in spans)
+        facts = read_facts(tables, scope, windows).where(reduce(or_, in_reach, F.lit(False)))
+        rows = report_from_facts(narrow_to_users(facts, installs), installs, windows)
+        inserted = report.append(rows).n_rows
     note_build(report, _young_cohorts(today, windows), today)
     logger.info("Inserted %d rows into %s", inserted, report.folder.path)
     return inserted
