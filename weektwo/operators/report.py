@@ -18,7 +18,7 @@ from weektwo.operators.inputs import purchase_leaks
 from weektwo.operators.installs import select_cohort
 from weektwo.operators.joins import join_days, narrow_to_users
 from weektwo.schemas import INSTALL, PLAYER, REPORT_SCHEMA
-from weektwo.settings import Scope, Windows
+from weektwo.settings import Days, Scope, Windows
 from weektwo.sources.tables import GameTables
 
 # Challenges, enjoyment answers and balance bands are few. As keys they leave only numbers to be
@@ -70,6 +70,12 @@ def daily_facts(facts: DataFrame) -> DataFrame:
     return with_last_values(once.groupBy(_DAY).agg(*merged))
 
 
+def _install_days(facts: DataFrame, installs: DataFrame, days: Days) -> DataFrame:
+    # Even where the installs could be broadcast, a shuffle join is faster here: it leaves each
+    # player's days together, so the costly last aggregation has nothing to shuffle.
+    return join_days(daily_facts(facts), installs.hint("merge"), days)
+
+
 def feature_columns(observed: Column) -> list[Column]:
     """The six features, as aggregates over those daily facts for which `observed` holds."""
 
@@ -96,7 +102,7 @@ def report_from_facts(
     observed = within(windows.observation) & F.col("is_counted")
     first_return = F.min(F.when(within(windows.outcome), F.col("first_ts")))
     return (
-        join_days(daily_facts(facts), installs, windows.both)
+        _install_days(facts, installs, windows.both)
         .groupBy(*INSTALL, "first_nation", "first_iap_date")
         .agg(
             *feature_columns(observed),
@@ -128,9 +134,8 @@ def daily_feature_snapshots(
     returns: DataFrame, installs: DataFrame, windows: Windows = Windows()
 ) -> DataFrame:
     """Each install's features at the end of every observed day, from its first active one."""
-    days = daily_facts(event_facts(returns.where("is_counted")))
     return (
-        join_days(days, installs, windows.observation)
+        _install_days(event_facts(returns.where("is_counted")), installs, windows.observation)
         .withColumn("day_no", F.expr(f"explode(sequence(day_no, {windows.observation.last}))"))
         .groupBy(*INSTALL, "day_no")
         .agg(*feature_columns(F.lit(True)))
