@@ -156,6 +156,13 @@ def test_a_scope_gives_the_same_rows_as_the_whole_build(spark, awkward_dir):
     assert_same_rows(tuples(build_report(tables, scope)), expected)
 
 
+def test_a_scope_may_reach_the_ends_of_the_calendar(spark):
+    days = [date.min, date(1582, 10, 10), date.max]
+    installs = in_memory(spark, player_install_date=[install(1, day) for day in days]).installs()
+    for day, span in zip(days, Scope().spans(days), strict=True):
+        assert tuples(installs.where(span.holds(days_after=13)).select("install_date")) == [(day,)]
+
+
 def test_missing_and_mistyped_columns_are_named(spark):
     good = in_memory(spark, **STORY)
     bad = good.table("coin_costs").drop("cost").withColumn("level", F.lit("3"))

@@ -113,7 +113,7 @@ class Scope:
 
     def spans(self, dates: Iterable[date], longest: int | None = None) -> Iterator[Scope]:
         """The same editions on the given dates, as scopes of consecutive days."""
-        for _, run in groupby(enumerate(sorted(dates)), lambda item: item[1] - timedelta(item[0])):
+        for _, run in groupby(enumerate(sorted(dates)), lambda item: item[1].toordinal() - item[0]):
             days = [day for _, day in run]
             for span in batched(days, longest or len(days)):
                 yield replace(self, start=span[0], end=span[-1])
@@ -126,9 +126,9 @@ class Scope:
         if self.language is not None:
             condition &= F.col("puzzle_language") == self.language
         if self.start is not None:
-            condition &= F.col(date_column) >= self.start
+            condition &= F.expr(f"{date_column} >= DATE '{self.start}'")
         if self.end is not None:
-            condition &= F.col(date_column) <= self.end + timedelta(days_after)
+            condition &= F.expr(f"{date_column} <= date_add(DATE '{self.end}', {days_after})")
         return condition
 
 
