@@ -27,6 +27,13 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, so that it names the same place on every machine."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
@@ -47,11 +54,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file. It appears under its name only when it is complete."""
         draft = f".{uuid4().hex}.tmp"
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
