@@ -53,9 +53,9 @@ LOOKALIKES = {
 _PUNCTUATION = ".,;:?\"')[]{}"
 _USUAL_AT_EDGE = "!#(*+|"
 
-# Costs of the readings, in nats.
-_LOOKALIKE_INSIDE, _LOOKALIKE_AT_EDGE, _PUNCTUATION_AS_LETTER = 1.0, 1.5, 5.0
-_DOUBLED, _STRETCHED = 4.0, 0.3
+# Costs in nats: of a lookalike as a letter and as a blank, of a repeat as nothing, and of a mark.
+_INSIDE, _AT_EDGE, _AS_PUNCTUATION = (1.0, 3.0), (1.5, 1.5), (5.0, 0.3)
+_DOUBLED, _STRETCHED = 8.0, 0.3
 _LIKELY, _UNLIKELY = 0.3, 3.0
 
 # The language model knows the word boundary, a to z, and all other letters as one.
@@ -191,9 +191,10 @@ def lattice(token: str) -> Iterator[list[tuple[str, float]]]:
         if is_letter[place]:
             readings = [(char, 0.0)]
         elif char in LOOKALIKES:
-            at_edge = _PUNCTUATION_AS_LETTER if char in _USUAL_AT_EDGE else _LOOKALIKE_AT_EDGE
-            readings = [(x, _LOOKALIKE_INSIDE if inside else at_edge) for x in LOOKALIKES[char]]
-            readings += [(" ", _UNLIKELY), ("", _UNLIKELY)] if inside else [(" ", _LIKELY)]
+            at_edge = _AS_PUNCTUATION if char in _USUAL_AT_EDGE else _AT_EDGE
+            as_letter, as_blank = _INSIDE if inside else at_edge
+            readings = [(letter, as_letter) for letter in LOOKALIKES[char]] + [(" ", as_blank)]
+            readings += [("", as_blank)] if inside else []
         elif is_part(place - 2) and is_part(place - 1) or is_part(place + 1) and is_part(place + 2):
             readings = [(" ", _LIKELY), ("", _UNLIKELY)]
         else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from weektwo.llm.arrays import byte_folding, distinct, list_column, slices, split_words
 from weektwo.llm.deobfuscation import Deobfuscator
-from weektwo.llm.examples import sample_examples, sigmoid
+from weektwo.llm.examples import sample_examples
 from weektwo.llm.tasks import map_batches, map_column, workspace
 
 # A cue is the beginning of a word, at one of these lengths. A closing blank marks a whole word.
@@ -22,22 +22,23 @@ _CUE_LENGTHS = (5, 7, 40)
 _FOLDING = byte_folding(b"", lower_case=False)
 _SLICE_BYTES = 4 << 20
 _MIN_LIFT = 4
-_SPARSITY = 0.5
-_MAX_WEIGHT = 15.0
+_SPARSITY = 1.0
+_LEAST_WEIGHT, _MOST_WEIGHT = 1e-4, 10.0
 _SWEEPS = 60
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the different cues in a restored text.
+    """A noisy OR of the different cues in a restored text.
 
-    No cue has a negative weight, so no amount of harmless text hides an insult.
+    A text stays harmless with probability `exp(-weight)` for each of its cues, and for the
+    `background`. One strong cue is enough, and no amount of harmless text hides it.
     """
 
     deobfuscator: Deobfuscator
     base_rate: float
     weights: dict[str, float]
-    intercept: float = 0.0
+    background: float = 0.0
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null or empty one has the lowest."""
@@ -48,7 +49,7 @@ class ToxicityModel:
     def score_batch(self, texts: pa.Array) -> pa.Array:
         rows, cues = _Cues(self.deobfuscator.restore_batch(texts)).among(pa.array([*self.weights]))
         evidence = np.bincount(rows, np.array([*self.weights.values()])[cues], len(texts))
-        return pa.array(sigmoid(self.intercept + evidence))
+        return pa.array(-np.expm1(-self.background - evidence))
 
 
 def fit_toxicity(
@@ -77,10 +78,11 @@ def fit_toxicity(
 
     outcomes = table["label"].to_numpy()
     holders = _holders(table["cues"].combine_chunks(), len(cues))
-    intercept, weights = _fit_weights(holders, outcomes, examples.weights(outcomes))
+    background, weights = _fit_weights(holders, outcomes, examples.weights(outcomes))
     used = {cue: weight for cue, weight in zip(cues, weights.tolist()) if weight}
-    words = [cue for cue in used if cue.endswith(" ")]
-    return ToxicityModel(deobfuscator.favouring(words), base_rate, used, intercept)
+    whole = (cue for cue in cues if cue.endswith(" "))
+    words = [word for word in whole if any(word[:length] in used for length in _CUE_LENGTHS)]
+    return ToxicityModel(deobfuscator.favouring(words), base_rate, used, background)
 
 
 class _Cues:
@@ -151,24 +153,25 @@ def _holders(cues: pa.ListArray, count: int) -> list[np.ndarray]:
 def _fit_weights(
     holders: list[np.ndarray], outcomes: np.ndarray, importance: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """Non-negative lasso logistic regression, by coordinate descent.
+    """The background and cue weights of greatest penalised likelihood, by coordinate descent.
 
     The penalty takes away the weight of words that merely stand beside insults in the examples.
     """
-    margins, weights, intercept = np.zeros(len(outcomes)), np.zeros(len(holders)), 0.0
-
-    def newton_step(rows: np.ndarray | slice, penalty: float) -> float:
-        chance = sigmoid(margins[rows])
-        gradient = importance[rows] @ (chance - outcomes[rows]) + penalty
-        curvature = importance[rows] @ (chance * (1 - chance))
-        return -gradient / max(curvature, abs(gradient), 1e-9)
-
+    columns = [np.arange(len(outcomes)), *holders]
+    toxic_rows = [rows[outcomes[rows] == 1] for rows in columns]
+    against = [_SPARSITY + importance[rows] @ (outcomes[rows] == 0) for rows in columns]
+    weights, evidence = np.zeros(len(columns)), np.full(len(outcomes), 0.01)
+    weights[0] = evidence[0]
     for _ in range(_SWEEPS):
-        step = newton_step(slice(None), 0.0)
-        intercept, margins = intercept + step, margins + step
-        for cue, rows in enumerate(holders):
-            weight = min(max(weights[cue] + newton_step(rows, _SPARSITY), 0.0), _MAX_WEIGHT)
-            if weight != weights[cue]:
-                margins[rows] += weight - weights[cue]
-                weights[cue] = weight
-    return intercept, weights
+        for column, rows in enumerate(toxic_rows):
+            odds = np.exp(-evidence[rows]) / -np.expm1(-evidence[rows])
+            gradient = against[column] - importance[rows] @ odds
+            curvature = importance[rows] @ (odds * (1 + odds))
+            step = -gradient / max(curvature, abs(gradient))
+            # The likelihood is steep near zero, so a weight at most halves in one step.
+            weight = min(max(weights[column] + step, weights[column] / 2), _MOST_WEIGHT)
+            if weight < _LEAST_WEIGHT:
+                weight = 0.0 if column else _LEAST_WEIGHT
+            evidence[rows] += weight - weights[column]
+            weights[column] = weight
+    return weights[0], weights[1:]
