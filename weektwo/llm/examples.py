@@ -59,7 +59,3 @@ def sample_examples(
         .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     )
     return Examples(rows, dict(agreed.groupBy("label").count().collect()))
-
-
-def sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margin)

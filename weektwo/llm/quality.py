@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weektwo.llm.examples import sample_examples, sigmoid
+from weektwo.llm.examples import sample_examples
 from weektwo.llm.tasks import map_column, workspace
 
 SIZES_TYPE = "struct<raw: bigint, good: bigint, bad: bigint>"
@@ -20,7 +20,7 @@ _FRAME_OVERHEAD = 9
 # Texts are compressed in pieces, since a long one would soon serve as its own dictionary.
 _PIECE_BYTES = 1024
 # Sizes are taken as if this much typical text followed, so that a few bytes prove little.
-_PRIOR_BYTES = 100
+_PRIOR_BYTES = 200
 _RIDGE = 0.05
 
 
@@ -69,7 +69,7 @@ class QualityModel:
 
     def score_batch(self, texts: pa.Array) -> pa.Array:
         measures = _measures(self.dictionaries.sizes_batch(texts), self.typical)
-        return pa.array(sigmoid(self.intercept + (measures * self.slopes).sum(axis=1)))
+        return pa.array(_sigmoid(self.intercept + (measures * self.slopes).sum(axis=1)))
 
 
 def fit_quality(
@@ -114,7 +114,7 @@ def fit_quality(
 def _train(excerpts: list[bytes], size: int) -> bytes:
     """A trained dictionary or, from too little text for that, the text itself."""
     try:
-        return zstandard.train_dictionary(size, excerpts, k=200, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, excerpts, k=40, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         return b"".join(excerpts)[:size]
 
@@ -139,13 +139,17 @@ def _measures(sizes: pa.StructArray, typical: tuple[float, ...]) -> np.ndarray:
     return (amounts - raw * typical) / (raw + _PRIOR_BYTES)
 
 
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * margin)
+
+
 def _calibrate(measures: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The intercept and slopes of a ridge logistic regression, by Newton's method."""
     scales = np.array([1.0, *np.maximum(measures.std(axis=0), 1e-6)])
     inputs = np.column_stack([np.ones(len(measures)), measures]) / scales
     fitted = np.zeros(len(scales))
     for _ in range(50):
-        chance = sigmoid(inputs @ fitted)
+        chance = _sigmoid(inputs @ fitted)
         gradient = inputs.T @ (weights * (chance - outcomes)) + _RIDGE * fitted
         curvature = (inputs.T * (weights * chance * (1 - chance))) @ inputs
         step = np.linalg.solve(curvature + _RIDGE * np.eye(len(scales)), gradient)
