@@ -67,6 +67,11 @@ def accuracy(nodes: Nodes, rows: list[dict]) -> float:
     return sum(class_of(path(nodes, row)[-1]) == row[LABEL] for row in rows) / len(rows)
 
 
+def f1(nodes: Nodes, rows: list[dict]) -> float:
+    cells = Counter((row[LABEL], class_of(path(nodes, row)[-1])) for row in rows)
+    return 2 * cells[1, 1] / max(1, 2 * cells[1, 1] + cells[0, 1] + cells[1, 0])
+
+
 def rule_accuracy(rows: list[dict]) -> float:
     return sum((row["load_days"] > 3) == row[LABEL] for row in rows) / len(rows)
 
@@ -85,7 +90,13 @@ def impurity(n_rows: int, n_retained: int) -> Fraction:
     return Fraction(2 * n_retained * (n_rows - n_retained), n_rows)
 
 
-def grow(rows: list[dict], max_depth: int, max_leaves: int | None = None) -> Nodes:
+def grow(
+    rows: list[dict],
+    max_depth: int,
+    max_leaves: int | None = None,
+    min_split_permille: int = 0,
+    inputs: list[str] = INPUTS,
+) -> Nodes:
     """Best-first growth in exact fractions. Node k has the children 2k + 1 and 2k + 2."""
     nodes, splittable = {}, {}
 
@@ -93,10 +104,11 @@ def grow(rows: list[dict], max_depth: int, max_leaves: int | None = None) -> Nod
         retained = sum(row[LABEL] for row in members)
         counts = dict(n_churned=len(members) - retained, n_retained=retained)
         nodes[no] = dict(node_no=no, feature="", threshold=0.0, left_no=-1, right_no=-1, **counts)
-        if depth < max_depth and 0 < retained < len(members) and (cuts := _cuts(members)):
+        may_split = depth < max_depth and 1000 * len(members) >= min_split_permille * len(rows)
+        if may_split and 0 < retained < len(members) and (cuts := _cuts(members, inputs)):
             after, input_no, threshold = min(cuts)
             gain = impurity(len(members), retained) - after
-            splittable[no] = (gain, INPUTS[input_no], threshold, members, depth)
+            splittable[no] = (gain, inputs[input_no], threshold, members, depth)
 
     add_leaf(0, rows, 0)
     while splittable and (max_leaves is None or len(nodes) < 2 * max_leaves - 1):
@@ -109,9 +121,9 @@ def grow(rows: list[dict], max_depth: int, max_leaves: int | None = None) -> Nod
     return nodes
 
 
-def _cuts(rows: list[dict]) -> list[tuple[Fraction, int, float]]:
+def _cuts(rows: list[dict], inputs: list[str]) -> list[tuple[Fraction, int, float]]:
     cuts, all_retained = [], sum(row[LABEL] for row in rows)
-    for input_no, name in enumerate(INPUTS):
+    for input_no, name in enumerate(inputs):
         sizes = Counter(row[name] for row in rows)
         retained = Counter(row[name] for row in rows if row[LABEL])
         n_left = retained_left = 0

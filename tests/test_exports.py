@@ -55,6 +55,17 @@ def test_files_are_ordered_and_a_mass_of_copies_is_spread(spark, tmp_path):
     assert sorted(positions) == [keys.index(key) + 1 for key in keys]
 
 
+def test_files_are_ordered_by_their_numbers_however_many_digits_those_have(spark, tmp_path):
+    export_report(report_frame(spark, [report_row(777)]), str(tmp_path / "one"))
+    [text] = [file.read_text() for file in (tmp_path / "one").glob("*.csv")]
+    (tmp_path / "many").mkdir()
+    for user, (part, chunk) in enumerate([(99999, 0), (100000, 999), (100000, 1000)], 1):
+        file = tmp_path / "many" / f"part-{part}-0c12-c{chunk:03d}.csv"
+        file.write_text(text.replace("777", str(user)))
+    rows = read_export(spark, str(tmp_path / "many")).select("user_id", "position")
+    assert sorted(tuples(rows)) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_ties_that_span_several_runs_share_a_position(spark):
     runs = [[1, 2, 2], [2, 2], [2, 3, 4], [4], [5, 5]]
     records = [{"run": run, "key": key} for run, keys in enumerate(runs) for key in keys]

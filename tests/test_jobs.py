@@ -8,6 +8,7 @@ import pytest
 
 from tests.changing_game import DAYS, LAST_STORED, QUICK, changing_game, versions
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
+from tests.made_up import event, install, write_tables
 from tests.stops import stopping
 from weektwo import cli
 from weektwo.operators.scoring import score
@@ -21,7 +22,7 @@ from weektwo.plans.refresh import Refresh
 from weektwo.plans.retraining import Cohort, retrain, train_first_models
 from weektwo.queries.snapshot import FIRST_DATE, TODAY, Snapshot
 from weektwo.queries.sql import expected_sql
-from weektwo.schemas import INSTALL, LABEL, PREDICTION
+from weektwo.schemas import INSTALL, LABEL, PREDICTION, TABLE_SCHEMAS
 from weektwo.settings import Scope, Settings
 from weektwo.sources.model_store import ModelStore
 from weektwo.sources.report_table import ReportTable
@@ -44,6 +45,8 @@ def assert_range_was_refreshed(outcomes, report, store):
         ("skip", 0, None, False, 4),
     ]
     assert (outcomes[1].score_after, outcomes[1].model_name) == (1.0, "2024-04-14(56)")
+    record = outcomes[1].training
+    assert record["n_read"] == record["n_kept"] == record["n_train"] + record["n_test"] == 110
     assert versions(store) == [3, 4]
     rows = report.read().collect()
     predicted = [row for row in rows if row.retention_predict is not None]
@@ -64,7 +67,7 @@ def test_a_refresh_stopped_again_and_again_ends_like_an_unbroken_one(spark, tmp_
     report, store = data.copies()
     with stopping(ModelStore, "publish", after=True):
         refresh(data, report, store)
-    with stopping(ReportTable, "write_predictions"):
+    with stopping(ReportTable, "replace_cohorts"):
         refresh(data, report, store)
     assert_range_was_refreshed(refresh(data, report, store), report, store)
 
@@ -142,7 +145,8 @@ def test_a_stopped_backfill_resumes_without_redoing_finished_dates(spark, awkwar
 def test_a_second_append_adds_nothing(spark, tmp_path):
     data = Snapshot(spark, changing_game(tmp_path))
     report = data.report_copy()
-    assert [maintenance.append_missing_cohorts(data.tables, report, TODAY) for _ in "12"] == [40, 0]
+    inserted = [maintenance.append_missing_cohorts(data.tables, report, TODAY) for _ in range(2)]
+    assert inserted == [{("word", "En"): 40}, {}]
 
 
 def test_a_stopped_intake_of_late_events_is_finished_by_the_next(spark, awkward_dir):
@@ -174,6 +178,36 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
         cli.main(["adopt", data, report, models])
 
 
+def test_the_daily_job_runs_for_every_edition_on_named_tables(spark, tmp_path, capsys):
+    folder = changing_game(tmp_path / "data")
+    newcomers = [install(1, DAYS[1], app_name=app) for app in ("quiet", "new")]
+    plays = [event(1, DAYS[1], app_name="new")]
+    write_tables(tmp_path / "data", player_install_date=newcomers, play_levels=plays)
+    for schema in ("facts", "raw", "reports"):
+        spark.sql(f"CREATE SCHEMA {schema}")
+    for table in TABLE_SCHEMAS:
+        name = "facts.installs" if table == "player_install_date" else f"raw.{table}"
+        spark.catalog.createTable(name, f"{folder}/{table}.parquet")
+    tables = ["--database=raw", "--table=player_install_date=facts.installs"]
+    report, models = "--report-table=reports.retention", f"--models={tmp_path}/models"
+    grid = "--folds 2 --depths 1 2 --leaf-caps 4 --min-split-permilles 5 --scoring f1".split()
+
+    cli.main(["adopt", *tables, report, models, f"--report={tmp_path}/it's a report"])
+    cli.main(["refresh", *tables, report, models, f"--start={DAYS[1]}", *grid])
+    lines = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines()]
+    for app, outcome in (("new", "too_little_history"), ("quiet", "empty"), ("word", "retrained")):
+        assert any(line.startswith(f"|{app}|En|{DAYS[1]}|evaluate|{outcome}|") for line in lines)
+    stored = spark.table("reports.retention").where(f"install_date = '{DAYS[1]}'")
+    counts = stored.groupBy("app_name", "retention_predict").count()
+    expected = [("new", None, 1), ("other", None, 1), ("word", 0, 5), ("word", 1, 5)]
+    assert_same_rows(tuples(counts), expected)
+
+    cli.main(["tune", report, "--app=word", "--language=En", f"--before={DAYS[2]}", *grid])
+    assert "Best: --depths 1 --leaf-caps 4 --min-split-permilles 5" in capsys.readouterr().out
+    cli.main(["outline", report, models])
+    assert capsys.readouterr().out.count("level_max <= 4.5") == 2
+
+
 @pytest.mark.parametrize("start", ["2024-02-30", "14.04.2024", "yesterday"])
 def test_malformed_dates_are_refused(start, capsys):
     with pytest.raises(SystemExit):

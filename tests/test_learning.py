@@ -16,11 +16,12 @@ from tests.comparison import assert_same_rows, tuples
 from tests.made_up import report_frame, report_row
 from weektwo.learning import challengers, experiments, growth, splits
 from weektwo.learning.tuning import fold_examples, tune
+from weektwo.operators.events import EVENT_TYPES
 from weektwo.operators.inputs import prepare, tally
 from weektwo.operators.sampling import split_by_date, split_train_test, tally_by_fold
 from weektwo.queries import training as queries
 from weektwo.queries.snapshot import Snapshot
-from weektwo.queries.sql import expected_sql
+from weektwo.queries.sql import expected_sql, with_shared_subqueries
 from weektwo.queries.training import TEST_START
 from weektwo.schemas import INPUTS, INSTALL, LABEL, PREDICTION
 from weektwo.settings import Limits, Training
@@ -93,9 +94,16 @@ def test_a_fitted_tree_scores_both_sides_from_the_training_side_alone(spark, sam
     assert brute_force.accuracy(tree, test) >= rule_accuracy(test) - 0.05
 
 
-@pytest.mark.parametrize("scoring", ["roc_auc", "accuracy"])
-def test_tuning_agrees_with_fitting_every_candidate_on_every_fold(spark, awkward_dir, scoring):
-    training = Training(folds=3, depths=(2, 4), leaf_caps=(3, 4, 9), scoring=scoring)
+@pytest.mark.parametrize(
+    "scoring, more",
+    [
+        ("roc_auc", {}),
+        ("accuracy", {}),
+        ("f1", {"fold_by": "user_id", "min_split_permilles": (1, 150, 300)}),
+    ],
+)
+def test_tuning_agrees_with_fitting_every_candidate_on_every_fold(spark, awkward_dir, scoring, more):
+    training = Training(folds=3, depths=(2, 4), leaf_caps=(3, 4, 9), scoring=scoring, **more)
     rows = split_by_date(Snapshot(spark, awkward_dir).prepared(), TEST_START)
     rows = rows.selectExpr("*", "0 AS study")
     folds = defaultdict(list)
@@ -107,12 +115,12 @@ def test_tuning_agrees_with_fitting_every_candidate_on_every_fold(spark, awkward
     train = [row for fold in folds.values() for row in fold]
 
     def measure(tree, side):
-        if scoring == "accuracy":
-            return brute_force.accuracy(tree, side)
+        if scoring != "roc_auc":
+            return getattr(brute_force, scoring)(tree, side)
         chances = [brute_force.probability(tree, row) for row in side]
         return brute_force.auc(chances, [row[LABEL] for row in side])
 
-    finalists = tune(rows, training, n=6)
+    finalists = tune(rows, training, n=len(training.candidates))
     assert sorted(finalist.limits for finalist in finalists) == training.candidates
     means = [finalist.scores["mean_test_score"] for finalist in finalists]
     standing = [(-mean, finalist.limits) for mean, finalist in zip(means, finalists)]
@@ -140,6 +148,54 @@ def test_tuning_agrees_with_fitting_every_candidate_on_every_fold(spark, awkward
         assert nodes_of(finalist.tree) == refit
 
 
+def test_folds_by_user_need_every_fold_and_unknown_settings_are_refused(spark):
+    training = Training(folds=3, depths=(1,), leaf_caps=(2,), scoring="recall", fold_by="user_id")
+    rows = prepare(report_frame(spark, [report_row(n, retained=n > 0) for n in (-1, 3, 4)]))
+    results = experiments.cross_validate(rows, training)
+    assert training.only(experiments.best_limits(results)) == training
+    assert experiments.cross_validate(rows.where("user_id > 0"), training).isEmpty()
+    for unknown in ({"scoring": "luck"}, {"fold_by": "date"}, {"min_split_permilles": (1001,)}):
+        with pytest.raises(ValueError):
+            Training(**unknown)
+
+
+def test_each_candidate_input_is_tried_in_a_tree_of_its_own(spark, sample_dir):
+    counts = ", ".join(f"count_if(type = '{name}')::INT AS {name}" for name in EVENT_TYPES)
+    sql = f"""
+        SELECT * REPLACE (coalesce(level_max, 0) AS level_max,
+                          coalesce(coin_after, 200) AS coin_after),
+               coalesce((enjoy_status = 'enjoy-yes')::INT, -1) AS enjoy_status_m,
+               (first_iap_date IS NOT NULL)::INT AS iap_status_m,
+               (retention_ts IS NOT NULL)::INT AS retention_status_m, 0 AS none
+        FROM built_report
+        NATURAL JOIN (SELECT {", ".join(INSTALL)}, {counts} FROM first_week_log GROUP BY ALL)
+        WHERE install_date <= '2024-04-16'"""
+    rows, expected = brute_force.query(sample_dir, with_shared_subqueries(sql)), []
+    train = [row for row in rows if row["install_date"] < date(2024, 4, 1)]
+    test = [row for row in rows if row["install_date"] >= date(2024, 4, 1)]
+    for name in ("none", *EVENT_TYPES):
+        tree = brute_force.grow(train, 6, inputs=[*INPUTS, name])
+        n_splits = sum(node["feature"] == name for node in tree.values())
+        chances = [brute_force.probability(tree, row) for row in test]
+        scores = brute_force.accuracy(tree, test), brute_force.auc(chances, [r[LABEL] for r in test])
+        expected.append((name, len(train), len(test), n_splits, *scores))
+    assert_same_rows(tuples(queries.candidate_feature_trial(spark, sample_dir)), expected)
+
+
+def test_with_enough_rows_rolling_and_early_models_match_simple_rules(spark, larger_dir):
+    rows = brute_force.usable_rows(larger_dir)
+    periods = queries.walk_forward_validation(spark, larger_dir).collect()
+    assert sorted(period.test_start.day for period in periods) == [2, 5, 16, 19]
+    for period in periods:
+        test = [row for row in rows if 0 <= (row["install_date"] - period.test_start).days < 14]
+        assert period.n_train >= 3000 and period.n_test == len(test)
+        assert period.accuracy >= rule_accuracy(test) - 0.05
+
+    later = queries.early_churn_model(spark, larger_dir).where("NOT is_train").collect()
+    always_churn = fmean(row[LABEL] == 0 for row in later)
+    assert fmean(row[LABEL] == row[PREDICTION] for row in later) >= always_churn + 0.02
+
+
 def test_too_few_rows_of_one_label_give_no_candidates(spark):
     rows = prepare(report_frame(spark, [report_row(n, retained=n < 4) for n in range(30)]))
     assert experiments.cross_validate(rows).isEmpty()

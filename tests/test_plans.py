@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples
+from tests.made_up import event, install, write_tables
 from weektwo.operators import joins
 from weektwo.operators.report import build_report
-from weektwo.queries import evaluation
+from weektwo.queries import evaluation, ready_made
 from weektwo.queries.snapshot import FIRST_COHORT
 from weektwo.schemas import TABLE_SCHEMAS
 from weektwo.settings import Scope
@@ -61,6 +63,28 @@ def test_events_are_combined_by_hash_before_the_only_join(large, sample_dir):
     assert re.search(r"- HashAggregate\(keys=\[.*event_date.*partial_", plan[union - 1])
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["observation_event_log", "observation_join", "outcome_join", "max_level", "active_days"]
+    + ["challenge_counts", "last_known_state", "user_features", "attach_retention"],
+)
+def test_no_step_scans_a_table_twice_or_shuffles_events_after_the_join(large, sample_dir, name):
+    plan = plan_of(ready_made()[name](large, sample_dir))
+    assert sum("FileScan" in line for line in plan) <= 8
+    [join] = [n for n, line in enumerate(plan) if "Join" in line]
+    assert not any("Exchange" in line for line in plan[:join])
+
+
+def test_one_date_of_a_heavy_account_is_spread_over_the_tasks(large, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HEAVY_ACCOUNT_EVENTS", 100)
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    plays = [event(1, datetime(2024, 1, 1) + timedelta(seconds=n)) for n in range(3000)]
+    folder = write_tables(tmp_path, player_install_date=[install(1)], play_levels=plays * 2)
+    log = ready_made()["observation_event_log"](large, folder)
+    loads = [count for _, count in tuples(log.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 3000 and max(loads) < 900
+
+
 def test_scoring_neither_shuffles_the_players_nor_calls_python(large, sample_dir):
     plan = plan_of(evaluation.score_players(large, sample_dir))
     [players] = [n for n, line in enumerate(plan) if "stored_report" in line]
@@ -71,7 +95,7 @@ def test_scoring_neither_shuffles_the_players_nor_calls_python(large, sample_dir
 def test_a_cohort_too_large_to_broadcast_gives_the_same_rows(large, awkward_dir, monkeypatch):
     tables = GameTables.from_parquet(large, awkward_dir)
     narrowed = build_report(tables, FIRST_COHORT)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_USERS", 3)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     shuffled = build_report(tables, FIRST_COHORT)
     assert [any("Broadcast" in line for line in plan_of(r)) for r in (narrowed, shuffled)] == [1, 0]
     assert_same_rows(tuples(shuffled), tuples(narrowed))

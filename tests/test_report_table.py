@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples
-from tests.made_up import report_frame, report_row
+from tests.made_up import ODD_TEXTS, report_frame, report_row
 from tests.stops import stopping
 from weektwo.schemas import PREDICTION, SchemaError
 from weektwo.settings import Scope
@@ -32,9 +32,9 @@ OTHERS = [
 FRESH = [report_row(9, load_days=5)]
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    table = ReportTable(spark, str(tmp_path / "report"))
+@pytest.fixture(params=[None, NEXT_DAY, date.min], ids=["by-date", "mixed", "by-edition"])
+def table(request, spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path / "report"), editions_apart_from=request.param)
     assert table.append(report_frame(spark, STALE + OTHERS)) == (6, {str(DAY), str(NEXT_DAY)})
     return table
 
@@ -43,6 +43,23 @@ def assert_holds(table, rows):
     assert_same_rows(tuples(table.read()), tuples(report_frame(table.spark, rows)))
 
 
+def files_of(table):
+    return {path: path.stat().st_mtime_ns for path in Path(table.folder.path).rglob("*.*")}
+
+
+def test_changing_one_edition_leaves_the_files_of_the_others_alone(spark, tmp_path):
+    apps = [*ODD_TEXTS, "word", "Word", "word ", "../word", "a=b/c", "all", "x" * 400]
+    table = ReportTable(spark, str(tmp_path / "report"))
+    table.append(report_frame(spark, [report_row(1, app_name=app) for app in apps]))
+    changed = ["word", "", "𝒜", "../word", "x" * 400]
+    for app in changed:
+        scope, before = Scope(app, "En", DAY, DAY), files_of(table)
+        table.replace_cohorts(scope, report_frame(spark, [report_row(2, app_name=app)]))
+        assert len({path.parent for path, _ in before.items() ^ files_of(table).items()}) == 1
+        assert len(table.cohorts(scope).inputFiles()) == 1
+    assert_holds(table, [report_row(1 + (app in changed), app_name=app) for app in apps])
+
+
 def test_replacing_a_cohort_twice_keeps_everything_else(spark, table):
     other_date = Path(table.folder.path, f"install_date={NEXT_DAY}")
     files = set(other_date.iterdir())
@@ -50,7 +67,7 @@ def test_replacing_a_cohort_twice_keeps_everything_else(spark, table):
         table.replace_cohorts(COHORT, report_frame(spark, FRESH))
         assert_holds(table, OTHERS + FRESH)
     assert set(other_date.iterdir()) == files
-    assert not list(Path(table.folder.path, "_staging").iterdir())
+    assert not list(Path(table.folder.path).glob("_staging/*"))
     assert spark.read.parquet(table.folder.path).count() == 5
 
 
@@ -69,13 +86,17 @@ def test_a_failed_build_changes_nothing(spark, table, scope):
 
 
 @pytest.mark.parametrize("new_process", [True, False])
-def test_a_rewrite_stopped_half_way_is_finished_by_the_next_use(spark, table, new_process):
+def test_a_rewrite_stopped_half_way_is_finished_by_the_next_change(spark, table, new_process):
+    [stale_file] = table.cohorts(COHORT).inputFiles()
     with stopping(PartitionedTable, "_overwrite"):
-        table.replace_cohorts(COHORT, report_frame(spark, FRESH))
-    # The worst moment of an overwrite: the old partition is gone and the new one not yet there.
-    shutil.rmtree(Path(table.folder.path, f"install_date={DAY}"))
+        table.change_cohorts(COHORT, lambda _: report_frame(spark, FRESH))
+    # The worst moment of an overwrite: the old folder is gone and the new one not yet there.
+    shutil.rmtree(Path(stale_file.removeprefix("file://")).parent)
     reopened = ReportTable(spark, table.folder.path) if new_process else table
+    files = files_of(table)
     assert_holds(reopened, OTHERS + FRESH)
+    assert tuples(reopened.cohorts(COHORT)) == tuples(report_frame(spark, FRESH))
+    assert files_of(table) == files
 
     reopened.replace_cohorts(COHORT, report_frame(spark, STALE))
     assert_holds(ReportTable(spark, table.folder.path), OTHERS + STALE)
@@ -99,6 +120,17 @@ def test_a_large_write_spreads_a_crowded_date_over_several_files(spark, tmp_path
     assert_holds(table, rows)
 
 
+def test_a_partition_is_compacted_only_after_many_appends(spark, table, monkeypatch):
+    monkeypatch.setattr(partitioned, "_APPENDS_BEFORE_COMPACTION", 2)
+    counts = []
+    for _ in range(2):
+        table.append(report_frame(spark, OTHERS[:1]))
+        table.compact([str(NEXT_DAY)], lambda rows: rows.distinct())
+        counts.append(len(table.read([str(NEXT_DAY)]).inputFiles()))
+    assert counts == [2, 1]
+    assert_holds(table, STALE + OTHERS)
+
+
 def test_rows_that_do_not_fit_are_not_appended(spark, table):
     with pytest.raises(SchemaError, match="load_days is double"):
         table.append(report_frame(spark, FRESH).withColumn("load_days", F.lit(1.5)))

@@ -8,15 +8,13 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.changing_game import DAYS, QUICK, changing_game, versions
 from tests.comparison import assert_matches_sql, tuples
-from tests.made_up import awkward_tables, event, write_tables
+from tests.made_up import awkward_tables, event, install, write_tables
 from tests.stops import stopping
 from weektwo.operators.events import broken_events
 from weektwo.queries.snapshot import FIRST_DATE, TODAY, Snapshot
 from weektwo.queries.sql import expected_sql
 from weektwo.schemas import SchemaError
-from weektwo.settings import Settings
 from weektwo.streaming.daily_activity import DailyActivity
 from weektwo.streaming.ingest import EventIngest
 from weektwo.streaming.lapse_alerts import LapseAlerts
@@ -24,8 +22,7 @@ from weektwo.streaming.live_gate import LiveGate
 from weektwo.streaming.live_report import LiveReport
 from weektwo.streaming.play_sessions import PlaySessions
 from weektwo.streaming.player_state import STATE_TABLES, PlayerState
-from weektwo.streaming.retrain_loop import RetrainLoop
-from weektwo.streaming.runner import event_stream, table_stream
+from weektwo.streaming.runner import event_stream, install_reader, table_stream
 
 
 def plays(spark, inbox):
@@ -162,30 +159,49 @@ def test_an_alert_is_raised_by_time_alone_then_updated_and_withdrawn(spark, tmp_
     assert alerts() == []
 
 
-def test_the_loop_retrains_on_a_failed_gate_and_goes_on_with_the_new_model(spark, tmp_path):
-    data = Snapshot(spark, changing_game(tmp_path / "data"))
-    report, store = data.copies()
-    events = data.tables.table("play_levels").toArrow().to_pylist()
-    job = RetrainLoop(
-        spark, f"{tmp_path}/job", data.installs, report, store, DAYS[0], Settings(training=QUICK)
-    )
-    second_matures = datetime(2024, 4, 30, 6)
-    first_delivery = [e for e in events if e["ts"] < second_matures] + [event(999, second_matures)]
-    inbox = write_tables(tmp_path / "inbox", play_levels=first_delivery)
-    with stopping(store, "publish", after=True):
-        job.catch_up(event_stream(spark, inbox))
-    write_tables(tmp_path / "inbox", play_levels=[event(999, second_matures + timedelta(1))])
-    job.catch_up(event_stream(spark, inbox))
-
-    columns = ["install_date", "model_version", "passed", "retrained_version"]
-    assert sorted(tuples(job.decisions().select(columns))) == [
-        (DAYS[0], 3, True, None),
-        (DAYS[1], 3, False, 4),
-        (DAYS[2], 4, True, None),
-    ]
-    assert versions(store) == [3, 4]
-    right = report.read().where("retention_predict = int(retention_ts IS NOT NULL)")
-    assert sorted(tuples(right.groupBy("install_date").count())) == [(day, 10) for day in DAYS[:4]]
+def opened_partitions(table, monkeypatch):
+    opened, read = set(), table.read
+
+    def recording(partitions=None):
+        opened.update(table.partitions() if partitions is None else partitions)
+        return read(partitions)
+
+    monkeypatch.setattr(table, "read", recording)
+    return opened
+
+
+def test_a_late_play_opens_only_the_sessions_and_alerts_around_it(spark, tmp_path, monkeypatch):
+    sessions = PlaySessions(spark, str(tmp_path / "sessions"))
+    alerts = LapseAlerts(spark, str(tmp_path / "alerts"), FIRST_DATE, lambda: TODAY)
+    for job, table in ((sessions, sessions.sessions), (alerts, alerts.alerts)):
+        deliver = deliverer(spark, job, tmp_path / f"inbox-{table.column}")
+        deliver("2024-03-01", "2024-03-20", "2024-04-10")
+        opened = opened_partitions(table, monkeypatch)
+        deliver("2024-03-21")
+        assert "2024-03-20" in opened and not opened & {"2024-03-01", "2024-04-10"}
+
+
+def test_a_session_of_many_days_is_still_extended(spark, tmp_path):
+    job = PlaySessions(spark, str(tmp_path / "job"))
+    deliver = deliverer(spark, job, tmp_path / "inbox")
+    *earlier, last = (datetime(2024, 3, 1) + timedelta(minutes=30 * n) for n in range(300))
+    deliver(*earlier)
+    deliver(last)
+    assert tuples(job.current().select("session_end", "n_plays")) == [(last, 300)]
+
+
+def test_events_wait_for_their_install_and_a_replay_adds_no_facts(spark, tmp_path):
+    first = [event(1, "2024-01-01", level=3), event(2, "2024-01-02", level=4)]
+    inbox = write_tables(tmp_path / "inbox", player_install_date=[install(1)], play_levels=first)
+    job = LiveReport(spark, str(tmp_path / "job"), install_reader(spark, inbox))
+    with stopping(job, "absorb", after=True):
+        job.catch_up(plays(spark, inbox))
+    job.catch_up(plays(spark, inbox))
+    assert (job.facts.read().count(), job.report.read().count()) == (2, 1)
+
+    later = dict(player_install_date=[install(2, "2024-01-02")], play_levels=[event(9, "2024-02-01")])
+    job.catch_up(plays(spark, write_tables(tmp_path / "inbox", **later)))
+    assert sorted(tuples(job.report.read().select("user_id", "level_max"))) == [(1, 3), (2, 4)]
 
 
 def test_files_that_do_not_fit_the_schema_are_refused(spark, tmp_path):

@@ -16,7 +16,7 @@ from weektwo.queries import ready_made
 from weektwo.queries.snapshot import APP, FIRST_DATE, LANGUAGE
 from weektwo.queries.sql import expected_sql
 from weektwo.schemas import COHORT, INSTALL, LABEL, PREDICTION
-from weektwo.settings import Training
+from weektwo.settings import Limits, Training
 
 NAMES = [
     "date_range_refresh",
@@ -26,19 +26,21 @@ NAMES = [
     "retrain_and_publish",
     "top_candidates_holdout",
     "grid_search",
+    "custom_grid_tuning",
 ]
 METRICS = ["score", "right_in_predictwrong"]
 
 
 @pytest.fixture(scope="module")
-def result(spark, sample_dir):
+def result(spark, sample_dir, larger_dir):
     """The queries run side by side, since each spends most of its time between small jobs."""
 
-    def run(name):
-        return ready_made()[name](spark, sample_dir).toArrow().to_pylist()
+    def run(name, data_dir=sample_dir):
+        return ready_made()[name](spark, data_dir).toArrow().to_pylist()
 
-    with ThreadPoolExecutor(len(NAMES)) as pool:
+    with ThreadPoolExecutor(len(NAMES) + 1) as pool:
         runs = {name: pool.submit(run, name) for name in NAMES}
+        runs["larger_daily_refresh"] = pool.submit(run, "daily_refresh", larger_dir)
     return lambda name: runs[name].result()
 
 
@@ -70,6 +72,20 @@ def test_the_grid_finds_a_tree_as_good_as_the_best_single_input(result, sample_d
     assert max(candidate["mean_test_score"] for candidate in candidates) >= alone - 0.02
 
 
+def test_a_custom_grid_scores_as_trees_fitted_directly(result, sample_dir):
+    rows, candidates = brute_force.usable_rows(sample_dir), result("custom_grid_tuning")
+    by_limits = {pick(candidate, Limits._fields): candidate for candidate in candidates}
+    assert len(by_limits) == len(candidates) == 640
+    for limits in [Limits(11, 80, 1), Limits(11, 100, 13)]:
+        scores = []
+        for fold in range(5):
+            tree = brute_force.grow([row for row in rows if row["user_id"] % 5 != fold], *limits)
+            scores.append(brute_force.f1(tree, [row for row in rows if row["user_id"] % 5 == fold]))
+        better = sum(other["mean_test_score"] > fmean(scores) + 1e-9 for other in candidates)
+        assert by_limits[limits]["mean_test_score"] == pytest.approx(fmean(scores))
+        assert by_limits[limits]["rank_test_score"] == better + 1
+
+
 def test_the_top_candidates_score_as_trees_fitted_directly(result, sample_dir):
     train, test = split_rows(brute_force.usable_rows(sample_dir))
     candidates = result("top_candidates_holdout")
@@ -114,6 +130,15 @@ def test_the_daily_job_retrains_exactly_when_the_gate_fails(result, gates):
     assert {row["retention_predict"] for row in rows} == {0, 1}
 
 
+def test_a_model_retrained_on_enough_rows_matches_the_rule_of_thumb(result, larger_dir):
+    rows = result("larger_daily_refresh")
+    built = brute_force.query(larger_dir, expected_sql("retention_report"))
+    load_days = {pick(row, INSTALL): row["load_days"] for row in built}
+    rule = rule_accuracy([row | {"load_days": load_days[pick(row, INSTALL)]} for row in rows])
+    assert all(row["retrained"] for row in rows)
+    assert fmean(row["retention_predict"] == row[LABEL] for row in rows) >= rule - 0.05
+
+
 def test_a_range_of_dates_gains_one_version_per_retraining(result, gates, saved_versions):
     days = sorted(result("date_range_refresh"), key=lambda day: day["install_date"])
     assert [day["mode"] for day in days] == ["evaluate"] * 3 + ["predict"] * 7 + ["skip"] * 2
@@ -126,14 +151,17 @@ def test_a_range_of_dates_gains_one_version_per_retraining(result, gates, saved_
         assert (day["retrained"], day["model_version"]) == (failed, version)
 
 
-def test_a_backlog_retrains_the_editions_whose_newest_cohort_fails(result, gates, saved_versions):
-    editions = defaultdict(list)
+def test_a_backlog_is_reviewed_in_date_order_and_new_models_are_judged(result, saved_versions):
+    reviews = defaultdict(list)
     for verdict in sorted(result("stream_retrain_loop"), key=lambda row: row["install_date"]):
-        editions[edition(verdict)].append(verdict)
-        expected = gates.get(pick(verdict, COHORT), dict.fromkeys(METRICS))
-        assert pick(verdict, METRICS) == pick(expected, METRICS)
-    assert editions.keys() >= saved_versions.keys()
-    for key, version in saved_versions.items():
-        *older, newest = editions[key]
-        assert not any(verdict["retrained_version"] for verdict in older)
-        assert newest["retrained_version"] == (None if newest["passed"] else version + 1)
+        reviews[edition(verdict), verdict["review_on"]].append(verdict)
+    versions = dict(saved_versions)
+    for (key, day), verdicts in reviews.items():
+        if key in versions:
+            assert {verdict["model_version"] for verdict in verdicts} == {versions[key]}
+            was_held = day <= date(2024, 4, 30)
+            versions[key] += was_held and not all(verdict["passed"] for verdict in verdicts)
+            for verdict in verdicts:
+                retrains = was_held and not verdict["passed"]
+                assert verdict["retrained_version"] == (versions[key] if retrains else None)
+    assert versions[APP, LANGUAGE] >= saved_versions[APP, LANGUAGE] + 2

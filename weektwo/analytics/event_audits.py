@@ -115,12 +115,12 @@ def heavy_users(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     The counts are exact. They are combined map-side, where the heaviest users shrink the most,
     and what is broadcast is one row per table.
     """
-    users = events.where("user_id IS NOT NULL").select("source", "user_id")
-    sizes = users.groupBy("source").agg(F.count("*").alias("table_rows"))
+    users = events.where("user_id IS NOT NULL").groupBy("source", "user_id")
+    counts = users.agg(F.count("*").alias("n_rows"))
+    # Adding up these counts reuses their shuffle, so each table is scanned once.
+    sizes = counts.groupBy("source").agg(F.sum("n_rows").alias("table_rows"))
     return (
-        users.groupBy("source", "user_id")
-        .agg(F.count("*").alias("n_rows"))
-        .join(F.broadcast(sizes), "source")
+        counts.join(F.broadcast(sizes), "source")
         .where(F.col("n_rows") > F.col("table_rows") * min_share)
         .select("source", "user_id", "table_rows", "n_rows")
     )

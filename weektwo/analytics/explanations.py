@@ -7,22 +7,27 @@ from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named, total
 from weektwo.functions.scores import impurity
-from weektwo.operators.forest import IS_LEAF
+from weektwo.operators.forest import IS_LEAF, Forest
 from weektwo.operators.inputs import label_counts, prepare, tally
 from weektwo.operators.scoring import Models, score
-from weektwo.schemas import INPUTS, INSTALL
+from weektwo.schemas import EDITION, INPUTS, INSTALL
 
 NODE = ["model_id", "node_no"]
 
 
 def reached_nodes(report: DataFrame, models: Models) -> DataFrame:
-    """Every node of the latest trees, with its `path` and the stored rows that reach it.
+    """Every node of the latest trees, with its `path` and the stored rows that reach it."""
+    return _count_along_paths(score(report, models), models.latest.forest)
+
+
+def _count_along_paths(scored: DataFrame, forest: Forest) -> DataFrame:
+    """Every node with its `path` and the scored rows that reach it.
 
     `n_rows` and `n_retained` count those rows, and `n_left` and `retained_left` the ones that go
     left. Rows are counted once, at their leaf, and only the counts travel up the paths.
     """
-    at_leaves = score(report, models).groupBy("model_id", F.col("leaf_no").alias("node_no"))
-    paths = models.latest.forest.paths()
+    at_leaves = scored.groupBy("model_id", F.col("leaf_no").alias("node_no"))
+    paths = forest.paths()
     stops = """array_append(
         transform(path, step -> struct(step.node_no AS stop_no, step.went_left AS went_left)),
         struct(node_no AS stop_no, boolean(NULL) AS went_left))"""
@@ -57,6 +62,38 @@ def tree_segments(report: DataFrame, models: Models) -> DataFrame:
     return reached_nodes(report, models).select(*NODE, *segment)
 
 
+def tree_outlines(report: DataFrame, models: Models) -> DataFrame:
+    """Every version's tree as numbered lines of shortest rules, and how each held on later installs."""
+    later = models.assign(prepare(report), "train_end").where("install_date > train_end")
+
+    def bound(name: str, went_left: bool) -> str:
+        tightest, sign = ("array_min", "<=") if went_left else ("array_max", ">")
+        steps = f"filter(path, s -> s.feature = '{name}' AND s.went_left = {went_left})"
+        value = f"{tightest}({steps}.threshold)"
+        return f"nvl2({value}, format_string('{name} {sign} %.1f', {value}), NULL)"
+
+    bounds = ", ".join(bound(name, went_left) for name in INPUTS for went_left in (False, True))
+    turns = F.expr("transform(path, step -> NOT step.went_left)")
+    line = named(
+        line_no=F.row_number().over(Window.partitionBy("model_id").orderBy(turns)),
+        depth="size(path)",
+        is_leaf=IS_LEAF,
+        rule=f"concat_ws(' and ', {bounds})",
+        n_samples="n_samples",
+        probability="probability",
+        node_class="node_class",
+        gini="2 * probability * (1 - probability)",
+        n_later="n_rows",
+        later_share="try_divide(n_retained, n_rows)",
+    )
+    return (
+        _count_along_paths(models.forest.predict(later), models.forest)
+        .join(models.forest.nodes.selectExpr(*NODE, "n_churned + n_retained AS n_samples"), NODE)
+        .join(models.forest.lookup(models.catalog), "model_id")
+        .select(*NODE, *EDITION, "model_version", "model_name", *line)
+    )
+
+
 def feature_importance(report: DataFrame, models: Models) -> DataFrame:
     """The impurity that each input's splits remove from the stored rows, and its share."""
     # Equal to the node's impurity minus its children's, but exactly 0 for a useless split.

@@ -9,10 +9,12 @@ from weektwo.functions.columns import named
 from weektwo.functions.dates import seconds_between, within
 from weektwo.operators.events import SOURCES, player_days
 from weektwo.operators.joins import join_days
-from weektwo.operators.sessions import group_into_spans, number_sessions
+from weektwo.operators.sessions import group_into_spans, number_sessions, stretch_of_day
 from weektwo.schemas import EDITION, INSTALL, LABEL, PLAYER
 from weektwo.settings import Windows
 
+_STRETCH_MINUTES = 10
+
 
 def level_dropoff(
     returns: DataFrame, installs: DataFrame, windows: Windows = Windows()
@@ -105,3 +107,41 @@ def activity_mix_retention(
         .withColumn("retained_share", F.expr("n_retained / n_installs"))
         .withColumn("lift", F.try_divide("retained_share", overall_share))
     )
+
+
+def event_paths(log: DataFrame, labelled: DataFrame) -> DataFrame:
+    """How often players of each label go from one type of event to the next, `start` to `end`.
+
+    Events are sorted only within short stretches of the clock. Each stretch is then reduced to its
+    counts of steps and its last event, so no task sorts the whole week of a very active player.
+    """
+    stretch = [*INSTALL, "event_date", "span_no"]
+    in_order = Window.partitionBy(stretch).orderBy("ts", "type")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    neighbours = named(before=F.lag("type").over(in_order), last=F.last("type").over(whole))
+    counted = (
+        log.withColumn("event_date", F.expr("date(ts)"))
+        .select("*", stretch_of_day(_STRETCH_MINUTES))
+        .select(*stretch, "type", *neighbours)
+        .groupBy(*stretch, "last", "before", "type")
+        .agg(F.count("*").alias("n"))
+        .join(labelled.select(*INSTALL, LABEL), INSTALL)
+    )
+    # A stretch's first event has nothing before it, so it sorts right after the stretch before.
+    across = Window.partitionBy(INSTALL).orderBy("event_date", "span_no", "before", "type")
+    joined_up = named(
+        origin=F.coalesce("before", F.lag("last").over(across), F.lit("start")),
+        ends=F.lead("last").over(across).isNull().cast("bigint"),
+    )
+    steps = "stack(2, origin, type, n, last, 'end', ends) AS (from_type, to_type, n_steps)"
+    leaving = [*EDITION, LABEL, "from_type"]
+    return (
+        counted.select("*", *joined_up)
+        .selectExpr(*INSTALL, LABEL, steps)
+        .where("n_steps > 0")
+        .groupBy(*INSTALL, LABEL, "from_type", "to_type")
+        .agg(*named(n_steps="sum(n_steps)"))
+        .groupBy(*leaving, "to_type")
+        .agg(*named(n_steps="sum(n_steps)", n_installs="count(*)"))
+        .withColumn("share", F.col("n_steps") / F.sum("n_steps").over(Window.partitionBy(leaving)))
+    )

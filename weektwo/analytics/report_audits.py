@@ -162,3 +162,44 @@ def reinstall_overlaps(
         .agg(F.min("first_ts").alias("retention_ts"))
         .selectExpr("*", "(date(retention_ts) >= next_install_date) IS TRUE return_after_reinstall")
     )
+
+
+def false_churn(returns: DataFrame, installs: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """For each churned install, where else its user was active during the outcome window.
+
+    One row per `relation` of those other players to the install, or one with `none`. Events are
+    combined per player and date, and then meet the installs in a single join on the user.
+    """
+    _, *traits = PLAYER
+    days = player_days(returns).withColumnsRenamed({name: f"other_{name}" for name in traits})
+    relation = """CASE
+        WHEN other_app_name != app_name THEN 'other_app'
+        WHEN other_platform != platform THEN 'other_platform'
+        WHEN other_puzzle_language = puzzle_language THEN 'none'
+        WHEN left(other_puzzle_language, 2) != puzzle_language THEN 'other_language'
+        ELSE 'language_variant' END"""
+    is_own, in_outcome = F.col("relation") == "none", within(windows.outcome)
+    found = named(
+        n_players=F.size(F.collect_set(F.struct(*(f"other_{name}" for name in traits)))),
+        n_days=F.size(F.collect_set("event_date")),
+        first_ts="min(first_ts)",
+        is_churn=is_own & ~F.bool_or(in_outcome),
+    )
+    install = Window.partitionBy(INSTALL)
+    overall = named(churned=F.bool_or("is_churn").over(install), n=F.count("*").over(install))
+    return (
+        installs.join(days, "user_id")
+        .select("*", *named(day_no="datediff(event_date, install_date)", relation=relation))
+        .where(in_outcome | is_own & F.col("is_counted") & within(windows.observation))
+        .groupBy(*INSTALL, "relation")
+        .agg(*found)
+        .select("*", *overall)
+        .where("churned AND (n = 1 OR NOT is_churn)")
+        .selectExpr(
+            *INSTALL,
+            "relation",
+            "IF(is_churn, 0L, n_players) AS n_players",
+            "IF(is_churn, 0L, n_days) AS n_days",
+            "IF(is_churn, NULL, first_ts) AS first_ts",
+        )
+    )

@@ -6,19 +6,24 @@ import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weektwo.analytics.explanations import tree_outlines
+from weektwo.learning.experiments import best_limits, cross_validate
+from weektwo.operators.inputs import prepare
 from weektwo.plans import exports, maintenance, retraining
 from weektwo.plans.backfill import backfill
-from weektwo.plans.refresh import OUTCOME_SCHEMA, Refresh
+from weektwo.plans.labels import UnfinishedLabels, building, require_finished_labels
+from weektwo.plans.refresh import Refresh
 from weektwo.queries import ready_made
-from weektwo.session import local_session, small_frame
-from weektwo.settings import Gate, Scope, Settings, Training, Windows
+from weektwo.session import local_session
+from weektwo.settings import FOLD_RULES, METRICS, Gate, Limits, Scope, Settings, Training, Windows
+from weektwo.sources.folders import materialize
 from weektwo.sources.model_store import ModelStore
-from weektwo.sources.report_table import ReportTable
+from weektwo.sources.report_table import CatalogReport, ReportTable
 from weektwo.sources.tables import GameTables
 
 _SHOWN_ROWS = 100
@@ -31,55 +36,89 @@ def _iso_date(text: str) -> date:
         raise ArgumentTypeError(f"{text!r} is not a date of the form YYYY-MM-DD") from None
 
 
+def _named_table(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if not name:
+        raise ArgumentTypeError(f"{text!r} is not of the form TABLE=SCHEMA.NAME")
+    return table, name
+
+
 def _scope(args: Namespace) -> Scope:
     return Scope(args.app, args.language, args.start, args.end)
 
 
+def _today(args: Namespace) -> date:
+    return args.today or date.today()
+
+
 def _windows(args: Namespace) -> Windows:
     return Windows(args.window_days, hide_late_purchases=args.hide_late_purchases)
 
 
 def _training(args: Namespace) -> Training:
-    return Training(args.lookback_days, args.test_share, args.seed)
+    given = {f.name: value for f in fields(Training) if (value := vars(args)[f.name]) is not None}
+    return Training(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
+
+
+def _has_tables(args: Namespace) -> bool:
+    return bool(args.data or args.database or args.table)
+
+
+def _tables(spark: SparkSession, args: Namespace) -> GameTables:
+    if bool(args.data) == bool(args.database or args.table):
+        raise SystemExit("name the input either with --data, or with --database and --table")
+    if args.data:
+        return GameTables.from_parquet(spark, args.data)
+    return GameTables.from_catalog(spark, args.database, **dict(args.table))
+
+
+def _report(spark: SparkSession, args: Namespace) -> ReportTable:
+    if bool(args.report) == bool(args.report_table):
+        raise SystemExit("name the report either with --report or with --report-table")
+    return ReportTable(spark, args.report) if args.report else CatalogReport(spark, args.report_table)
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
-    """Start a report table and a model store from the stored report and models in --data."""
-    tables = GameTables.from_parquet(spark, args.data)
-    report, store = ReportTable(spark, args.report), ModelStore(spark, args.models)
+    """Start a report table and a model store from the stored ones, as they stand on --today."""
+    tables, store = _tables(spark, args), ModelStore(spark, args.models)
+    report = ReportTable(spark, args.report, args.editions_apart_from)
     if report.folder.names() or store.folder.names():
         raise SystemExit("--report and --models must be new or empty folders")
-    report.append(tables.table("stored_report"))
+    with building(report, Scope(), _today(args), _windows(args)):
+        report.append(tables.table("stored_report"))
     store.add(tables.table("saved_models"), tables.table("tree_nodes"))
+    if args.report_table:
+        report.register(args.report_table)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The daily job: build, store and score cohorts, and retrain on a failed gate."""
+    """The daily job: build, score and store cohorts, and retrain on a failed gate."""
     job = Refresh(
-        GameTables.from_parquet(spark, args.data),
-        ReportTable(spark, args.report),
+        _tables(spark, args),
+        _report(spark, args),
         ModelStore(spark, args.models),
         Scope(args.app, args.language, args.start, args.end or args.start),
-        args.today or date.today(),
+        _today(args),
         Settings(_windows(args), Gate(args.min_score, args.max_omission), _training(args)),
         args.run_name,
     )
-    return small_frame(spark, map(asdict, job.run()), OUTCOME_SCHEMA)
+    job.run()
+    return job.run_record()
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace cohorts in the report table by a fresh, unscored build."""
-    tables, report = GameTables.from_parquet(spark, args.data), ReportTable(spark, args.report)
-    maintenance.rebuild_cohorts(tables, report, _scope(args), _windows(args))
+    tables, report = _tables(spark, args), _report(spark, args)
+    maintenance.rebuild_cohorts(tables, report, _scope(args), _today(args), _windows(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild every date from --start to one window before today, resuming after a stop."""
     return backfill(
-        GameTables.from_parquet(spark, args.data),
-        ReportTable(spark, args.report),
+        _tables(spark, args),
+        _report(spark, args),
         args.start,
-        args.today or date.today(),
+        _today(args),
         _windows(args),
         app=args.app,
         language=args.language,
@@ -90,26 +129,52 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Store the latest models' predictions in the report table."""
     models = ModelStore(spark, args.models).models()
-    maintenance.score_stored_rows(ReportTable(spark, args.report), models, _scope(args))
+    maintenance.score_stored_rows(_report(spark, args), models, _scope(args))
+
+
+def _publish(spark: SparkSession, args: Namespace, cohorts: list[retraining.Cohort]) -> DataFrame:
+    return retraining.retrain_on_finished_labels(
+        _report(spark, args),
+        ModelStore(spark, args.models),
+        cohorts,
+        _today(args),
+        Settings(_windows(args), training=_training(args)),
+        _tables(spark, args) if _has_tables(args) else None,
+    ).summary(spark)
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish a new model version for one app and language."""
-    report, store = ReportTable(spark, args.report), ModelStore(spark, args.models)
-    cohort = retraining.Cohort(args.app, args.language, args.before)
-    return retraining.retrain(report.read(), store, [cohort], _training(args)).summary(spark)
+    return _publish(spark, args, [retraining.Cohort(args.app, args.language, args.before)])
 
 
 def _first_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish a first model for every app and language that has history but no model."""
-    report, store = ReportTable(spark, args.report), ModelStore(spark, args.models)
-    done = retraining.train_first_models(report.read(), store, args.before, _training(args))
-    return done.summary(spark)
+    rows, store = _report(spark, args).read(), ModelStore(spark, args.models)
+    return _publish(spark, args, retraining.without_a_model(rows, store, args.before))
+
+
+def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cross-validate a grid on the history before a date, and name the best candidate."""
+    report, training = _report(spark, args), _training(args)
+    history = training.history(args.app, args.language, args.before)
+    require_finished_labels(report, history, _windows(args))
+    results = materialize(cross_validate(prepare(report.cohorts(history)), training), "grid")
+    if best := best_limits(results):
+        print("Best: --depths {} --leaf-caps {} --min-split-permilles {}".format(*best))
+    return results.orderBy("rank_test_score", *Limits._fields)
+
+
+def _outline(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a readable outline of every model version beside it."""
+    store = ModelStore(spark, args.models)
+    outlines = store.store_outlines(tree_outlines(_report(spark, args).read(), store.models()))
+    return outlines.orderBy(outlines.model_id.desc(), "line_no")
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write report rows as sorted, pipe-delimited text."""
-    exports.export_report(ReportTable(spark, args.report).cohorts(_scope(args)), args.out)
+    exports.export_report(_report(spark, args).cohorts(_scope(args)), args.out)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -123,7 +188,19 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 _OPTIONS = {
     "data": dict(help="folder of the input tables"),
+    "database": dict(help="catalog schema of the input tables, in place of --data"),
+    "table": dict(
+        type=_named_table,
+        action="append",
+        default=[],
+        metavar="TABLE=SCHEMA.NAME",
+        help="an input table's name in the catalog; may be repeated",
+    ),
     "report": dict(help="folder of the report table"),
+    "report-table": dict(metavar="SCHEMA.NAME", help="the report table's name in the catalog"),
+    "editions-apart-from": dict(
+        type=_iso_date, default=date.min, help="keep the editions of earlier dates in shared files"
+    ),
     "models": dict(help="folder of the model store"),
     "out": dict(help="new folder to write to"),
     "name": dict(choices=sorted(ready_made()), metavar="NAME", help="one of: %(choices)s"),
@@ -141,24 +218,36 @@ _OPTIONS = {
     "lookback-days": dict(type=int, default=Training.lookback_days, help="length of the history"),
     "test-share": dict(type=float, default=Training.test_share, help="share of rows held out"),
     "seed": dict(type=int, default=Training.seed, help="seed of the holdout and the folds"),
+    "depths": dict(type=int, nargs="+", help="depth limits to try"),
+    "leaf-caps": dict(type=int, nargs="+", help="limits on the number of leaves to try"),
+    "min-split-permilles": dict(type=int, nargs="+", help="least thousandths of the rows to split"),
+    "scoring": dict(choices=METRICS, help="metric by which candidates are ranked"),
+    "folds": dict(type=int, help="number of folds"),
+    "fold-by": dict(choices=FOLD_RULES, help="balance the labels, or keep each user in one fold"),
+    "tie-tolerance": dict(type=float, help="mean scores this close share a rank"),
 }
+_TABLES = "data database table"
+_REPORT = "report report-table"
 _WINDOWS = "window-days hide-late-purchases"
-_TRAINING = "lookback-days test-share seed"
+_TRAINING = " ".join(field.name.replace("_", "-") for field in fields(Training))
+_BUILD = f"{_TABLES} {_REPORT} today {_WINDOWS}"
 
 # Each command with its function, its required options and its other options.
 _COMMANDS = {
-    "adopt": (_adopt, "data report models", ""),
+    "adopt": (_adopt, "report models", f"{_TABLES} report-table editions-apart-from today {_WINDOWS}"),
     "refresh": (
         _refresh,
-        "data report models app language start",
-        f"end today run-name {_WINDOWS} min-score max-omission {_TRAINING}",
+        "models start",
+        f"end app language {_BUILD} run-name min-score max-omission {_TRAINING}",
     ),
-    "rebuild": (_rebuild, "data report start end", f"app language {_WINDOWS}"),
-    "backfill": (_backfill, "data report start", f"app language today run-name {_WINDOWS}"),
-    "score": (_score, "report models", "app language start end"),
-    "retrain": (_retrain, "report models app language before", _TRAINING),
-    "first-models": (_first_models, "report models before", _TRAINING),
-    "export": (_export, "report out", "app language start end"),
+    "rebuild": (_rebuild, "start end", f"app language {_BUILD}"),
+    "backfill": (_backfill, "start", f"app language {_BUILD} run-name"),
+    "score": (_score, "models", f"{_REPORT} app language start end"),
+    "retrain": (_retrain, "models app language before", f"{_BUILD} {_TRAINING}"),
+    "first-models": (_first_models, "models before", f"{_BUILD} {_TRAINING}"),
+    "tune": (_tune, "app language before", f"{_REPORT} {_WINDOWS} {_TRAINING}"),
+    "outline": (_outline, "models", _REPORT),
+    "export": (_export, "out", f"{_REPORT} app language start end"),
     "query": (_query, "data name", "out"),
 }
 
@@ -189,6 +278,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("weektwo").setLevel(logging.INFO)
-    summary = args.run(_session(), args)
+    try:
+        summary = args.run(_session(), args)
+    except UnfinishedLabels as error:
+        raise SystemExit(str(error)) from None
     if summary is not None:
         summary.show(_SHOWN_ROWS, truncate=False)

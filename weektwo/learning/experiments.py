@@ -12,8 +12,8 @@ from weektwo.functions.columns import named
 from weektwo.learning.growth import fit_trees
 from weektwo.learning.tree import ROOT
 from weektwo.learning.tuning import FOLD_SCORES, LIMITS, fold_examples, grid_search, tune
-from weektwo.operators.inputs import prepare, tally
-from weektwo.operators.metrics import CELLS, HOLDOUT_SCORES, IS_RIGHT, cell_counts
+from weektwo.operators.inputs import label_counts, prepare, tally
+from weektwo.operators.metrics import CELLS, HOLDOUT_SCORES, IS_RIGHT, auc_from_counts, cell_counts
 from weektwo.operators.report import build_report
 from weektwo.operators.sampling import split_by_date
 from weektwo.schemas import BIGINT, DATE, DOUBLE, EDITION, INT, LABEL, schema_of
@@ -61,6 +61,12 @@ def cross_validate(prepared: DataFrame, training: Training = Training()) -> Data
     return search.results.selectExpr(*LIMITS, f"{n_rows}L n_rows", "rank_test_score", *FOLD_SCORES)
 
 
+def best_limits(results: DataFrame) -> Limits | None:
+    """The winner of `cross_validate`, as `fit_trees` and `Training.only` take it."""
+    best = results.orderBy("rank_test_score", *LIMITS).select(LIMITS).first()
+    return Limits(*best) if best else None
+
+
 def top_candidates_holdout(rows: DataFrame, training: Training, n: int = 5) -> DataFrame:
     """The `n` best candidates on the `train` side, each refitted and tried on the `test` side."""
     finalists = tune(rows.withColumn("study", F.lit(0)), training, n)
@@ -127,3 +133,28 @@ def own_versus_pooled(rows: DataFrame, limits: Limits) -> DataFrame:
     )
     editions = forest.predict(rows).groupBy(EDITION).agg(*comparison)
     return editions.where("n_train > 0 AND n_test > 0")
+
+
+def trial_inputs(rows: DataFrame, candidates: Sequence[str], limits: Limits) -> DataFrame:
+    """For each candidate column, how a tree fares on the `test` side with it as one more input.
+
+    The candidate `none` is the tree of the usual inputs. All trees grow in the same passes.
+    """
+    names, inputs = ["none", *candidates], [*INPUTS, "candidate"]
+    values = F.posexplode(F.array(F.lit(0), *candidates)).alias("model_id", "candidate")
+    trials = rows.select("*", values).withColumn("model_id", F.col("model_id").cast("bigint"))
+    forest = fit_trees(tally(trials.where("side = 'train'"), ["model_id", "candidate"]), limits, inputs)
+    shapes = named(
+        n_train="max(n_churned + n_retained)", n_splits="int(count_if(feature = 'candidate'))"
+    )
+    scored = forest.predict(trials.where("side = 'test'"))
+    counts = materialize(scored.groupBy("model_id", "probability").agg(*label_counts()), "trials")
+    n_right = "sum(IF(probability > 0.5, n_retained, n_rows - n_retained))"
+    return (
+        counts.groupBy("model_id")
+        .agg(*named(n_test="sum(n_rows)", accuracy=f"{n_right} / sum(n_rows)"))
+        .join(auc_from_counts(counts, ["model_id"]), "model_id")
+        .join(forest.nodes.groupBy("model_id").agg(*shapes), "model_id")
+        .withColumn("candidate", F.lit(names)[F.col("model_id")])
+        .select("candidate", "n_train", "n_test", "n_splits", "accuracy", "auc")
+    )

@@ -8,7 +8,8 @@ open leaf, whatever the number of rows.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import batched, islice
 from typing import Any
 
@@ -39,11 +40,13 @@ _LAYOUT_SCHEMA = schema_of(
 )
 
 
-def grow_trees(examples: DataFrame, limits: Limits) -> dict[int, Tree]:
+def grow_trees(
+    examples: DataFrame, *limits: Limits, inputs: Sequence[str] = INPUTS
+) -> dict[int, Tree]:
     """Grow one tree per `model_id` from tallied examples.
 
-    Each tree is grown just far enough that `Tree.cut` gives the exact best-first tree for
-    `limits` and for any smaller limits, so one growth serves a whole search grid.
+    Each tree is grown just far enough that `Tree.cut` gives the exact best-first tree for each of
+    `limits`, also with less depth or fewer leaves, so one growth serves a whole search grid.
     """
     with materialized(examples.groupBy("model_id", *INPUTS).agg(*summed_counts())) as table:
         roots = table.groupBy("model_id").agg(*summed_counts(), F.count("*")).collect()
@@ -51,18 +54,19 @@ def grow_trees(examples: DataFrame, limits: Limits) -> dict[int, Tree]:
             model_id: Tree({ROOT: Node(n_rows - n_retained, n_retained)})
             for model_id, n_rows, n_retained, _ in sorted(roots)
         }
-        in_blocks = any(size > BLOCK_WIDTH for *_, size in roots) and _has_wide_input(table)
+        in_blocks = any(size > BLOCK_WIDTH for *_, size in roots) and _is_wide(table, inputs)
         for batch in batched(trees.items(), TREES_PER_PASS):
-            for depth in range(limits.max_depth):
-                if not _add_level(table, dict(batch), depth, limits, in_blocks):
+            for depth in range(max(one.max_depth for one in limits)):
+                if not _add_level(table, dict(batch), depth, limits, in_blocks, inputs):
                     break
     return trees
 
 
-def fit_trees(examples: DataFrame, limits: Limits) -> Forest:
+def fit_trees(examples: DataFrame, limits: Limits, inputs: Sequence[str] = INPUTS) -> Forest:
     """One tree per `model_id` under `limits`, ready to predict."""
-    grown = grow_trees(examples, limits)
-    return forest_of(examples.sparkSession, {key: tree.cut(*limits) for key, tree in grown.items()})
+    grown = grow_trees(examples, limits, inputs=inputs)
+    trees = {key: tree.cut(*limits) for key, tree in grown.items()}
+    return replace(forest_of(examples.sparkSession, trees), inputs=inputs)
 
 
 def forest_of(spark: SparkSession, trees: Mapping[int, Tree]) -> Forest:
@@ -72,56 +76,65 @@ def forest_of(spark: SparkSession, trees: Mapping[int, Tree]) -> Forest:
     return Forest(small_frame(spark, records, NODE_SCHEMA), len(records), depth)
 
 
-def _has_wide_input(examples: DataFrame) -> bool:
-    sizes = value_counts(examples, []).groupBy("input_no").count()
+def _is_wide(examples: DataFrame, inputs: Sequence[str]) -> bool:
+    sizes = value_counts(examples, [], inputs).groupBy("input_no").count()
     return not sizes.where(F.col("count") > BLOCK_WIDTH).isEmpty()
 
 
 def _add_level(
-    examples: DataFrame, trees: dict[int, Tree], depth: int, limits: Limits, in_blocks: bool
+    examples: DataFrame,
+    trees: dict[int, Tree],
+    depth: int,
+    limits: Sequence[Limits],
+    in_blocks: bool,
+    inputs: Sequence[str],
 ) -> bool:
     """Split the open leaves at `depth`, and say whether any could be split."""
     layouts = [
-        _layout(model_id, tree, open_leaves)
+        _layout(model_id, tree, open_leaves, inputs)
         for model_id, tree in trees.items()
-        if (open_leaves := _open_leaves(tree, depth, limits.max_leaf_nodes))
+        if (open_leaves := {leaf for one in limits for leaf in _open_leaves(tree, depth, one)})
     ]
     if not layouts:
         return False
     packed = F.broadcast(small_frame(examples.sparkSession, layouts, _LAYOUT_SCHEMA))
     # Every level walks the same number of steps, so its code is generated and compiled once.
-    walked = descend(examples.join(packed, "model_id"), limits.max_depth - 1)
+    steps = max(one.max_depth for one in limits) - 1
+    walked = descend(examples.join(packed, "model_id"), steps, inputs)
     routed = walked.selectExpr(*examples.columns, "explode(get(_open, _at)) AS node_no")
 
     candidates: dict[tuple[int, int], list[Row]] = defaultdict(list)
-    for cut in best_cuts(routed, ["model_id", "node_no"], in_blocks).collect():
+    for cut in best_cuts(routed, ["model_id", "node_no"], in_blocks, inputs).collect():
         candidates[cut.model_id, cut.node_no].append(cut)
     for (model_id, number), cuts in candidates.items():
         good_enough = min(cut.gini for cut in cuts) + GINI_TOLERANCE
         tied = (cut for cut in cuts if cut.gini <= good_enough)
         best = min(tied, key=lambda cut: (cut.input_no, cut.threshold))
         left = Node(best.n_left - best.retained_left, best.retained_left)
-        trees[model_id].split(number, INPUTS[best.input_no], best.threshold, left)
+        trees[model_id].split(number, inputs[best.input_no], best.threshold, left)
     return bool(candidates)
 
 
-def _open_leaves(tree: Tree, depth: int, leaf_cap: int | None) -> set[int]:
+def _open_leaves(tree: Tree, depth: int, limits: Limits) -> set[int]:
     """The impure leaves at `depth` that growth can reach before it runs out of leaves.
 
     Deeper splits only add competition, so a leaf that misses the cut now misses it for good.
     """
-    level = next(islice(tree.cut(depth, leaf_cap).levels(), depth, None), [])
-    return {number for number in level if tree.nodes[number].impurity > 0}
+    _, leaf_cap, permille = limits
+    level = next(islice(tree.cut(depth, leaf_cap, permille).levels(), depth, None), [])
+    return {n for n in level if tree.nodes[n].impurity > 0 and tree.holds_permille(n, permille)}
 
 
-def _layout(model_id: int, tree: Tree, open_leaves: set[int]) -> dict[str, Any]:
+def _layout(
+    model_id: int, tree: Tree, open_leaves: set[int], inputs: Sequence[str]
+) -> dict[str, Any]:
     """The tree as `descend` reads it. `_open` lists a node's own number if it is to be split."""
     position = {number: at for at, number in enumerate(tree.nodes)}
     nodes = list(tree.nodes.values())
     return {
         "model_id": model_id,
         "_root": position[ROOT],
-        "_tested": [INPUTS.index(node.feature) if node.children else 0 for node in nodes],
+        "_tested": [inputs.index(node.feature) if node.children else 0 for node in nodes],
         "_threshold": [node.threshold for node in nodes],
         "_left": [position.get(node.left_no, at) for at, node in enumerate(nodes)],
         "_right": [position.get(node.right_no, at) for at, node in enumerate(nodes)],

@@ -18,16 +18,17 @@ GINI_TOLERANCE = 1e-12
 # Inputs are whole numbers, so a block of this width holds at most this many different values.
 BLOCK_WIDTH = 2**20
 
-_EACH_INPUT = f"posexplode(array({', '.join(f'double({name})' for name in INPUTS)}))"
 
-
-def value_counts(examples: DataFrame, by: Sequence[str]) -> DataFrame:
+def value_counts(examples: DataFrame, by: Sequence[str], inputs: Sequence[str] = INPUTS) -> DataFrame:
     """Label counts per group, `input_no` and `value`."""
-    values = examples.selectExpr(*by, "n_rows", "n_retained", f"{_EACH_INPUT} AS (input_no, value)")
+    each = f"posexplode(array({', '.join(f'double({name})' for name in inputs)}))"
+    values = examples.selectExpr(*by, "n_rows", "n_retained", f"{each} AS (input_no, value)")
     return values.groupBy(*by, "input_no", "value").agg(*summed_counts())
 
 
-def best_cuts(examples: DataFrame, by: Sequence[str], in_blocks: bool) -> DataFrame:
+def best_cuts(
+    examples: DataFrame, by: Sequence[str], in_blocks: bool, inputs: Sequence[str] = INPUTS
+) -> DataFrame:
     """For each group of tallied examples and each input, the cuts that tie for the least `gini`.
 
     With `in_blocks`, the values of one input are spread over many tasks, at the price of two
@@ -36,7 +37,7 @@ def best_cuts(examples: DataFrame, by: Sequence[str], in_blocks: bool) -> DataFr
     group = [*by, "input_no"]
     block = F.expr(f"floor(value / {BLOCK_WIDTH})")
     counts = running_totals(
-        value_counts(examples, by),
+        value_counts(examples, by, inputs),
         group,
         ["value"],
         ["n_rows", "n_retained"],

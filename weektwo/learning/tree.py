@@ -26,9 +26,13 @@ class Node(NamedTuple):
     def children(self) -> tuple[int, ...]:
         return () if self.left_no == NO_CHILD else (self.left_no, self.right_no)
 
+    @property
+    def n_rows(self) -> int:
+        return self.n_churned + self.n_retained
+
     @property
     def probability(self) -> float:
-        return self.n_retained / (self.n_churned + self.n_retained)
+        return self.n_retained / self.n_rows
 
     @property
     def predicted_class(self) -> int:
@@ -36,7 +40,7 @@ class Node(NamedTuple):
 
     @property
     def impurity(self) -> float:
-        return 2 * self.n_churned * self.n_retained / (self.n_churned + self.n_retained)
+        return 2 * self.n_churned * self.n_retained / self.n_rows
 
 
 class Tree:
@@ -79,12 +83,17 @@ class Tree:
         node = self.nodes[number]
         return node.impurity - sum(self.nodes[child].impurity for child in node.children)
 
-    def best_first(self, max_depth: int | None = None) -> Iterator[int]:
+    def holds_permille(self, number: int, permille: int) -> bool:
+        """Whether a node has at least that many thousandths of the tree's rows."""
+        return 1000 * self.nodes[number].n_rows >= permille * self.nodes[ROOT].n_rows
+
+    def best_first(self, max_depth: int | None = None, min_split_permille: int = 0) -> Iterator[int]:
         """The inner nodes in the order of a growth that always takes the greatest gain next."""
         depths, gains = {}, {}
 
         def offer(number: int, depth: int) -> None:
-            if self.nodes[number].children and (max_depth is None or depth < max_depth):
+            may_split = self.nodes[number].children and (max_depth is None or depth < max_depth)
+            if may_split and self.holds_permille(number, min_split_permille):
                 depths[number], gains[number] = depth, self.gain(number)
 
         offer(ROOT, 0)
@@ -96,10 +105,16 @@ class Tree:
             for child in self.nodes[chosen].children:
                 offer(child, depths[chosen] + 1)
 
-    def cut(self, max_depth: int | None = None, max_leaf_nodes: int | None = None) -> Tree:
+    def cut(
+        self,
+        max_depth: int | None = None,
+        max_leaf_nodes: int | None = None,
+        min_split_permille: int = 0,
+    ) -> Tree:
         """The tree that best-first growth gives under these limits."""
         n_splits = None if max_leaf_nodes is None else max_leaf_nodes - 1
-        return self.keep_splits(set(islice(self.best_first(max_depth), n_splits)))
+        order = self.best_first(max_depth, min_split_permille)
+        return self.keep_splits(set(islice(order, n_splits)))
 
     def keep_splits(self, splits: Container[int]) -> Tree:
         """The tree in which every node outside `splits` has become a leaf."""

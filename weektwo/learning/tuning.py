@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, product
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, Window
@@ -18,12 +18,12 @@ from pyspark.sql.types import ArrayType
 from weektwo.functions.columns import named
 from weektwo.learning.growth import forest_of, grow_trees
 from weektwo.learning.tree import Tree
-from weektwo.operators.inputs import summed_counts
+from weektwo.operators.inputs import summed_counts, tally
 from weektwo.operators.metrics import auc_from_counts, holdout_report
 from weektwo.operators.sampling import tally_by_fold
-from weektwo.schemas import BIGINT, DOUBLE, INT, schema_of
+from weektwo.schemas import BIGINT, DOUBLE, INT, has_text_ids, schema_of
 from weektwo.session import small_frame
-from weektwo.settings import Limits, Training
+from weektwo.settings import CLASS_METRICS, Limits, Training
 from weektwo.sources.folders import materialized
 
 LIMITS = list(Limits._fields)
@@ -58,25 +58,33 @@ class Finalist:
 
 
 def fold_examples(rows: DataFrame, training: Training) -> DataFrame:
-    """Tally prepared rows by their `study`, their `side` and a stratified `fold`."""
+    """Tally prepared rows by their `study`, their `side` and a `fold`."""
+    if training.fold_by == "user_id":
+        number = F.xxhash64("user_id") if has_text_ids(rows.schema) else F.col("user_id")
+        fold = F.pmod(number, F.lit(training.folds)).cast("int")
+        return tally(rows.withColumn("fold", fold), ["study", "side", "fold"])
     return tally_by_fold(rows, ["study", "side"], training)
 
 
 def grid_search(examples: DataFrame, training: Training) -> Search:
     """Score every candidate on every fold of materialized `fold_examples`.
 
-    A study with fewer training rows of either label than there are folds is left out.
+    A study with fewer training rows of either label than there are folds is left out. With
+    folds by user, one is left out if a fold is empty.
     """
     folds, slots = training.folds, training.folds + 1
     train = examples.where("side = 'train'")
-    sizes = train.groupBy("study").agg(*summed_counts())
-    enough = sizes.where(f"least(n_retained, n_rows - n_retained) >= {folds}").collect()
+    filled = "least(sum(n_retained), sum(n_rows - n_retained))"
+    if training.fold_by == "user_id":
+        filled = "count(DISTINCT fold)"
+    enough = train.groupBy("study").agg(*named(n=filled)).where(F.col("n") >= folds).collect()
     train = train.where(F.col("study").isin([row.study for row in enough]))
 
     # The tree in slot k leaves out fold k. There is no fold for the last slot to leave out.
     slot = F.explode(F.array_remove(F.lit(list(range(slots))), F.col("fold")))
     per_tree = train.withColumn("slot", slot).selectExpr("*", f"study * {slots}L + slot model_id")
-    grown = grow_trees(per_tree, Limits(max(training.depths), max(training.leaf_caps)))
+    widest = max(training.depths), max(training.leaf_caps)
+    grown = grow_trees(per_tree, *(Limits(*widest, size) for size in training.min_split_permilles))
     whole = {key // slots: tree for key, tree in grown.items() if key % slots == folds}
     by_fold = {key: tree for key, tree in grown.items() if key % slots < folds}
 
@@ -100,7 +108,7 @@ def tune(rows: DataFrame, training: Training, n: int = 1) -> list[Finalist]:
         if not search.trees:
             return []
         chosen = sorted(top_candidates(search.results, n).collect(), key=_standing)
-        limits = [Limits(row.max_depth, row.max_leaf_nodes) for row in chosen]
+        limits = [Limits(*(row[name] for name in LIMITS)) for row in chosen]
         trees = {i: search.trees[row.study].cut(*limits[i]) for i, row in enumerate(chosen)}
         forest = forest_of(spark, trees)
         studies = small_frame(
@@ -123,10 +131,11 @@ def _standing(row: Row) -> tuple[int, int]:
 def _leaf_records(model_id: int, tree: Tree, training: Training) -> Iterator[dict[str, Any]]:
     """For each leaf of a grown tree, the probability that its rows get under each candidate."""
     most_splits = max(training.leaf_caps) - 1
-    order = {depth: list(islice(tree.best_first(depth), most_splits)) for depth in training.depths}
+    rules = product(training.depths, training.min_split_permilles)
+    order = {rule: list(islice(tree.best_first(*rule), most_splits)) for rule in rules}
     probabilities: dict[int, list[float]] = {leaf: [] for leaf in tree.leaves()}
-    for depth, leaf_cap in training.candidates:
-        for stop in tree.keep_splits(set(order[depth][: leaf_cap - 1])).leaves():
+    for depth, leaf_cap, permille in training.candidates:
+        for stop in tree.keep_splits(set(order[depth, permille][: leaf_cap - 1])).leaves():
             probability = tree.nodes[stop].probability
             for leaf in tree.leaves_under(stop):
                 probabilities[leaf].append(probability)
@@ -158,34 +167,39 @@ def _fold_scores(held_out: DataFrame, trees: Mapping[int, Tree], training: Train
     )
     if training.scoring == "roc_auc":
         return auc_from_counts(counts, by).selectExpr(*by, "auc AS score")
-    n_right = "sum(IF(probability > 0.5, n_retained, n_rows - n_retained))"
-    return counts.groupBy(by).agg(F.expr(f"{n_right} / sum(n_rows) AS score"))
+    cells = named(
+        tp="sum(IF(probability > 0.5, n_retained, 0))",
+        fp="sum(IF(probability > 0.5, n_rows - n_retained, 0))",
+        fn="sum(IF(probability > 0.5, 0, n_retained))",
+        tn="sum(IF(probability > 0.5, 0, n_rows - n_retained))",
+    )
+    score = f"nvl({CLASS_METRICS[training.scoring]}, 0) AS score"
+    return counts.groupBy(by).agg(*cells).selectExpr(*by, score)
 
 
 def _summarize(scores: DataFrame, training: Training) -> DataFrame:
     # Adding up in sorted order gives equal trees bit-equal means, and therefore equal ranks.
     def mean(side: str, term: str = "x") -> str:
-        return f"aggregate({side}, 0D, (sum, x) -> sum + {term}) / size({side})"
+        return f"try_divide(aggregate({side}, 0D, (sum, x) -> sum + {term}), size({side}))"
 
-    limits = ", ".join(
-        f"struct({depth} AS max_depth, {cap} AS max_leaf_nodes)"
-        for depth, cap in training.candidates
-    )
+    grid = (", ".join(map(str, values)) for values in zip(*training.candidates))
     per_side = named(
         test="sort_array(collect_list(IF(is_test, score, NULL)))",
         train="sort_array(collect_list(IF(is_test, NULL, score)))",
     )
     summary = named(
-        limits=f"array({limits})[candidate]",
+        **{name: f"array({values})[candidate]" for name, values in zip(LIMITS, grid)},
         mean_test_score=mean("test"),
         mean_train_score=mean("train"),
         std_test_score=f"sqrt({mean('test', 'pow(x - mean_test_score, 2)')})",
         std_train_score=f"sqrt({mean('train', 'pow(x - mean_train_score, 2)')})",
     )
-    rank = F.rank().over(Window.partitionBy("study").orderBy(F.desc("mean_test_score")))
+    means = F.collect_list("mean_test_score").over(Window.partitionBy("study"))
+    own = F.col("mean_test_score")
+    rank = 1 + F.size(F.filter(means, lambda other: other - own > training.tie_tolerance))
     return (
         scores.groupBy("study", "candidate")
         .agg(*per_side)
         .select("study", *summary)
-        .select("study", "limits.*", rank.alias("rank_test_score"), *FOLD_SCORES)
+        .select("study", *LIMITS, rank.alias("rank_test_score"), *FOLD_SCORES)
     )

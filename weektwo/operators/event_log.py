@@ -1,7 +1,7 @@
 """The evidence behind the report, step by step, for tracing a row back to its events.
 
-`attach_retention(user_features(...), first_return(...))` equals `report.build_report`, which
-reaches the same rows in one pass and is what the jobs use.
+`attach_retention(user_features(days), days)` equals `report.build_report`, which reaches the same
+rows in one aggregation and is what the jobs use.
 """
 
 from __future__ import annotations
@@ -10,46 +10,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named
-from weektwo.functions.last_known import stamped
-from weektwo.operators.events import EVENT_VALUES
+from weektwo.functions.dates import within
+from weektwo.operators.events import EVENT_TYPES, EVENT_VALUES
 from weektwo.operators.joins import join_days, observation_join
+from weektwo.operators.report import feature_columns
 from weektwo.schemas import INSTALL, PLAYER, REPORT_SCHEMA
 from weektwo.settings import Windows
 
 LOG_COLUMNS = [*PLAYER, *EVENT_VALUES, "install_date", "first_nation", "first_iap_date", "type"]
+_FEATURE_ROW = [name for name in REPORT_SCHEMA.names if not name.startswith("retention_")]
 
 
 def observation_log(
     returns: DataFrame, installs: DataFrame, windows: Windows = Windows()
 ) -> DataFrame:
     """Each counted event once per install that observes it, however often it was delivered."""
-    return observation_join(returns, installs, windows).select(LOG_COLUMNS).distinct()
+    # The date and the salt follow from `ts`. With them in the key, the join's shuffle serves both.
+    observed = observation_join(returns, installs, windows)
+    return observed.select(*LOG_COLUMNS, "event_date", "salt").distinct().select(LOG_COLUMNS)
 
 
-def activity_totals(log: DataFrame) -> DataFrame:
-    """Per install: the highest main-game level, active dates, challenges and challenge plays."""
-    totals = named(
-        level_max="max(IF(type = 'play_level', level, NULL))",
-        load_days="count(DISTINCT date(ts))",
-        challenge_gids="count(DISTINCT challenge_date)",
-        challenge_games="count(challenge_date)",
-    )
-    return log.groupBy(*INSTALL, "first_nation").agg(*totals)
-
-
-def last_known_state(log: DataFrame) -> DataFrame:
-    """Per install: the last coin balance, the last enjoyment answer and the first purchase."""
-    state = named(
-        coin_after=F.max(stamped("coin_after"))["value"],
-        enjoy_status=F.max(stamped("name"))["value"],
-        first_iap_date="min(first_iap_date)",
-    )
-    return log.groupBy(INSTALL).agg(*state)
+def counts_by_type(log: DataFrame) -> DataFrame:
+    """Per install, its number of logged events of each type, in a column named for the type."""
+    counts = (F.count_if(F.col("type") == name).alias(name) for name in EVENT_TYPES)
+    return log.groupBy(INSTALL).agg(*counts)
 
 
-def user_features(activity: DataFrame, last_state: DataFrame) -> DataFrame:
-    """Join `activity_totals` and `last_known_state` into one row of features per install."""
-    return activity.join(last_state, INSTALL, "left")
+def user_features(days: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Each observed install's activity totals and last known state, from its `install_days`."""
+    observed = days.where(within(windows.observation) & F.col("is_counted"))
+    by_install = observed.groupBy(*INSTALL, "first_nation", "first_iap_date")
+    return by_install.agg(*feature_columns(F.lit(True))).select(_FEATURE_ROW)
 
 
 def first_return_by_source(
@@ -73,7 +64,9 @@ def first_return(by_source: DataFrame) -> DataFrame:
     )
 
 
-def attach_retention(features: DataFrame, first_returns: DataFrame) -> DataFrame:
-    """Complete the report rows. No return means churn; nothing is predicted yet."""
-    rows = features.join(first_returns, INSTALL, "left")
+def attach_retention(features: DataFrame, days: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """Complete the report rows from `install_days`. No return means churn; nothing is predicted."""
+    first = F.min("first_ts").alias("retention_ts")
+    returned = days.where(within(windows.outcome)).groupBy(INSTALL).agg(first)
+    rows = features.join(returned, INSTALL, "left")
     return rows.withColumn("retention_predict", F.expr("int(NULL)")).select(REPORT_SCHEMA.names)

@@ -54,6 +54,16 @@ SOURCES = {
     "reward_videos": EventSource("'reward_video'", is_return="slot IN ('coin', 'hint')"),
     "sys_new_taps": EventSource("'sys_new_tap'", is_return="contains(name, 'enjoy')", name="name"),
 }
+EVENT_TYPES = (
+    "play_level",
+    "challege_play_level",
+    "coin_gain",
+    "coin_cost",
+    "item_use_hint",
+    "item_use_videohint",
+    "reward_video",
+    "sys_new_tap",
+)
 
 _DEFECT = f"CASE WHEN NOT ({COMPLETE_PLAYER}) THEN 'null_player' WHEN ts IS NULL THEN 'null_ts' END"
 _SOUND = f"{COMPLETE_PLAYER} AND ts IS NOT NULL"

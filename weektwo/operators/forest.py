@@ -7,7 +7,8 @@ the rows and no Python worker.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,13 @@ PROBABILITY = "n_retained / (n_churned + n_retained)"
 NODE_CLASS = "int(n_retained > n_churned)"
 
 
-def descend(rows: DataFrame, depth: int) -> DataFrame:
+def descend(rows: DataFrame, depth: int, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """Walk `depth` steps from the position `_root`, adding the position reached as `_at`.
 
     `rows` carry the inputs and four arrays indexed by position: `_tested`, an index into
-    `INPUTS`, `_threshold`, `_left` and `_right`. Both children of a leaf are the leaf itself.
+    `inputs`, `_threshold`, `_left` and `_right`. Both children of a leaf are the leaf itself.
     """
-    steps = [f"array({', '.join(f'double({name})' for name in INPUTS)}) AS _inputs"]
+    steps = [f"array({', '.join(f'double({name})' for name in inputs)}) AS _inputs"]
     at = "_root"
     for step in range(depth):
         goes_left = f"get(_inputs, get(_tested, {at})) <= get(_threshold, {at})"
@@ -45,6 +46,7 @@ class Forest:
     nodes: DataFrame
     n_nodes: int
     depth: int
+    inputs: Sequence[str] = tuple(INPUTS)
 
     @property
     def is_small(self) -> bool:
@@ -57,7 +59,7 @@ class Forest:
     def only(self, models: DataFrame) -> Forest:
         """The trees of the given models. Part of a large forest is counted anew."""
         nodes = self.nodes.join(self.lookup(models.select("model_id")), "model_id", "left_semi")
-        return Forest(nodes, self.n_nodes if self.is_small else nodes.count(), self.depth)
+        return replace(self, nodes=nodes, n_nodes=self.n_nodes if self.is_small else nodes.count())
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score each row with the tree that its `model_id` names.
@@ -65,7 +67,8 @@ class Forest:
         Adds the `leaf_no`, the leaf's saved `leaf_rows` and `leaf_retained`, its `probability`
         and its class. All are null for a row without a tree.
         """
-        walked = descend(rows.join(self.lookup(self._packed()), "model_id", "left"), self.depth)
+        with_trees = rows.join(self.lookup(self._packed()), "model_id", "left")
+        walked = descend(with_trees, self.depth, self.inputs)
         too_deep = f"raise_error('a tree is more than {self.depth} splits deep')"
         leaf = f"IF(_at IS NULL, NULL, coalesce(get(_leaves, _at), {too_deep}))"
         # The generator also keeps later filters from being pushed into the walk, where each
@@ -103,7 +106,7 @@ class Forest:
 
     def _packed(self) -> DataFrame:
         """One row per tree, with the arrays that `descend` reads and what each leaf predicts."""
-        inputs = ", ".join(f"'{name}'" for name in INPUTS)
+        inputs = ", ".join(f"'{name}'" for name in self.inputs)
         node = f"""struct(
             node_no,
             int(greatest(array_position(array({inputs}), feature), 1)) - 1 AS tested,

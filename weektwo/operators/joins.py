@@ -4,23 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weektwo.schemas import PLAYER
 from weektwo.settings import Days, Windows
 
-# About 100 MB as a broadcast table of ids.
-MAX_BROADCAST_USERS = 4_000_000
+# A broadcast key is reckoned at its length as text plus the overhead of a hash table's entry.
+MAX_BROADCAST_BYTES = 128 * 2**20
+_ENTRY_BYTES = 32
+
+# An account with more events than this is split. Any but the heaviest few thousand hold too small
+# a share of the events to hold up a job.
+HEAVY_ACCOUNT_EVENTS = 20_000
+_MAX_HEAVY_ACCOUNTS = 4096
+_SALTS = 64
+
+USER_BUCKETS = 32
+
+
+def user_bucket() -> Column:
+    """The partition of a table that is looked up by user."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+
+
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure whether these rows are small enough to send to every executor."""
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
+    [(size,)] = keys.agg(F.sum(F.octet_length(as_text) + _ENTRY_BYTES)).collect()
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def narrow_to_users(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows of users who are not in `wanted` during the scan, if a count shows it small.
+    """Drop the rows of users who are not in `wanted` during the scan, if their ids are few enough.
 
     This only saves work ahead of a join with `wanted`. If that is large, all rows go to the join.
     """
-    users = wanted.select("user_id")
-    if users.count() > MAX_BROADCAST_USERS:
+    users = wanted.select("user_id").distinct()
+    if not fits_broadcast(users):
         return rows
     return rows.join(F.broadcast(users), "user_id", "left_semi")
 
@@ -31,16 +52,22 @@ def of_players(rows: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def join_events(events: DataFrame, installs: DataFrame, days: Days) -> DataFrame:
-    """Join single events to installs, adding `day_no`.
+    """Join single events to installs, adding `day_no` and a `salt`.
 
     Each install is repeated once per day of the window, which makes the date part of the join
-    key. That salts a very active player over the calendar, and adaptive execution splits any
-    date that is still too large. The repeated side grows with the data, so it is never broadcast.
+    key. The heaviest accounts, found by a count of the ids alone, are also split by a hash of
+    `ts`. The repeated side grows with the data, so it is never broadcast.
     """
-    calendar = installs.selectExpr(
-        "*", f"explode(sequence({days.first}, {days.last})) AS day_no"
-    ).withColumn("event_date", F.expr("date_add(install_date, day_no)"))
-    return events.join(calendar.hint("merge"), [*PLAYER, "event_date"])
+    sizes = events.groupBy("user_id").count().where(F.col("count") > HEAVY_ACCOUNT_EVENTS)
+    heaviest = sizes.orderBy(F.desc("count"), "user_id").limit(_MAX_HEAVY_ACCOUNTS).collect()
+    salts = F.when(F.col("user_id").isin([row.user_id for row in heaviest]), _SALTS).otherwise(1)
+    calendar = (
+        installs.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .withColumn("day_no", F.expr(f"explode(sequence({days.first}, {days.last}))"))
+        .withColumn("event_date", F.expr("date_add(install_date, day_no)"))
+    )
+    salted = events.withColumn("salt", F.pmod(F.hash("ts"), salts))
+    return salted.join(calendar.hint("merge"), [*PLAYER, "event_date", "salt"])
 
 
 def observation_join(
@@ -95,3 +122,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     renamed = {name: f"_right_{name}" for name in key}
     same = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the unwanted. If those are few, `rows` are not shuffled."""
+    keys = unwanted.select(*key)
+    return join_null_safe(rows, F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_anti")

@@ -25,7 +25,9 @@ from weektwo.sources.tables import GameTables
 # aggregated, which Spark does in a hash table instead of sorting the events.
 _DAY = [*PLAYER, "event_date", "challenge_date", "name", "balance_band"]
 # Challenge plays are counted, so they keep their identity until repeats have been merged.
-_FACT = [*_DAY, "is_challenge", "challenge_ts", "challenge_level"]
+FACT_KEY = [*_DAY, "is_challenge", "challenge_ts", "challenge_level"]
+# Events may carry this date. Their facts then keep it, and can tell what was known on which day.
+RECEIVED = "received_date"
 _MERGES = {
     "is_counted": "bool_or(is_counted)",
     "first_ts": "min(first_ts)",
@@ -49,12 +51,17 @@ def event_facts(returns: DataFrame) -> DataFrame:
         balance_band=band,
         balance_code=code,
     )
-    return returns.select(*PLAYER, "event_date", "challenge_date", "name", "is_counted", *derived)
+    kept = [*PLAYER, "event_date", "challenge_date", "name", "is_counted", *_arrival(returns)]
+    return returns.select(*kept, *derived)
+
+
+def _arrival(rows: DataFrame) -> list[str]:
+    return [RECEIVED] if RECEIVED in rows.columns else []
 
 
 def merge_facts(facts: DataFrame) -> DataFrame:
     """Fewer facts that give the same report, however often they are merged or repeated."""
-    return facts.groupBy(_FACT).agg(*named(**_MERGES))
+    return facts.groupBy(*FACT_KEY, *_arrival(facts)).agg(*named(**_MERGES))
 
 
 def with_last_values(facts: DataFrame) -> DataFrame:
@@ -65,12 +72,15 @@ def with_last_values(facts: DataFrame) -> DataFrame:
 
 def daily_facts(facts: DataFrame) -> DataFrame:
     """A few rows per player and date, with distinct challenge plays as `challenge_games`."""
-    once = facts.where("NOT is_challenge").unionByName(merge_facts(facts.where("is_challenge")))
+    first_arrival = {name: f"min({name})" for name in _arrival(facts)}
+    plays = facts.where("is_challenge").groupBy(FACT_KEY).agg(*named(**_MERGES, **first_arrival))
+    once = facts.where("NOT is_challenge").unionByName(plays)
     merged = named(**_MERGES, challenge_games="count(challenge_date)")
-    return with_last_values(once.groupBy(_DAY).agg(*merged))
+    return with_last_values(once.groupBy(*_DAY, *first_arrival).agg(*merged))
 
 
-def _install_days(facts: DataFrame, installs: DataFrame, days: Days) -> DataFrame:
+def install_days(facts: DataFrame, installs: DataFrame, days: Days) -> DataFrame:
+    """The daily facts within `days` of each install."""
     # Even where the installs could be broadcast, a shuffle join is faster here: it leaves each
     # player's days together, so the costly last aggregation has nothing to shuffle.
     return join_days(daily_facts(facts), installs.hint("merge"), days)
@@ -93,16 +103,23 @@ def feature_columns(observed: Column) -> list[Column]:
 
 
 def report_from_facts(
-    facts: DataFrame, installs: DataFrame, windows: Windows = Windows()
+    facts: DataFrame,
+    installs: DataFrame,
+    windows: Windows = Windows(),
+    known_on: Column | None = None,
 ) -> DataFrame:
-    """One unscored report row per install with a counted event in its observation window."""
+    """One unscored report row per install with a counted event in its observation window.
+
+    With `known_on`, a date that may depend on the install, only facts received before it count.
+    """
     if windows.hide_late_purchases:
         known = F.when(~purchase_leaks(windows), F.col("first_iap_date"))
         installs = installs.withColumn("first_iap_date", known)
     observed = within(windows.observation) & F.col("is_counted")
     first_return = F.min(F.when(within(windows.outcome), F.col("first_ts")))
     return (
-        _install_days(facts, installs, windows.both)
+        install_days(facts, installs, windows.both)
+        .where(F.lit(True) if known_on is None else F.col(RECEIVED) < known_on)
         .groupBy(*INSTALL, "first_nation", "first_iap_date")
         .agg(
             *feature_columns(observed),
@@ -135,7 +152,7 @@ def daily_feature_snapshots(
 ) -> DataFrame:
     """Each install's features at the end of every observed day, from its first active one."""
     return (
-        _install_days(event_facts(returns.where("is_counted")), installs, windows.observation)
+        install_days(event_facts(returns.where("is_counted")), installs, windows.observation)
         .withColumn("day_no", F.expr(f"explode(sequence(day_no, {windows.observation.last}))"))
         .groupBy(*INSTALL, "day_no")
         .agg(*feature_columns(F.lit(True)))

@@ -54,10 +54,16 @@ def with_predictions(report: DataFrame, models: Models, scope: Scope = Scope())
     Each row is scored in place from its own values, so repeated installs need no matching and
     nothing is shuffled. The defaults used for scoring do not reach the result.
     """
-    originals = report.selectExpr("*", *(f"{name} AS _stored_{name}" for name in DEFAULTS))
-    assigned = models.latest.assign(encode(originals), how="left")
-    model_id = F.when(is_usable() & scope.holds(), F.col("model_id"))
-    scored = models.latest.forest.predict(assigned.withColumn("model_id", model_id))
+    assigned = models.latest.assign(report, how="left")
+    in_scope = assigned.withColumn("model_id", F.when(scope.holds(), F.col("model_id")))
+    return with_assigned_predictions(in_scope, models.latest.forest).select(report.columns)
+
+
+def with_assigned_predictions(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Like `with_predictions`, for report rows that name their own `model_id`, or null for none."""
+    originals = rows.selectExpr("*", *(f"{name} AS _stored_{name}" for name in DEFAULTS))
+    model_id = F.when(is_usable(), F.col("model_id"))
+    scored = forest.predict(encode(originals).withColumn("model_id", model_id))
     restored = {name: f"_stored_{name}" for name in DEFAULTS}
     restored["retention_predict"] = f"coalesce({PREDICTION}, retention_predict)"
-    return scored.selectExpr(*(f"{restored.get(name, name)} AS {name}" for name in report.columns))
+    return scored.selectExpr(*(f"{restored.get(name, name)} AS {name}" for name in rows.columns))

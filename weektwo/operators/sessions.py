@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from weektwo.schemas import PLAYER
@@ -17,10 +17,15 @@ from weektwo.schemas import PLAYER
 GAP_MINUTES = 30
 
 
+def stretch_of_day(minutes: int) -> Column:
+    """`span_no`, the number of the stretch of the clock that `ts` falls into on its date."""
+    clock = "CAST(CAST(ts - CAST(event_date AS TIMESTAMP_NTZ) AS INTERVAL MINUTE) AS INT)"
+    return F.expr(f"{clock} DIV {minutes} AS span_no")
+
+
 def group_into_spans(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> GroupedData:
     """Group events by player, date and stretch of the clock no longer than the gap."""
-    clock = "CAST(CAST(ts - CAST(event_date AS TIMESTAMP_NTZ) AS INTERVAL MINUTE) AS INT)"
-    return events.groupBy(*PLAYER, "event_date", F.expr(f"{clock} DIV {gap_minutes} AS span_no"))
+    return events.groupBy(*PLAYER, "event_date", stretch_of_day(gap_minutes))
 
 
 def number_sessions(

@@ -8,7 +8,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from weektwo.functions.columns import named
-from weektwo.plans.labels import note_build
 from weektwo.plans.maintenance import rebuild_cohorts
 from weektwo.schemas import BIGINT, DATE, schema_of
 from weektwo.session import small_frame
@@ -54,8 +53,7 @@ def backfill(
         )
 
     for span in scope.spans(set(scope.dates()) - logged("finished").keys(), dates_per_step):
-        rebuild_cohorts(tables, report, span, windows)
-        note_build(report, span, today)
+        rebuild_cohorts(tables, report, span, today, windows)
         log.record(*(dict(run, step="finished", install_date=day) for day in span.dates()))
         logger.info("Rebuilt %s to %s", span.start, span.end)
 

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from weektwo.functions.columns import named
 from weektwo.operators.inputs import dates_as_text, is_usable, prepare
 from weektwo.operators.ordering import REPORT_ORDER, order_report, with_position
-from weektwo.schemas import REPORT_SCHEMA, conform
+from weektwo.schemas import REPORT_SCHEMA, conform, with_text_ids
 from weektwo.sources.delimited import read_delimited, write_delimited
 from weektwo.sources.folders import write_and_read
 from weektwo.sources.run_log import RunLog
 
+_FILE_NUMBERS = r"^part-(\d+)-.*[-.]c(\d+)\.csv"
+
 
 def export_report(report: DataFrame, path: str) -> None:
     """Write the report to a new folder as pipe-delimited files, in its standard order."""
     write_delimited(order_report(conform(report, REPORT_SCHEMA, "report")), path)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, text_ids: bool = False) -> DataFrame:
     """Read an export back. `position` is each row's rank in the standard order."""
-    rows = read_delimited(spark, path, REPORT_SCHEMA).selectExpr("*", "_metadata.file_name AS file")
+    # Spark pads both numbers of a file's name only so far, so names do not sort as text.
+    name = F.col("_metadata.file_name")
+    numbers = (F.regexp_extract(name, _FILE_NUMBERS, group).cast("bigint") for group in (1, 2))
+    schema = with_text_ids(REPORT_SCHEMA) if text_ids else REPORT_SCHEMA
+    rows = read_delimited(spark, path, schema).withColumn("file", F.array(*numbers))
     return with_position(rows, REPORT_ORDER, "file").drop("file")
 
 

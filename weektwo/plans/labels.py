@@ -1,15 +1,18 @@
 """Keep cohorts that were stored young from being learned as churned.
 
-A cohort built before its outcome window has ended lacks returns that are still to come. Jobs
-therefore note as of which day they built what, and such cohorts are rebuilt before a training.
+A cohort built before its outcome window has ended lacks returns that are still to come. Every job
+that stores cohorts therefore notes as of which day, and no model is trained on a young build.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
-from datetime import date
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, replace
+from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weektwo.operators.report import build_report
@@ -21,27 +24,45 @@ from weektwo.sources.tables import GameTables
 logger = logging.getLogger(__name__)
 
 
-def note_build(report: ReportTable, scope: Scope, today: date) -> None:
-    """Note that the cohorts in scope hold what was known on `today`."""
-    report.log(f"builds/{today}").record(asdict(scope))
+class UnfinishedLabels(ValueError):
+    """A training history holds cohorts that were stored before their labels were complete."""
 
 
-def unfinished_dates(
+@contextmanager
+def building(
     report: ReportTable, scope: Scope, today: date, windows: Windows = Windows()
-) -> list[date]:
-    """The dates of one edition that were last built on an earlier day, with open labels."""
+) -> Iterator[None]:
+    """Note that the block stores the cohorts in scope with what was known on `today`.
+
+    Young cohorts are noted before the block and mature ones only after it, so that a stop at any
+    moment errs towards rebuilding.
+    """
+    log = report.log(f"builds/{today}")
+    first_young = max(scope.start or date.min, windows.last_evaluable(today) + timedelta(1))
+    if first_young <= (scope.end or date.max):
+        log.record(asdict(replace(scope, start=first_young)))
+    yield
+    if first_young != scope.start:
+        log.record(asdict(scope))
+
+
+def young_builds(report: ReportTable, scope: Scope, windows: Windows) -> dict[date, date]:
+    """The dates of one edition whose last build had open labels, with the day of that build."""
     build_days = map(date.fromisoformat, report.log("builds").folder.names())
     built_on = {}
-    for as_of in (day for day in build_days if day > scope.start):
+    for as_of in (day for day in build_days if day >= scope.start):
         for build in report.log(f"builds/{as_of}").entries():
             if build["app"] in (None, scope.app) and build["language"] in (None, scope.language):
-                covered = (d for d in scope.dates() if build["start"] <= str(d) <= build["end"])
-                built_on |= dict.fromkeys(covered, as_of)
-    return sorted(
-        day
-        for day, as_of in built_on.items()
-        if as_of < today and windows.mode(day, as_of) != Mode.EVALUATE
-    )
+                first, last = build["start"] or "", build["end"] or str(as_of)
+                built_on |= {day: as_of for day in scope.dates() if first <= str(day) <= last}
+    return {day: on for day, on in built_on.items() if windows.mode(day, on) != Mode.EVALUATE}
+
+
+def unfinished_dates(
+    report: ReportTable, scope: Scope, today: date, windows: Windows = Windows()
+) -> list[date]:
+    """The dates of one edition that were last built on an earlier day, with open labels."""
+    return sorted(day for day, on in young_builds(report, scope, windows).items() if on < today)
 
 
 def complete_labels(
@@ -49,9 +70,25 @@ def complete_labels(
 ) -> None:
     """Rebuild the unfinished cohorts of one edition, keeping the predictions made for them."""
     for span in scope.spans(unfinished_dates(report, scope, today, windows)):
-        prediction = F.min("retention_predict").alias("retention_predict")
-        predictions = report.cohorts(span).groupBy(INSTALL).agg(prediction)
-        rows = build_report(tables, span, windows).drop("retention_predict")
-        report.replace_cohorts(span, rows.join(predictions, INSTALL, "left"))
-        note_build(report, span, today)
+        with building(report, span, today, windows):
+            _keep_predictions(report, span, build_report(tables, span, windows))
         logger.info("Brought the labels of %s up to date", span)
+
+
+def require_finished_labels(report: ReportTable, scope: Scope, windows: Windows = Windows()) -> None:
+    """Raise `UnfinishedLabels` if one edition has stored rows from a young build."""
+    young = report.read(set(map(str, young_builds(report, scope, windows))))
+    if dates := sorted(report.partitions_of(young.where(scope.holds()))):
+        raise UnfinishedLabels(
+            f"{scope.app}/{scope.language} was stored before its labels were complete for"
+            f" {', '.join(dates)}. Rebuild these dates from the raw tables once they are"
+            f" {windows.evaluate_age} days old, or train on the cohorts before {dates[0]}."
+        )
+
+
+def _keep_predictions(report: ReportTable, scope: Scope, built: DataFrame) -> None:
+    def change(stored: DataFrame) -> DataFrame:
+        made = stored.groupBy(INSTALL).agg(F.min("retention_predict").alias("retention_predict"))
+        return built.drop("retention_predict").join(made, INSTALL, "left")
+
+    report.change_cohorts(scope, change)

@@ -12,6 +12,7 @@ from weektwo.operators.installs import select_cohort
 from weektwo.operators.joins import join_days, narrow_to_users
 from weektwo.operators.report import event_facts, report_from_facts
 from weektwo.operators.scoring import Models, with_predictions
+from weektwo.plans.labels import building
 from weektwo.schemas import BUILT_COLUMNS, INSTALL, REPORT_SCHEMA, STRING, schema_of
 from weektwo.session import small_frame
 from weektwo.settings import Scope, Windows
@@ -20,8 +21,6 @@ from weektwo.sources.report_table import ReportTable
 from weektwo.sources.run_log import Entry
 from weektwo.sources.tables import GameTables
 
-CHANGE_SCHEMA = schema_of(REPORT_SCHEMA, action=STRING)
-
 
 class LateArrivals:
     """Takes events into a report table in the order of their `received_ts`.
@@ -42,7 +41,8 @@ class LateArrivals:
         """Write the first table, scored, from the events received before `until`."""
         facts = event_facts(self._events.where(_received_before(until)))
         rows = report_from_facts(facts, self._installs, self._windows)
-        self._report.replace(with_predictions(rows, models))
+        with building(self._report, Scope(), until.date(), self._windows):
+            self._report.replace(with_predictions(rows, models))
         self._log.record({"until": until.isoformat(), "applied": True})
 
     def take_in(self, until: datetime | None = None) -> DataFrame:
@@ -88,15 +88,17 @@ class LateArrivals:
         )
 
     def _apply(self, intake: Entry) -> str:
-        self._report.upsert(self._read_changes(intake["changes"]), INSTALL)
+        as_of = datetime.fromisoformat(intake["until"]).date()
+        with building(self._report, Scope(), as_of, self._windows):
+            self._report.upsert(self._read_changes(intake["changes"]), INSTALL)
         self._log.record({**intake, "applied": True})
         return intake["changes"]
 
     def _read_changes(self, *names: str) -> DataFrame:
-        spark = self._report.spark
+        spark, schema = self._report.spark, schema_of(self._report.schema, action=STRING)
         if not names:
-            return small_frame(spark, [], CHANGE_SCHEMA)
-        return spark.read.schema(CHANGE_SCHEMA).parquet(*map(self._path, names))
+            return small_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(*map(self._path, names))
 
     def _path(self, name: str) -> str:
         return f"{self._report.folder.path}/_changes/{name}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
@@ -13,8 +14,8 @@ from weektwo.operators.installs import select_cohort
 from weektwo.operators.joins import narrow_to_users
 from weektwo.operators.report import build_report, read_facts, report_from_facts
 from weektwo.operators.scoring import Models, with_predictions
-from weektwo.plans.labels import note_build
-from weektwo.schemas import COHORT
+from weektwo.plans.labels import building
+from weektwo.schemas import COHORT, EDITION
 from weektwo.settings import Scope, Windows
 from weektwo.sources.folders import materialized
 from weektwo.sources.report_table import ReportTable
@@ -24,16 +25,17 @@ logger = logging.getLogger(__name__)
 
 
 def rebuild_cohorts(
-    tables: GameTables, report: ReportTable, scope: Scope = Scope(), windows: Windows = Windows()
+    tables: GameTables, report: ReportTable, scope: Scope, today: date, windows: Windows = Windows()
 ) -> None:
     """Replace the cohorts in scope by a fresh, unscored build. A failed build changes nothing."""
-    report.replace_cohorts(scope, build_report(tables, scope, windows))
+    with building(report, scope, today, windows):
+        report.replace_cohorts(scope, build_report(tables, scope, windows))
 
 
 def append_missing_cohorts(
     tables: GameTables, report: ReportTable, today: date, windows: Windows = Windows()
-) -> int:
-    """Add every fully observed cohort that has no stored row, and return the rows inserted.
+) -> Counter[tuple[str, str]]:
+    """Add every fully observed cohort that has no stored row; count the rows added by edition.
 
     Only the events in reach of those cohorts' dates are read.
     """
@@ -44,10 +46,12 @@ def append_missing_cohorts(
         spans = scope.spans(map(date.fromisoformat, report.partitions_of(installs)))
         in_reach = (span.holds("event_date", windows.both.last) for span in spans)
         facts = read_facts(tables, scope, windows).where(reduce(or_, in_reach, F.lit(False)))
-        rows = report_from_facts(narrow_to_users(facts, installs), installs, windows)
-        inserted = report.append(rows).n_rows
-    note_build(report, _young_cohorts(today, windows), today)
-    logger.info("Inserted %d rows into %s", inserted, report.folder.path)
+        built = report_from_facts(narrow_to_users(facts, installs), installs, windows)
+        # Older cohorts that are stored already keep the note of their own build.
+        young = building(report, _young_cohorts(today, windows), today, windows)
+        with materialized(built) as rows, young:
+            inserted = Counter({row[:2]: row[2] for row in rows.groupBy(EDITION).count().collect()})
+            logger.info("Inserted %d rows into %s", report.append(rows).n_rows, report.folder.path)
     return inserted
 
 
@@ -56,20 +60,33 @@ def score_stored_rows(report: ReportTable, models: Models, scope: Scope = Scope(
     report.rewrite(report.partitions_in(scope), lambda rows: with_predictions(rows, models, scope))
 
 
-def refresh_young_cohorts(
+def rebuild_and_score(
     tables: GameTables,
     report: ReportTable,
     models: Models,
+    scope: Scope,
     today: date,
     windows: Windows = Windows(),
-) -> Scope:
-    """Rebuild and score the cohorts that can be predicted but not yet evaluated; return them.
+) -> None:
+    """Replace the cohorts in scope by a fresh build, scored with the latest models.
 
     Rows and predictions are stored in the same write, so readers never see them unscored.
     """
+    rows = with_predictions(build_report(tables, scope, windows), models)
+    with building(report, scope, today, windows):
+        report.replace_cohorts(scope, rows)
+
+
+def refresh_young_cohorts(
+    tables: GameTables,
+    report: ReportTable,
+    models: Models,
+    today: date,
+    windows: Windows = Windows(),
+) -> Scope:
+    """Rebuild and score the cohorts that can be predicted but not yet evaluated; return them."""
     scope = _young_cohorts(today, windows)
-    report.replace_cohorts(scope, with_predictions(build_report(tables, scope, windows), models))
-    note_build(report, scope, today)
+    rebuild_and_score(tables, report, models, scope, today, windows)
     return scope
 
 

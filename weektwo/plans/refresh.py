@@ -1,36 +1,45 @@
-"""The daily job: build, store and score cohorts, and retrain when the model fails its gate."""
+"""The daily job: build, score and store cohorts, and retrain when a model fails its gate."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from weektwo.operators.inputs import label_counts, prepare
+from weektwo.operators.installs import is_eligible
 from weektwo.operators.metrics import GATE_COLUMNS, cell_counts, quality_gate
-from weektwo.plans.labels import complete_labels, note_build
-from weektwo.plans.maintenance import rebuild_cohorts
-from weektwo.plans.retraining import Cohort, retrain
-from weektwo.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
+from weektwo.operators.report import build_report
+from weektwo.operators.scoring import with_assigned_predictions
+from weektwo.plans.labels import building, complete_labels
+from weektwo.plans.retraining import RECORD_SCHEMA, Cohort, retrain
+from weektwo.schemas import BIGINT, BOOLEAN, COHORT, DATE, DOUBLE, EDITION, INT, STRING, schema_of
 from weektwo.session import small_frame
 from weektwo.settings import Mode, Scope, Settings
+from weektwo.sources.folders import materialized
 from weektwo.sources.model_store import ModelStore
 from weektwo.sources.report_table import ReportTable
 from weektwo.sources.tables import GameTables
 
 logger = logging.getLogger(__name__)
 
-# How far a date has come: measured and about to retrain, given its final model, written back.
+# How far a cohort has come: measured and about to retrain, given its final model, stored.
 MEASURED, DECIDED, FINISHED = "measured", "decided", "finished"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What happened to one install date. The plain metrics are those before any retraining."""
+    """What happened to one cohort. The plain metrics are those before any retraining.
 
+    After a failed gate, `training` holds the record of the attempt; see `RECORD_SCHEMA`.
+    """
+
+    app_name: str
+    puzzle_language: str
     install_date: date
     mode: str
     step: str
@@ -41,6 +50,7 @@ class Outcome:
     right_in_predictwrong: float | None = None
     passed: bool | None = None
     retrained: bool = False
+    training: dict | None = None
     model_id: int | None = None
     model_version: int = 0
     model_name: str | None = None
@@ -48,18 +58,37 @@ class Outcome:
     right_in_predictwrong_after: float | None = None
     passed_after: bool | None = None
 
+    @property
+    def cohort(self) -> Cohort:
+        return Cohort(self.app_name, self.puzzle_language, self.install_date)
+
+    @property
+    def in_a_word(self) -> str:
+        if self.mode == Mode.SKIP:
+            return "skipped"
+        if not self.n_rows:
+            return "empty"
+        if self.mode == Mode.PREDICT:
+            return "predicted"
+        if self.passed:
+            return "passed"
+        return "retrained" if self.retrained else "too_little_history"
+
     def __str__(self) -> str:
-        parts = [self.mode, f"{self.n_rows} rows"]
-        if self.passed is not None:
-            parts.append(f"gate {'passed' if self.passed else 'failed'} at accuracy {self.score}")
+        parts = [self.in_a_word, f"{self.n_rows} rows", f"model version {self.model_version}"]
+        if self.score is not None:
+            parts.append(f"accuracy {self.score} at the gate")
         if self.retrained:
-            parts.append(f"retrained to accuracy {self.score_after}")
-        return f"{self.install_date}: {', '.join(parts)}, model version {self.model_version}"
+            parts.append(f"accuracy {self.score_after} after retraining")
+        return f"{self.app_name}/{self.puzzle_language} {self.install_date}: {', '.join(parts)}"
 
 
 OUTCOME_SCHEMA = schema_of(
+    app_name=STRING,
+    puzzle_language=STRING,
     install_date=DATE,
     mode=STRING,
+    outcome=STRING,
     n_rows=BIGINT,
     n_retained=BIGINT,
     first_model_id=BIGINT,
@@ -67,6 +96,7 @@ OUTCOME_SCHEMA = schema_of(
     right_in_predictwrong=DOUBLE,
     passed=BOOLEAN,
     retrained=BOOLEAN,
+    **{field.name: field.dataType for field in RECORD_SCHEMA},
     model_id=BIGINT,
     model_version=INT,
     model_name=STRING,
@@ -74,15 +104,17 @@ OUTCOME_SCHEMA = schema_of(
     right_in_predictwrong_after=DOUBLE,
     passed_after=BOOLEAN,
 )
+_CHOICE_SCHEMA = schema_of(app_name=STRING, puzzle_language=STRING, model_id=BIGINT)
 
 
 class Refresh:
-    """One run over a range of install dates of one app and language.
+    """One run over a range of install dates, for one edition or for all that have installs then.
 
-    All cohorts are built in one pass and all predictions are written in one more. Only the gate
-    decisions go date by date, because a model retrained for one date scores the next.
+    All cohorts are built in one pass into scratch space, and stored once, with their predictions.
+    Only the gate decisions go date by date, because a model retrained for one date scores the
+    next. Editions that fail on the same date are retrained together.
 
-    Progress is logged per date under `run_name`, which is `today` unless given. Running again
+    Progress is logged per cohort under `run_name`, which is `today` unless given. Running again
     under the same name resumes, and never publishes a model twice. Under a new name the job
     starts afresh and picks up late events.
     """
@@ -97,105 +129,138 @@ class Refresh:
         settings: Settings = Settings(),
         run_name: str | None = None,
     ) -> None:
-        if scope.app is None or scope.language is None:
-            raise ValueError("a refresh is for one app and one language")
         self._tables, self._report, self._store = tables, report, store
         self._scope, self._today, self._settings = scope, today, settings
         self._modes = {day: settings.windows.mode(day, today) for day in scope.dates()}
         self._log = report.log(f"refresh/{run_name or today}")
-        self._edition = {"app": scope.app, "language": scope.language}
-        self._model = store.latest(scope.app, scope.language)
-        self._measured: dict[int | None, dict[date, Row]] = {}
+        self._models = store.latest_by_edition(scope)
+        self._editions = self._find_editions()
+        self._measured: dict[Cohort, Row] | None = None
 
     def run(self) -> list[Outcome]:
-        """Process the dates in order and return the outcome of each."""
-        outcomes = self._logged_outcomes()
-        pending = [d for d in self._modes if d not in outcomes or outcomes[d].step != FINISHED]
-        due = [day for day in pending if self._modes[day] != Mode.SKIP]
-        span = replace(self._scope, start=due[0], end=due[-1]) if due else None
-        if span:
-            rebuild_cohorts(self._tables, self._report, span, self._settings.windows)
-            note_build(self._report, span, self._today)
-        for day in pending:
-            outcomes[day] = outcomes.get(day) or self._judge(day)
-            if outcomes[day].step == MEASURED:
-                outcomes[day] = self._retrain(outcomes[day])
-            logger.info("%s/%s %s", self._scope.app, self._scope.language, outcomes[day])
-        if span:
-            self._write_back(span, [outcomes[day] for day in span.dates()])
-        if pending:
-            outcomes |= {day: replace(outcomes[day], step=FINISHED) for day in pending}
-            self._record(*(outcomes[day] for day in pending))
-        return [outcomes[day] for day in self._modes]
-
-    def _judge(self, day: date) -> Outcome:
+        """Process the dates in order and return the outcome of each cohort."""
+        outcomes = self._logged()
+        pending = [c for c in self._cohorts() if c not in outcomes or outcomes[c].step != FINISHED]
+        if due := [c.install_date for c in pending if self._modes[c.install_date] != Mode.SKIP]:
+            span = replace(self._scope, start=due[0], end=due[-1])
+            with materialized(build_report(self._tables, span, self._settings.windows)) as built:
+                for day in span.dates():
+                    outcomes |= self._decide(day, outcomes, span, built)
+                self._store_scored(span, built, outcomes.values())
+        finished = (outcomes.get(cohort) or self._begin(cohort) for cohort in pending)
+        outcomes |= self._record(replace(outcome, step=FINISHED) for outcome in finished)
+        return [outcomes[cohort] for cohort in self._cohorts()]
+
+    def run_record(self) -> DataFrame:
+        """One row per cohort of the run, as read back from its log."""
+        logged = self._logged()
+        return self._table_of(logged[cohort] for cohort in self._cohorts() if cohort in logged)
+
+    def _find_editions(self) -> list[tuple[str, str]]:
+        if self._scope.one_edition:
+            return [(self._scope.app, self._scope.language)]
+        installs = self._tables.installs().where(is_eligible() & self._scope.holds())
+        return sorted(map(tuple, installs.select(EDITION).distinct().collect()))
+
+    def _cohorts(self, *days: date) -> list[Cohort]:
+        return [Cohort(*edition, day) for day in days or self._modes for edition in self._editions]
+
+    def _decide(
+        self, day: date, logged: dict[Cohort, Outcome], span: Scope, built: DataFrame
+    ) -> dict[Cohort, Outcome]:
+        outcomes = {cohort: logged.get(cohort) for cohort in self._cohorts(day)}
+        outcomes |= self._record(self._judge(c, built) for c in outcomes if c not in logged)
+        if failed := [outcome for outcome in outcomes.values() if outcome.step == MEASURED]:
+            outcomes |= self._record(self._retrain(failed, span, built))
+        for outcome in outcomes.values():
+            logger.info("%s", outcome)
+        return outcomes
+
+    def _begin(self, cohort: Cohort) -> Outcome:
+        mode, model = self._modes[cohort.install_date], self._model_fields(cohort)
+        return Outcome(*cohort, mode.value, DECIDED, first_model_id=model.get("model_id"), **model)
+
+    def _judge(self, cohort: Cohort, built: DataFrame) -> Outcome:
         """Count the cohort and, if its labels are complete, hold the model against the gate."""
-        mode, model = self._modes[day], self._model_fields()
-        outcome = Outcome(day, mode.value, DECIDED, first_model_id=model.get("model_id"), **model)
-        cohort = None if mode == Mode.SKIP else self._measure(day)
-        if cohort:
-            outcome = replace(outcome, n_rows=cohort.n_rows, n_retained=cohort.n_retained)
-        if cohort and mode == Mode.EVALUATE:
-            metrics = {name: cohort[name] for name in GATE_COLUMNS}
-            outcome = replace(outcome, step=DECIDED if cohort.passed else MEASURED, **metrics)
-        self._record(outcome)
+        outcome, counts = self._begin(cohort), self._measure(built).get(cohort)
+        if counts:
+            outcome = replace(outcome, n_rows=counts.n_rows, n_retained=counts.n_retained)
+        if counts and outcome.mode == Mode.EVALUATE:
+            metrics = {name: counts[name] for name in GATE_COLUMNS}
+            outcome = replace(outcome, step=DECIDED if counts.passed else MEASURED, **metrics)
         return outcome
 
-    def _retrain(self, failed: Outcome) -> Outcome:
-        training, windows = self._settings.training, self._settings.windows
-        cohort = Cohort(self._scope.app, self._scope.language, failed.install_date)
-        # A newer model of this name can only be the one that a stopped run published.
-        retrained = (
-            self._model is not None
-            and self._model.model_version > failed.model_version
-            and self._model.model_name == training.model_name(cohort.install_date)
-        )
-        if not retrained:
-            history = training.history(*cohort)
-            complete_labels(self._tables, self._report, history, self._today, windows)
-            rows = self._report.cohorts(history)
-            for published in retrain(rows, self._store, [cohort], training).published:
-                self._model, retrained = published.model, True
-        outcome = replace(failed, step=DECIDED)
-        if retrained:
-            after = self._measure(cohort.install_date)
-            metrics = {f"{name}_after": after[name] for name in GATE_COLUMNS}
-            outcome = replace(outcome, retrained=True, **self._model_fields(), **metrics)
-        self._record(outcome)
-        return outcome
+    def _retrain(self, failed: list[Outcome], span: Scope, built: DataFrame) -> Iterable[Outcome]:
+        records = {}
+        if cohorts := [outcome.cohort for outcome in failed if not self._has_successor(outcome)]:
+            history = self._history(cohorts, span, built)
+            retraining = retrain(history, self._store, cohorts, self._settings.training)
+            records = retraining.records
+            for model, _ in retraining.published:
+                self._models[model.app_name, model.puzzle_language], self._measured = model, None
+        for outcome in failed:
+            changes = {"step": DECIDED, "training": records.get(outcome.cohort)}
+            if self._has_successor(outcome):
+                after, model = self._measure(built)[outcome.cohort], self._model_fields(outcome.cohort)
+                changes |= model | {f"{name}_after": after[name] for name in GATE_COLUMNS}
+                changes |= {"retrained": True, "training": self._store.record(model["model_id"])}
+            yield replace(outcome, **changes)
+
+    def _has_successor(self, failed: Outcome) -> bool:
+        """Whether this run, perhaps before a stop, has published a model for the failed cohort."""
+        model = self._model_fields(failed.cohort)
+        name = self._settings.training.model_name(failed.install_date)
+        return model.get("model_name") == name and model["model_version"] > failed.model_version
 
-    def _measure(self, day: date) -> Row | None:
-        """The cohort's counts and metrics under the current model; None if it has no rows.
-
-        One aggregation covers this date and all later ones, and holds until the model changes.
-        """
-        model_id = self._model.model_id if self._model else None
-        if model_id not in self._measured:
-            rows = prepare(self._report.cohorts(replace(self._scope, start=day)))
-            rows = rows.withColumn("model_id", F.lit(model_id).cast("bigint"))
-            scored = self._store.forest([model_id]).predict(rows)
-            counts = scored.groupBy("install_date").agg(*label_counts(), *cell_counts())
+    def _history(self, cohorts: list[Cohort], span: Scope, built: DataFrame) -> DataFrame:
+        """The stored rows from before the span, with complete labels, and the span's fresh ones."""
+        start = self._settings.training.history(*cohorts[0]).start
+        if start >= span.start:
+            return built
+        earlier = replace(span, start=start, end=span.start - timedelta(1))
+        for app, language, _ in cohorts:
+            edition = replace(earlier, app=app, language=language)
+            complete_labels(self._tables, self._report, edition, self._today, self._settings.windows)
+        self._report.settle_layout(built)
+        return self._report.cohorts(earlier).unionByName(built)
+
+    def _measure(self, built: DataFrame) -> dict[Cohort, Row]:
+        """Every cohort's counts and metrics under the current models, kept until one changes."""
+        if self._measured is None:
+            models = self._models.values()
+            one_per_edition = small_frame(built.sparkSession, map(asdict, models), _CHOICE_SCHEMA)
+            rows = prepare(built).join(F.broadcast(one_per_edition), EDITION, "left")
+            scored = self._store.forest([model.model_id for model in models]).predict(rows)
+            counts = scored.groupBy(COHORT).agg(*label_counts(), *cell_counts())
             cohorts = quality_gate(counts, self._settings.gate).collect()
-            self._measured[model_id] = {cohort.install_date: cohort for cohort in cohorts}
-        return self._measured[model_id].get(day)
+            self._measured = {Cohort(*(row[name] for name in COHORT)): row for row in cohorts}
+        return self._measured
 
-    def _write_back(self, span: Scope, outcomes: list[Outcome]) -> None:
-        chosen = small_frame(self._report.spark, map(asdict, outcomes), OUTCOME_SCHEMA)
-        one_per_date = F.broadcast(chosen.select("install_date", "model_id"))
-        rows = prepare(self._report.cohorts(span)).join(one_per_date, "install_date")
+    def _store_scored(self, span: Scope, built: DataFrame, outcomes: Iterable[Outcome]) -> None:
+        outcomes = list(outcomes)
+        one_per_cohort = F.broadcast(self._table_of(outcomes).select(*COHORT, "model_id"))
         forest = self._store.forest({outcome.model_id for outcome in outcomes})
-        self._report.write_predictions(span, forest.predict(rows))
+        rows = with_assigned_predictions(built.join(one_per_cohort, COHORT, "left"), forest)
+        with building(self._report, span, self._today, self._settings.windows):
+            self._report.replace_cohorts(span, rows)
 
-    def _model_fields(self) -> dict:
-        names = ("model_id", "model_version", "model_name") if self._model else ()
-        return {name: getattr(self._model, name) for name in names}
+    def _model_fields(self, cohort: Cohort) -> dict:
+        model = self._models.get((cohort.app, cohort.language))
+        names = ("model_id", "model_version", "model_name") if model else ()
+        return {name: getattr(model, name) for name in names}
 
-    def _record(self, *outcomes: Outcome) -> None:
-        self._log.record(*({**self._edition, "outcome": asdict(outcome)} for outcome in outcomes))
+    def _table_of(self, outcomes: Iterable[Outcome]) -> DataFrame:
+        rows = ({**(o.training or {}), **asdict(o), "outcome": o.in_a_word} for o in outcomes)
+        return small_frame(self._report.spark, rows, OUTCOME_SCHEMA)
 
-    def _logged_outcomes(self) -> dict[date, Outcome]:
-        outcomes = {}
-        for entry in self._log.entries(**self._edition):
-            day = date.fromisoformat(entry["outcome"]["install_date"])
-            outcomes[day] = Outcome(**{**entry["outcome"], "install_date": day})
-        return outcomes
+    def _record(self, outcomes: Iterable[Outcome]) -> dict[Cohort, Outcome]:
+        if by_cohort := {outcome.cohort: outcome for outcome in outcomes}:
+            self._log.record(*map(asdict, by_cohort.values()))
+        return by_cohort
+
+    def _logged(self) -> dict[Cohort, Outcome]:
+        outcomes = (
+            Outcome(**{**entry, "install_date": date.fromisoformat(entry["install_date"])})
+            for entry in self._log.entries()
+        )
+        return {outcome.cohort: outcome for outcome in outcomes}

@@ -6,36 +6,36 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weektwo.learning.tuning import tune
-from weektwo.operators.inputs import prepare
+from weektwo.learning.tuning import LIMITS, tune
+from weektwo.operators.inputs import is_usable, prepare
 from weektwo.operators.metrics import HOLDOUT_SCORES
 from weektwo.operators.sampling import split_train_test
+from weektwo.plans.labels import complete_labels, require_finished_labels
 from weektwo.schemas import BIGINT, DATE, DOUBLE, EDITION, INT, STRING, schema_of
-from weektwo.session import small_frame
-from weektwo.settings import Scope, Training
+from weektwo.session import in_parallel, small_frame
+from weektwo.settings import Scope, Settings, Training
 from weektwo.sources.model_store import FittedModel, ModelStore, SavedModel
+from weektwo.sources.report_table import ReportTable
 
 logger = logging.getLogger(__name__)
 
 _HISTORY_SCHEMA = schema_of(
     study=INT, app_name=STRING, puzzle_language=STRING, window_start=DATE, window_end=DATE
 )
-_SUMMARY_SCHEMA = schema_of(
-    app_name=STRING,
-    puzzle_language=STRING,
-    model_name=STRING,
-    model_version=INT,
-    n_rows=BIGINT,
-    n_train=BIGINT,
-    n_test=BIGINT,
-    max_depth=INT,
-    max_leaf_nodes=INT,
-    **dict.fromkeys(HOLDOUT_SCORES, DOUBLE),
+# Of the history's rows `n_read`, those `n_kept` are usable and are split into the two sides.
+RECORD_SCHEMA = schema_of(
+    **dict.fromkeys(("n_read", "n_kept", "n_train", "n_test"), BIGINT),
+    **dict.fromkeys(LIMITS, INT),
+    **dict.fromkeys(("mean_test_score", *HOLDOUT_SCORES), DOUBLE),
+)
+_MODEL_SCHEMA = schema_of(
+    app_name=STRING, puzzle_language=STRING, model_name=STRING, model_version=INT
 )
 
 
@@ -46,7 +46,7 @@ class Cohort(NamedTuple):
 
 
 class Published(NamedTuple):
-    """A new catalog row, with the fold scores and holdout scores of its tree."""
+    """A new catalog row, with the record of its training."""
 
     model: SavedModel
     scores: dict[str, Any]
@@ -54,18 +54,16 @@ class Published(NamedTuple):
 
 @dataclass(frozen=True)
 class Retraining:
-    """The models that were published, and the cohorts whose history was too short for one."""
+    """The models published, the cohorts with too short a history, and each cohort's record."""
 
     published: list[Published]
     too_little_history: list[Cohort]
+    records: dict[Cohort, dict[str, Any]]
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        """One row per published model, with its limits, row counts and holdout accuracy."""
-        rows = (
-            {**scores, **asdict(model), "n_rows": scores["n_train"] + scores["n_test"]}
-            for model, scores in self.published
-        )
-        return small_frame(spark, rows, _SUMMARY_SCHEMA)
+        """One row per published model, with the record of its training."""
+        rows = ({**scores, **asdict(model)} for model, scores in self.published)
+        return small_frame(spark, rows, schema_of([*_MODEL_SCHEMA, *RECORD_SCHEMA]))
 
 
 def training_history(
@@ -96,29 +94,60 @@ def retrain(
     only and is published whatever it scores; the quality gate judges it on later cohorts.
     """
     if not cohorts:
-        return Retraining([], [])
-    history = prepare(training_history(report, cohorts, training))
-    winners = tune(split_train_test(history, training), training)
+        return Retraining([], [], {})
+    history = training_history(report, cohorts, training)
+    counts = history.groupBy("study").agg(F.count("*"), F.count_if(is_usable()))
+    search = partial(tune, split_train_test(prepare(history), training), training)
+    sizes, winners = in_parallel(report.sparkSession, counts.collect, search)
+    records = [{"n_read": 0, "n_kept": 0} for _ in cohorts]
+    for study, n_read, n_kept in sizes:
+        records[study] = {"n_read": n_read, "n_kept": n_kept}
+
     fitted = []
     for winner in winners:
-        app, language, day = cohorts[winner.study]
-        name, train_end = training.model_name(day), training.history(app, language, day).end
-        fitted.append(FittedModel(app, language, name, train_end, winner.limits, winner.tree))
-    published = [Published(m, winner.scores) for m, winner in zip(store.publish(fitted), winners)]
+        (app, language, day), record = cohorts[winner.study], records[winner.study]
+        record |= {k: value for k, value in winner.scores.items() if k in RECORD_SCHEMA.names}
+        name, end = training.model_name(day), training.history(app, language, day).end
+        fitted.append(FittedModel(app, language, name, end, winner.limits, winner.tree, record))
+    published = [Published(row, model.record) for row, model in zip(store.publish(fitted), fitted)]
 
     trained = {winner.study for winner in winners}
     skipped = [cohort for study, cohort in enumerate(cohorts) if study not in trained]
-    for model, scores in published:
-        logger.info("Published %s with holdout accuracy %s", model, scores["all_test_score"])
+    for model, record in published:
+        logger.info("Published %s after a training with %s", model, record)
     for cohort in skipped:
         logger.warning("Too little history to train a model for %s/%s before %s", *cohort)
-    return Retraining(published, skipped)
+    return Retraining(published, skipped, dict(zip(cohorts, records)))
+
+
+def without_a_model(report: DataFrame, store: ModelStore, before: date) -> list[Cohort]:
+    """A cohort of that date for every edition in the report that has no model yet."""
+    editions = report.select(EDITION).distinct().join(store.catalog(), EDITION, "left_anti")
+    return [Cohort(app, language, before) for app, language in sorted(editions.collect())]
 
 
 def train_first_models(
     report: DataFrame, store: ModelStore, before: date, training: Training = Training()
 ) -> Retraining:
     """Publish version 1 for every edition in the report that has no model yet."""
-    editions = report.select(EDITION).distinct().join(store.catalog(), EDITION, "left_anti")
-    cohorts = [Cohort(app, language, before) for app, language in sorted(editions.collect())]
-    return retrain(report, store, cohorts, training)
+    return retrain(report, store, without_a_model(report, store, before), training)
+
+
+def retrain_on_finished_labels(
+    report: ReportTable,
+    store: ModelStore,
+    cohorts: Sequence[Cohort],
+    today: date,
+    settings: Settings = Settings(),
+    tables: GameTables | None = None,
+) -> Retraining:
+    """Retrain on a report table, but never on cohorts that were stored with open labels.
+
+    Given the raw `tables`, those are rebuilt first. If any remain, `UnfinishedLabels` is raised.
+    """
+    for cohort in cohorts:
+        history = settings.training.history(*cohort)
+        if tables is not None:
+            complete_labels(tables, report, history, today, settings.windows)
+        require_finished_labels(report, history, settings.windows)
+    return retrain(report.read(), store, cohorts, settings.training)

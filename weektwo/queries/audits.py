@@ -69,3 +69,9 @@ def unfinished_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reinstall_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who reinstalled so soon that new activity counts as the old install's return."""
     return report_audits.reinstall_overlaps(*Snapshot(spark, data_dir).activity())
+
+
+def false_churn_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players labelled as churned who came back in another app, platform or language."""
+    data = Snapshot(spark, data_dir)
+    return report_audits.false_churn(data.returns(), data.installs(MATURE_COHORTS))

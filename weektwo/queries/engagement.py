@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weektwo.analytics import audience, cohorts, first_week
 from weektwo.operators import event_log, installs, report
+from weektwo.operators.inputs import presence_flags
 from weektwo.queries.snapshot import FIRST_DATE, MATURE_COHORTS, TODAY, YESTERDAY, Snapshot
 from weektwo.settings import Scope, Windows
 from weektwo.sources.folders import materialize
@@ -77,6 +78,14 @@ def activity_mix_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_week.activity_mix_retention(*Snapshot(spark, data_dir).activity(MATURE_COHORTS))
 
 
+def first_week_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How retained and churned players move from one kind of event to the next."""
+    data = Snapshot(spark, data_dir)
+    labelled = presence_flags(report.build_report(data.tables, MATURE_COHORTS))
+    log = event_log.observation_log(*data.activity(MATURE_COHORTS))
+    return first_week.event_paths(log, labelled)
+
+
 def weekly_player_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's new, kept, returned and lost players."""
     return audience.weekly_player_flow(Snapshot(spark, data_dir).returns(), FIRST_DATE, YESTERDAY)

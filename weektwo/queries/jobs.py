@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weektwo.analytics.explanations import tree_outlines
 from weektwo.functions.columns import named
 from weektwo.operators.inputs import prepare
 from weektwo.operators.metrics import gate_cohorts, prediction_counts
@@ -16,7 +16,7 @@ from weektwo.operators.scoring import score
 from weektwo.plans import exports, maintenance
 from weektwo.plans.backfill import backfill
 from weektwo.plans.late_arrivals import LateArrivals
-from weektwo.plans.refresh import OUTCOME_SCHEMA, Refresh
+from weektwo.plans.refresh import Refresh
 from weektwo.plans.retraining import Cohort, retrain, train_first_models
 from weektwo.queries.snapshot import (
     APP,
@@ -43,21 +43,22 @@ SPOT_CHECK = """
 SPOT_CHECK_SCHEMA = schema_of(
     install_date=DATE, app_name=STRING, n_rows=BIGINT, n_retained=BIGINT, n_unscored=BIGINT
 )
+_APPENDED_SCHEMA = schema_of(app_name=STRING, puzzle_language=STRING, n_appended=BIGINT)
 
 
 def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store every new player's first-week features and second-week return."""
     data = Snapshot(spark, data_dir)
     report = data.empty_report()
-    maintenance.rebuild_cohorts(data.tables, report)
+    maintenance.rebuild_cohorts(data.tables, report, Scope(), TODAY)
     return report.read()
 
 
 def cohort_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace one cohort in the report by a fresh build, and return the whole table."""
     data = Snapshot(spark, data_dir)
-    report = data.report_copy()
-    maintenance.rebuild_cohorts(data.tables, report, FIRST_COHORT)
+    report = data.report_copy(by_edition=True)
+    maintenance.rebuild_cohorts(data.tables, report, FIRST_COHORT, TODAY)
     return report.read()
 
 
@@ -71,11 +72,13 @@ def report_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the cohorts that the report lacks, and count each edition's rows before and after."""
     data = Snapshot(spark, data_dir)
     report = data.report_copy()
-    maintenance.append_missing_cohorts(data.tables, report, TODAY)
+    inserted = maintenance.append_missing_cohorts(data.tables, report, TODAY)
+    records = (dict(zip(_APPENDED_SCHEMA.names, (*edition, n))) for edition, n in inserted.items())
+    appended = small_frame(spark, records, _APPENDED_SCHEMA)
     before = data.report().groupBy(EDITION).agg(F.count("*").alias("n_before"))
     after = report.read().groupBy(EDITION).agg(F.count("*").alias("n_after"))
-    counts = after.join(before, EDITION, "left").fillna(0)
-    return counts.selectExpr(*EDITION, "n_before", "n_after - n_before AS n_appended", "n_after")
+    counts = after.join(before, EDITION, "left").join(appended, EDITION, "left").fillna(0)
+    return counts.select(*EDITION, "n_before", "n_appended", "n_after")
 
 
 def report_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +117,16 @@ def retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune a tree on the history before one cohort, and publish it as the next version."""
     data = Snapshot(spark, data_dir)
     cohort = Cohort(APP, LANGUAGE, FIRST_DATE)
-    return retrain(data.report(), data.store_copy(), [cohort]).summary(spark)
+    summary = retrain(data.report(), data.store_copy(), [cohort]).summary(spark)
+    brief = summary.drop("n_read", "min_split_permille", "mean_test_score")
+    return brief.withColumnRenamed("n_kept", "n_rows")
+
+
+def published_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a readable outline with every model version, and show how its rules held later."""
+    data = Snapshot(spark, data_dir)
+    store = data.store_copy()
+    return store.store_outlines(tree_outlines(data.report(), store.models()))
 
 
 def first_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +161,9 @@ def date_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job over dates that are evaluated, predicted and skipped, in that order."""
     data = Snapshot(spark, data_dir)
     scope = Scope(APP, LANGUAGE, date(2024, 4, 14), date(2024, 4, 25))
-    outcomes = Refresh(data.tables, *data.copies(), scope, TODAY).run()
-    return small_frame(spark, map(asdict, outcomes), OUTCOME_SCHEMA).select(
+    job = Refresh(data.tables, *data.copies(), scope, TODAY)
+    job.run()
+    return job.run_record().select(
         "install_date",
         "mode",
         "n_rows",

@@ -64,11 +64,13 @@ class Snapshot:
     def scored(self) -> DataFrame:
         return score(*self.report_and_models())
 
-    def empty_report(self) -> ReportTable:
-        return ReportTable(self.spark, scratch_path(self.spark, "report"))
+    def empty_report(self, by_edition: bool = False) -> ReportTable:
+        """A new table. Jobs that treat all editions alike need no folder for each of them."""
+        path = scratch_path(self.spark, "report")
+        return ReportTable(self.spark, path, FIRST_DATE if by_edition else None)
 
-    def report_copy(self) -> ReportTable:
-        copy = self.empty_report()
+    def report_copy(self, by_edition: bool = False) -> ReportTable:
+        copy = self.empty_report(by_edition)
         copy.append(self.report())
         return copy
 
@@ -77,5 +79,5 @@ class Snapshot:
         copy.add(*self.tables.several("saved_models", "tree_nodes").values())
         return copy
 
-    def copies(self) -> tuple[ReportTable, ModelStore]:
-        return tuple(in_parallel(self.spark, self.report_copy, self.store_copy))
+    def copies(self, by_edition: bool = True) -> tuple[ReportTable, ModelStore]:
+        return tuple(in_parallel(self.spark, lambda: self.report_copy(by_edition), self.store_copy))

@@ -29,9 +29,13 @@ _SHARED = (
 
 
 def expected_sql(query: str) -> str:
-    """The statement for one query, preceded by the shared subqueries that it uses."""
+    """The whole statement for one query."""
+    return with_shared_subqueries((files(__name__) / f"{query}.sql").read_text())
+
+
+def with_shared_subqueries(statement: str) -> str:
+    """A statement, preceded by the shared subqueries that it uses."""
     folder = files(__name__)
-    statement = (folder / f"{query}.sql").read_text()
     used: list[str] = []
     for name in reversed(_SHARED):
         if any(name in text for text in (statement, *used)):

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weektwo.learning import challengers
-from weektwo.operators import event_log, events, inputs, joins, metrics, ordering
+from weektwo.operators import event_log, events, inputs, joins, metrics, ordering, report
 from weektwo.plans import retraining
 from weektwo.queries.snapshot import APP, FIRST_DATE, LANGUAGE, YESTERDAY, Snapshot
 from weektwo.schemas import EDITION, INPUTS, INSTALL, LABEL, PLAYER
-from weektwo.settings import Scope
+from weektwo.settings import Scope, Windows
+from weektwo.sources.folders import materialize
 
 _RETURN = [*PLAYER, "ts", "source", "is_counted"]
 
@@ -20,12 +21,9 @@ def _counted(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return events.counted_events(Snapshot(spark, data_dir).events(table)).select(events.EVENT)
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_log.observation_log(*Snapshot(spark, data_dir).activity())
-
-
-def _features(log: DataFrame) -> DataFrame:
-    return event_log.user_features(event_log.activity_totals(log), event_log.last_known_state(log))
+def _days(spark: SparkSession, data_dir: str) -> DataFrame:
+    returns, installs = Snapshot(spark, data_dir).activity()
+    return report.install_days(report.event_facts(returns), installs, Windows().both)
 
 
 def select_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,28 +96,28 @@ def outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new player's highest main-game level in the first week."""
-    return event_log.activity_totals(_log(spark, data_dir)).select(*INSTALL, "level_max")
+    return user_features(spark, data_dir).select(*INSTALL, "level_max")
 
 
 def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days of the first week each new player was active."""
-    return event_log.activity_totals(_log(spark, data_dir)).select(*INSTALL, "load_days")
+    return user_features(spark, data_dir).select(*INSTALL, "load_days")
 
 
 def challenge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many challenges each new player tried in the first week, and in how many plays."""
-    totals = event_log.activity_totals(_log(spark, data_dir))
-    return totals.select(*INSTALL, "challenge_gids", "challenge_games")
+    return user_features(spark, data_dir).select(*INSTALL, "challenge_gids", "challenge_games")
 
 
 def last_known_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new player's balance and enjoyment answer at the end of the first week."""
-    return event_log.last_known_state(_log(spark, data_dir))
+    state = ["coin_after", "enjoy_status", "first_iap_date"]
+    return user_features(spark, data_dir).select(*INSTALL, *state)
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new player's first-week features, without the label."""
-    return _features(_log(spark, data_dir))
+    return event_log.user_features(_days(spark, data_dir))
 
 
 def first_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +128,8 @@ def first_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report put together from these steps, to hold against the one-pass build."""
-    activity = Snapshot(spark, data_dir).activity()
-    returned = event_log.first_return(event_log.first_return_by_source(*activity))
-    return event_log.attach_retention(_features(event_log.observation_log(*activity)), returned)
+    days = materialize(_days(spark, data_dir), "install-days")
+    return event_log.attach_retention(event_log.user_features(days), days)
 
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from weektwo.streaming.player_state import STATE_TABLES, PlayerState
 from weektwo.streaming.retrain_loop import RetrainLoop
 from weektwo.streaming.runner import event_stream, install_reader, table_stream
 
+REVIEW_DAYS = 21
+
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven event streams merged into one table of activity, with each event once."""
@@ -67,9 +69,9 @@ def stream_score_and_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retrain_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job run continuously: each matured cohort's verdict, and any model it led to."""
-    report, store = Snapshot(spark, data_dir).copies()
-    path = scratch_path(spark, "retrain-loop")
-    job = RetrainLoop(spark, path, install_reader(spark, data_dir), report, store, FIRST_DATE)
+    """The whole job run continuously: daily verdicts, and the models of three-weekly reviews."""
+    report, store = Snapshot(spark, data_dir).copies(by_edition=False)
+    path, installs = scratch_path(spark, "retrain-loop"), install_reader(spark, data_dir)
+    job = RetrainLoop(spark, path, installs, report, store, FIRST_DATE, review_days=REVIEW_DAYS)
     job.catch_up(event_stream(spark, data_dir))
     return job.decisions()

@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from weektwo.analytics import input_profiles
 from weektwo.learning import challengers, experiments, splits
 from weektwo.learning.growth import fit_trees
-from weektwo.operators import sampling
+from weektwo.operators import event_log, sampling
+from weektwo.operators.events import EVENT_TYPES
 from weektwo.operators.forest import IS_LEAF, NODE_CLASS
-from weektwo.operators.inputs import tally
+from weektwo.operators.inputs import prepare, tally
+from weektwo.operators.report import build_report
 from weektwo.queries.snapshot import MATURE_COHORTS, Snapshot
 from weektwo.schemas import EDITION, INSTALL, LABEL, PREDICTION
 from weektwo.settings import Limits, Training
-from weektwo.sources.folders import scratch_path
+from weektwo.sources.folders import materialize, scratch_path
 
 # Stored installs before this date train the models, and later ones test them.
 TEST_START = date(2024, 2, 1)
+# The same for cohorts that are built from raw events.
+FRESH_TEST_START = date(2024, 4, 1)
 SHALLOW = Limits(max_depth=6)
 
 
@@ -85,7 +89,19 @@ def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All combinations of depth and leaf limit, cross-validated by ROC AUC."""
-    return experiments.cross_validate(Snapshot(spark, data_dir).prepared())
+    results = experiments.cross_validate(Snapshot(spark, data_dir).prepared())
+    return results.drop("min_split_permille")
+
+
+def custom_grid_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A wider grid with minimum split sizes, cross-validated by F1 on folds of whole users."""
+    training = Training(
+        scoring="f1",
+        min_split_permilles=tuple(range(1, 20, 2)),
+        fold_by="user_id",
+        tie_tolerance=1e-9,
+    )
+    return experiments.cross_validate(Snapshot(spark, data_dir).prepared(), training).drop("n_rows")
 
 
 def top_candidates_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +127,21 @@ def early_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
         Snapshot(spark, data_dir).tables,
         MATURE_COHORTS,
         observed_days=3,
-        test_start=date(2024, 4, 1),
+        test_start=FRESH_TEST_START,
         limits=SHALLOW,
     )
     return scored.select(*INSTALL, "load_days", LABEL, "is_train", "probability", PREDICTION)
 
 
+def candidate_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the first-week count of each kind of event would improve the model."""
+    data = Snapshot(spark, data_dir)
+    counts = event_log.counts_by_type(event_log.observation_log(*data.activity(MATURE_COHORTS)))
+    report = materialize(build_report(data.tables, MATURE_COHORTS).join(counts, INSTALL), "trial")
+    rows = sampling.split_by_date(prepare(report), FRESH_TEST_START)
+    return experiments.trial_inputs(rows, EVENT_TYPES, SHALLOW)
+
+
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later players scored by a logistic regression, the baseline that a tree has to beat."""
     rows = _split_at_test_start(spark, data_dir)

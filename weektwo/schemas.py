@@ -121,8 +121,9 @@ NODE_SCHEMA = schema_of(
     n_retained=BIGINT,
 )
 
+INSTALL_TABLE = "player_install_date"
 TABLE_SCHEMAS = {
-    "player_install_date": INSTALL_SCHEMA,
+    INSTALL_TABLE: INSTALL_SCHEMA,
     **EVENT_SCHEMAS,
     "stored_report": REPORT_SCHEMA,
     "saved_models": CATALOG_SCHEMA,
@@ -142,9 +143,23 @@ class SchemaError(ValueError):
     """A table lacks a declared column or stores it with another type."""
 
 
+def has_text_ids(schema: T.StructType) -> bool:
+    return "user_id" in schema.names and schema["user_id"].dataType == STRING
+
+
+def with_text_ids(schema: T.StructType) -> T.StructType:
+    """The same schema for a game whose user ids are text, such as UUIDs."""
+    return schema_of(**{f.name: STRING if f.name == "user_id" else f.dataType for f in schema})
+
+
 def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
-    """Bind `rows` to `schema` by column name, or raise one error that lists every mismatch."""
+    """Bind `rows` to `schema` by column name, or raise one error that lists every mismatch.
+
+    User ids are only matched and sorted, so they stay text where they are text.
+    """
     found = dict(rows.dtypes)
+    if has_text_ids(rows.schema):
+        schema = with_text_ids(schema)
     declared = {field.name: field.dataType.simpleString() for field in schema}
     if list(found.items()) == list(declared.items()):
         return rows

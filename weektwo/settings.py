@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 # Nodes are numbered level by level in a 32-bit column, which limits how deep a tree can be.
 DEPTH_LIMIT = 30
 
+# The metrics of a tree's classes, as SQL over its confusion counts. Label 1 is the positive class.
+CLASS_METRICS = {
+    "accuracy": "(tp + tn) / (tp + tn + fp + fn)",
+    "balanced_accuracy": "(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2",
+    "f1": "try_divide(2 * tp, 2 * tp + fp + fn)",
+    "precision": "try_divide(tp, tp + fp)",
+    "recall": "try_divide(tp, tp + fn)",
+}
+METRICS = ("roc_auc", *CLASS_METRICS)
+FOLD_RULES = ("label", "user_id")
+
 
 class Days(NamedTuple):
     """Calendar days since the install, both ends included. Day 0 is the install date."""
@@ -106,6 +117,10 @@ class Scope:
     def every_edition(self) -> bool:
         return self.app is None and self.language is None
 
+    @property
+    def one_edition(self) -> bool:
+        return self.app is not None and self.language is not None
+
     def dates(self) -> list[date]:
         if self.start is None or self.end is None:
             raise ValueError("this job needs both a start date and an end date")
@@ -141,15 +156,23 @@ class Gate:
 
 
 class Limits(NamedTuple):
-    """How far a tree may grow. Without `max_leaf_nodes` only the depth limits it."""
+    """How far a tree may grow. Without `max_leaf_nodes` it may have any number of leaves.
+
+    A node is split only if it holds at least `min_split_permille` thousandths of the rows.
+    """
 
     max_depth: int
     max_leaf_nodes: int | None = None
+    min_split_permille: int = 0
 
 
 @dataclass(frozen=True)
 class Training:
-    """The history, holdout and search grid of a retraining."""
+    """The history, holdout, search grid, metric and folds of a retraining.
+
+    Folds by `label` are random and keep the balance of labels. Folds by `user_id` keep a user's
+    rows together. Candidates whose mean scores lie within `tie_tolerance` share a rank.
+    """
 
     lookback_days: int = 56
     test_share: float = 0.25
@@ -158,10 +181,17 @@ class Training:
     depths: tuple[int, ...] = tuple(range(4, 12))
     leaf_caps: tuple[int, ...] = tuple(range(80, 151, 10))
     scoring: str = "roc_auc"
+    min_split_permilles: tuple[int, ...] = (0,)
+    fold_by: str = "label"
+    tie_tolerance: float = 0.0
 
     def __post_init__(self) -> None:
-        if self.scoring not in ("roc_auc", "accuracy"):
-            raise ValueError(f"scoring must be roc_auc or accuracy, not {self.scoring!r}")
+        if self.scoring not in METRICS:
+            raise ValueError(f"scoring must be one of {', '.join(METRICS)}, not {self.scoring!r}")
+        if self.fold_by not in FOLD_RULES:
+            raise ValueError(f"folds go by {' or '.join(FOLD_RULES)}, not {self.fold_by!r}")
+        if not self.min_split_permilles or not set(self.min_split_permilles) <= set(range(1001)):
+            raise ValueError("minimum split sizes must be whole thousandths from 0 to 1000")
         if self.folds < 2:
             raise ValueError("cross-validation needs at least two folds")
         if not 0 <= self.test_share < 1:
@@ -173,7 +203,13 @@ class Training:
 
     @property
     def candidates(self) -> list[Limits]:
-        return [Limits(*pair) for pair in sorted(set(product(self.depths, self.leaf_caps)))]
+        grid = product(self.depths, self.leaf_caps, self.min_split_permilles)
+        return [Limits(*values) for values in sorted(set(grid))]
+
+    def only(self, limits: Limits) -> Training:
+        """The same training with a single candidate, such as the winner of a search."""
+        depth, leaves, permille = ((value,) for value in limits)
+        return replace(self, depths=depth, leaf_caps=leaves, min_split_permilles=permille)
 
     def history(self, app: str, language: str, install_date: date) -> Scope:
         """The cohorts that train a model for this one: the days just before it."""

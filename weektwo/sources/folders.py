@@ -27,8 +27,12 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The path with its scheme, so that it names the same place on every machine."""
+        return self._files.makeQualified(self._root).toString()
+
+    def uri(self) -> str:
+        """The qualified path, with special characters escaped."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
     def create(self) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from weektwo.learning.tree import Tree
 from weektwo.operators.forest import Forest
 from weektwo.operators.scoring import Models
-from weektwo.schemas import CATALOG_SCHEMA, NODE_SCHEMA, TABLE_SCHEMAS, conform
+from weektwo.schemas import CATALOG_SCHEMA, EDITION, NODE_SCHEMA, TABLE_SCHEMAS, conform
 from weektwo.session import small_frame
 from weektwo.settings import Limits, Scope
 from weektwo.sources.folders import Folder
+from weektwo.sources.run_log import Entry, RunLog
 
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A tree that is ready to be published."""
+    """A tree that is ready to be published, with a record of how it was trained."""
 
     app_name: str
     puzzle_language: str
@@ -28,6 +29,7 @@ class FittedModel:
     train_end: date
     limits: Limits
     tree: Tree
+    record: Entry = field(default_factory=dict)
 
     def catalog_row(self, model_id: int, version: int) -> SavedModel:
         return SavedModel(
@@ -38,7 +40,8 @@ class FittedModel:
             model_name=self.model_name,
             train_end=self.train_end,
             saved_ts=datetime.now(UTC).replace(tzinfo=None),
-            **self.limits._asdict(),
+            max_depth=self.limits.max_depth,
+            max_leaf_nodes=self.limits.max_leaf_nodes,
         )
 
 
@@ -77,9 +80,25 @@ class ModelStore:
 
     def latest(self, app: str, language: str) -> SavedModel | None:
         """The edition's highest version, if it has any."""
-        versions = self.catalog().where(Scope(app, language).holds())
-        newest = versions.orderBy(F.desc("model_version")).first()
-        return SavedModel(**newest.asDict()) if newest else None
+        return self.latest_by_edition(Scope(app, language)).get((app, language))
+
+    def latest_by_edition(self, scope: Scope = Scope()) -> dict[tuple[str, str], SavedModel]:
+        """The highest version of each app and language in scope that has any."""
+        versions = self.catalog().where(Scope(scope.app, scope.language).holds())
+        newest = versions.groupBy(EDITION).agg(F.max_by(F.struct("*"), "model_version"))
+        return {row[:2]: SavedModel(**row[2].asDict()) for row in newest.collect()}
+
+    def record(self, model_id: int) -> Entry | None:
+        """How a model was trained, if it was published here."""
+        return self._records(model_id).last()
+
+    def store_outlines(self, outlines: DataFrame) -> DataFrame:
+        """Keep readable outlines beside their models, in place of earlier ones, and read them back."""
+        folder = self.folder.child("outlines.parquet")
+        folder.create()
+        writer = outlines.repartition("model_id").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder.path, "overwrite", partitionBy="model_id")
+        return self.spark.read.schema(outlines.schema).parquet(folder.path).select(outlines.columns)
 
     def forest(self, model_ids: Collection[int | None]) -> Forest:
         """Just the trees of the given models, however many the store holds."""
@@ -108,6 +127,8 @@ class ModelStore:
         reloaded = self._read("tree_nodes").where(F.col("model_id") > last_id).collect()
         if [node.asDict() for node in sorted(reloaded)] != nodes:
             raise OSError(f"the trees written to {self.folder.path} do not read back as fitted")
+        for row, model in zip(saved, fitted):
+            self._records(row.model_id).record(model.record)
         self._append("saved_models", small_frame(self.spark, map(asdict, saved), CATALOG_SCHEMA))
         return saved
 
@@ -124,6 +145,9 @@ class ModelStore:
         versions = {(row.app_name, row.puzzle_language): row.version for row in editions}
         return max((row.id for row in editions), default=0), versions
 
+    def _records(self, model_id: int) -> RunLog:
+        return RunLog(self.spark, f"{self.folder.path}/records/{model_id}")
+
     def _read(self, name: str) -> DataFrame:
         table, schema = self.folder.child(f"{name}.parquet"), TABLE_SCHEMAS[name]
         if not table.exists():

@@ -3,171 +3,301 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weektwo.functions.columns import named
-from weektwo.operators.joins import join_null_safe
-from weektwo.schemas import conform
-from weektwo.session import input_bytes, small_frame
+from weektwo.operators.joins import join_null_safe, narrow_to_users, without_keys
+from weektwo.schemas import SchemaError, conform, has_text_ids, with_text_ids
+from weektwo.session import in_parallel, input_bytes, small_frame
 from weektwo.sources.folders import Folder, materialized
 
 _SMALL_WRITE_BYTES = 16 * 2**20
 _SMALL_WRITE_TASKS = 8
+_APPENDS_BEFORE_COMPACTION = 16
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
+_LAYOUT = "_layout.json"
 _STAGING = "_staging"
 _READY = "ready.json"
 _APPLIED = "applied.json"
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class Written(NamedTuple):
     n_rows: int
     partitions: set[str]
 
 
+class Split(NamedTuple):
+    """A second level of folders, whose value is a SQL expression that is safe in a path."""
+
+    name: str
+    expression: str
+
+
 class PartitionedTable:
     """Plain Hive-style Parquet, partitioned by one date or integer column that is never null.
 
-    Only one job at a time may use this class on a table; anyone can `spark.read.parquet` it.
-    Partitions are named by their value as text.
+    Only one job at a time may change a table. Reading never writes, and anyone can
+    `spark.read.parquet` it. A partition is named by its value as text, and one folder of its
+    `split` by the path from there, such as `2024-03-01/edition=all`.
+
+    The first write records the split and whether user ids are text, and both hold from then on.
 
     Rows are regrouped before a write, which gives a small partition one file and spreads a large
     one over many tasks. Turn that off where every write fills a single partition.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, column: str, regroup: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        column: str,
+        regroup: bool = True,
+        split: Split | None = None,
     ) -> None:
         self.spark = spark
-        self.schema = schema
         self.column = column
         self.folder = Folder(spark, path)
-        self._regroup = regroup
+        self._schema, self._regroup, self._split = schema, regroup, split
+        self._is_settled = False
+
+    @property
+    def schema(self) -> StructType:
+        self._load_layout()
+        return self._schema
+
+    @property
+    def split(self) -> Split | None:
+        self._load_layout()
+        return self._split
+
+    def settle_layout(self, rows: DataFrame) -> None:
+        """Give a new table the kind of user id that `rows` have, and refuse any other kind."""
+        text_ids = "user_id" in self.schema.names and has_text_ids(rows.schema)
+        if not self._is_settled:
+            layout = {"text_ids": text_ids, "split": self._split}
+            self.folder.write_text(_LAYOUT, json.dumps(layout))
+        if text_ids != has_text_ids(self.schema):
+            raise SchemaError(f"{self.folder.path}: user ids must be all text or all numbers")
 
     def partitions(self) -> set[str]:
-        """The stored partitions, once any rewrite that was cut short has been finished."""
-        self._finish_stopped_rewrites()
-        prefix = f"{self.column}="
-        return {n.removeprefix(prefix) for n in self.folder.names() if n.startswith(prefix)}
+        """The stored partitions, counting those that a rewrite has staged."""
+        staged = (part for _, parts in self._staged() for part in parts)
+        return self._listed() | set(map(_top, staged))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into."""
-        values = rows.select(self.column).distinct().select(F.col(self.column).cast("string"))
-        return {value for (value,) in values.collect()}
+        return _distinct(rows, F.col(self.column).cast("string"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows stored now; with `partitions`, no other folder is even listed."""
-        stored = self.partitions()
-        chosen = stored if partitions is None else stored.intersection(partitions)
-        if not chosen:
-            return small_frame(self.spark, [], self.schema)
-        paths = [self.folder.path] if chosen == stored else map(self._path_of, sorted(chosen))
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        """The rows stored now; with `partitions`, no other folder is even listed.
+
+        Where a rewrite is under way or was stopped, its staged rows are read in place of the old.
+        """
+        staged = self._staged()
+        if not staged and not any("/" in name for name in partitions or ()):
+            listed = self._listed()
+            chosen = listed if partitions is None else listed.intersection(partitions)
+            return self._open(chosen, is_everything=chosen == listed)
+        rows = self._open(self._parts(partitions).difference(*(parts for _, parts in staged)))
+        for folder, parts in staged:
+            wanted = self._part_name().isin([part for part in parts if _among(part, partitions)])
+            rows = rows.union(self._staged_rows(folder).where(wanted))
+        return rows
 
     def append(self, rows: DataFrame) -> Written:
         """Add `rows`, and say how many went into which partitions."""
         self._finish_stopped_rewrites()
-        return self._write(rows, "append")
+        n_rows, parts = self._write(rows, "append")
+        return Written(n_rows, set(map(_top, parts)))
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> set[str]:
         """Add those `rows` whose key is not stored yet, and return the partitions of all `rows`.
 
-        The key must decide the partition; a null equals a null. The stored side is first cut
-        down to matching keys, so a small batch does not shuffle the partitions it is checked in.
+        The key must decide the partition; a null equals a null.
         """
         if not self.partitions():
             return self.append(rows).partitions
         with materialized(rows) as batch:
             partitions = self.partitions_of(batch)
-            known = join_null_safe(self.read(partitions), batch, key, "left_semi")
+            known = self.matching(batch, key, partitions)
             self.append(join_null_safe(batch, known, key, "left_anti"))
         return partitions
 
+    def matching(self, rows: DataFrame, key: Sequence[str], partitions: set[str]) -> DataFrame:
+        """The stored rows with the key of one of `rows`. Other users' rows are not shuffled."""
+        stored = self.read(partitions)
+        if "user_id" in key:
+            stored = narrow_to_users(stored, rows)
+        return join_null_safe(stored, rows, key, "left_semi")
+
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Overwrite the partitions that `rows` fall into, and empty the rest of `partitions`.
+        """Overwrite the folders that `rows` fall into, and empty the rest of `partitions`.
 
         Old files give way only once all new ones are written. `rows` must not come from this
         table, so that a stopped job can always compute them again; otherwise use `rewrite`.
         """
-        self._overwrite(rows, self.partitions().intersection(partitions))
+        self._finish_stopped_rewrites()
+        self._overwrite(rows, self._parts(partitions))
 
-    def rewrite(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def rewrite(self, partitions: Collection[str], change: Change) -> None:
         """Replace `partitions` by `change(their rows)`, losing nothing if the job is stopped.
 
-        The result is staged in full first. If the overwrite is then cut short, the next use of the
-        table repeats it from the staged copy.
+        The result is staged in full first. If the overwrite is then cut short, the next change of
+        the table repeats it from the staged copy.
         """
-        stored = sorted(self.partitions().intersection(partitions))
-        rows = conform(change(self.read(stored)), self.schema, self.folder.path)
+        self._finish_stopped_rewrites()
+        stored = self._parts(partitions)
+        rows = self._checked(change(self.read(partitions)))
         if not stored:
             self.replace(rows)
             return
         with self.folder.child(_STAGING).temporary_child() as staged:
-            rows.write.parquet(f"{staged.path}/rows")
-            staged.write_text(_READY, json.dumps(stored))
-            self._apply(staged)
+            observed, written = self._observe(rows)
+            observed.write.parquet(f"{staged.path}/rows")
+            staged.write_text(_READY, json.dumps(sorted(stored | written().partitions)))
+            self._finish_stopped_rewrites()
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], withdrawn: DataFrame | None = None
     ) -> None:
         """Store `rows` in place of those with the same key, and drop the `withdrawn` rows.
 
-        Only their partitions are searched, so a row that moves to another must be withdrawn.
+        Only their folders are searched, so a row that moves to another must be withdrawn.
         """
         if not self.partitions():
             self.replace(rows)
             return
-        edits = conform(rows, self.schema, self.folder.path).withColumn("_kept", F.lit(True))
+        edits = self._checked(rows).withColumn("_kept", F.lit(True))
         if withdrawn is not None:
             edits = edits.unionByName(withdrawn, allowMissingColumns=True)
         with materialized(edits) as edits:
             kept = edits.where("_kept").select(self.schema.names)
             self.rewrite(
-                self.partitions_of(edits),
-                lambda stored: join_null_safe(stored, edits, key, "left_anti").unionByName(kept),
+                _distinct(edits, self._part_name()),
+                lambda stored: without_keys(stored, edits, key).unionByName(kept),
             )
 
+    def compact(self, partitions: Collection[str], merge: Change = lambda rows: rows) -> None:
+        """Rewrite those of `partitions` that many appends have left in scraps, merging their rows."""
+
+        def appends(part: str) -> int:
+            names = " ".join(Folder(self.spark, self._path_of(part)).names())
+            return len(set(_WRITE_ID.findall(names)))
+
+        if scraps := {p for p in self._parts(partitions) if appends(p) > _APPENDS_BEFORE_COMPACTION}:
+            self.rewrite(scraps, merge)
+
+    def _load_layout(self) -> None:
+        if self._is_settled:
+            return
+        if self.folder.child(_LAYOUT).exists():
+            layout = json.loads(self.folder.read_text(_LAYOUT))
+        elif self._listed():
+            # Tables from before layouts were recorded all have this one.
+            layout = {"text_ids": False, "split": None}
+        else:
+            return
+        self._schema = with_text_ids(self._schema) if layout["text_ids"] else self._schema
+        self._split = Split(*layout["split"]) if layout["split"] else None
+        self._is_settled = True
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        self.settle_layout(rows)
+        return conform(rows, self.schema, self.folder.path)
+
+    def _listed(self) -> set[str]:
+        prefix = f"{self.column}="
+        return {n.removeprefix(prefix) for n in self.folder.names() if n.startswith(prefix)}
+
+    def _parts(self, partitions: Collection[str] | None) -> set[str]:
+        """The folders within `partitions` that hold files: those of the split, if there is one."""
+        tops = self._listed() if partitions is None else self._listed() & set(map(_top, partitions))
+        if not self.split:
+            return tops
+        parts = (f"{t}/{n}" for t in tops for n in Folder(self.spark, self._path_of(t)).names())
+        return {part for part in parts if f"/{self.split.name}=" in part and _among(part, partitions)}
+
+    def _part_name(self) -> Column:
+        top = F.col(self.column).cast("string")
+        if not self.split:
+            return top
+        return F.concat(top, F.lit(f"/{self.split.name}="), F.expr(self.split.expression))
+
     def _path_of(self, partition: str) -> str:
         return f"{self.folder.path}/{self.column}={partition}"
 
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing would give a small write to a single task, to create every file in turn.
-        if input_bytes(rows) <= _SMALL_WRITE_BYTES:
-            return rows.repartition(_SMALL_WRITE_TASKS, self.column)
-        return rows.hint("rebalance", self.column)
+    def _open(self, partitions: set[str], is_everything: bool = False) -> DataFrame:
+        if not partitions:
+            return small_frame(self.spark, [], self.schema)
+        paths = [self.folder.path] if is_everything else map(self._path_of, sorted(partitions))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(self.schema.names)
 
-    def _write(self, rows: DataFrame, mode: str) -> Written:
-        rows = conform(rows, self.schema, self.folder.path)
-        if self._regroup:
-            rows = self._by_partition(rows)
+    def _observe(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], Written]]:
         seen = Observation()
-        partitions = f"array_join(CAST(collect_set({self.column}) AS ARRAY<STRING>), ' ')"
-        observed = rows.observe(seen, *named(n_rows="count(*)", partitions=partitions))
+        parts = F.array_join(F.collect_set(self._part_name()), " ")
+        observed = rows.observe(seen, *named(n_rows="count(*)", parts=parts))
+        return observed, lambda: Written(seen.get["n_rows"], set(seen.get["parts"].split()))
+
+    def _write(self, rows: DataFrame, mode: str) -> Written:
+        rows, levels = self._checked(rows), [self.column]
+        if self.split:
+            rows = rows.withColumn(self.split.name, F.expr(self.split.expression))
+            levels.append(self.split.name)
+        # Rebalancing would give a small write to a single task, to create every file in turn.
+        if self._regroup and input_bytes(rows) <= _SMALL_WRITE_BYTES:
+            rows = rows.repartition(_SMALL_WRITE_TASKS, *levels)
+        elif self._regroup:
+            rows = rows.hint("rebalance", *levels)
+        observed, written = self._observe(rows)
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode, partitionBy=self.column)
-        totals = seen.get
-        return Written(totals["n_rows"], set(totals["partitions"].split()))
+        writer.parquet(self.folder.path, mode, partitionBy=levels)
+        return written()
 
     def _overwrite(self, rows: DataFrame, stored: Collection[str]) -> None:
-        # A dynamic overwrite leaves alone a partition for which there are no rows.
-        for partition in set(stored) - self._write(rows, "overwrite").partitions:
-            nothing = small_frame(self.spark, [], self.schema).drop(self.column)
-            nothing.write.parquet(self._path_of(partition), "overwrite")
+        # A dynamic overwrite leaves alone a folder for which there are no rows.
+        left_over = set(stored) - self._write(rows, "overwrite").partitions
+        for parts in batched(left_over, _SMALL_WRITE_TASKS):
+            in_parallel(self.spark, *(partial(self._empty, part) for part in parts))
 
-    def _apply(self, staged: Folder) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{staged.path}/rows")
-        self._overwrite(rows, json.loads(staged.read_text(_READY)))
-        staged.rename(_READY, _APPLIED)
+    def _empty(self, part: str) -> None:
+        nothing = small_frame(self.spark, [], self.schema).drop(self.column)
+        nothing.write.parquet(self._path_of(part), "overwrite")
 
-    def _finish_stopped_rewrites(self) -> None:
+    def _staged(self) -> list[tuple[Folder, list[str]]]:
+        """The rewrites that are staged in full but not applied, with the folders they replace."""
         staging = self.folder.child(_STAGING)
-        for staged in map(staging.child, staging.names()):
-            if _READY in staged.names():
-                self._apply(staged)
+        ready = (one for one in map(staging.child, staging.names()) if _READY in one.names())
+        return [(folder, json.loads(folder.read_text(_READY))) for folder in ready]
+
+    def _staged_rows(self, staged: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{staged.path}/rows")
+
+    def _finish_stopped_rewrites(self) -> None:
+        for staged, parts in self._staged():
+            self._overwrite(self._staged_rows(staged), parts)
+            staged.rename(_READY, _APPLIED)
+
+
+def _top(part: str) -> str:
+    return part.partition("/")[0]
+
+
+def _among(part: str, partitions: Collection[str] | None) -> bool:
+    return partitions is None or part in partitions or _top(part) in partitions
+
+
+def _distinct(rows: DataFrame, name: Column) -> set[str]:
+    return {value for (value,) in rows.select(name).distinct().collect()}

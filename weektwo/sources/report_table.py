@@ -2,35 +2,61 @@
 
 from __future__ import annotations
 
+import re
+from datetime import date
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weektwo.schemas import INSTALL, PREDICTION, REPORT_SCHEMA, conform
+from weektwo.schemas import EDITION, INSTALL, PREDICTION, REPORT_SCHEMA, STRING, conform, schema_of
 from weektwo.settings import Scope
-from weektwo.sources.partitioned import PartitionedTable
+from weektwo.sources.partitioned import Change, PartitionedTable, Split, Written
 from weektwo.sources.run_log import RunLog
 
+# Names are free text, so an edition's folder has what is harmless in them, and a hash of both.
+_UNSAFE, _NAME_CHARS, _HASH_CHARS = "[^A-Za-z0-9_]", 32, 16
+_ALL_EDITIONS = "all"
+
+
+def _edition_folder(app: str, language: str) -> str:
+    digest = md5((md5(app.encode()).hexdigest() + language).encode()).hexdigest()
+    names = (re.sub(_UNSAFE, "", name)[:_NAME_CHARS] for name in (app, language))
+    return "-".join([*names, digest[:_HASH_CHARS]])
+
+
+def _edition_split(first_date: date) -> Split:
+    digest = f"left(md5(md5(app_name) || puzzle_language), {_HASH_CHARS})"
+    names = (f"left(regexp_replace({name}, '{_UNSAFE}', ''), {_NAME_CHARS})" for name in EDITION)
+    own = f"concat_ws('-', {', '.join(names)}, {digest})"
+    return Split("edition", f"IF(install_date < DATE '{first_date}', '{_ALL_EDITIONS}', {own})")
+
 
 class ReportTable(PartitionedTable):
-    """Partitioned by install date, so the cost of a job follows its dates and not the history.
+    """Partitioned by install date and then by edition, so a job touches only its own cohorts.
 
-    App and language are ordinary columns: they are free text, which folder names cannot hold
-    without loss.
+    Dates before `editions_apart_from`, or all dates if that is None, keep their editions together
+    in fewer files. That suits a history whose raw events are gone, which is never rebuilt.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, REPORT_SCHEMA, "install_date")
+    def __init__(
+        self, spark: SparkSession, path: str, editions_apart_from: date | None = date.min
+    ) -> None:
+        split = _edition_split(editions_apart_from) if editions_apart_from else None
+        super().__init__(spark, path, REPORT_SCHEMA, "install_date", split=split)
 
     def log(self, job: str) -> RunLog:
         """Where a job records what it has done to this table."""
         return RunLog(self.spark, f"{self.folder.path}/_runs/{job}")
 
     def partitions_in(self, scope: Scope) -> set[str]:
-        return {
-            day
-            for day in self.partitions()
-            if str(scope.start or day) <= day <= str(scope.end or day)
-        }
+        """The stored dates in scope or, for one edition, the folders in them that can hold it."""
+        first, last = str(scope.start or date.min), str(scope.end or date.max)
+        dates = {day for day in self.partitions() if first <= day <= last}
+        if not (self.split and scope.one_edition):
+            return dates
+        editions = (_ALL_EDITIONS, _edition_folder(scope.app, scope.language))
+        return {f"{day}/edition={edition}" for day in dates for edition in editions}
 
     def cohorts(self, scope: Scope) -> DataFrame:
         """The stored rows in scope, on any platform."""
@@ -46,11 +72,21 @@ class ReportTable(PartitionedTable):
         rows = conform(rows, self.schema, "report rows").withColumn(
             "install_date", F.when(scope.holds(), F.col("install_date")).otherwise(stray)
         )
-        dates = self.partitions_in(scope)
-        if scope.every_edition:
-            self.replace(rows, dates)
+        self._finish_stopped_rewrites()
+        folders = self.partitions_in(scope)
+        if scope.every_edition or self._hold_only(scope, folders):
+            self.replace(rows, folders)
         else:
-            self.rewrite(dates, lambda stored: stored.where(~scope.holds()).unionByName(rows))
+            self.settle_layout(rows)
+            self.change_cohorts(scope, lambda _: rows)
+
+    def change_cohorts(self, scope: Scope, change: Change) -> None:
+        """Replace the rows in scope by `change(those rows)`, losing nothing if the job stops."""
+
+        def in_scope(stored: DataFrame) -> DataFrame:
+            return stored.where(~scope.holds()).unionByName(change(stored.where(scope.holds())))
+
+        self.rewrite(self.partitions_in(scope), in_scope)
 
     def write_predictions(self, scope: Scope, scored: DataFrame) -> None:
         """Copy the class of each scored install in scope to its row, and leave the rest alone.
@@ -59,14 +95,50 @@ class ReportTable(PartitionedTable):
         install scored more than once takes its lowest class and is never multiplied.
         """
         classes = scored.groupBy(INSTALL).agg(F.min(PREDICTION).alias(PREDICTION))
+        newest = {"retention_predict": F.coalesce(PREDICTION, "retention_predict")}
+        self.change_cohorts(
+            scope,
+            lambda stored: stored.join(classes, INSTALL, "left").withColumns(newest).drop(PREDICTION),
+        )
 
-        def update(stored: DataFrame) -> DataFrame:
-            return (
-                stored.where(scope.holds())
-                .join(classes, INSTALL, "left")
-                .withColumn("retention_predict", F.coalesce(PREDICTION, "retention_predict"))
-                .drop(PREDICTION)
-                .unionByName(stored.where(~scope.holds()))
-            )
-
-        self.rewrite(self.partitions_in(scope), update)
+    def register(self, name: str) -> CatalogReport:
+        """Enter the table in Spark's catalog as `name`, such as `reports.retention`."""
+        columns = schema_of(self.schema, edition=STRING) if self.split else self.schema
+        levels = "install_date, edition" if self.split else "install_date"
+        location = re.sub(r"(['\\])", r"\\\1", self.folder.qualified())
+        self.folder.create()
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({columns.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({levels}) LOCATION '{location}'",
+            {"name": name},
+        )
+        self.spark.catalog.recoverPartitions(name)
+        return CatalogReport(self.spark, name)
+
+    def _hold_only(self, scope: Scope, folders: set[str]) -> bool:
+        if not (self.split and scope.one_edition):
+            return False
+        return not self._parts({name for name in folders if name.endswith(f"={_ALL_EDITIONS}")})
+
+
+class CatalogReport(ReportTable):
+    """A registered report table, opened by its name. The catalog learns of every write."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        levels = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+        about = {row.col_name: row.data_type for row in described.collect()}
+        is_parquet = about.get("Provider", "").lower() == "parquet"
+        if not is_parquet or levels not in (["install_date"], ["install_date", "edition"]):
+            raise ValueError(f"{name} is not a Parquet table partitioned by install_date")
+        super().__init__(spark, about["Location"], date.min if "edition" in levels else None)
+        self.name = name
+
+    def _write(self, rows: DataFrame, mode: str) -> Written:
+        written = super()._write(rows, mode)
+        values = (part.replace("/edition=", "', edition = '") for part in written.partitions)
+        if added := " ".join(f"PARTITION (install_date = '{value}')" for value in values):
+            statement = f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {added}"
+            self.spark.sql(statement, {"name": self.name})
+        self.spark.catalog.refreshTable(self.name)
+        return written

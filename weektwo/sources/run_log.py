@@ -29,9 +29,9 @@ class RunLog:
         number = int(files[-1].removesuffix(".json")) + 1 if files else 0
         self.folder.write_text(f"{number:010d}.json", "".join(lines))
 
-    def entries(self, **matching: Any) -> list[Entry]:
-        """The entries that have the given values, oldest first."""
-        entries = (entry for name in self._files() for entry in self._read(name))
+    def entries(self, skip: int = 0, **matching: Any) -> list[Entry]:
+        """The entries with the given values, oldest first, past the first `skip` recordings."""
+        entries = (entry for name in self._files()[skip:] for entry in self._read(name))
         return [entry for entry in entries if matching.items() <= entry.items()]
 
     def last(self) -> Entry | None:

@@ -9,7 +9,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from weektwo.schemas import DATE, EVENT_SCHEMAS, TABLE_SCHEMAS, conform, schema_of
+from weektwo.schemas import (
+    DATE,
+    EVENT_SCHEMAS,
+    INSTALL_TABLE,
+    TABLE_SCHEMAS,
+    SchemaError,
+    conform,
+    has_text_ids,
+    schema_of,
+)
 from weektwo.session import in_parallel
 
 
@@ -20,6 +29,7 @@ class GameTables:
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._text_ids: set[bool] = set()
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> GameTables:
@@ -27,9 +37,14 @@ class GameTables:
         return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> GameTables:
-        """Tables registered under their names in a database of Spark's catalog."""
-        return cls(spark, lambda name: spark.read.table(f"{database}.{name}"))
+    def from_catalog(
+        cls, spark: SparkSession, database: str | None = None, **names: str
+    ) -> GameTables:
+        """Tables of Spark's catalog: those in `names` as given there, the rest in `database`."""
+        if unknown := sorted(names.keys() - TABLE_SCHEMAS.keys()):
+            raise ValueError(f"the game has no table called {', '.join(unknown)}")
+        prefix = f"{database}." if database else ""
+        return cls(spark, lambda name: spark.read.table(names.get(name, prefix + name)))
 
     def table(self, name: str) -> DataFrame:
         """One table; raises `SchemaError` on a missing or mistyped column.
@@ -41,7 +56,12 @@ class GameTables:
             rows, schema = self._open_table(name), TABLE_SCHEMAS[name]
             if name in EVENT_SCHEMAS and "event_date" in rows.columns:
                 schema = schema_of(schema, event_date=DATE)
-            self._opened[name] = conform(rows, schema, name)
+            rows = conform(rows, schema, name)
+            if "user_id" in schema.names:
+                self._text_ids.add(has_text_ids(rows.schema))
+            if len(self._text_ids) > 1:
+                raise SchemaError(f"{name}: user ids must be text in all tables or in none")
+            self._opened[name] = rows
         return self._opened[name]
 
     def several(self, *names: str) -> dict[str, DataFrame]:
@@ -50,7 +70,7 @@ class GameTables:
         return dict(zip(names, opened))
 
     def installs(self) -> DataFrame:
-        return self.table("player_install_date")
+        return self.table(INSTALL_TABLE)
 
     def events(self, *names: str) -> dict[str, DataFrame]:
         """The named event tables, or all seven."""

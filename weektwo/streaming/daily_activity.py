@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from weektwo.functions.columns import named
 from weektwo.operators.events import counted_events
 from weektwo.operators.joins import with_install_days, within_any_install
-from weektwo.schemas import BIGINT, DATE, PLAY, PLAY_SCHEMA, PLAYER, STRING, schema_of
+from weektwo.schemas import BIGINT, DATE, PLAY, PLAY_SCHEMA, PLAYER, PLAYER_SCHEMA, STRING, schema_of
 from weektwo.settings import Windows
 from weektwo.streaming.runner import InstallReader, StreamJob
 
 _DAY = ["event_date", "app_name", "platform"]
+_PLAYER_DAY = [*PLAYER, "event_date"]
+_PLAYER_DAY_SCHEMA = schema_of(PLAYER_SCHEMA, event_date=DATE, batch_id=BIGINT, n_plays=BIGINT)
 COUNTS_SCHEMA = schema_of(
     event_date=DATE,
     app_name=STRING,
@@ -25,19 +27,27 @@ COUNTS_SCHEMA = schema_of(
 
 
 class DailyActivity(StreamJob):
-    """Keeps the distinct `plays` by date, and recounts the dates that a batch of plays touches."""
+    """Keeps `counts` from `player_days`, the number of new plays per player, date and batch.
+
+    The distinct `plays` serve only to recognise a play that is sent again. Each carries the batch
+    that first brought it, so a replayed batch finds the same new plays and adds nothing.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, installs: InstallReader, windows: Windows = Windows()
     ) -> None:
         super().__init__(spark, path)
         self._installs, self._windows = installs, windows
-        self.plays = self._table("plays", PLAY_SCHEMA, "event_date")
+        self.plays = self._table("plays", schema_of(PLAY_SCHEMA, batch_id=BIGINT), "event_date")
+        self.player_days = self._table("player_days", _PLAYER_DAY_SCHEMA, "event_date")
         self.counts = self._table("counts", COUNTS_SCHEMA, "month")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        plays = counted_events(batch).select(PLAY_SCHEMA.names)
-        dates = self.plays.append_new(plays.distinct(), PLAY)
+        plays = counted_events(batch).select(PLAY_SCHEMA.names).distinct()
+        dates = self.plays.append_new(plays.withColumn("batch_id", F.lit(batch_id)), PLAY)
+        new = self.plays.read(dates).where(F.col("batch_id") == batch_id)
+        added = new.groupBy(*_PLAYER_DAY, "batch_id").agg(F.count("*").alias("n_plays"))
+        dates = self.player_days.append_new(added, [*_PLAYER_DAY, "batch_id"])
         self.counts.upsert(self._count(dates), _DAY)
 
     def current(self) -> DataFrame:
@@ -45,11 +55,11 @@ class DailyActivity(StreamJob):
         return self.counts.read().drop("month")
 
     def _count(self, dates: set[str]) -> DataFrame:
-        player_days = self.plays.read(dates).groupBy(*PLAYER, "event_date").count()
+        player_days = self.player_days.read(dates).groupBy(_PLAYER_DAY).agg(*named(n="sum(n_plays)"))
         observed = F.sequence(*(F.date_add("install_date", n) for n in self._windows.observation))
         recent = F.arrays_overlap(observed, F.lit(sorted(dates)).cast("array<date>"))
         counts = named(
-            n_plays="sum(count)",
+            n_plays="sum(n)",
             n_players="count(*)",
             n_first_week=f"count_if({within_any_install(self._windows.observation)})",
         )

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named
 from weektwo.operators.events import counted_events
-from weektwo.operators.joins import of_players
-from weektwo.schemas import DATE, PLAYER, PLAYER_SCHEMA, schema_of
+from weektwo.operators.joins import of_players, user_bucket
+from weektwo.schemas import DATE, INT, PLAYER, PLAYER_SCHEMA, schema_of
 from weektwo.sources.folders import materialized
 from weektwo.sources.run_log import RunLog
 from weektwo.streaming.runner import StreamJob
 
 _ACTIVE_DAY = [*PLAYER, "event_date"]
 _ALERT = [*PLAYER, "last_active_date"]
+_DAY_SCHEMA = schema_of(PLAYER_SCHEMA, event_date=DATE, bucket=INT)
 ALERT_SCHEMA = schema_of(PLAYER_SCHEMA, last_active_date=DATE, alert_date=DATE, return_date=DATE)
 
 
@@ -25,8 +26,9 @@ class LapseAlerts(StreamJob):
     """Keeps one alert per player and date with a play that `quiet_days` quiet days follow.
 
     Plays before `first_date` come from wrong clocks, and plays dated `today()` or later wait
-    until their day is over. Alerts are reviewed for the players in a batch and for those whose
-    quiet days have run out since the last one; only alerts that change are rewritten.
+    until their day is over. A new active day, or one whose quiet days have run out since the last
+    batch, can change only its own alert and that of the active day before it. Those are found in
+    `days`, which is partitioned by a hash of the user, and no other alerts are opened.
     """
 
     def __init__(
@@ -40,13 +42,15 @@ class LapseAlerts(StreamJob):
         super().__init__(spark, path)
         self._first_date, self._today, self._quiet_days = first_date, today, quiet_days
         self._clock_log = RunLog(spark, f"{path}/clock")
-        self.days = self._table("days", schema_of(PLAYER_SCHEMA, event_date=DATE), "event_date")
+        self.days = self._table("days", _DAY_SCHEMA, "bucket")
         self.alerts = self._table("alerts", ALERT_SCHEMA, "last_active_date")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         plays = counted_events(batch).where(F.col("event_date") >= self._first_date)
-        self.days.append_new(plays.select(_ACTIVE_DAY).distinct(), _ACTIVE_DAY)
-        self._revise(plays)
+        active = plays.select(_ACTIVE_DAY).distinct().withColumn("bucket", user_bucket())
+        with materialized(active) as arrived:
+            self.days.compact(self.days.append_new(arrived, _ACTIVE_DAY))
+            self._revise(arrived)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Also raise the alerts that are due only because time has passed without any play."""
@@ -58,25 +62,32 @@ class LapseAlerts(StreamJob):
         entry = self._clock_log.last()
         return date.fromisoformat(entry["today"]) if entry else None
 
-    def _revise(self, plays: DataFrame) -> None:
+    def _revise(self, changed: DataFrame) -> None:
         today, last_revised = self._today(), self._last_revised()
-        days = self.days.read().where(F.col("event_date") < today)
-        players = plays.select(PLAYER)
         if last_revised != today:
             since = (last_revised or self._first_date) - timedelta(self._quiet_days)
-            players = players.union(days.where(F.col("event_date") >= since).select(PLAYER))
-        with materialized(players.distinct()) as players:
-            due = self._lapses(of_players(days, players), today)
-            raised = of_players(self.alerts.read(), players)
+            changed = changed.unionByName(self.days.read().where(F.col("event_date") >= since))
+        with (
+            materialized(changed.distinct()) as changed,
+            materialized(self._affected_by(changed, today)) as affected,
+        ):
+            stayed_away = F.coalesce("return_date", F.lit(today)) >= F.col("alert_date")
+            due = affected.where(stayed_away)
+            raised = self.alerts.matching(affected, _ALERT, self.alerts.partitions_of(affected))
             self.alerts.upsert(due.subtract(raised), _ALERT, withdrawn=raised.subtract(due))
         if last_revised != today:
             self._clock_log.record({"today": today})
 
-    def _lapses(self, days: DataFrame, today: date) -> DataFrame:
+    def _affected_by(self, changed: DataFrame, today: date) -> DataFrame:
+        """The alert that each changed day, and the active day before it, would have."""
+        days = of_players(self.days.read(self.days.partitions_of(changed)), changed)
+        marks = changed.select(*_ACTIVE_DAY, F.lit(True).alias("changed"))
+        in_order = Window.partitionBy(PLAYER).orderBy("event_date")
         alert = named(
             last_active_date="event_date",
             alert_date=F.date_add("event_date", self._quiet_days + 1),
-            return_date=F.lead("event_date").over(Window.partitionBy(PLAYER).orderBy("event_date")),
+            return_date=F.lead("event_date").over(in_order),
+            affected=F.col("changed") | F.lead("changed").over(in_order),
         )
-        stayed_away = F.coalesce("return_date", F.lit(today)) >= F.col("alert_date")
-        return days.select(*PLAYER, *alert).where(stayed_away)
+        marked = days.where(F.col("event_date") < today).join(marks, _ACTIVE_DAY, "left")
+        return marked.select(*PLAYER, *alert).where("affected").drop("affected")

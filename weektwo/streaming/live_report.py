@@ -2,27 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from datetime import date, timedelta
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weektwo.operators.events import return_events, scan_events
-from weektwo.operators.joins import join_days, join_events, narrow_to_users
-from weektwo.operators.report import event_facts, merge_facts, report_from_facts
+from weektwo.operators.joins import join_days, narrow_to_users
+from weektwo.operators.report import FACT_KEY, RECEIVED, event_facts, merge_facts, report_from_facts
+from weektwo.plans.labels import building
 from weektwo.schemas import DATE, FACT_SCHEMA, INSTALL, PLAYER, schema_of
-from weektwo.settings import Windows
+from weektwo.session import in_parallel
+from weektwo.settings import Scope, Windows
 from weektwo.sources.folders import materialized
 from weektwo.sources.report_table import ReportTable
+from weektwo.sources.run_log import RunLog
 from weektwo.streaming.runner import InstallReader, StreamJob
 
-_STORED_FACTS = schema_of(FACT_SCHEMA, install_date=DATE)
+_STORED_FACTS = schema_of(FACT_SCHEMA, **{RECEIVED: DATE})
+
+
+class Progress(NamedTuple):
+    """The date of the newest arrival, and the install dates changed up to a `mark` in the log."""
+
+    today: date | None
+    changed: set[date]
+    mark: int
 
 
 class LiveReport(StreamJob):
     """Keeps `report` equal to a batch build over all events seen.
 
-    Each batch adds its merged facts to `facts`, and the installs it touches are rebuilt from
-    their facts by the same code as in a batch build. Repeated facts change nothing, and a return
-    that comes before the install's first events simply waits there for them. An install itself
-    must be loaded no later than its events.
+    Each batch adds what is new in its merged facts to `facts`, by the date of the event. The
+    installs it touches are then rebuilt from their facts by the same code as in a batch build.
+    Facts are kept whether or not their player has an install yet, and an install date whose rows
+    have changed is rebuilt with the next batch, so events may come before their install.
     """
 
     def __init__(
@@ -30,20 +47,72 @@ class LiveReport(StreamJob):
     ) -> None:
         super().__init__(spark, path)
         self._installs, self._windows = installs, windows
-        self.facts = self._table("facts", _STORED_FACTS, "install_date")
-        self.report = ReportTable(spark, f"{path}/report")
+        self._log = RunLog(spark, f"{path}/batches")
+        self.facts = self._table("facts", _STORED_FACTS, "event_date")
+        self.report = ReportTable(spark, f"{path}/report", editions_apart_from=None)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            materialized(merge_facts(event_facts(scan_events(return_events(batch))))) as arrived,
-            materialized(self._touched_by(arrived)) as installs,
-        ):
-            written = self.facts.append(join_events(arrived, installs, self._windows.both))
-            known = self.facts.read(written.partitions).select(FACT_SCHEMA.names)
-            rows = report_from_facts(narrow_to_users(known, installs), installs, self._windows)
-            self.report.upsert(rows, INSTALL)
-
-    def _touched_by(self, facts: DataFrame) -> DataFrame:
+        events = scan_events(return_events(batch)).withColumn(RECEIVED, F.expr("date(received_ts)"))
+        installs, last = self._installs(), self._log.last() or {"today": None, "digests": {}}
+        with materialized(merge_facts(event_facts(events))) as arrived:
+            _, digests, (newest,) = in_parallel(
+                self.spark,
+                partial(self._keep, arrived),
+                partial(_digests, installs),
+                arrived.selectExpr(f"string(max({RECEIVED}))").first,
+            )
+            today = max(filter(None, (newest, last["today"])), default=None)
+            if today is None:
+                return
+            altered = {day for day, digest in digests.items() if last["digests"].get(day) != digest}
+            if altered != digests.keys():
+                installs = self._touched(installs, arrived, altered)
+            changed = self._rebuild(installs, date.fromisoformat(today))
+        self._log.record({"today": today, "changed": sorted(changed), "digests": digests})
+
+    def progress(self, mark: int = 0) -> Progress:
+        """What the batches after an earlier `Progress.mark` have brought."""
+        batches = self._log.entries(skip=mark)
+        today = date.fromisoformat(batches[-1]["today"]) if batches else None
+        changed = {date.fromisoformat(day) for batch in batches for day in batch["changed"]}
+        return Progress(today, changed, mark + len(batches))
+
+    def as_known(self, scope: Scope, on: Column) -> DataFrame:
+        """The rows of the cohorts in scope, from only the events received before the date `on`."""
+        installs = self._installs().where(scope.holds())
+        return report_from_facts(self._facts_of(scope.dates()), installs, self._windows, on)
+
+    def _keep(self, arrived: DataFrame) -> None:
+        if not self.facts.partitions():
+            self.facts.append(arrived)
+            return
+        dates = self.facts.partitions_of(arrived)
+        known = self.facts.matching(arrived, [*FACT_KEY, RECEIVED], dates).select(arrived.columns)
+        self.facts.append(merge_facts(arrived.union(known)).subtract(known))
+        self.facts.compact(dates, merge_facts)
+
+    def _touched(self, installs: DataFrame, facts: DataFrame, altered: set[str]) -> DataFrame:
+        is_altered = F.col("install_date").isin(list(map(date.fromisoformat, altered)))
         days = facts.select(*PLAYER, "event_date").distinct()
-        installs = narrow_to_users(self._installs(), facts)
-        return join_days(days, installs, self._windows.both).select(installs.columns).distinct()
+        others = narrow_to_users(installs.where(~is_altered), facts)
+        reached = join_days(days, others, self._windows.both).select(installs.columns).distinct()
+        return reached.union(installs.where(is_altered))
+
+    def _rebuild(self, installs: DataFrame, today: date) -> set[str]:
+        with materialized(installs) as installs:
+            dates = self.report.partitions_of(installs)
+            facts = self._facts_of(map(date.fromisoformat, dates)).drop(RECEIVED)
+            rows = report_from_facts(narrow_to_users(facts, installs), installs, self._windows)
+            with building(self.report, Scope(), today, self._windows):
+                self.report.upsert(rows, INSTALL)
+        return dates
+
+    def _facts_of(self, install_dates: Iterable[date]) -> DataFrame:
+        window = range(self._windows.both.last + 1)
+        return self.facts.read({str(day + timedelta(n)) for day in install_dates for n in window})
+
+
+def _digests(installs: DataFrame) -> dict[str, int]:
+    """A number for each install date that changes when any of its installs does."""
+    digest = F.bit_xor(F.xxhash64(*installs.columns))
+    return dict(installs.groupBy(F.col("install_date").cast("string")).agg(digest).collect())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ SESSION_SCHEMA = schema_of(
     batch_id=BIGINT,
     start_date=DATE,
 )
+# The rare sessions that outlast the day after their start are all filed under this date, so that
+# a play's neighbours are found in a few partitions however long a session grows.
+_LONG_SESSIONS = date.max
 
 
 class PlaySessions(StreamJob):
@@ -58,7 +63,7 @@ class PlaySessions(StreamJob):
             level_max="max(level)",
         )
         with materialized(group_into_spans(new, self._gap_minutes).agg(*span)) as spans:
-            nearby = self._sessions_near(spans)
+            nearby = self._sessions_near(spans, dates)
             merged = self._merge(spans.unionByName(nearby, allowMissingColumns=True), batch_id)
             self.sessions.upsert(merged, [*PLAYER, "session_start"], withdrawn=nearby)
 
@@ -66,24 +71,28 @@ class PlaySessions(StreamJob):
         """All sessions, those still open included."""
         return self.sessions.read().drop("batch_id", "start_date")
 
-    def _sessions_near(self, spans: DataFrame) -> DataFrame:
+    def _sessions_near(self, spans: DataFrame, dates: set[str]) -> DataFrame:
+        gap_days = -timedelta(minutes=-self._gap_minutes).days
+        around = [timedelta(days) for days in range(-gap_days - 1, gap_days + 1)]
+        starts = {date.fromisoformat(day) + shift for day in dates for shift in around}
         gap = f"INTERVAL {self._gap_minutes} MINUTES"
         reach = named(since=f"min(session_start) - {gap}", until=f"max(session_end) + {gap}")
         return (
-            narrow_to_users(self.sessions.read(), spans)
+            narrow_to_users(self.sessions.read(set(map(str, {*starts, _LONG_SESSIONS}))), spans)
             .join(spans.groupBy(PLAYER).agg(*reach), PLAYER)
             .where("session_end >= since AND session_start <= until")
             .select(SESSION_SCHEMA.names)
         )
 
     def _merge(self, parts: DataFrame, batch_id: int) -> DataFrame:
+        is_long = F.datediff(F.max("session_end"), F.min("session_start")) > 1
         session = named(
             session_start="min(session_start)",
             session_end="max(session_end)",
             n_plays=f"coalesce(max(IF(batch_id = {batch_id}, n_plays, NULL)), sum(n_plays))",
             level_max="max(level_max)",
             batch_id=F.lit(batch_id),
-            start_date="date(min(session_start))",
+            start_date=F.when(is_long, _LONG_SESSIONS).otherwise(F.expr("date(min(session_start))")),
         )
         numbered = number_sessions(parts, PLAYER, self._gap_minutes)
         return numbered.groupBy(*PLAYER, "session_no").agg(*session)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weektwo.functions.columns import named
 from weektwo.operators.events import counted_events
-from weektwo.operators.joins import of_players
+from weektwo.operators.joins import of_players, user_bucket
 from weektwo.operators.report import event_facts, merge_facts, with_last_values
-from weektwo.schemas import BIGINT, DATE, INT, PLAYER, PLAYER_SCHEMA, STRING, TIMESTAMP, schema_of
+from weektwo.schemas import BIGINT, INT, PLAYER, PLAYER_SCHEMA, STRING, TIMESTAMP, schema_of
 from weektwo.sources.folders import materialized
+from weektwo.sources.partitioned import Split
 from weektwo.streaming.runner import StreamJob
 
 STATE_TABLES = ("play_levels", "coin_gains", "coin_costs", "sys_new_taps")
@@ -21,26 +22,27 @@ STATE_SCHEMA = schema_of(
     level_max=INT,
     last_balance=schema_of(ts=TIMESTAMP, value=BIGINT),
     last_tap=schema_of(ts=TIMESTAMP, value=STRING),
-    last_seen=DATE,
+    bucket=INT,
 )
+_BY_MONTH_LAST_SEEN = Split("last_seen", "string(trunc(date(last_ts), 'month'))")
 
 
 class PlayerState(StreamJob):
     """Keeps each player's first and last time, highest level, last balance and last answer.
 
     Values are stored with their times and merged by minimum or maximum, so late and replayed
-    rows are harmless. Rows are partitioned by the date last seen, which keeps the active players
-    together and lets those who have left rest in partitions that seldom change.
+    rows are harmless. Rows are partitioned by a hash of the user, so a batch opens only its own
+    buckets, and then by the month last seen, so those who have left are seldom rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.state = self._table("state", STATE_SCHEMA, "last_seen")
+        self.state = self._table("state", STATE_SCHEMA, "bucket", _BY_MONTH_LAST_SEEN)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         facts = with_last_values(merge_facts(event_facts(counted_events(batch))))
         with materialized(_merge(facts)) as arrived:
-            previous = of_players(self.state.read(), arrived)
+            previous = of_players(self.state.read(self.state.partitions_of(arrived)), arrived)
             self.state.upsert(_merge(arrived.unionByName(previous)), PLAYER, withdrawn=previous)
 
     def current(self) -> DataFrame:
@@ -56,6 +58,6 @@ def _merge(rows: DataFrame) -> DataFrame:
         level_max="max(level_max)",
         last_balance="max(last_balance)",
         last_tap="max(last_tap)",
-        last_seen="date(max(last_ts))",
+        bucket=user_bucket(),
     )
     return rows.groupBy(PLAYER).agg(*state)

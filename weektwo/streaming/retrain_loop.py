@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from weektwo.operators.inputs import prepare
 from weektwo.operators.metrics import cell_counts, quality_gate
+from weektwo.operators.scoring import with_assigned_predictions
+from weektwo.plans.labels import building, require_finished_labels
 from weektwo.plans.retraining import Cohort, retrain
 from weektwo.schemas import BIGINT, BOOLEAN, COHORT, DATE, DOUBLE, EDITION, INT, STRING, schema_of
 from weektwo.settings import Scope, Settings
+from weektwo.sources.folders import materialized
 from weektwo.sources.model_store import ModelStore
 from weektwo.sources.report_table import ReportTable
 from weektwo.sources.run_log import RunLog
 from weektwo.streaming.live_report import LiveReport
-from weektwo.streaming.runner import InstallReader, StreamJob
+from weektwo.streaming.runner import InstallReader, StreamJob, is_rationed
 
 _VERSION = [*EDITION, "model_version"]
 VERDICT_SCHEMA = schema_of(
@@ -30,16 +33,22 @@ VERDICT_SCHEMA = schema_of(
     right_in_predictwrong=DOUBLE,
     passed=BOOLEAN,
     judged_on=DATE,
+    review_on=DATE,
 )
 
 
 class RetrainLoop(StreamJob):
     """Feeds a report table and a model store from the event streams, for every edition.
 
-    The clock is the date of the latest arrival. Each time it moves on, the cohorts installed
-    from `first_date` that have become predictable are stored and scored, and those that have
-    matured get a verdict. An edition is retrained if its newest verdict is a failure, so after
-    an outage it gets one up-to-date model rather than one for every missed day.
+    It lives in data time: today is the date of the newest arrival, and what happens on a day uses
+    only the events received before it. A backlog is worked through in date order, so the same
+    files give the same verdicts and versions in one batch or in many.
+
+    Each cohort installed from `first_date` is judged on the day it matures. On the first such day
+    and every `review_days` after it, the editions that have failed a gate since the last review
+    are retrained together. The new models rescore the failed cohorts and judge the later ones.
+
+    Events that arrive after a verdict do not change it, but they do reach the stored report.
     """
 
     def __init__(
@@ -51,90 +60,127 @@ class RetrainLoop(StreamJob):
         store: ModelStore,
         first_date: date,
         settings: Settings = Settings(),
+        review_days: int = 1,
     ) -> None:
+        if review_days < 1:
+            raise ValueError("reviews are at least one day apart")
         super().__init__(spark, path)
-        self._report, self._store = report, store
-        self._first_date, self._settings = first_date, settings
+        self._report, self._store, self._settings = report, store, settings
+        self._first_date, self._review_days = first_date, review_days
         self._clock_log = RunLog(spark, f"{path}/clock")
         self._live = LiveReport(spark, f"{path}/live", installs, settings.windows)
-        self.verdicts = self._table("verdicts", VERDICT_SCHEMA, "judged_on")
+        self._holds_clock = False
+        self.verdicts = self._table("verdicts", VERDICT_SCHEMA, "review_on")
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # With a limit on files, a small table runs ahead of a large one, and no batch can tell.
+        self._holds_clock = is_rationed(stream)
+        if every and self._holds_clock:
+            raise ValueError("limit the files of a batch only to catch up, not to keep running")
+        self._report.settle_layout(stream)
+        return super().start(stream, every)
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self._advance()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self._live.absorb(batch, batch_id)
-        [(today,)] = batch.selectExpr("date(max(received_ts))").collect()
-        due = self._due(today) if today else None
-        if due is None:
-            return
-        self._report.replace_cohorts(due, self._live.report.cohorts(due))
-        self._judge(due, today)
-        training = self._settings.training
-        history = replace(due, start=due.start - timedelta(training.lookback_days))
-        failing = self._failing(today)
-        retrain(self._report.cohorts(history), self._store, failing, training)
-        self._write_back(due)
-        self._clock_log.record({"today": today})
+        if not self._holds_clock:
+            self._advance()
 
     def decisions(self) -> DataFrame:
-        """Every verdict, with the version that was published because of it, if any."""
+        """Every verdict and, for a failed one, the version that its review published, if any."""
         successors = self._store.catalog().selectExpr(
             *EDITION,
-            "date_add(train_end, 1) AS install_date",
             "model_version - 1 AS model_version",
+            f"date_add(train_end, {self._settings.windows.evaluate_age + 1}) AS review_on",
+            "false AS passed",
             "model_version AS retrained_version",
         )
-        verdicts = self.verdicts.read().join(successors, [*COHORT, "model_version"], "left")
+        verdicts = self.verdicts.read().join(successors, [*_VERSION, "review_on", "passed"], "left")
         return verdicts.select(*VERDICT_SCHEMA.names, "retrained_version")
 
-    def _due(self, today: date) -> Scope | None:
-        """The predictable cohorts without a verdict, if the clock has moved on."""
-        windows, start = self._settings.windows, self._first_date
-        if entry := self._clock_log.last():
-            last_run = date.fromisoformat(entry["today"])
-            if today <= last_run:
-                return None
-            start = max(start, windows.last_evaluable(last_run) + timedelta(1))
-        end = windows.last_predictable(today)
-        return Scope(start=start, end=end) if start <= end else None
-
-    def _judge(self, due: Scope, today: date) -> None:
-        """Record the gate for the matured cohorts. Without a model, as version 0, they fail."""
-        models = self._store.models()
-        matured = Scope(end=self._settings.windows.last_evaluable(today))
-        rows = prepare(self._report.cohorts(due).where(matured.holds()))
-        rows = models.latest.assign(rows, "model_version", how="left")
+    def _advance(self) -> None:
+        """Live through the days up to the newest arrival, and store what has changed."""
+        clock = self._clock_log.last() or {"mark": 0, "stored": 0, "judged": 0}
+        today, changed, mark = self._live.progress(clock["mark"])
+        if today is None:
+            return
+        windows, period = self._settings.windows, self._review_days
+        # Cohorts are numbered by their days since `first_date`.
+        matured = (windows.last_evaluable(today) - self._first_date).days
+        while (first := clock["judged"]) <= matured:
+            reviewed = first + -first % period
+            review_on = self._date(reviewed + windows.evaluate_age)
+            self._judge(self._span(first, min(reviewed, matured)), review_on)
+            if reviewed <= matured:
+                self._review(self._date(reviewed), review_on)
+            clock["judged"] = min(reviewed, matured) + 1
+            self._clock_log.record(clock)
+
+        predictable = (windows.last_predictable(today) - self._first_date).days
+        due = [self._date(number) for number in range(predictable + 1)]
+        if clock.get("today") != str(today):
+            changed.update(due[max(0, clock["stored"] - period + 1) :])
+        for span in Scope().spans(changed.intersection(due)):
+            with building(self._report, span, today, windows):
+                self._report.replace_cohorts(span, self._scored(span))
+        self._clock_log.record(clock | {"mark": mark, "stored": clock["judged"], "today": today})
+
+    def _date(self, number: int) -> date:
+        return self._first_date + timedelta(number)
+
+    def _span(self, first: int, last: int) -> Scope:
+        return Scope(start=self._date(first), end=self._date(last))
+
+    def _judge(self, matured: Scope, review_on: date) -> None:
+        """Record the gate for the cohorts. Without a model, as version 0, they fail."""
+        models = self._store.models().latest
+        judged_on = F.date_add("install_date", self._settings.windows.evaluate_age)
+        rows = prepare(self._live.as_known(matured, judged_on))
+        rows = models.assign(rows, "model_version", how="left").fillna(0, ["model_version"])
         cells = (
-            models.forest.predict(rows.fillna(0, ["model_version"]))
+            models.forest.predict(rows)
             .groupBy(*COHORT, "model_version")
             .agg(F.count("*").alias("n_rows"), *cell_counts())
         )
-        verdicts = quality_gate(cells, self._settings.gate).withColumn("judged_on", F.lit(today))
-        self.verdicts.append_new(verdicts, COHORT)
+        dates = {"judged_on": judged_on, "review_on": F.lit(review_on)}
+        self.verdicts.append_new(quality_gate(cells, self._settings.gate).withColumns(dates), COHORT)
+
+    def _review(self, newest: date, today: date) -> None:
+        """Retrain the editions with a failed verdict that has not led to a model yet."""
+        windows, training = self._settings.windows, self._settings.training
+        failed = self.decisions().where("NOT passed AND retrained_version IS NULL")
+        editions = failed.where(F.col("review_on") == today).select(EDITION).distinct().collect()
+        cohorts = sorted(Cohort(*edition, newest) for edition in editions)
+        if not cohorts:
+            return
+        start = newest - timedelta(training.lookback_days)
+        own_dates = Scope(start=max(start, self._first_date), end=newest)
+        rows = self._live.as_known(own_dates, F.lit(today))
+        if start < self._first_date:
+            before = {"start": start, "end": self._date(-1)}
+            for app, language, _ in cohorts:
+                require_finished_labels(self._report, Scope(app, language, **before), windows)
+            rows = rows.unionByName(self._report.cohorts(Scope(**before)))
+        with materialized(rows) as history:
+            retrain(history, self._store, cohorts, training)
 
-    def _write_back(self, due: Scope) -> None:
+    def _scored(self, span: Scope) -> DataFrame:
         """Score a judged cohort with the model it ended up with, and the others with the latest."""
         models = self._store.models()
         versions = models.forest.lookup(models.catalog.select(*_VERSION, "model_id"))
         one_per_cohort = F.broadcast(
             self.decisions()
-            .where(due.holds())
+            .where(span.holds())
             .withColumn("model_version", F.coalesce("retrained_version", "model_version"))
-            .join(versions, _VERSION)
-            .selectExpr(*COHORT, "model_id AS decided_id")
+            .join(versions, _VERSION, "left")
+            .selectExpr(*COHORT, "judged_on", "model_id AS decided_id")
         )
         rows = (
-            models.latest.assign(prepare(self._report.cohorts(due)))
+            models.latest.assign(self._live.report.cohorts(span), how="left")
             .join(one_per_cohort, COHORT, "left")
-            .withColumn("model_id", F.coalesce("decided_id", "model_id"))
-        )
-        self._report.write_predictions(due, models.forest.predict(rows))
-
-    def _failing(self, today: date) -> list[Cohort]:
-        """Each edition's newest cohort, if it failed today and has not led to a model yet."""
-        wanted = "NOT passed AND retrained_version IS NULL"
-        newest = (
-            self.decisions()
-            .where(F.col("judged_on") == today)
-            .groupBy(EDITION)
-            .agg(F.max("install_date"), F.expr(f"max_by({wanted}, install_date) AS wanted"))
+            .withColumn("model_id", F.expr("IF(judged_on IS NULL, model_id, decided_id)"))
         )
-        return sorted(Cohort(*row) for row in newest.where("wanted").drop("wanted").collect())
+        return with_assigned_predictions(rows, models.forest)

@@ -12,14 +12,16 @@ from pyspark.sql.types import StructType
 
 from weektwo.operators.events import normalize_events
 from weektwo.operators.installs import select_cohort
-from weektwo.schemas import TABLE_SCHEMAS, conform
+from weektwo.schemas import INSTALL_TABLE, TABLE_SCHEMAS, conform, has_text_ids, with_text_ids
 from weektwo.sources.folders import Folder
-from weektwo.sources.partitioned import PartitionedTable
+from weektwo.sources.partitioned import PartitionedTable, Split
 from weektwo.sources.tables import GameTables
 
 # Gives the eligible installs as they are now. Jobs call it for every batch.
 InstallReader = Callable[[], DataFrame]
 
+_RATIONED = "rationed"
+
 
 def install_reader(spark: SparkSession, folder: str) -> InstallReader:
     """Opens the install table anew on each call, so that a running job sees new installs."""
@@ -27,30 +29,47 @@ def install_reader(spark: SparkSession, folder: str) -> InstallReader:
 
 
 def table_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of `<folder>/<name>.parquet` as a stream with the table's declared schema.
 
-    The folder may be empty; any files in it must fit that schema. A backlog comes in batches.
+    The folder may be empty; any files in it must fit that schema. User ids are of the kind that
+    those files have or, without any, the install table has. A batch takes all new files, or at most
+    `files_per_batch` of them.
     """
-    table = Folder(spark, f"{folder}/{name}.parquet")
-    try:
-        conform(spark.read.parquet(table.path), TABLE_SCHEMAS[name], name)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+    schema, table = TABLE_SCHEMAS[name], Folder(spark, f"{folder}/{name}.parquet")
+    found = _stored_schema(spark, folder, name) or _stored_schema(spark, folder, INSTALL_TABLE)
+    reader = spark.readStream.schema(with_text_ids(schema) if has_text_ids(found) else schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams folders and patterns, so a single file is given as a pattern for itself.
-    path = f"{folder}/{{{name}.parquet}}" if table.is_file() else table.path
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.parquet(f"{folder}/{{{name}.parquet}}" if table.is_file() else table.path)
 
 
 def event_stream(
-    spark: SparkSession, folder: str, *names: str, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, *names: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The named event tables, or all seven, as one stream of normalized events."""
     streams = GameTables(spark, lambda name: table_stream(spark, folder, name, files_per_batch))
-    return normalize_events(streams.events(*names))
+    events = normalize_events(streams.events(*names))
+    return events.withMetadata("received_ts", {_RATIONED: True}) if files_per_batch else events
+
+
+def is_rationed(events: DataFrame) -> bool:
+    """Whether a batch of an `event_stream` may leave some tables' files for later."""
+    return _RATIONED in events.schema["received_ts"].metadata
+
+
+def _stored_schema(spark: SparkSession, folder: str, name: str) -> StructType:
+    """The checked schema of a table's files; empty if there are none."""
+    table = Folder(spark, f"{folder}/{name}.parquet")
+    try:
+        if table.exists():
+            return conform(spark.read.parquet(table.path), TABLE_SCHEMAS[name], name).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    return StructType()
 
 
 class StreamJob(ABC):
@@ -59,6 +78,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._tables: list[PartitionedTable] = []
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,6 +86,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Absorb new files at an interval such as `1 hour`, or else only those already there."""
+        for table in self._tables:
+            table.settle_layout(stream)
         writer = stream.writeStream.foreachBatch(self.absorb)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoint")
@@ -74,6 +96,9 @@ class StreamJob(ABC):
         """Absorb everything that has arrived since the last run, and stop."""
         self.start(stream).awaitTermination()
 
-    def _table(self, name: str, schema: StructType, partition_by: str) -> PartitionedTable:
-        regroup = partition_by != "batch_id"
-        return PartitionedTable(self.spark, f"{self.path}/{name}", schema, partition_by, regroup)
+    def _table(
+        self, name: str, schema: StructType, partition_by: str, split: Split | None = None
+    ) -> PartitionedTable:
+        path, regroup = f"{self.path}/{name}", partition_by != "batch_id"
+        self._tables.append(PartitionedTable(self.spark, path, schema, partition_by, regroup, split))
+        return self._tables[-1]
