@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 
@@ -241,8 +242,11 @@ class Refresh:
         one_per_cohort = F.broadcast(self._table_of(outcomes).select(*COHORT, "model_id"))
         forest = self._store.forest({outcome.model_id for outcome in outcomes})
         rows = with_assigned_predictions(built.join(one_per_cohort, COHORT, "left"), forest)
-        with building(self._report, span, self._today, self._settings.windows):
-            self._report.replace_cohorts(span, rows)
+        scopes = [replace(span, app=app, language=language) for app, language in self._editions]
+        with ExitStack() as builds:
+            for scope in scopes:
+                builds.enter_context(building(self._report, scope, self._today, self._settings.windows))
+            self._report.replace_together(scopes, rows)
 
     def _model_fields(self, cohort: Cohort) -> dict:
         model = self._models.get((cohort.app, cohort.language))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 from hashlib import md5
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,17 +71,22 @@ class ReportTable(PartitionedTable):
         A cohort without new rows ends up empty. A row outside the scope fails the job before
         anything stored has changed.
         """
-        stray = F.raise_error(F.lit(f"a replacement row lies outside {scope}"))
+        self.replace_together([scope], rows)
+
+    def replace_together(self, scopes: Sequence[Scope], rows: DataFrame) -> None:
+        """Like `replace_cohorts`, for the cohorts of several scopes in one write."""
+        in_scope = reduce(or_, (scope.holds() for scope in scopes))
+        stray = F.raise_error(F.lit(f"a replacement row lies outside {', '.join(map(str, scopes))}"))
         rows = conform(rows, self.schema, "report rows").withColumn(
-            "install_date", F.when(scope.holds(), F.col("install_date")).otherwise(stray)
+            "install_date", F.when(in_scope, F.col("install_date")).otherwise(stray)
         )
         self._finish_stopped_rewrites()
-        folders = self.partitions_in(scope)
-        if scope.every_edition or self._hold_only(scope, folders):
+        folders = set().union(*map(self.partitions_in, scopes))
+        if all(scope.every_edition or self._hold_only(scope, folders) for scope in scopes):
             self.replace(rows, folders)
         else:
             self.settle_layout(rows)
-            self.change_cohorts(scope, lambda _: rows)
+            self.rewrite(folders, lambda stored: stored.where(~in_scope).unionByName(rows))
 
     def change_cohorts(self, scope: Scope, change: Change) -> None:
         """Replace the rows in scope by `change(those rows)`, losing nothing if the job stops."""
