@@ -224,7 +224,7 @@ def test_the_training_history_ends_the_day_before_the_cohort():
         lambda: Windows(7, observed_days=8),
         lambda: Scope(start="2024-01-01"),
         lambda: Scope(start=date(2024, 1, 2), end=date(2024, 1, 1)),
-        lambda: Training(scoring="f1"),
+        lambda: Training(scoring="luck"),
         lambda: Training(depths=(31,)),
     ],
 )

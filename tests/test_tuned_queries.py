@@ -64,7 +64,7 @@ def pick(row, columns):
 def test_the_grid_finds_a_tree_as_good_as_the_best_single_input(result, sample_dir):
     rows, candidates = brute_force.usable_rows(sample_dir), result("grid_search")
     values = [tuple(candidate.values()) for candidate in candidates]
-    assert sorted(row[:2] for row in values) == Training().candidates
+    assert sorted(Limits(*row[:2]) for row in values) == Training().candidates
     assert {candidate["n_rows"] for candidate in candidates} == {len(rows)}
     for depth in (4, 5, 6):
         assert len({row[2:] for row in values if row[0] == depth}) == 1
