@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weektwo.llm.jaccard import drop_near_duplicates
-from weektwo.llm.packing import with_steps
 from weektwo.llm.quality import fit_quality
 from weektwo.llm.queries import (
     GOOD_FROM,
@@ -49,7 +48,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, sequence, step and rank."""
-    return with_steps(training_pieces(spread(docs)))
+    return training_pieces(spread(docs))
 
 
 STAGES = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import pyarrow as pa
 import pytest
@@ -15,9 +15,9 @@ from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.brute_force import packed
-from tests.llm.made_up import ODD_TEXTS, cluttered, documents, frame, prose, with_ids
+from tests.llm.made_up import ODD_TEXTS, cluttered, documents, prose, with_ids
 from weektwo.llm import tokens
-from weektwo.llm.packing import balance_steps, pack_documents, plan_sequences, with_steps
+from weektwo.llm.packing import Packed, balance_steps, pack_documents, plan_sequences
 from weektwo.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from weektwo.llm.tokens import TextEncoder, tokenizer_path
 
@@ -78,7 +78,7 @@ def test_pieces_rebuild_every_document_and_fill_their_sequences(spark, encoder,
     texts = [prose(rng, int(rng.lognormvariate(4, 1.3))) for _ in range(1500)]
     texts += [*ODD_TEXTS, prose(rng, 50_000)]
     corpus = cluttered(documents(spark, texts), "start", "length", "tier", "ids").coalesce(2)
-    pieces = with_steps(pack_documents(corpus, encoder, 1, pool_tokens=100_000)).collect()
+    pieces = pack_documents(corpus, encoder, 1, pool_tokens=100_000).collect()
 
     by_document, by_sequence = defaultdict(bytes), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
@@ -97,18 +97,25 @@ def test_pieces_rebuild_every_document_and_fill_their_sequences(spark, encoder,
     assert min(rooms) == 0 and sum(map(bool, rooms)) <= 2
     assert {tier for _, tier in by_sequence} == {128, 512, 2048}
 
+    seats = {(piece.step, piece.rank, piece.tier, piece.sequence_id) for piece in pieces}
+    assert len(seats) == len(by_sequence)
+    assert len({(step, tier) for step, _, tier, _ in seats}) == len({step for step, *_ in seats})
+    assert all(n * tier <= 2048 for (*_, tier), n in Counter(seat[:3] for seat in seats).items())
 
-def test_steps_are_full_and_their_ranks_have_like_costs(spark):
-    rng, rows = random.Random(3), []
-    for sequence in range(4000):
+
+def test_steps_are_full_and_their_ranks_have_like_costs():
+    rng, sequences = random.Random(3), []
+    for _ in range(12_000):
         tier = rng.choice([512, 2048])
         cut = rng.randrange(tier)
-        rows += [(sequence, tier, cut), (sequence, tier, tier - cut)]
-    steps = balance_steps(frame(spark, "sequence_id long, tier long, length long", rows), ranks=4)
+        sequences.append(Packed(tier, cut**2 + (tier - cut) ** 2))
+    steps = list(balance_steps(batched(sequences, 4000), ranks=4, rank_tokens=2048))
+    assert Counter(sequence for step in steps for _, sequence in step) == Counter(sequences)
     costs, sizes = defaultdict(Counter), defaultdict(Counter)
-    for row in steps.collect():
-        costs[row.tier, row.step][row.rank] += row.cost
-        sizes[row.tier, row.step][row.rank] += row.tier
+    for step, dealt in enumerate(steps):
+        for rank, sequence in dealt:
+            costs[sequence.tier, step][rank] += sequence.cost
+            sizes[sequence.tier, step][rank] += sequence.tier
     full = [step for step, ranks in sizes.items() if ranks == dict.fromkeys(range(4), 2048)]
     assert len(full) >= len(sizes) - 2
     assert all(max(costs[step].values()) <= 1.03 * min(costs[step].values()) for step in full)
@@ -118,4 +125,4 @@ def test_repeated_rows_null_ids_and_no_rows(spark, encoder):
     corpus = with_ids(spark, [(1, "a"), (1, "a"), (None, None)]).coalesce(1)
     pieces = pack_documents(corpus, encoder, 1).select("doc_id", "length", "sequence_id", "offset")
     assert_same_rows(tuples(pieces), [(1, 2, 0, 0), (1, 2, 0, 2), (None, 1, 0, 4)])
-    assert with_steps(pack_documents(documents(spark, []), encoder, 1)).collect() == []
+    assert pack_documents(documents(spark, []), encoder, 1).collect() == []

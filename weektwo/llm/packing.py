@@ -8,8 +8,11 @@ takes sequences of one tier that cost about the same.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched, count
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,19 +21,18 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from weektwo.llm.arrays import flat_bytes, slices
 from weektwo.llm.tasks import map_batches
 from weektwo.llm.tokens import ID_TYPE, TextEncoder
-from weektwo.operators.ordering import running_totals
-from weektwo.sources.folders import materialize
 
 TIERS = (128, 512, 2048)
 
-_PIECE_COLUMNS = ("start", "length", "doc_tokens", "sequence_id", "offset", "tier")
+_IN_SEQUENCE = ("start", "length", "doc_tokens", "offset")
+_IN_TRAINING = ("sequence_id", "tier", "step", "rank")
 _TEXT_BYTES_PER_CALL = 4 << 20
-_COST_LEVELS = 256
-_BLOCKS_PER_LEVEL = 256
+_STEPS_PER_BATCH = 64
 
 
 class Piece(NamedTuple):
@@ -41,63 +43,54 @@ class Piece(NamedTuple):
     start: int
 
 
+class Packed(NamedTuple):
+    """A sequence: its tier, the cost of attention within its pieces, and their values."""
+
+    tier: int
+    cost: int
+    pieces: Sequence[tuple] = ()
+
+
 def pack_documents(
     documents: DataFrame,
     encoder: TextEncoder,
     end_id: int,
     tiers: Sequence[int] = TIERS,
+    ranks: int = 8,
     pool_tokens: int = 4 << 20,
 ) -> DataFrame:
     """Tokenize each row of `doc_id` and `text`, add `end_id`, and return one row per piece.
 
     A piece has its `doc_id`, `start` and `length` in the document, the document's `doc_tokens`,
-    its `sequence_id`, `offset` and `tier`, its packed `ids` and their `ids_crc32`. Every id lies
-    in exactly one piece.
+    its packed `ids` and their `ids_crc32`, and its `offset` in the sequence `sequence_id`. That
+    sequence is `tier` tokens long, and device `rank` of `ranks` trains on it in `step`. Every id
+    lies in exactly one piece. Sequences and steps are numbered uniquely, but with gaps.
 
     Each task packs its own documents, about `pool_tokens` at a time, so nothing is shuffled and no
-    key can crowd a task. All sequences but the last of a pool are exactly full. Repartition the
-    documents first to mix sources within sequences.
+    key can crowd a task. All sequences but the last of a pool are exactly full, and so are all
+    steps but a task's last of each tier. Repartition the documents first to mix their sources.
 
     A null or empty text is `end_id` alone. Repeated rows and null ids are packed like any others,
-    and other columns are ignored.
+    other columns are ignored, and no rows give no pieces.
     """
-    if not tiers or min(tiers) < 1:
-        raise ValueError("tiers must be positive lengths")
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
-    pack = partial(_pack, encoder=shared, end_id=end_id, tiers=tiers, pool_tokens=pool_tokens)
+    if not tiers or min(*tiers, ranks) < 1:
+        raise ValueError("tiers and ranks must be positive")
     # The fixed order makes a task that is run again give the same sequences.
     texts = documents.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    numbers = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
-    pieces = map_batches(texts, pack, f"doc_id {texts.dtypes[0][1]}, {numbers}, ids binary")
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
-
-
-def balance_steps(pieces: DataFrame, ranks: int = 8, rank_tokens: int = TIERS[-1]) -> DataFrame:
-    """Give each `sequence_id` its attention `cost`, a `step` within its `tier`, and a `rank`.
-
-    In a step each of `ranks` devices gets `rank_tokens` tokens' worth of sequences of one tier.
-    Sequences are taken from costly to cheap and dealt back and forth, so that no device waits long
-    for another. Only the last step of a tier can be short.
-    """
-    sequences = pieces.groupBy("sequence_id", "tier").agg(F.expr("sum(length * length) AS cost"))
-    level = F.floor(_COST_LEVELS * (1 - F.col("cost") / F.col("tier") ** 2))
-    block = level * _BLOCKS_PER_LEVEL + F.pmod(F.xxhash64("sequence_id"), F.lit(_BLOCKS_PER_LEVEL))
-    counted = sequences.withColumn("n", F.lit(1))
-    placed = running_totals(counted, ["tier"], ["sequence_id"], ["n"], block)
-    per_step = f"({ranks:d} * greatest(1, {rank_tokens:d} DIV tier))"
-    turn = F.expr(f"n_before % {per_step} % {2 * ranks:d}")
-    return placed.select(
-        *sequences.columns,
-        F.expr(f"n_before DIV {per_step}").alias("step"),
-        F.least(turn, 2 * ranks - 1 - turn).alias("rank"),
+    numbers = dict.fromkeys((*_IN_SEQUENCE, *_IN_TRAINING), pa.int64())
+    id_type = to_arrow_type(texts.schema["doc_id"].dataType)
+    schema = pa.schema({"doc_id": id_type, "ids": pa.binary(), **numbers})
+    pack = partial(
+        _pack,
+        encoder=documents.sparkSession.sparkContext.broadcast(encoder),
+        end_id=end_id,
+        tiers=tiers,
+        ranks=ranks,
+        pool_tokens=pool_tokens,
+        schema=schema,
     )
-
-
-def with_steps(pieces: DataFrame, ranks: int = 8, rank_tokens: int = TIERS[-1]) -> DataFrame:
-    """Store the pieces once, and add the `step` and `rank` of their sequences."""
-    stored = materialize(pieces, "pieces")
-    steps = balance_steps(stored, ranks, rank_tokens).select("sequence_id", "step", "rank")
-    return stored.join(steps, "sequence_id").select(*pieces.columns, "step", "rank")
+    pieces = map_batches(texts, pack, from_arrow_schema(schema).toDDL())
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def plan_sequences(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tuple[int, list[Piece]]]:
@@ -134,29 +127,66 @@ def plan_sequences(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[tup
             yield tier, pieces
 
 
+def balance_steps(
+    pools: Iterable[Iterable[Packed]], ranks: int, rank_tokens: int
+) -> Iterator[list[tuple[int, Packed]]]:
+    """The training steps for these sequences, each as its sequences with their ranks.
+
+    In a step each of `ranks` devices gets `rank_tokens` tokens' worth of sequences of one tier.
+    A pool's sequences are taken from costly to cheap and dealt back and forth, so that no device
+    waits long for another. What does not fill a step waits for the next pool.
+    """
+
+    def deal(sequences: Sequence[Packed]) -> list[tuple[int, Packed]]:
+        turns = (n % (2 * ranks) for n in count())
+        return [(min(turn, 2 * ranks - 1 - turn), one) for turn, one in zip(turns, sequences)]
+
+    waiting: dict[int, list[Packed]] = defaultdict(list)
+    for pool in pools:
+        for sequence in pool:
+            waiting[sequence.tier].append(sequence)
+        for tier, queue in waiting.items():
+            queue.sort(key=attrgetter("cost"), reverse=True)
+            per_step = ranks * max(1, rank_tokens // tier)
+            ready = len(queue) - len(queue) % per_step
+            yield from map(deal, batched(queue[:ready], per_step))
+            del queue[:ready]
+    yield from map(deal, filter(None, waiting.values()))
+
+
 def _pack(
     batches: Iterator[pa.RecordBatch],
     encoder: Broadcast,
     end_id: int,
     tiers: Sequence[int],
+    ranks: int,
     pool_tokens: int,
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    sequence_id = TaskContext.get().partitionId() << 32
-    for pool in _pools(batches, encoder.value, end_id, pool_tokens):
-        content, bounds = flat_bytes(pool["ids"])
-        ids, bounds = content.view(ID_TYPE), (bounds // ID_TYPE.itemsize).tolist()
-        lengths = np.diff(bounds).tolist()
-        rows, numbers, contents = [], [], []
-        for tier, pieces in plan_sequences(lengths, tiers):
-            offset = 0
-            for length, row, start in pieces:
-                rows.append(row)
-                numbers.append((start, length, lengths[row], sequence_id, offset, tier))
-                contents.append(ids[bounds[row] + start :][:length].tobytes())
-                offset += length
-            sequence_id += 1
-        columns = dict(zip(_PIECE_COLUMNS, np.array(numbers, np.int64).T))
-        yield pa.record_batch({"doc_id": pool["doc_id"].take(rows), **columns, "ids": contents})
+    first_id = TaskContext.get().partitionId() << 32
+    pools = (_sequences(pool, tiers) for pool in _pools(batches, encoder.value, end_id, pool_tokens))
+    steps, sequence_ids = enumerate(balance_steps(pools, ranks, max(tiers)), first_id), count(first_id)
+    for some in batched(steps, _STEPS_PER_BATCH):
+        rows = [
+            (*piece, sequence_id, sequence.tier, step, rank)
+            for step, dealt in some
+            for (rank, sequence), sequence_id in zip(dealt, sequence_ids)
+            for piece in sequence.pieces
+        ]
+        yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+
+def _sequences(pool: pa.RecordBatch, tiers: Sequence[int]) -> Iterator[Packed]:
+    content, bounds = flat_bytes(pool["ids"])
+    ids, bounds = content.view(ID_TYPE), (bounds // ID_TYPE.itemsize).tolist()
+    doc_ids, lengths = pool["doc_id"].to_pylist(), np.diff(bounds).tolist()
+    for tier, pieces in plan_sequences(lengths, tiers):
+        values, offset = [], 0
+        for length, row, start in pieces:
+            own = ids[bounds[row] + start :][:length].tobytes()
+            values.append((doc_ids[row], own, start, length, lengths[row], offset))
+            offset += length
+        yield Packed(tier, sum(piece.length**2 for piece in pieces), values)
 
 
 def _pools(

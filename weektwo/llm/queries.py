@@ -14,7 +14,7 @@ from weektwo.llm.examples import is_held_out
 from weektwo.llm.jaccard import jaccard_components
 from weektwo.llm.license_templates import CORE_NAMES
 from weektwo.llm.licenses import scan_licenses
-from weektwo.llm.packing import pack_documents, with_steps
+from weektwo.llm.packing import pack_documents
 from weektwo.llm.quality import fit_quality
 from weektwo.llm.tasks import spread
 from weektwo.llm.tokens import ID_TYPE, TextEncoder, tokenizer_path
@@ -43,11 +43,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_pieces(documents: DataFrame) -> DataFrame:
-    """The documents' tokens, packed into sequences of 128, 512 and 2048."""
+    """The documents' tokens in sequences of 128, 512 and 2048, in steps for eight devices."""
     encoder = TextEncoder(tokenizer_path(WORD_TOKENIZER), by_word=True)
     in_document = "doc_id", "start", "length", "ids_crc32", "doc_tokens"
     pieces = pack_documents(documents, encoder, END_OF_DOCUMENT)
-    return pieces.select(*in_document, "sequence_id", "offset", "tier", "ids")
+    return pieces.select(*in_document, "sequence_id", "offset", "tier", "step", "rank", "ids")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiered_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences and steps."""
-    return with_steps(training_pieces(read_documents(spark, data_dir)).drop("ids"))
+    return training_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def deobfuscated_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
