@@ -74,6 +74,14 @@ class ByteBpe:
         """
         return map_column(ids, self.decode_batch, "string")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's `ids` and their `decoded` text, in one Python worker instead of two."""
+        return map_column(text, self.round_trip_batch, "struct<ids: binary, decoded: string>")
+
+    def round_trip_batch(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
+
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         words, bounds = self._split(texts)
         coded = words.dictionary_encode()

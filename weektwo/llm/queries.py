@@ -111,12 +111,13 @@ def deobfuscated_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     tokenizer = ByteBpe.from_file(tokenizer_path(BYTE_TOKENIZER))
-    encoded = read_documents(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    trip = tokenizer.round_trip("text").alias("trip")
+    encoded = read_documents(spark, data_dir).select("doc_id", trip).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         F.expr(f"length(ids) DIV {ID_TYPE.itemsize}").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
