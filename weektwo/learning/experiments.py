@@ -16,7 +16,7 @@ from weektwo.operators.inputs import label_counts, prepare, tally
 from weektwo.operators.metrics import CELLS, HOLDOUT_SCORES, IS_RIGHT, auc_from_counts, cell_counts
 from weektwo.operators.report import build_report
 from weektwo.operators.sampling import split_by_date
-from weektwo.schemas import BIGINT, DATE, DOUBLE, EDITION, INT, LABEL, schema_of
+from weektwo.schemas import BIGINT, DATE, DOUBLE, EDITION, INPUTS, INT, LABEL, schema_of
 from weektwo.session import small_frame
 from weektwo.settings import Limits, Scope, Settings, Training, Windows
 from weektwo.sources.folders import materialize

@@ -48,7 +48,7 @@ def grow_trees(
     Each tree is grown just far enough that `Tree.cut` gives the exact best-first tree for each of
     `limits`, also with less depth or fewer leaves, so one growth serves a whole search grid.
     """
-    with materialized(examples.groupBy("model_id", *INPUTS).agg(*summed_counts())) as table:
+    with materialized(examples.groupBy("model_id", *inputs).agg(*summed_counts())) as table:
         roots = table.groupBy("model_id").agg(*summed_counts(), F.count("*")).collect()
         trees = {
             model_id: Tree({ROOT: Node(n_rows - n_retained, n_retained)})
