@@ -115,12 +115,23 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         events = [_any_event(rng, owner) for owner in owners]
         resent = [e | {"received_ts": e["received_ts"] + timedelta(9)} for e in events[::12]]
         tables[name] = events + resent + rng.choices(events, k=40)
+    for name, rows in _churned_players().items():
+        tables[name] += rows
     report = [_any_report_row(rng) for _ in range(500)]
     report += [row | {"first_nation": "other"} for row in report[:20]] + report[10:40]
     tables["stored_report"] = report + [report_row(1, "2024-01-20", retained=True)] * 275
     return tables | _any_models(rng)
 
 
+def _churned_players() -> dict[str, list[dict]]:
+    """Two players who never return, though the second one's user does, as four other players."""
+    elsewhere = [dict(app_name="Word"), dict(platform="web")]
+    elsewhere += [dict(puzzle_language=language) for language in ("De", "En_v2")]
+    plays = [event(user, "2024-03-04 12:00") for user in (50, 51)]
+    plays += [event(51, f"2024-03-{day}", **other) for other in elsewhere for day in (10, 11, 17, 18)]
+    return dict(player_install_date=[install(u, "2024-03-04") for u in (50, 51)], play_levels=plays)
+
+
 def _any_player(rng: random.Random, user_id: int) -> dict:
     return player(
         user_id % 40,

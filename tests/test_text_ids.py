@@ -27,7 +27,7 @@ def text_dir(spark, awkward_dir, tmp_path_factory):
     folder, tables = tmp_path_factory.mktemp("text"), GameTables.from_parquet(spark, awkward_dir)
     for name, rows in tables.several(*TABLE_SCHEMAS).items():
         if "user_id" in rows.columns:
-            rows = rows.withColumn("user_id", F.lit(IDS)[F.col("user_id")])
+            rows = rows.withColumn("user_id", F.get(F.lit(IDS), F.col("user_id").cast("int")))
         rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
