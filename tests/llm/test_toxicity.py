@@ -28,6 +28,7 @@ DISGUISES = {
     "stuuuupiiid": "stupid",
     "morron": "moron",
     "looooser": "loser",
+    "lloosseerr": "loser",
     "worthlessss": "worthless",
     "i d i o t": "idiot",
     "t.r.a.s.h.": "trash",

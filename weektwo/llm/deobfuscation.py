@@ -182,6 +182,7 @@ def lattice(token: str) -> Iterator[list[tuple[str, float]]]:
     """For each character its readings with their costs: a letter, a blank or nothing."""
     is_letter = [char.isalpha() or unicodedata.category(char)[0] == "M" for char in token]
     first, last = is_letter.index(True), len(token) - 1 - is_letter[::-1].index(True)
+    all_doubled = len(token) >= 6 and token[::2] == token[1::2]
 
     def is_part(place: int) -> bool:
         return 0 <= place < len(token) and (is_letter[place] or token[place] in LOOKALIKES)
@@ -200,7 +201,7 @@ def lattice(token: str) -> Iterator[list[tuple[str, float]]]:
         else:
             readings = [("", _LIKELY), (" ", _UNLIKELY)]
         if is_part(place) and place and token[place - 1] == char:
-            stretched = 3 * char in token[max(0, place - 2) : place + 2]
+            stretched = all_doubled or 3 * char in token[max(0, place - 2) : place + 2]
             readings.append(("", _STRETCHED if stretched else _DOUBLED))
         yield readings
 

@@ -116,7 +116,8 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = _Cues(batch["text"][part])
             rows, cues = found.among(known := found.all())
             is_toxic = batch["label"][part].to_numpy()[rows] == 1
-            toxic, harmless = (np.bincount(cues[m], minlength=len(known)) for m in (is_toxic, ~is_toxic))
+            toxic = np.bincount(cues[is_toxic], minlength=len(known))
+            harmless = np.bincount(cues[~is_toxic], minlength=len(known))
             yield pa.record_batch({"cue": known, "toxic": toxic, "harmless": harmless})
 
 
