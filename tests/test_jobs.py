@@ -67,7 +67,7 @@ def test_a_refresh_stopped_again_and_again_ends_like_an_unbroken_one(spark, tmp_
     report, store = data.copies()
     with stopping(ModelStore, "publish", after=True):
         refresh(data, report, store)
-    with stopping(ReportTable, "replace_cohorts"):
+    with stopping(ReportTable, "replace_together"):
         refresh(data, report, store)
     assert_range_was_refreshed(refresh(data, report, store), report, store)
 
