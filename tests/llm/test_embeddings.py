@@ -11,7 +11,13 @@ import pytest
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.brute_force import cosine_rows
 from tests.llm.made_up import cluttered, frame
-from weektwo.llm.embeddings import close_blocks, close_intervals, embedding_duplicates
+from weektwo.llm.embeddings import (
+    Screen,
+    close_blocks,
+    close_intervals,
+    embedding_duplicates,
+    tile_seats,
+)
 
 
 def clustered(count: int, width: int) -> np.ndarray:
@@ -31,6 +37,45 @@ def test_links_and_components_are_exact(spark, width, threshold, block_rows):
     assert_same_rows(tuples(found), cosine_rows(vectors.astype(np.float64), threshold))
 
 
+def test_waves_of_tiles_lose_no_link_among_vectors_of_two_lengths(spark):
+    short, long = clustered(600, 24), clustered(300, 32)
+    vectors = enumerate(short.tolist() + long.tolist())
+    rows = frame(spark, "vec_id long, embedding array<float>", vectors)
+    found = embedding_duplicates(rows, block_rows=8, wave_blocks=300)
+    expected = cosine_rows(short.astype(np.float64), 0.95) + [
+        (len(short) + n, links, len(short) + first, kept)
+        for n, links, first, kept in cosine_rows(long.astype(np.float64), 0.95)
+    ]
+    assert_same_rows(tuples(found), expected)
+
+
+def test_tiles_hold_every_pair_once_and_share_their_blocks(spark):
+    pairs = list(combinations_with_replacement(range(64), 2))
+    seats = tile_seats(frame(spark, "a long, b long", pairs), 64).collect()
+    assert sorted((seat.block, partner) for seat in seats for partner in seat.partners) == pairs
+    assert len(seats) == 64 * 8
+
+
+@pytest.mark.parametrize("width", [1, 2, 64, 1500])
+def test_the_screen_passes_pairs_exactly_on_the_threshold(width):
+    rng = np.random.default_rng(width)
+    for _ in range(200):
+        # Vectors that differ in the first coordinate only leave the bound no slack.
+        pair = np.tile(rng.normal(size=width), (2, 1))
+        pair[1, 0] += rng.normal()
+        units = pair / np.linalg.norm(pair, axis=1, keepdims=True)
+        rows, columns = Screen(units, units[0] @ units[1]).candidates(slice(0, 1), slice(1, 2))
+        assert (rows.tolist(), columns.tolist()) == ([0], [1])
+
+
+def test_the_screen_rules_out_unrelated_vectors():
+    vectors = np.random.default_rng(2).normal(size=(400, 64))
+    vectors[250] = vectors[7]
+    screen = Screen(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 0.95)
+    rows, columns = screen.candidates(slice(0, 200), slice(200, 400))
+    assert (rows.tolist(), columns.tolist()) == ([7], [250])
+
+
 def test_distant_intervals_are_never_compared():
     line = np.linspace(0, 16, 4096, endpoint=False)[:, None]
     pairs = close_intervals(line, slice(0, 4096), slice(0, 4096), epsilon=0.5)

@@ -18,9 +18,8 @@ LINKS_PER_TASK = 500_000
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Given each node's smallest connected node, return it after linking `left` to `right`."""
-    labels = labels.copy()
     while (apart := labels[left] != labels[right]).any():
-        left, right = labels[left[apart]], labels[right[apart]]
+        left, right, labels = labels[left[apart]], labels[right[apart]], labels.copy()
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
         while ((above := labels[labels]) != labels).any():
             labels = above

@@ -3,16 +3,17 @@
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of each other, and so do
 their projections on the leading principal axes. The vectors are sorted by their cells in a grid of
 that width. Two intervals of this sequence are joined by splitting both, and are passed over as
-soon as their bounding boxes lie more than epsilon apart. Spark splits intervals down to blocks,
-and a task goes on within each pair of blocks.
+soon as their bounding boxes lie more than epsilon apart. Spark splits intervals down to blocks.
+The remaining pairs between two runs of blocks form a tile, whose task gets each block once and
+goes on within each pair.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weektwo.llm.arrays import bounds_of
 from weektwo.llm.components import merge_labels, with_component_ids
 from weektwo.llm.skew import salted_lookup
 from weektwo.llm.tasks import map_batches, map_column, map_groups, workspace
@@ -31,20 +33,29 @@ _MAX_COORDINATES = 1024
 _NUMBERS_PER_BLOCK = 1 << 19
 _FAN_OUT = 16
 _LEAF_ROWS = 256
+_BLOCKS_PER_SIDE = 8
+# A wave of tiles shuffles this many times all blocks or, if that is more, this many blocks.
+_WAVE_COPIES, _WAVE_BLOCKS = 2, 512
 _KEY_BYTES = 16
 _ROUNDING = 1e-12
 _BLOCK = "block long, length int, low array<double>, high array<double>, content array<binary>"
+_LINKS = "key binary, other binary, links long"
 
 
 def embedding_duplicates(
-    embeddings: DataFrame, threshold: float = 0.95, axes: int = 8, block_rows: int | None = None
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    axes: int = 8,
+    block_rows: int | None = None,
+    wave_blocks: int | None = None,
 ) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` for each row of `vec_id` and `embedding`.
 
     Rows are linked if their cosine, in double precision, is at least `threshold`. `n_links` counts
     a row's direct links, `component_id` is the smallest id that links reach, and `kept` marks the
     rows with that id. The grid has `axes` dimensions, and a block `block_rows` vectors, by default
-    a few megabytes of them. Neither changes the result.
+    a few megabytes of them. About `wave_blocks` blocks are shuffled at a time, by default twice
+    the table or a gigabyte, whichever is more. None of the three changes the result.
 
     Equal vectors are compared once and counted with their number. A vector that is null, empty or
     zero, or has a null or non-finite component, links with nothing, and nor do vectors of unequal
@@ -70,8 +81,10 @@ def embedding_duplicates(
 
         placed = _with_blocks(store(_in_grid_order(vectors, grid)), block_rows)
         blocks = store(map_groups(placed, ["block", "length"], grid.pack_block, _BLOCK))
-        pairs = close_blocks(blocks, math.ceil(count / block_rows), grid.epsilon)
-        found = store(_join_blocks(pairs, blocks, grid))
+        n_blocks = math.ceil(count / block_rows)
+        seats = store(tile_seats(close_blocks(blocks, n_blocks, grid.epsilon), n_blocks))
+        wave_blocks = wave_blocks or max(_WAVE_BLOCKS, _WAVE_COPIES * n_blocks)
+        found = _join_tiles(seats, blocks, grid, wave_blocks, store)
 
         among_copies = vectors.select("key", (F.col("copies") - 1).alias("links"))
         links = found.select("key", "links").union(among_copies).where("links > 0")
@@ -125,37 +138,74 @@ class Grid:
             }
         )
 
-    def join_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each linked vector of each pair of blocks: its links, and the first that it reaches."""
-        for batch in batches:
-            for left, right in zip(batch["left"], batch["right"]):
-                sides = [side.as_py() for side in (left, right) if side.is_valid]
-                keys, copies, vectors = map(b"".join, zip(*sides))
-                copies = np.frombuffer(copies, np.int64)
-                units = _unit(np.frombuffer(vectors, self.stored_as).reshape(len(copies), -1))
-                links, labels = self._link(units, copies, len(sides[0][0]) // _KEY_BYTES)
-                kind, linked = pa.binary(_KEY_BYTES), np.flatnonzero(links)
-                keys = pa.Array.from_buffers(kind, len(copies), [None, pa.py_buffer(keys)])
-                key, other = (keys.take(at).cast(pa.binary()) for at in (linked, labels[linked]))
-                yield pa.record_batch({"key": key, "other": other, "links": links[linked]})
-
-    def _link(self, units: np.ndarray, copies: np.ndarray, split: int) -> tuple[np.ndarray, ...]:
-        """Join the vectors before `split` with those after it or, if there are none, themselves."""
+    def join_tile(self, tile: pa.Table) -> pa.Table:
+        """For each linked vector of a tile: its number of links, and the first that it reaches."""
+        tile = tile.sort_by("block")
+        keys, copies, vectors = zip(*tile["content"].to_pylist())
+        bounds = bounds_of([len(own) // _KEY_BYTES for own in keys]).tolist()
+        places = dict(zip(tile["block"].to_pylist(), map(slice, bounds, bounds[1:])))
+        # A partner is absent if it has no vector of this tile's length.
+        pairs = (
+            (own, places[partner])
+            for own, partners in zip(places.values(), tile["partners"].to_pylist())
+            for partner in partners
+            if partner in places
+        )
+        matrix = np.frombuffer(b"".join(vectors), self.stored_as).reshape(bounds[-1], -1)
+        units = np.empty(matrix.shape)
+        for place in places.values():
+            units[place] = _unit(matrix[place])
+        links, labels = self._link(units, np.frombuffer(b"".join(copies), np.int64), pairs)
+
+        packed, linked = pa.py_buffer(b"".join(keys)), np.flatnonzero(links)
+        names = pa.Array.from_buffers(pa.binary(_KEY_BYTES), len(units), [None, packed])
+        key, other = (names.take(at).cast(pa.binary()) for at in (linked, labels[linked]))
+        return pa.table({"key": key, "other": other, "links": links[linked]})
+
+    def _link(
+        self, units: np.ndarray, copies: np.ndarray, pairs: Iterable[tuple[slice, slice]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's links within these pairs of intervals, and the first that it reaches."""
         links, labels = np.zeros(len(units), np.int64), np.arange(len(units))
-        first = slice(0, split)
-        second = slice(split, len(units)) if split < len(units) else first
-        for a, b in close_intervals(self.project(units), first, second, self.epsilon):
-            cosines = units[a] @ units[b].T
-            if cosines.max() >= self.threshold:
-                similar = cosines >= self.threshold
-                left, right = np.nonzero(np.triu(similar, 1) if a == b else similar)
-                left, right = left + a.start, right + b.start
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
-                labels = merge_labels(labels, left, right)
+        points, screen = self.project(units), Screen(units, self.threshold)
+        for first, second in pairs:
+            for a, b in close_intervals(points, first, second, self.epsilon):
+                rows, columns = screen.candidates(a, b)
+                if len(rows):
+                    left, right = np.nonzero(units[rows] @ units[columns].T >= self.threshold)
+                    left, right = rows[left], columns[right]
+                    left, right = left[left < right], right[left < right]
+                    np.add.at(links, left, copies[right])
+                    np.add.at(links, right, copies[left])
+                    labels = merge_labels(labels, left, right)
         return links, labels
 
 
+class Screen:
+    """Rules out most pairs of unit vectors by an upper bound on their cosine.
+
+    A sketch has the first third of a vector's coordinates and the length of the rest, in single
+    precision. By the Cauchy-Schwarz inequality, the product of two is at least the cosine.
+    """
+
+    def __init__(self, units: np.ndarray, threshold: float) -> None:
+        head, rest = np.hsplit(units, [units.shape[1] // 3 + 1])
+        self._sketches = np.empty((len(units), head.shape[1] + 1), np.float32)
+        self._sketches[:, :-1] = head
+        self._sketches[:, -1] = np.sqrt(np.einsum("ij,ij->i", rest, rest))
+        rounding = (self._sketches.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        self._least = threshold - rounding
+
+    def candidates(self, a: slice, b: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of either interval that may reach the threshold with one of the other."""
+        highest = self._sketches[a] @ self._sketches[b].T
+        if highest.max() < self._least:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        possible = highest >= self._least
+        rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
+        return a.start + rows, b.start + columns
+
+
 def close_intervals(
     points: np.ndarray, first: slice, second: slice, epsilon: float
 ) -> Iterator[tuple[slice, slice]]:
@@ -214,6 +264,19 @@ def close_blocks(blocks: DataFrame, count: int, epsilon: float) -> DataFrame:
     return pairs
 
 
+def tile_seats(pairs: DataFrame, count: int) -> DataFrame:
+    """Each `block` that a `tile` needs, once, with the `partners` that it is joined with there.
+
+    A tile takes the pairs `a <= b` between two runs of the `count` blocks. The runs are shortened
+    where long ones would leave cores idle.
+    """
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    side = min(_BLOCKS_PER_SIDE, max(1, count // math.isqrt(2 * cores)))
+    tile = f"struct(a DIV {side} AS row, b DIV {side} AS column) AS tile"
+    ends = pairs.selectExpr(tile, "stack(2, a, b, b, NULL) AS (block, partner)")
+    return ends.groupBy("tile", "block").agg(F.collect_list("partner").alias("partners"))
+
+
 def _key(vector: Column) -> Column:
     """128 bits that stand for a vector; null if it has no direction."""
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
@@ -279,9 +342,21 @@ def _with_blocks(ordered: DataFrame, block_rows: int) -> DataFrame:
     return placed.selectExpr("key", "vector", "copies", "place", block, length)
 
 
-def _join_blocks(pairs: DataFrame, blocks: DataFrame, grid: Grid) -> DataFrame:
-    left = blocks.selectExpr("block AS a", "length", "content AS left")
-    right = blocks.selectExpr("block AS b", "length", "content AS right")
-    tiles = pairs.join(left, "a").join(right, ["b", "length"])
-    tiles = tiles.selectExpr("left", "IF(a = b, NULL, right) AS right")
-    return map_batches(tiles, grid.join_blocks, "key binary, other binary, links long")
+def _join_tiles(
+    seats: DataFrame,
+    blocks: DataFrame,
+    grid: Grid,
+    wave_blocks: int,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Join the tiles in waves. Storing a wave's links frees its shuffle before the next begins."""
+    spark, n_seats = seats.sparkSession, seats.count()
+    waves = max(1, math.ceil(n_seats / wave_blocks))
+    # A tile is much work for its bytes, so adaptive execution must not merge their tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, n_seats // waves // (2 * _BLOCKS_PER_SIDE))
+    found = []
+    for wave in range(waves):
+        tiles = seats.where(F.pmod(F.xxhash64("tile"), F.lit(waves)) == wave).join(blocks, "block")
+        tiles = tiles.repartition(tasks, "tile", "length")
+        found.append(store(map_groups(tiles, ["tile", "length"], grid.join_tile, _LINKS)))
+    return reduce(DataFrame.union, found)
