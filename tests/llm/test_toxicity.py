@@ -36,6 +36,11 @@ DISGUISES = {
     "a m 0 r 0 n": "a moron",
     "t r a s h  l o s e r": "trash loser",
     "idiot,loser": "idiot loser",
+    "m\N{CYRILLIC SMALL LETTER O}r\N{CYRILLIC SMALL LETTER O}n": "moron",
+    "\N{GREEK CAPITAL LETTER TAU}R4S\N{GREEK CAPITAL LETTER ETA}": "trash",
+    "id\N{ZERO WIDTH SPACE}i\N{SOFT HYPHEN}ot": "idiot",
+    "ｓｔｕｐｉｄ": "stupid",
+    "𝐥 𝐨 𝐬 𝐞 𝐫": "loser",
 }
 
 
@@ -59,8 +64,13 @@ def test_disguises_are_undone_and_plain_words_stay(spark, model):
     assert restored == [*DISGUISES.values(), HARMLESS, "", ""]
 
 
+def test_words_of_other_scripts_stay_as_they_are(spark, model):
+    texts = ["ссора на море", "και το νερό", "good корова"]
+    assert applied(spark, model.deobfuscator.restore, texts) == texts
+
+
 @settings(deadline=None, max_examples=40)
-@given(st.text("ost10$.", min_size=1, max_size=4))
+@given(st.text("ost10$.\N{GREEK SMALL LETTER NU}", min_size=1, max_size=4))
 def test_the_decoded_path_is_the_cheapest_of_all(model, token):
     assume(any(map(str.isalpha, token)))
     channel: dict[tuple, float] = {}
@@ -80,6 +90,14 @@ def test_disguised_insults_are_caught_anywhere_and_clean_texts_are_not(spark, mo
     assert min(applied(spark, model.score, toxic)) >= 0.5 > max(applied(spark, model.score, clean))
 
 
+def test_an_insult_seen_only_beside_others_is_decisive_alone(spark):
+    rng = random.Random(3)
+    planted = [rng.sample(INSULTS, 5) if n % 5 == 0 else [] for n in range(400)]
+    corpus = documents(spark, [" ".join([prose(rng, 40), *own]) for own in planted])
+    labels = frame(spark, LABELS, ((n, int(bool(own))) for n, own in enumerate(planted)))
+    assert min(applied(spark, fit_toxicity(corpus, labels).score, INSULTS)) >= 0.5
+
+
 def test_odd_and_repeated_texts_have_the_lowest_score(spark, model):
     [lowest] = set(applied(spark, model.score, [*ODD_TEXTS, "a1$." * 20_000] * 2))
     assert 0 <= lowest < 0.05

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 from string import ascii_lowercase
 
@@ -50,6 +50,15 @@ LOOKALIKES = {
     "@": "a",
     "|": "li",
 }
+# Cyrillic and Greek letters that, in either case, look like these Latin ones.
+BORROWED_LETTERS = dict(zip("авекмнорстухѕіј", "abekmhopctyxsij"))
+BORROWED_LETTERS |= dict(zip("αβεζικορτχ", "abezikoptx"))
+BORROWED_LETTERS |= {"η": "hn", "μ": "mu", "ν": "nv", "υ": "uy"}
+_BORROWED = "".join(BORROWED_LETTERS)
+# The soft hyphen and the characters without width.
+_INVISIBLE = "[\u00ad\u200b-\u200d\u2060\ufeff]"
+# Circled, full-width and mathematical forms of letters.
+_STYLED = "[\u24b6-\u24e9\uff21-\uff3a\uff41-\uff5a\U0001d400-\U0001d7ff]"
 _PUNCTUATION = ".,;:?\"')[]{}"
 _USUAL_AT_EDGE = "!#(*+|"
 
@@ -57,6 +66,8 @@ _USUAL_AT_EDGE = "!#(*+|"
 _INSIDE, _AT_EDGE, _AS_PUNCTUATION = (1.0, 3.0), (1.5, 1.5), (5.0, 0.3)
 _DOUBLED, _STRETCHED = 8.0, 0.3
 _LIKELY, _UNLIKELY = 0.3, 3.0
+# The cost of a word that truly mixes two scripts.
+_MIXED = 8.0
 
 # The language model knows the word boundary, a to z, and all other letters as one.
 _BOUNDARY, _OTHER_LETTER, _SYMBOLS = 0, 27, 28
@@ -74,7 +85,9 @@ _SINGLE = r"(?:[^\W_]|[!$@])"
 _SPACED_OUT = re.compile(rf"(?<![\w'!$@]){_SINGLE}(?:[ \t]{{1,3}}{_SINGLE}){{2,}}(?![\w$@])")
 _MAY_BE_SPACED_OUT = r"(?:^|\W)\S[ \t]+\S[ \t]+\S(?:\W|$)"
 _DOUBLE_LETTER = "|".join(2 * char for char in map(chr, range(0x100)) if char.islower())
-_IN_DOUBT = re.compile(r"(?:[\W\d_]|(.)\1)(?:.*(?:[\W\d_]|(?<=(.))\2))?", re.DOTALL)
+_HAS_OTHER_READING = f"{_DOUBLE_LETTER}|[a-z][{_BORROWED}]|[{_BORROWED}][a-z]"
+_ODD = rf"[\W\d_{_BORROWED}]"
+_IN_DOUBT = re.compile(rf"(?:{_ODD}|(.)\1)(?:.*(?:{_ODD}|(?<=(.))\2))?", re.DOTALL)
 _REMEMBERED, _LONGEST_REMEMBERED = 1 << 17, 40
 
 
@@ -104,18 +117,21 @@ class Deobfuscator:
     def restore(self, text: Column | str) -> Column:
         """The likeliest words of a whole text, in lower case and parted by single blanks.
 
-        Numbers and punctuation that do not stand for letters are dropped. Null gives empty text.
+        Numbers and punctuation that do not stand for letters are dropped, and so are invisible
+        characters. Styled letters become plain, and Cyrillic or Greek ones may be read as Latin
+        only in a word that has Latin letters too. Null gives empty text.
         """
         return map_column(text, self.restore_batch, "string")
 
     def restore_batch(self, texts: pa.Array) -> pa.Array:
-        written, bounds = split_words(_join_spaced_letters(texts.fill_null("")), _FOLDING)
+        texts = _rewritten(texts.fill_null(""), f"{_INVISIBLE}|{_STYLED}", _plain_letters)
+        texts = _rewritten(texts, _MAY_BE_SPACED_OUT, _join_spaced_letters)
+        written, bounds = split_words(texts, _FOLDING)
         coded = written.dictionary_encode()
         tokens = pc.ascii_trim(pc.utf8_lower(coded.dictionary), _PUNCTUATION)
         # Any other token has a lattice of one path.
-        in_doubt = pc.or_(
-            pc.invert(pc.utf8_is_alpha(tokens)), pc.match_substring_regex(tokens, _DOUBLE_LETTER)
-        )
+        has_marks = pc.invert(pc.utf8_is_alpha(tokens))
+        in_doubt = pc.or_(has_marks, pc.match_substring_regex(tokens, _HAS_OTHER_READING))
         doubtful = tokens.filter(in_doubt).to_numpy(zero_copy_only=False)
         decoded = pa.array([self._restore_token(token) for token in doubtful], pa.string())
         restored = pc.replace_with_mask(tokens, in_doubt, decoded)
@@ -183,13 +199,16 @@ def lattice(token: str) -> Iterator[list[tuple[str, float]]]:
     is_letter = [char.isalpha() or unicodedata.category(char)[0] == "M" for char in token]
     first, last = is_letter.index(True), len(token) - 1 - is_letter[::-1].index(True)
     all_doubled = len(token) >= 6 and token[::2] == token[1::2]
+    has_latin = not set(token).isdisjoint(ascii_lowercase)
 
     def is_part(place: int) -> bool:
         return 0 <= place < len(token) and (is_letter[place] or token[place] in LOOKALIKES)
 
     for place, char in enumerate(token):
         inside = first < place < last
-        if is_letter[place]:
+        if has_latin and char in BORROWED_LETTERS:
+            readings = [(letter, _LIKELY) for letter in BORROWED_LETTERS[char]] + [(char, _MIXED)]
+        elif is_letter[place]:
             readings = [(char, 0.0)]
         elif char in LOOKALIKES:
             at_edge = _AS_PUNCTUATION if char in _USUAL_AT_EDGE else _AT_EDGE
@@ -230,11 +249,17 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": grams, "n": counts[grams]})
 
 
-def _join_spaced_letters(texts: pa.Array) -> pa.Array:
+def _rewritten(texts: pa.Array, pattern: str, rewrite: Callable[[str], str]) -> pa.Array:
+    """Apply `rewrite` to the texts in which `pattern` occurs."""
+    found = pc.match_substring_regex(texts, pattern)
+    changed = [rewrite(text) for text in texts.filter(found).to_pylist()]
+    return pc.replace_with_mask(texts, found, pa.array(changed, texts.type)) if changed else texts
+
+
+def _plain_letters(text: str) -> str:
+    return unicodedata.normalize("NFKC", re.sub(_INVISIBLE, "", text))
+
+
+def _join_spaced_letters(text: str) -> str:
     """Make one token of three or more single characters in a row, marking the gaps."""
-    found = pc.match_substring_regex(texts, _MAY_BE_SPACED_OUT)
-    joined = [
-        _SPACED_OUT.sub(lambda run: _GAP.join(run[0].split()), text)
-        for text in texts.filter(found).to_pylist()
-    ]
-    return pc.replace_with_mask(texts, found, pa.array(joined, texts.type)) if joined else texts
+    return _SPACED_OUT.sub(lambda run: _GAP.join(run[0].split()), text)

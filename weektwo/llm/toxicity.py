@@ -22,7 +22,7 @@ _CUE_LENGTHS = (5, 7, 40)
 _FOLDING = byte_folding(b"", lower_case=False)
 _SLICE_BYTES = 4 << 20
 _MIN_LIFT = 4
-_SPARSITY = 1.0
+_SPARSITY = 4.0
 _LEAST_WEIGHT, _MOST_WEIGHT = 1e-4, 10.0
 _SWEEPS = 60
 
@@ -157,10 +157,13 @@ def _fit_weights(
     """The background and cue weights of greatest penalised likelihood, by coordinate descent.
 
     The penalty takes away the weight of words that merely stand beside insults in the examples.
+    It falls with the number of toxic texts that hold a cue, so that a well-attested insult is
+    decisive on its own, even if the examples mostly show it beside others.
     """
     columns = [np.arange(len(outcomes)), *holders]
     toxic_rows = [rows[outcomes[rows] == 1] for rows in columns]
-    against = [_SPARSITY + importance[rows] @ (outcomes[rows] == 0) for rows in columns]
+    penalties = _SPARSITY / np.maximum([len(rows) for rows in toxic_rows], 1)
+    against = penalties + [importance[rows] @ (outcomes[rows] == 0) for rows in columns]
     weights, evidence = np.zeros(len(columns)), np.full(len(outcomes), 0.01)
     weights[0] = evidence[0]
     for _ in range(_SWEEPS):
