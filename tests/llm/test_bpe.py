@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.comparison import tuples
 from tests.llm.brute_force import packed
 from tests.llm.made_up import ODD_TEXTS, cluttered, documents, prose
+from weektwo.llm import bpe
 from weektwo.llm.bpe import ByteBpe
 from weektwo.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from weektwo.llm.tokens import tokenizer_path, unpack_ids
@@ -55,6 +57,52 @@ def test_odd_long_and_repeated_texts_survive_the_round_trip(spark, ours, library
     assert documents(spark, []).select(ours.encode("text")).collect() == []
 
 
+def tokenizer_with(merges):
+    tokens = [*pre_tokenizers.ByteLevel.alphabet(), *(a + b for a, b in merges)]
+    tokenizer = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return tokenizer
+
+
+def assert_same_ids(tokenizer, texts):
+    found = ByteBpe(json.loads(tokenizer.to_str())).encode_batch(pa.array(texts))
+    assert found.to_pylist() == [packed(tokenizer.encode(text).ids) for text in texts]
+
+
+def test_long_words_get_the_same_ids_under_made_up_merges():
+    rng = random.Random(2)
+    for _ in range(300):
+        tokens, merges = list("abc"), []
+        for _ in range(rng.randrange(25)):
+            a, b = rng.choices(tokens, k=2)
+            if a + b not in tokens:
+                tokens.append(a + b)
+                merges.append((a, b))
+        runs = [rng.choice(tokens) * rng.choice([1, 1, 2, 15]) for _ in range(120)]
+        assert_same_ids(tokenizer_with(merges), ["".join(runs[:60]), "".join(runs[60:])])
+
+
+@pytest.mark.parametrize(
+    "merges, word",
+    [
+        ([("a", "b"), ("ab", "c"), ("abc", "d"), ("abcd", "e"), ("e", "f")], "abcdef"),
+        ([("e", "f"), ("d", "ef"), ("c", "def"), ("b", "cdef"), ("a", "b")], "abcdef"),
+        ([("b", "a"), ("a", "a")], "b" + "a" * 20),
+    ],
+    ids=["chain from the left", "chain from the right", "run that loses its first symbol"],
+)
+def test_a_pair_waits_for_distant_merges_that_take_its_symbol(merges, word):
+    assert_same_ids(tokenizer_with(merges), [word])
+
+
+def test_a_very_long_word_takes_few_passes(ours, library):
+    parts = sorted(token for token in library.get_vocab() if token.isascii() and token.isalpha())
+    word = "".join(random.Random(3).choices(parts, k=100_000))
+    with patch.object(bpe, "_without_overlaps", wraps=bpe._without_overlaps) as passes:
+        assert ours.encode_batch(pa.array([word])).to_pylist() == [packed(library.encode(word).ids)]
+    assert passes.call_count < 100
+
+
 def test_tokenizers_that_would_give_other_ids_are_refused():
     with pytest.raises(ValueError, match="plain byte-level"):
         ByteBpe.from_file(tokenizer_path(WORD_TOKENIZER))

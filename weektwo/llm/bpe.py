@@ -54,6 +54,7 @@ class ByteBpe:
         merges = [[vocabulary[token] for token in (a, b, a + b)] for a, b in pairs]
         left, right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
         _require_ordered(left, right, self._merged, self._size)
+        self._reach = _deepest_nesting(left, right, self._merged, self._size)
         keys = left * self._size + right
         order = np.argsort(keys)
         self._pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
@@ -115,7 +116,12 @@ class ByteBpe:
         return binary_column(content, word_bounds), np.searchsorted(word_bounds, bounds)
 
     def _merge(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word. Each pass joins the lowest-ranked pair of every word."""
+        """The packed ids of each word. Each pass joins the lowest-ranked pair of every word.
+
+        It also joins any pair that ranks lowest within `_reach` places. Only a chain of nested
+        merges that starts from a lower pair could take one of its symbols first, and no chain is
+        longer than that. A very long word is thus merged all along its length at once.
+        """
         content, bounds = flat_bytes(words)
         symbols, slots = self._byte_ids[content], np.arange(len(content), dtype=np.int32)
         ends_word = np.zeros(len(content), bool)
@@ -131,7 +137,8 @@ class ByteBpe:
             finished = np.flatnonzero(~goes_on)
             result[slots[finished]] = symbols[finished]
 
-            at = _without_overlaps(np.flatnonzero(goes_on & (ranks == lowest)))
+            is_due = (ranks == lowest) | (ranks == _lowest_nearby(ranks, self._reach))
+            at = _without_overlaps(np.flatnonzero(is_due & (ranks != _NO_MERGE)), ranks)
             symbols[at], ends_word[at] = self._merged[ranks[at]], ends_word[at + 1]
             ranks[at], goes_on[at + 1] = _NO_MERGE, False
             stale = np.zeros(len(symbols), bool)
@@ -148,12 +155,31 @@ class ByteBpe:
         return np.where(self._pair_keys[at] == keys, self._pair_ranks[at], _NO_MERGE)
 
 
-def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive positions, as in `aaaa`, every other one from the left."""
-    numbers = np.arange(len(pairs))
-    starts = run_starts(pairs - numbers)
-    within_run = numbers - np.repeat(starts, np.diff(starts, append=len(pairs)))
-    return pairs[within_run & 1 == 0]
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """For each position, the lowest rank that is at most `reach` places away."""
+    lowest, covered = np.pad(ranks, reach, constant_values=_NO_MERGE), 1
+    while step := min(covered, 2 * reach + 1 - covered):
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        covered += step
+    return lowest
+
+
+def _without_overlaps(pairs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs at consecutive positions, as in `aaaa`, every other one from the left.
+
+    A run whose first pair is not among `pairs` waits, since its first symbol may still be taken.
+    """
+    starts = run_starts(pairs - np.arange(len(pairs)))
+    firsts = np.repeat(pairs[starts], np.diff(starts, append=len(pairs)))
+    return pairs[((pairs - firsts) & 1 == 0) & (ranks[firsts - 1] != ranks[firsts])]
+
+
+def _deepest_nesting(left: np.ndarray, right: np.ndarray, merged: np.ndarray, size: int) -> int:
+    """The length of the longest chain of merges in which each uses the token of the one before."""
+    depths = [0] * size
+    for a, b, token in zip(left.tolist(), right.tolist(), merged.tolist()):
+        depths[token] = max(depths[token], depths[a] + 1, depths[b] + 1)
+    return max(depths)
 
 
 def _word_starts(points: np.ndarray, walls: np.ndarray) -> np.ndarray:
