@@ -9,11 +9,19 @@ from datetime import UTC, datetime
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.made_up import ODD_TEXTS, cluttered, frame, prose
 from weektwo.llm.warc import read_warc, write_warc
-from weektwo.llm.warc_format import Record, format_record, read_records, sha1_label
+from weektwo.llm.warc_format import (
+    Record,
+    dictionary_frame,
+    format_record,
+    read_records,
+    sha1_label,
+    split_archive,
+)
 
 PAGES = "page_id long, url string, html string"
 HEADERS = {
@@ -103,6 +111,39 @@ def test_the_dictionary_is_loaded_plain_or_compressed(wrap):
     assert "cannot be decoded" in outcomes(record)[0]
 
 
+def archive_with_dictionary(seed: int) -> bytes:
+    """200 records of prose, and one whose payload holds the frame of another record."""
+    rng = random.Random(seed)
+    records = [format_record(HEADERS, prose(rng, 50).encode()) for _ in range(200)]
+    dictionary = zstandard.train_dictionary(4000, records)
+    records.insert(100, format_record(HEADERS, rng.randbytes(5000) + compress(RECORD)))
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+    return dictionary_frame(dictionary) + b"".join(map(compressor.compress, records))
+
+
+def test_one_large_archive_is_shared_between_tasks(spark, tmp_path):
+    (tmp_path / "joined.warc.zst").write_bytes(b"".join(map(archive_with_dictionary, (1, 2))))
+    (tmp_path / "small.warc.zst").write_bytes(compress(RECORD))
+    columns = "archive", "offset", "payload_digest"
+    whole = tuples(read_warc(spark, str(tmp_path)).select(*columns))
+    split = read_warc(spark, str(tmp_path), stream_above=1000, span_bytes=10_000)
+    assert_same_rows(tuples(split.select(*columns)), whole)
+    per_task = [n for _, n in tuples(split.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 403 and max(per_task) < 100
+
+
+@pytest.mark.parametrize("span_bytes", [1, 3000, 1 << 20])
+def test_spans_give_the_records_and_faults_of_the_whole_archive(span_bytes):
+    rng, intact = random.Random(3), b"".join(map(archive_with_dictionary, (1, 2)))
+    # Bytes are overwritten or cut off on purpose, first within the dictionary.
+    places = [20, *rng.sample(range(len(intact)), 5)]
+    damaged = [intact[:at] + bytes(size) + intact[at + size :] for at in places for size in (1, 500)]
+    for archive in (intact, b"", intact[:-5], *damaged):
+        spans = split_archive(io.BytesIO(archive), span_bytes, 1 << 20)
+        found = [one for span in spans for one in read_records(io.BytesIO(archive), 1 << 20, span)]
+        assert [*map(repr, found)] == [*map(repr, read_records(io.BytesIO(archive), 1 << 20))]
+
+
 def test_other_writers_habits_are_accepted():
     folded = RECORD.replace(b"WARC/1.1", b"WARC/1.0").replace(b"WARC-Date: ", b"warc-date:\r\n\t")
     unsized = zstandard.ZstdCompressor(write_content_size=False).compress

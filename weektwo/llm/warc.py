@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -23,11 +24,13 @@ from weektwo.llm.skew import salt
 from weektwo.llm.tasks import map_batches, workspace
 from weektwo.llm.warc_format import (
     Record,
+    Span,
     WarcError,
     dictionary_frame,
     format_record,
     read_records,
     sha1_label,
+    split_archive,
 )
 from weektwo.sources.folders import Folder
 
@@ -45,6 +48,7 @@ RECORD_SCHEMA = pa.schema(
         "error": pa.string(),
     }
 )
+_SPANS = pa.schema({"path": pa.string(), **dict.fromkeys(Span._fields, pa.int64())})
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
@@ -59,6 +63,7 @@ def read_warc(
     strict: bool = True,
     max_record_bytes: int = 256 << 20,
     stream_above: int = 64 << 20,
+    span_bytes: int = 32 << 20,
 ) -> DataFrame:
     """One row of `RECORD_SCHEMA` per record of the `.warc.zst` files at `path`.
 
@@ -66,15 +71,21 @@ def read_warc(
     or without `strict` becomes a row with only `archive`, `offset` and `error`. A revisit has no
     payload, but the size and digest of the one it stands for. Empty files give no rows.
 
-    Spark loads files of up to `stream_above` bytes whole. A task streams a larger one through
-    Arrow's file systems, holding one record at a time.
+    Spark loads files of up to `stream_above` bytes whole. A larger one is cut between its frames
+    into spans of about `span_bytes`, which separate tasks stream through Arrow's file systems,
+    holding one record at a time. Neither size changes the result.
     """
+    if span_bytes < 1:
+        raise ValueError("span_bytes must be positive")
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
     is_large = F.col("length") > stream_above
-    loaded = archives.where(~is_large).select("path", "content")
-    streamed = archives.where(is_large).select("path", F.lit(None).cast("binary").alias("content"))
+    parts, large = archives.where(~is_large).select("path", "content"), archives.where(is_large)
+    if tasks := large.agg(F.sum(F.ceil(F.col("length") / span_bytes))).first()[0]:
+        split = partial(_split_archives, span_bytes=span_bytes, max_bytes=max_record_bytes)
+        spans = map_batches(large.select("path"), split, from_arrow_schema(_SPANS).toDDL())
+        parts = parts.unionByName(spans.repartition(tasks), allowMissingColumns=True)
     decode = partial(_decode_archives, strict=strict, max_bytes=max_record_bytes)
-    return map_batches(loaded.union(streamed), decode, from_arrow_schema(RECORD_SCHEMA).toDDL())
+    return map_batches(parts, decode, from_arrow_schema(RECORD_SCHEMA).toDDL())
 
 
 def write_warc(
@@ -124,29 +135,46 @@ def write_warc(
         return map_batches(records, encode, "records long").agg(F.sum("records")).first()[0] or 0
 
 
+def _split_archives(
+    batches: Iterator[pa.RecordBatch], span_bytes: int, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            with _open_archive(path) as stream:
+                spans = list(split_archive(stream, span_bytes, max_bytes))
+            yield pa.RecordBatch.from_pylist([{"path": path, **s._asdict()} for s in spans], _SPANS)
+
+
 def _decode_archives(
     batches: Iterator[pa.RecordBatch], strict: bool, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with _open_archive(path, content) as stream:
-                for offset, found in read_records(stream, max_bytes):
-                    if strict and isinstance(found, WarcError):
-                        raise WarcError(f"{path}, offset {offset}: {found}")
-                    rows.append({"archive": path, "offset": offset, **_describe(found)})
-                    held += 1024 + len(rows[-1].get("payload") or b"")
-                    if held >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
-                        rows, held = [], 0
+    for path, stream, span in _opened_parts(batches):
+        for offset, found in read_records(stream, max_bytes, span):
+            if strict and isinstance(found, WarcError):
+                raise WarcError(f"{path}, offset {offset}: {found}")
+            rows.append({"archive": path, "offset": offset, **_describe(found)})
+            held += 1024 + len(rows[-1].get("payload") or b"")
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
+                rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
 
-def _open_archive(path: str, content: pa.BinaryScalar):
-    if content.is_valid:
-        return io.BytesIO(content.as_py())
+def _opened_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO, Span]]:
+    """A row has either the `content` of a whole archive or a span of one that is read here."""
+    for batch in batches:
+        for row, (path, content) in enumerate(zip(batch["path"].to_pylist(), batch["content"])):
+            if content.is_valid:
+                yield path, io.BytesIO(content.as_py()), Span()
+            else:
+                with _open_archive(path) as stream:
+                    yield path, stream, Span(*(batch[name][row].as_py() for name in Span._fields))
+
+
+def _open_archive(path: str) -> BinaryIO:
     files, name = FileSystem.from_uri(quote(path, safe=":/@"))
-    return files.open_input_stream(name, compression=None, buffer_size=1 << 20)
+    return io.BufferedReader(files.open_input_file(name), 1 << 20)
 
 
 def _describe(found: Record | WarcError) -> dict:

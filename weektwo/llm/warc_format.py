@@ -11,8 +11,9 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -59,6 +60,19 @@ class Record:
         return int(stated[1]) if stated else None
 
 
+class Span(NamedTuple):
+    """The frames from offset `start` to `stop` or the end, and where their dictionary lies."""
+
+    start: int = 0
+    stop: int | None = None
+    dictionary_at: int | None = None
+
+
+class _Frame(NamedTuple):
+    magic: int
+    content: bytes
+
+
 def sha1_label(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -126,35 +140,65 @@ def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
     return struct.pack("<II", _DICTIONARY_MAGIC, len(content)) + content
 
 
-def read_records(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[int, Record | WarcError]]:
-    """Each frame's offset with its record, or with what is wrong with it.
+def read_records(
+    stream: BinaryIO, max_bytes: int, span: Span = Span()
+) -> Iterator[tuple[int, Record | WarcError]]:
+    """The offset of each frame in `span` with its record, or with what is wrong with it.
 
     Reading goes on after a bad record, since its frame tells where the next begins. It ends with
     an error where the framing itself is broken. No frame may take more than `max_bytes`.
     """
-    decoder, offset = zstandard.ZstdDecompressor(), 0
+    decoder, offset = zstandard.ZstdDecompressor(), span.start
     try:
-        while opening := stream.read(4):
-            magic = int.from_bytes(opening, "little")
-            if magic in _SKIPPABLE_MAGICS:
-                size = _within(int.from_bytes(_take(stream, 4), "little"), max_bytes)
-                content = _take(stream, size)
-                if magic == _DICTIONARY_MAGIC:
-                    decoder = _decoder_with(content, max_bytes)
-                offset += 8 + size
-            elif magic == _FRAME_MAGIC:
-                frame = _finish_frame(stream, opening, max_bytes)
+        if span.dictionary_at is not None:
+            stream.seek(span.dictionary_at)
+            decoder = _decoder_with(_next_frame(stream, max_bytes).content, max_bytes)
+        stream.seek(offset)
+        while offset != span.stop and (frame := _next_frame(stream, max_bytes)):
+            if frame.magic == _DICTIONARY_MAGIC:
+                decoder = _decoder_with(frame.content, max_bytes)
+            elif frame.magic == _FRAME_MAGIC:
                 try:
-                    yield offset, parse_record(_decode(decoder, frame, max_bytes))
+                    yield offset, parse_record(_decode(decoder, frame.content, max_bytes))
                 except WarcError as error:
                     yield offset, error
-                offset += len(frame)
-            else:
-                raise WarcError("not a Zstandard frame")
+            offset = stream.tell()
     except WarcError as error:
         yield offset, error
 
 
+def split_archive(stream: BinaryIO, span_bytes: int, max_bytes: int) -> Iterator[Span]:
+    """Cut an archive into spans of about `span_bytes` that can be read independently.
+
+    Frames are followed by their sizes, without decoding any record; searching for their magic
+    number would be misled by an archived Zstandard file. A fault that ends the reading falls into
+    the last span, whose reader reports it.
+    """
+    span, offset, dictionary_at = Span(), 0, None
+    with suppress(WarcError):
+        while frame := _next_frame(stream, max_bytes):
+            if offset - span.start >= span_bytes:
+                yield span._replace(stop=offset)
+                span = Span(offset, dictionary_at=dictionary_at)
+            if frame.magic == _DICTIONARY_MAGIC:
+                _decoder_with(frame.content, max_bytes)
+                dictionary_at = offset
+            offset = stream.tell()
+    yield span
+
+
+def _next_frame(stream: BinaryIO, max_bytes: int) -> _Frame | None:
+    if not (opening := stream.read(4)):
+        return None
+    magic = int.from_bytes(opening, "little")
+    if magic == _FRAME_MAGIC:
+        return _Frame(magic, _finish_frame(stream, opening, max_bytes))
+    if magic not in _SKIPPABLE_MAGICS:
+        raise WarcError("not a Zstandard frame")
+    size = _within(int.from_bytes(_take(stream, 4), "little"), max_bytes)
+    return _Frame(magic, _take(stream, size))
+
+
 def _decoder_with(dictionary: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
     if int.from_bytes(dictionary[:4], "little") == _FRAME_MAGIC:
         dictionary = _decode(zstandard.ZstdDecompressor(), dictionary, max_bytes)
