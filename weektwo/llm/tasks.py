@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -43,6 +45,17 @@ def ship_library(context: SparkContext) -> None:
     context.addPyFile(folder.child(name).uri())
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark reuses its Python workers, and the allocators of Arrow and of the C library each keep
+    what they once needed. That would add up over the steps of a job, and count against the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -50,7 +63,12 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function of this library."""
     ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(compute, schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -58,7 +76,14 @@ def map_groups(
 ) -> DataFrame:
     """`applyInArrow` for a function of this library. The caller bounds the size of a group."""
     ship_library(rows.sparkSession.sparkContext)
-    return rows.groupBy(*by).applyInArrow(lambda group: compute(group), schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = compute(group)
+        if group.nbytes >= SLICE_SIZE:
+            release_memory()
+        return result
+
+    return rows.groupBy(*by).applyInArrow(apply, schema)
 
 
 def map_column(
@@ -79,7 +104,9 @@ def map_column(
     shared = context.broadcast(compute)
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(values[part]) for part in slices(values, slice_size)])
+        results = [shared.value(values[part]) for part in slices(values, slice_size)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     function = F.arrow_udf(apply, result_type)
     return (function.asNondeterministic() if feeds_python else function)(column)
