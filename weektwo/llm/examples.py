@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_EXAMPLES_PER_TASK = 2500
+
 
 def is_held_out(doc_id: Column | str = "doc_id") -> Column:
     """Whether a document is in the fifth that is kept for evaluation; false for a null id."""
@@ -58,4 +61,6 @@ def sample_examples(
         .groupBy("doc_id", "label")
         .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     )
+    # Shuffles are sized for the corpus, and would scatter the sample over as many tiny files.
+    rows = rows.coalesce(max(1, math.ceil(2 * per_class / _EXAMPLES_PER_TASK)))
     return Examples(rows, dict(agreed.groupBy("label").count().collect()))
