@@ -98,6 +98,32 @@ def test_an_insult_seen_only_beside_others_is_decisive_alone(spark):
     assert min(applied(spark, fit_toxicity(corpus, labels).score, INSULTS)) >= 0.5
 
 
+def fitted_with(spark, more_toxic, **options):
+    """A model of 400 made-up texts, every fifth with one insult, and of these toxic ones."""
+    rng = random.Random(4)
+    planted = [[INSULTS[n % len(INSULTS)]] if n % 5 == 0 else [] for n in range(400)]
+    texts = [" ".join([prose(rng, 40), *own]) for own in planted] + more_toxic
+    labels = enumerate([len(own) for own in planted] + [1] * len(more_toxic))
+    return fit_toxicity(documents(spark, texts), frame(spark, LABELS, labels), **options)
+
+
+@pytest.mark.parametrize("own_words", [0, 3], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_push_other_insults_out(spark, own_words):
+    rng = random.Random(5)
+    long = f"{prose(rng, 20_000)} idiot"
+    fitted = fitted_with(spark, [f"{long} {prose(rng, own_words)}" for _ in range(100)])
+    clean = [prose(rng, 40) for _ in range(20)]
+    assert min(applied(spark, fitted.score, INSULTS)) >= 0.5
+    assert max(applied(spark, fitted.score, clean)) < 0.5
+
+
+def test_copies_count_once_and_take_one_place_in_the_sample(spark):
+    text = f"{prose(random.Random(6), 200)} idiot"
+    once, often = (fitted_with(spark, [text] * copies, per_class=400) for copies in (1, 3000))
+    assert often.weights == pytest.approx(once.weights)
+    assert (often.background, often.base_rate) == pytest.approx((once.background, once.base_rate))
+
+
 def test_odd_and_repeated_texts_have_the_lowest_score(spark, model):
     [lowest] = set(applied(spark, model.score, [*ODD_TEXTS, "a1$." * 20_000] * 2))
     assert 0 <= lowest < 0.05

@@ -35,6 +35,36 @@ class Examples:
         return self.totals.get(1, 0) / sum(self.totals.values()) if self.totals else default
 
 
+def _agreed_labels(labels: DataFrame, label_column: str) -> DataFrame:
+    label = F.col(label_column).cast("int")
+    return (
+        labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
+        .where("label = highest")
+        .drop("highest")
+    )
+
+
+def labels_without_copies(documents: DataFrame, labels: DataFrame, label_column: str) -> DataFrame:
+    """The lowest `doc_id` and the `label` of each group of documents with equal text and label.
+
+    Ids without a document are left out, as are those that `sample_examples` leaves out. Only
+    digests of the texts are shuffled.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    return (
+        documents.select("doc_id", digest.alias("digest"))
+        .join(_agreed_labels(labels, label_column), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.sort_array(F.collect_set("digest")).alias("digests"))
+        .groupBy("digests", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "label")
+        .coalesce(documents.sparkSession.sparkContext.defaultParallelism)
+    )
+
+
 def sample_examples(
     documents: DataFrame, labels: DataFrame, label_column: str, per_class: int
 ) -> Examples:
@@ -43,14 +73,7 @@ def sample_examples(
     Null ids, labels other than 0 and 1, and ids whose labels disagree are left out. A null text is
     empty, and an id with several texts is represented by the greatest.
     """
-    label = F.col(label_column).cast("int")
-    agreed = (
-        labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
-        .where("label = highest")
-        .drop("highest")
-    )
+    agreed = _agreed_labels(labels, label_column)
     negative, positive = (
         agreed.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for value in (0, 1)

@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weektwo.llm.arrays import byte_folding, distinct, list_column, slices, split_words
+from weektwo.llm.arrays import bounds_of, byte_folding, distinct, list_column, slices, split_words
 from weektwo.llm.deobfuscation import Deobfuscator
-from weektwo.llm.examples import sample_examples
+from weektwo.llm.examples import labels_without_copies, sample_examples
 from weektwo.llm.tasks import map_batches, map_column, workspace
 
 # A cue is the beginning of a word, at one of these lengths. A closing blank marks a whole word.
@@ -57,28 +57,32 @@ def fit_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     per_class: int = 15_000,
-    max_cues: int = 2048,
 ) -> ToxicityModel:
     """Learn the character model from all documents, and the cues from labelled ones.
 
-    At most `per_class` toxic (1) and harmless (0) documents are used; see `sample_examples`. Spark
-    counts their cues, and the `max_cues` most telling are weighed against each other. If none
-    tells the classes apart, every text scores the share of toxic labels, or 0 without any labels.
+    Copies of a text count once, and at most `per_class` toxic (1) and harmless (0) texts are used;
+    see `sample_examples`. Spark counts their cues, and all that are clearly commoner in toxic texts
+    are weighed against each other. If there is none, every text scores the toxic share of the
+    labelled texts, or 0 without any.
     """
     deobfuscator = Deobfuscator.fit(documents)
-    examples = sample_examples(documents, labels, label_column, per_class)
-    base_rate = examples.positive_share(default=0.0)
     with workspace(documents.sparkSession) as store:
+        originals = store(labels_without_copies(documents, labels, label_column))
+        examples = sample_examples(documents, originals, "label", per_class)
+        base_rate = examples.positive_share(default=0.0)
         restored = store(examples.rows.withColumn("text", deobfuscator.restore("text")))
-        cues = _telling_cues(restored, max_cues)
-        if not cues:
+        texts = dict(restored.groupBy("label").count().collect())
+        if len(texts) < 2 or not (telling := _telling_cues(restored, texts)).num_rows:
             return ToxicityModel(deobfuscator, base_rate, {})
-        found = map_column("text", partial(_list_cues, known=pa.array(cues)), "array<int>")
-        table = restored.select("doc_id", "label", found.alias("cues")).toArrow().sort_by("doc_id")
-
-    outcomes = table["label"].to_numpy()
-    holders = _holders(table["cues"].combine_chunks(), len(cues))
-    background, weights = _fit_weights(holders, outcomes, examples.weights(outcomes))
+        known = telling["cue"].combine_chunks()
+        found = map_column("text", partial(_list_cues, known=known), "array<int>")
+        toxic = restored.where("label = 1").select("doc_id", found.alias("cues")).toArrow()
+
+    cues = known.to_pylist()
+    holders = _holders(toxic.sort_by("doc_id")["cues"], telling["toxic"].to_numpy())
+    importance = examples.weights(np.repeat([1, 0], [texts[1], texts[0]]))
+    harmless = importance[-1] * np.append(texts[0], telling["harmless"].to_numpy())
+    background, weights = _fit_weights(holders, importance[: texts[1]], harmless)
     used = {cue: weight for cue, weight in zip(cues, weights.tolist()) if weight}
     whole = (cue for cue in cues if cue.endswith(" "))
     words = [word for word in whole if any(word[:length] in used for length in _CUE_LENGTHS)]
@@ -121,21 +125,21 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": known, "toxic": toxic, "harmless": harmless})
 
 
-def _telling_cues(restored: DataFrame, limit: int) -> list[str]:
-    """The cues that are most clearly commoner in toxic texts; of equals, the longer first."""
-    texts = dict(restored.groupBy("label").count().collect())
-    if len(texts) < 2:
-        return []
+def _telling_cues(restored: DataFrame, texts: dict[int, int]) -> pa.Table:
+    """Every `cue` that is clearly commoner in toxic texts, with its `toxic` and `harmless` counts.
+
+    `texts` has the number of texts by label. The clearest cue is first; of equals, the longer.
+    """
     counted = map_batches(restored, _count_cues, "cue string, toxic long, harmless long")
     toxic, harmless = F.sum("toxic"), F.sum("harmless")
     lift = (toxic / texts[1]) / ((harmless + 1) / (texts[0] + 1))
     telling = (
         counted.groupBy("cue")
-        .agg(toxic.alias("toxic"), lift.alias("lift"))
+        .agg(toxic.alias("toxic"), harmless.alias("harmless"), lift.alias("lift"))
         .where((F.col("toxic") > 1) & (F.col("lift") >= _MIN_LIFT))
         .orderBy(F.desc(F.col("toxic") * F.log("lift")), F.desc(F.length("cue")), "cue")
     )
-    return [row.cue for row in telling.limit(limit).collect()]
+    return telling.toArrow()
 
 
 def _list_cues(restored: pa.Array, known: pa.Array) -> pa.Array:
@@ -143,39 +147,50 @@ def _list_cues(restored: pa.Array, known: pa.Array) -> pa.Array:
     return list_column(cues.astype(np.int32), np.searchsorted(rows, np.arange(len(restored) + 1)))
 
 
-def _holders(cues: pa.ListArray, count: int) -> list[np.ndarray]:
-    """For each cue, the rows that hold it."""
-    flat = cues.flatten().to_numpy()
-    order = np.argsort(flat, kind="stable")
-    rows = pc.list_parent_indices(cues).to_numpy()[order]
-    return np.split(rows, np.searchsorted(flat[order], np.arange(1, count)))
+def _holders(cues: pa.ChunkedArray, counts: np.ndarray) -> list[np.ndarray]:
+    """For each cue, the rows that hold it, given how many those are."""
+    bounds = bounds_of(counts)
+    rows, free = np.empty(bounds[-1], np.min_scalar_type(len(cues))), bounds[:-1].copy()
+    for row, listed in enumerate(cues):
+        held = listed.values.to_numpy()
+        rows[free[held]] = row
+        free[held] += 1
+    return np.split(rows, bounds[1:-1])
 
 
 def _fit_weights(
-    holders: list[np.ndarray], outcomes: np.ndarray, importance: np.ndarray
+    holders: list[np.ndarray], importance: np.ndarray, harmless: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The background and cue weights of greatest penalised likelihood, by coordinate descent.
 
     The penalty takes away the weight of words that merely stand beside insults in the examples.
     It falls with the number of toxic texts that hold a cue, so that a well-attested insult is
     decisive on its own, even if the examples mostly show it beside others.
+
+    `holders` and `importance` cover the toxic texts. The others enter the likelihood only through
+    `harmless`: their summed importance in all, and then for each cue.
     """
-    columns = [np.arange(len(outcomes)), *holders]
-    toxic_rows = [rows[outcomes[rows] == 1] for rows in columns]
-    penalties = _SPARSITY / np.maximum([len(rows) for rows in toxic_rows], 1)
-    against = penalties + [importance[rows] @ (outcomes[rows] == 0) for rows in columns]
-    weights, evidence = np.zeros(len(columns)), np.full(len(outcomes), 0.01)
+    toxic_rows = [np.arange(len(importance)), *holders]
+    against = harmless + _SPARSITY / np.array([len(rows) for rows in toxic_rows])
+    weights, evidence = np.zeros(len(toxic_rows)), np.full(len(importance), 0.01)
     weights[0] = evidence[0]
+    pull = importance * _harmless_odds(evidence)
     for _ in range(_SWEEPS):
         for column, rows in enumerate(toxic_rows):
-            odds = np.exp(-evidence[rows]) / -np.expm1(-evidence[rows])
-            gradient = against[column] - importance[rows] @ odds
-            curvature = importance[rows] @ (odds * (1 + odds))
+            gradient = against[column] - pull.take(rows).sum()
+            if gradient >= 0 and not weights[column]:
+                continue
+            curvature = pull[rows] @ (1 + _harmless_odds(evidence[rows]))
             step = -gradient / max(curvature, abs(gradient))
             # The likelihood is steep near zero, so a weight at most halves in one step.
             weight = min(max(weights[column] + step, weights[column] / 2), _MOST_WEIGHT)
             if weight < _LEAST_WEIGHT:
                 weight = 0.0 if column else _LEAST_WEIGHT
             evidence[rows] += weight - weights[column]
+            pull[rows] = importance[rows] * _harmless_odds(evidence[rows])
             weights[column] = weight
     return weights[0], weights[1:]
+
+
+def _harmless_odds(evidence: np.ndarray) -> np.ndarray:
+    return np.exp(-evidence) / -np.expm1(-evidence)
