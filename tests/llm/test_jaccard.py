@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.brute_force import jaccard_rows, smallest_reachable
 from tests.llm.made_up import ODD_TEXTS, cluttered, documents, edited, prose, with_ids
-from weektwo.llm import shingles
+from weektwo.llm import jaccard, shingles
 from weektwo.llm.arrays import bounds_of
 from weektwo.llm.group_join import GroupJoin
 from weektwo.llm.jaccard import drop_near_duplicates, jaccard_components
@@ -48,6 +48,38 @@ def test_one_task_connects_what_all_pairs_connect(sets, threshold):
     assert join.components().tolist() == smallest_reachable(len(sets), links)
 
 
+def test_loose_copies_that_share_their_edits_are_not_compared_in_pairs(monkeypatch):
+    rng, compared, overlaps = random.Random(3), [], GroupJoin._overlaps
+    edits = (set(rng.sample(range(400), 90)) for _ in range(300))
+    sets = [sorted(n if n in changed else 400 + n for n in range(400)) for changed in edits]
+    sets.append(sets[-1])
+
+    def counting(join, member, others):
+        compared.append(len(others))
+        return overlaps(join, member, others)
+
+    monkeypatch.setattr(GroupJoin, "_overlaps", counting)
+    sizes = np.full(len(sets), 400)
+    join = GroupJoin(sizes, np.concatenate(sets), bounds_of(sizes), Fraction(3, 4))
+    assert join.components().tolist() == [*range(300), 299]
+    assert sum(compared) < 2 * len(sets)
+
+
+def test_small_cells_share_their_calls_to_python(spark, monkeypatch):
+    rng, calls, map_groups = random.Random(4), [], jaccard.map_groups
+    originals = [prose(rng, 80) for _ in range(200)]
+    texts = originals + [f"{text} more" for text in originals]
+
+    def counting(rows, by, *others):
+        calls.append(rows.select(by).distinct().count())
+        return map_groups(rows, by, *others)
+
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    found = jaccard_components(documents(spark, texts))
+    assert_same_rows(tuples(found), jaccard_rows(texts, 5, "0.75"))
+    assert sum(calls) < 20
+
+
 @pytest.mark.parametrize(
     "width, threshold, block_sets, common",
     [(5, "0.75", 1024, shingles.MAX_COMMON), (5, "0.75", 8, 20), (3, "0.9", 16, 0)],

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 
 from weektwo.llm.arrays import bounds_of, distinct, ranges
 
 _FIRST_TRY = 16
+_SCREENED_AT_ONCE = 256
+# Single precision counts exactly up to this power of two.
+_MAX_BITMAP_POWER = 24
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class GroupJoin:
@@ -40,27 +46,53 @@ class GroupJoin:
     def components(self, connected: int = 1) -> np.ndarray:
         """For each set the first that it is linked to, directly or not.
 
-        The first `connected` sets are already known to be linked. A set that has joined them does
-        not search, since any set outside finds its links to them from its own side. That makes a
-        crowd of near copies cost about one comparison each.
+        The first `connected` sets are already known to be linked, and all others are compared with
+        the very first at once. A set that has joined them does not search, since any set outside
+        finds its links to them from its own side. That makes a crowd of near copies cost about one
+        comparison each. Its looser copies search only among the sets that a bitmap leaves them.
         """
         labels = np.arange(len(self._sizes))
         labels[:connected] = 0
-        searched = np.zeros(len(labels), bool)
-        for group in self._firsts:
-            members = np.flatnonzero(self._groups == group)
-            if not labels[members].any():
-                continue
-            partners = np.flatnonzero(self._partner_groups(group)[self._groups])
-            for member in members:
-                if labels[member]:
-                    searched[member] = self._link(member, partners[~searched[partners]], labels)
+        if len(rest := np.flatnonzero(labels)):
+            labels[rest[self._is_enough(self._overlaps(0, rest), 0, rest)]] = 0
+        if len(labels) <= 2 or not labels.any():
+            return labels
+
+        searched, partner_groups = np.zeros(len(labels), bool), cache(self._partner_groups)
+        for member, is_close in self._close_sets(np.flatnonzero(labels)):
+            others = np.flatnonzero(is_close & ~searched & (labels != labels[member]))
+            if labels[member] and len(others):
+                partners = others[partner_groups(self._groups[member])[self._groups[others]]]
+                searched[member] = self._link(member, partners, labels)
         return labels
 
+    def _close_sets(self, members: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Those members that may be similar to sets other than the first, each with a mask of them.
+
+        This is the bitmap filter of Sandes, Teodoro and Melo. Every token flips one bit of its set's
+        bitmap, so two sets differ in at least as many tokens as their bitmaps do in bits.
+        """
+        lengths, everyone = np.diff(self._bounds), np.arange(len(self._sizes))
+        power = min(int(2 * lengths.mean()).bit_length(), _MAX_BITMAP_POWER)
+        bits = (self._tokens.view(np.uint64) * _SCRAMBLE >> np.uint64(64 - power)).view(np.int64)
+        flips = np.zeros(len(lengths) << power, np.uint8)
+        np.add.at(flips, bits + np.repeat(everyone << power, lengths), np.uint8(1))
+        bitmaps = (flips & 1).reshape(len(lengths), -1).astype(np.float32)
+        cancelled = (lengths - bitmaps.sum(axis=1).astype(np.int64)) // 2
+        for start in range(0, len(members), _SCREENED_AT_ONCE):
+            some = members[start : start + _SCREENED_AT_ONCE]
+            most = (bitmaps[some] @ bitmaps.T).astype(np.int64) + cancelled[some, None] + cancelled
+            is_close = self._is_enough(most, some[:, None], everyone)
+            is_close[:, 0] = is_close[np.arange(len(some)), some] = False
+            has_any = is_close.any(axis=1)
+            yield from zip(some[has_any], is_close[has_any])
+
     def _prefix(self, member: int) -> np.ndarray:
         return self._tokens[self._bounds[member] : self._prefix_stops[member]]
 
-    def _is_enough(self, overlap: np.ndarray, member: int, others: np.ndarray) -> np.ndarray:
+    def _is_enough(
+        self, overlap: np.ndarray, member: int | np.ndarray, others: np.ndarray
+    ) -> np.ndarray:
         union = self._sizes[member] + self._sizes[others] - overlap
         return overlap * self._below >= union * self._above
 

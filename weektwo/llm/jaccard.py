@@ -7,6 +7,7 @@
    and no list of pairs is ever made.
 4. Within a cell, pairs of groups are filtered and their members verified (`group_join`). A large
    cell is joined in blocks. Members that this does not connect to the leader then meet all others.
+   Small cells reach the Python workers in lots, since a call costs more than joining a few sets.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weektwo.llm.arrays import flat_bytes
+from weektwo.llm.arrays import flat_bytes, run_starts
 from weektwo.llm.components import connected_components, with_component_ids
 from weektwo.llm.group_join import GroupJoin
 from weektwo.llm.shingles import COMMON_LEVEL, LEVEL_SHIFT, ordered_sets, with_set_keys
@@ -32,6 +34,7 @@ BLOCK_SETS = 1024
 
 # A set with more tokens than this takes the room of several in a block.
 _TOKENS_PER_SET = 1024
+_LOTS_PER_BLOCK = 16
 _OUTCOME = "cell long, key binary, other binary, settled boolean"
 
 
@@ -94,7 +97,7 @@ def _links(
     outcome = store(_join_tiles(seats.withColumn("tiles", blocks), sets, fraction))
     links = outcome.select("key", "other")
 
-    split = seats.where("blocks > 1").select("cell", "key", "room")
+    split = seats.where("blocks > 1").select("lot", "cell", "key", "room")
     if not split.isEmpty():
         states = outcome.select("cell", "key", "settled").distinct()
         rest = _remaining_tiles(split.join(states, ["cell", "key"]), block_sets)
@@ -143,12 +146,16 @@ def _seats(sets: DataFrame) -> DataFrame:
 
 
 def _with_blocks(seats: DataFrame, block_sets: int) -> DataFrame:
-    """Add the cell's number of `blocks`, and mark one set of its leader as `settled`."""
+    """Add the cell's `lot` and number of `blocks`, and mark one set of its leader as `settled`."""
+    lot_sets = -(-block_sets // _LOTS_PER_BLOCK)
+    lots = (seats.agg(F.sum("room")).first()[0] or 0) // lot_sets + 1
+    shared_lot = F.when(F.col("filled") < lot_sets, F.pmod(F.xxhash64("cell"), F.lit(lots)))
     totals = {"filled": (F.sum, "room"), "leader": (F.min, F.struct("group", "key"))}
     return with_group_totals(seats, "cell", "key", **totals).select(
         "cell",
         "key",
         "room",
+        F.coalesce(shared_lot, "cell").alias("lot"),
         F.ceil(F.col("filled") / block_sets).alias("blocks"),
         (F.col("key") == F.col("leader.key")).alias("settled"),
     )
@@ -174,15 +181,21 @@ def _remaining_tiles(seats: DataFrame, block_sets: int) -> DataFrame:
 
 def _join_tiles(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     placed = seats.join(sets.select("key", "size", "tokens"), "key")
-    tiles = placed.select("cell", F.explode("tiles").alias("tile"), "key", "settled", "size", "tokens")
-    return map_groups(tiles, ["cell", "tile"], partial(_join_tile, threshold=threshold), _OUTCOME)
+    tile = F.explode("tiles").alias("tile")
+    tiles = placed.select("lot", tile, "cell", "key", "settled", "size", "tokens")
+    return map_groups(tiles, ["lot", "tile"], partial(_join_tile, threshold=threshold), _OUTCOME)
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Link each set to the first of its component, and tell if that holds the cell's leader."""
-    tile = tile.sort_by([("settled", "descending"), ("key", "ascending")])
-    content, bounds = flat_bytes(tile["tokens"].combine_chunks())
-    join = GroupJoin(tile["size"].to_numpy(), content.view(np.int64), bounds // 8, threshold)
-    labels = join.components(connected=tile["settled"].to_numpy().sum())
+    """In each cell, link each set to the first of its component, and tell if that holds the leader."""
+    tile = tile.sort_by([("cell", "ascending"), ("settled", "descending"), ("key", "ascending")])
+    content, offsets = flat_bytes(tile["tokens"].combine_chunks())
+    tokens, labels = content.view(np.int64), np.arange(len(tile))
+    cells, sizes, is_settled = (tile[name].to_numpy() for name in ("cell", "size", "settled"))
+    for start, stop in pairwise([*run_starts(cells), len(tile)]):
+        bounds = offsets[start : stop + 1] // 8
+        own_tokens = tokens[bounds[0] : bounds[-1]]
+        join = GroupJoin(sizes[start:stop], own_tokens, bounds - bounds[0], threshold)
+        labels[start:stop] = start + join.components(connected=is_settled[start:stop].sum())
     other, settled = tile["key"].take(labels), tile["settled"].take(labels)
     return pa.table({"cell": tile["cell"], "key": tile["key"], "other": other, "settled": settled})
