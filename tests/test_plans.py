@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, tuples
 from tests.made_up import event, install, write_tables
 from weektwo.operators import joins
-from weektwo.operators.report import build_report
+from weektwo.operators.report import build_report, merge_facts, read_facts, report_from_facts
 from weektwo.queries import evaluation, ready_made
-from weektwo.queries.snapshot import FIRST_COHORT
+from weektwo.queries.snapshot import FIRST_COHORT, Snapshot
 from weektwo.schemas import TABLE_SCHEMAS
-from weektwo.settings import Scope
+from weektwo.settings import Scope, Windows
+from weektwo.sources.folders import materialize
 from weektwo.sources.tables import GameTables
 
 
@@ -63,6 +64,16 @@ def test_events_are_combined_by_hash_before_the_only_join(large, sample_dir):
     assert re.search(r"- HashAggregate\(keys=\[.*event_date.*partial_", plan[union - 1])
 
 
+def test_merged_facts_give_the_same_report_without_being_grouped_again(large, awkward_dir):
+    data = Snapshot(large, awkward_dir)
+    facts = materialize(merge_facts(read_facts(data.tables, Scope(), Windows())), "facts")
+    plan = plan_of(report_from_facts(facts, data.installs(), are_merged=True))
+    [union] = [n for n, line in enumerate(plan) if "Union" in line]
+    assert "Exchange" in plan[union - 1] and "event_date" not in plan[union - 1]
+    repeated = report_from_facts(facts.union(facts), data.installs(), are_merged=True)
+    assert_same_rows(tuples(repeated), tuples(build_report(data.tables)))
+
+
 @pytest.mark.parametrize(
     "name",
     ["observation_event_log", "observation_join", "outcome_join", "max_level", "active_days"]

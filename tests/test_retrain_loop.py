@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -33,6 +34,7 @@ class Game:
         self.report, self.store = data.copies()
         about = data.installs, self.report, self.store, DAYS[0], Settings(training=QUICK)
         self.job = RetrainLoop(spark, str(folder / "job"), *about, review_days)
+        self.builds = self.job._live.as_known = Mock(wraps=self.job._live.as_known)
 
     def deliver(self, **tables):
         write_tables(self.inbox, player_install_date=self.installs, **tables)
@@ -95,6 +97,12 @@ def test_stored_rows_hold_every_event_even_one_after_the_verdict(spark, finished
     assert tuples(wrong.select("user_id", "retention_ts")) == [(0, LATE_RETURN["ts"])]
 
 
+def test_a_backlog_is_built_once_for_all_its_verdicts_and_once_per_retraining(finished):
+    builds = finished[in_one_batch, 1].result().builds.call_args_list
+    judged, trained_on = Scope(start=DAYS[0], end=DAYS[2]), Scope(start=DAYS[0], end=DAYS[1])
+    assert [build.args[0] for build in builds] == [judged, trained_on]
+
+
 def test_failures_between_two_reviews_share_one_retraining(finished):
     game = finished[in_one_batch, 2].result()
     assert game.decisions() == [(DAYS[0], 3, 1, None), (DAYS[1], 3, 0, 4), (DAYS[2], 3, 0, 4)]

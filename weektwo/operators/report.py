@@ -70,20 +70,28 @@ def with_last_values(facts: DataFrame) -> DataFrame:
     return facts.withColumns({"last_balance": balance, "last_tap": tap})
 
 
-def daily_facts(facts: DataFrame) -> DataFrame:
-    """A few rows per player and date, with distinct challenge plays as `challenge_games`."""
+def daily_facts(facts: DataFrame, are_merged: bool = False) -> DataFrame:
+    """A few rows per player and date, with distinct challenge plays as `challenge_games`.
+
+    Facts that `are_merged` by `merge_facts` are few already, so only their challenges are shuffled.
+    """
     first_arrival = {name: f"min({name})" for name in _arrival(facts)}
     plays = facts.where("is_challenge").groupBy(FACT_KEY).agg(*named(**_MERGES, **first_arrival))
-    once = facts.where("NOT is_challenge").unionByName(plays)
+    others, day = facts.where("NOT is_challenge"), [*_DAY, *first_arrival]
     merged = named(**_MERGES, challenge_games="count(challenge_date)")
-    return with_last_values(once.groupBy(*_DAY, *first_arrival).agg(*merged))
+    if are_merged:
+        others = others.selectExpr(*day, *_MERGES, "0L AS challenge_games")
+        return with_last_values(others.unionByName(plays.groupBy(day).agg(*merged)))
+    return with_last_values(others.unionByName(plays).groupBy(day).agg(*merged))
 
 
-def install_days(facts: DataFrame, installs: DataFrame, days: Days) -> DataFrame:
+def install_days(
+    facts: DataFrame, installs: DataFrame, days: Days, are_merged: bool = False
+) -> DataFrame:
     """The daily facts within `days` of each install."""
     # Even where the installs could be broadcast, a shuffle join is faster here: it leaves each
     # player's days together, so the costly last aggregation has nothing to shuffle.
-    return join_days(daily_facts(facts), installs.hint("merge"), days)
+    return join_days(daily_facts(facts, are_merged), installs.hint("merge"), days)
 
 
 def feature_columns(observed: Column) -> list[Column]:
@@ -107,10 +115,12 @@ def report_from_facts(
     installs: DataFrame,
     windows: Windows = Windows(),
     known_on: Column | None = None,
+    are_merged: bool = False,
 ) -> DataFrame:
     """One unscored report row per install with a counted event in its observation window.
 
     With `known_on`, a date that may depend on the install, only facts received before it count.
+    `are_merged` spares a shuffle of facts that come from `merge_facts`, and never changes the rows.
     """
     if windows.hide_late_purchases:
         known = F.when(~purchase_leaks(windows), F.col("first_iap_date"))
@@ -118,7 +128,7 @@ def report_from_facts(
     observed = within(windows.observation) & F.col("is_counted")
     first_return = F.min(F.when(within(windows.outcome), F.col("first_ts")))
     return (
-        install_days(facts, installs, windows.both)
+        install_days(facts, installs, windows.both, are_merged)
         .where(F.lit(True) if known_on is None else F.col(RECEIVED) < known_on)
         .groupBy(*INSTALL, "first_nation", "first_iap_date")
         .agg(

@@ -79,8 +79,8 @@ class LiveReport(StreamJob):
 
     def as_known(self, scope: Scope, on: Column) -> DataFrame:
         """The rows of the cohorts in scope, from only the events received before the date `on`."""
-        installs = self._installs().where(scope.holds())
-        return report_from_facts(self._facts_of(scope.dates()), installs, self._windows, on)
+        facts, installs = self._facts_of(scope.dates()), self._installs().where(scope.holds())
+        return report_from_facts(facts, installs, self._windows, on, are_merged=True)
 
     def _keep(self, arrived: DataFrame) -> None:
         if not self.facts.partitions():
@@ -102,7 +102,8 @@ class LiveReport(StreamJob):
         with materialized(installs) as installs:
             dates = self.report.partitions_of(installs)
             facts = self._facts_of(map(date.fromisoformat, dates)).drop(RECEIVED)
-            rows = report_from_facts(narrow_to_users(facts, installs), installs, self._windows)
+            facts = narrow_to_users(facts, installs)
+            rows = report_from_facts(facts, installs, self._windows, are_merged=True)
             with building(self.report, Scope(), today, self._windows):
                 self.report.upsert(rows, INSTALL)
         return dates
