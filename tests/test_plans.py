@@ -15,6 +15,7 @@ from weektwo.operators.report import build_report, merge_facts, read_facts, repo
 from weektwo.queries import evaluation, ready_made
 from weektwo.queries.snapshot import FIRST_COHORT, Snapshot
 from weektwo.schemas import TABLE_SCHEMAS
+from weektwo.session import input_bytes
 from weektwo.settings import Scope, Windows
 from weektwo.sources.folders import materialize
 from weektwo.sources.tables import GameTables
@@ -96,6 +97,18 @@ def test_one_date_of_a_heavy_account_is_spread_over_the_tasks(large, tmp_path, m
     assert sum(loads) == 3000 and max(loads) < 900
 
 
+def test_paths_get_more_tasks_as_their_input_grows(large, awkward_dir, monkeypatch):
+    paths = ready_made()["first_week_paths"]
+    expected = tuples(paths(large, awkward_dir))
+    size = input_bytes(Snapshot(large, awkward_dir).events())
+    for tasks in (40, 10):
+        monkeypatch.setattr("weektwo.session.TASK_INPUT_BYTES", size // tasks)
+        dealt = paths(large, awkward_dir)
+        counts = re.findall(r"(\d+)\), REPARTITION_BY_NUM", "\n".join(plan_of(dealt)))
+        assert len(counts) == 3 and all(tasks <= int(count) < 2 * tasks for count in counts)
+    assert_same_rows(tuples(dealt), expected)
+
+
 def test_scoring_neither_shuffles_the_players_nor_calls_python(large, sample_dir):
     plan = plan_of(evaluation.score_players(large, sample_dir))
     [players] = [n for n, line in enumerate(plan) if "stored_report" in line]

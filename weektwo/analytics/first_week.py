@@ -11,6 +11,7 @@ from weektwo.operators.events import SOURCES, player_days
 from weektwo.operators.joins import join_days
 from weektwo.operators.sessions import group_into_spans, number_sessions, stretch_of_day
 from weektwo.schemas import EDITION, INSTALL, LABEL, PLAYER
+from weektwo.session import deal_by_size
 from weektwo.settings import Windows
 
 _STRETCH_MINUTES = 10
@@ -119,13 +120,12 @@ def event_paths(log: DataFrame, labelled: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(stretch).orderBy("ts", "type")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     neighbours = named(before=F.lag("type").over(in_order), last=F.last("type").over(whole))
+    dated = log.withColumn("event_date", F.expr("date(ts)"))
     counted = (
-        log.withColumn("event_date", F.expr("date(ts)"))
-        .select("*", stretch_of_day(_STRETCH_MINUTES))
+        deal_by_size(dated.select("*", stretch_of_day(_STRETCH_MINUTES)), *stretch)
         .select(*stretch, "type", *neighbours)
         .groupBy(*stretch, "last", "before", "type")
         .agg(F.count("*").alias("n"))
-        .join(labelled.select(*INSTALL, LABEL), INSTALL)
     )
     # A stretch's first event has nothing before it, so it sorts right after the stretch before.
     across = Window.partitionBy(INSTALL).orderBy("event_date", "span_no", "before", "type")
@@ -136,7 +136,10 @@ def event_paths(log: DataFrame, labelled: DataFrame) -> DataFrame:
     steps = "stack(2, origin, type, n, last, 'end', ends) AS (from_type, to_type, n_steps)"
     leaving = [*EDITION, LABEL, "from_type"]
     return (
-        counted.select("*", *joined_up)
+        deal_by_size(counted, *INSTALL)
+        .select("*", *joined_up)
+        # The window leaves the rows sorted by install, so the join need not sort them again.
+        .join(labelled.select(*INSTALL, LABEL), INSTALL)
         .selectExpr(*INSTALL, LABEL, steps)
         .where("n_steps > 0")
         .groupBy(*INSTALL, LABEL, "from_type", "to_type")

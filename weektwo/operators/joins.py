@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weektwo.schemas import PLAYER
+from weektwo.session import deal_by_size
 from weektwo.settings import Days, Windows
 
 # A broadcast key is reckoned at its length as text plus the overhead of a hash table's entry.
@@ -67,7 +68,8 @@ def join_events(events: DataFrame, installs: DataFrame, days: Days) -> DataFrame
         .withColumn("event_date", F.expr("date_add(install_date, day_no)"))
     )
     salted = events.withColumn("salt", F.pmod(F.hash("ts"), salts))
-    return salted.join(calendar.hint("merge"), [*PLAYER, "event_date", "salt"])
+    key = [*PLAYER, "event_date", "salt"]
+    return deal_by_size(salted, *key).join(calendar.hint("merge"), key)
 
 
 def observation_join(

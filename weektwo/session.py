@@ -33,6 +33,11 @@ _LOCAL_CONFIG = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+# Stored bytes for one task of `deal_by_size`: well under a million events.
+TASK_INPUT_BYTES = 6 * 2**20
+_MOST_TASKS = 2**14
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def local_session(cores: int = 8, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for development and tests."""
@@ -61,6 +66,19 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
+def deal_by_size(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a large input by `keys` into a number of tasks that grows with it.
+
+    Adaptive execution sizes tasks by compressed bytes. Rows that mostly repeat their keys take many
+    times that in a sort or a hash table, and it would give one task millions of them.
+    """
+    tasks, spark = input_bytes(rows) // TASK_INPUT_BYTES, rows.sparkSession
+    if not spark.sparkContext.defaultParallelism < tasks < _UNKNOWN_BYTES // TASK_INPUT_BYTES:
+        return rows
+    most = max(_MOST_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(min(tasks, most), *keys)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
