report_late_upsert: scan the event tables once for build and intake

Symptom: The seven event tables were read three times: for the first table, to find the touched installs, and to rebuild those.
Evidence: On 0.10 GB, three passes of 7,573,982 events made up 22.7 million of the 24,036,931 rows read.
Fix: LateArrivals.scanning_once merges the events into early and late facts per player and date in scratch space, and all three steps read those. A build or intake on its own still reads the tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1205 -> 1141 s, shuffle 2.59 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.00 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 189 -> 201 MB; at 6 GB of input CPU 3686 -> 2961 s, shuffle 16.39 -> 16.68 GB, spill 0.00 -> 0.00 GB, read 18.03 -> 12.02 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 570 -> 772 MB; with hot keys, at 1 GB of input CPU 1033 -> 1144 s, shuffle 2.44 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 1.97 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 189 -> 235 MB.

@@ -64,6 +64,23 @@ def merge_facts(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*FACT_KEY, *_arrival(facts)).agg(*named(**_MERGES))
 
 
+def arrival_facts(returns: DataFrame, is_late: Column) -> DataFrame:
+    """`event_facts` with their `received_ts`, and whether it meets the condition `is_late`."""
+    facts = event_facts(returns.withColumnRenamed("received_ts", RECEIVED))
+    return facts.withColumnRenamed(RECEIVED, "received_ts").withColumn("is_late", is_late)
+
+
+def merge_arrivals(facts: DataFrame) -> DataFrame:
+    """Merge `arrival_facts`, the late ones apart from the others, keeping the last `received_ts`.
+
+    Challenge plays pass through, as they would hardly get fewer and a report merges them anyway.
+    """
+    day = [column for column in _DAY if column != "challenge_date"]
+    merges = named(**_MERGES, received_ts="max(received_ts)", is_challenge="false")
+    others = facts.where("NOT is_challenge").groupBy(*day, "is_late").agg(*merges)
+    return others.unionByName(facts.where("is_challenge"), allowMissingColumns=True)
+
+
 def with_last_values(facts: DataFrame) -> DataFrame:
     """Add `last_balance` and `last_tap`, which can be compared across dates."""
     balance, tap = unpack("balance_band", "balance_code"), stamped("name", "last_ts")

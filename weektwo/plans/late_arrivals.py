@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +12,10 @@ from pyspark.sql import functions as F
 from weektwo.operators.events import normalize_events, player_days, return_events, scan_events
 from weektwo.operators.installs import select_cohort
 from weektwo.operators.joins import join_days, narrow_to_users
-from weektwo.operators.report import event_facts, report_from_facts
+from weektwo.operators.report import arrival_facts, merge_arrivals, report_from_facts
 from weektwo.operators.scoring import Models, with_predictions
 from weektwo.plans.labels import building
-from weektwo.schemas import BUILT_COLUMNS, INSTALL, REPORT_SCHEMA, STRING, schema_of
+from weektwo.schemas import BUILT_COLUMNS, FACT_SCHEMA, INSTALL, REPORT_SCHEMA, STRING, schema_of
 from weektwo.session import small_frame
 from weektwo.settings import Scope, Windows
 from weektwo.sources.folders import materialized, unique_name
@@ -36,11 +38,28 @@ class LateArrivals:
         self._installs = select_cohort(tables.installs())
         self._events = scan_events(return_events(normalize_events(tables.events())))
         self._log = report.log("arrivals")
+        self._scanned: dict[datetime, DataFrame] = {}
+
+    @contextmanager
+    def scanning_once(self, moment: datetime) -> Iterator[None]:
+        """Let a build until `moment` and the intake of all the rest share one scan of the events.
+
+        Both read merged facts from scratch space instead, for as long as the block lasts. Events
+        that arrive meanwhile are left to the next intake.
+        """
+        merged = merge_arrivals(arrival_facts(self._events, ~_received_before(moment)))
+        with materialized(merged) as facts:
+            self._scanned = {moment: facts}
+            try:
+                yield
+            finally:
+                self._scanned = {}
 
     def build(self, until: datetime, models: Models) -> None:
         """Write the first table, scored, from the events received before `until`."""
-        facts = event_facts(self._events.where(_received_before(until)))
-        rows = report_from_facts(facts, self._installs, self._windows)
+        facts, are_merged = self._facts(late_from=until)
+        early = facts.where("NOT is_late").select(FACT_SCHEMA.names)
+        rows = report_from_facts(early, self._installs, self._windows, are_merged=are_merged)
         with building(self._report, Scope(), until.date(), self._windows):
             self._report.replace(with_predictions(rows, models))
         self._log.record({"until": until.isoformat(), "applied": True})
@@ -55,33 +74,44 @@ class LateArrivals:
         if last is None:
             raise ValueError("there is no first table to bring up to date; build one")
         resumed = [] if last["applied"] else [self._apply(last)]
-        events = self._events.where(_received_before(until)) if until else self._events
-        with materialized(self._touched(events, datetime.fromisoformat(last["until"]))) as touched:
+        facts, are_merged = self._facts(datetime.fromisoformat(last["until"]), until)
+        with materialized(self._touched(facts)) as touched:
             extent = touched.selectExpr("min(install_date)", "max(install_date)", "max(arrival)")
             [(start, end, newest)] = extent.collect()
             if newest is None:
                 return self._read_changes(*resumed)
-            name = unique_name("intake")
-            changes = self._changes(events, touched.drop("arrival"), Scope(start=start, end=end))
+            name, scope = unique_name("intake"), Scope(start=start, end=end)
+            changes = self._changes(facts, are_merged, touched.drop("arrival"), scope)
             changes.write.parquet(self._path(name))
         # The newest moment is read again next time, as its load may still have been under way.
         intake = {"until": (until or newest).isoformat(), "changes": name, "applied": False}
         self._log.record(intake)
         return self._read_changes(*resumed, self._apply(intake))
 
-    def _touched(self, events: DataFrame, since: datetime) -> DataFrame:
-        """The installs in whose windows an event has arrived since, with the last `arrival`."""
-        days = player_days(events.where(~_received_before(since)), arrival="max(received_ts)")
+    def _facts(self, late_from: datetime, until: datetime | None = None) -> tuple[DataFrame, bool]:
+        """The facts received before `until`, or all of them, and whether they are merged."""
+        if until is None and late_from in self._scanned:
+            return self._scanned[late_from], True
+        events = self._events.where(_received_before(until)) if until else self._events
+        return arrival_facts(events, ~_received_before(late_from)), False
+
+    def _touched(self, facts: DataFrame) -> DataFrame:
+        """The installs in whose windows an event has arrived late, with the last `arrival`."""
+        late = facts.where("is_late").withColumnRenamed("first_ts", "ts")
+        days = player_days(late, arrival="max(received_ts)")
         touched = join_days(days, self._installs, self._windows.both)
         return touched.groupBy(self._installs.columns).agg(F.max("arrival").alias("arrival"))
 
-    def _changes(self, events: DataFrame, installs: DataFrame, scope: Scope) -> DataFrame:
-        """Rebuild the installs from all their events, and keep the rows that differ."""
-        facts = event_facts(narrow_to_users(scan_events(events, scope, self._windows), installs))
+    def _changes(
+        self, facts: DataFrame, are_merged: bool, installs: DataFrame, scope: Scope
+    ) -> DataFrame:
+        """Rebuild the installs from all their facts, and keep the rows that differ."""
+        in_reach = scan_events(facts, scope, self._windows).select(FACT_SCHEMA.names)
+        facts = narrow_to_users(in_reach, installs)
         values = F.struct(*BUILT_COLUMNS)
         stored = self._report.cohorts(scope).select(*INSTALL, values.alias("stored"))
         return (
-            report_from_facts(facts, installs, self._windows)
+            report_from_facts(facts, installs, self._windows, are_merged=are_merged)
             .join(stored, INSTALL, "left")
             .where(~values.eqNullSafe(F.col("stored")))
             .selectExpr(*REPORT_SCHEMA.names, "IF(stored IS NULL, 'inserted', 'updated') AS action")

@@ -86,8 +86,10 @@ def report_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     report = data.empty_report()
     arrivals = LateArrivals(data.tables, report)
-    arrivals.build(datetime(2024, 4, 15), data.models())
-    actions = arrivals.take_in().select(*INSTALL, "action")
+    mid_april = datetime(2024, 4, 15)
+    with arrivals.scanning_once(mid_april):
+        arrivals.build(mid_april, data.models())
+        actions = arrivals.take_in().select(*INSTALL, "action")
     return report.read().join(actions, INSTALL, "left").fillna("unchanged", ["action"])
 
 
