stream_daily_activity: stop shuffling the same rows twice

Symptom: The job shuffled about eight times the size of its input.
Evidence: On 0.04 GB, plays were shuffled to drop copies (126 MB) and again to group files (130 MB); player days were likewise shuffled for a sum and again for the join.
Fix: One shuffle serves both steps: a first load ranges the plays by date and key and drops copies in the sort of the write, and the count deals player days by player. Later batches store plays as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 903 s, shuffle 3.61 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.07 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 3527 -> 3104 s, shuffle 22.08 -> 9.74 GB, spill 7.34 -> 0.00 GB, read 4.75 -> 6.34 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 838 -> 789 s, shuffle 3.49 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.05 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -79,6 +79,16 @@ def deal_by_size(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(min(tasks, most), *keys)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """A number of tasks that grows with the input; the configured one if its size is unknown."""
+    size, spark = input_bytes(rows), rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if size >= _UNKNOWN_BYTES:
+        return configured
+    least = min(configured, spark.sparkContext.defaultParallelism)
+    return max(least, min(size // TASK_INPUT_BYTES, max(_MOST_TASKS, configured)))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -5,18 +5,19 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Collection, Sequence
+from copy import copy
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weektwo.functions.columns import named
 from weektwo.operators.joins import join_null_safe, narrow_to_users, without_keys
 from weektwo.schemas import SchemaError, conform, has_text_ids, with_text_ids
-from weektwo.session import in_parallel, input_bytes, small_frame
+from weektwo.session import in_parallel, input_bytes, small_frame, tasks_for
 from weektwo.sources.folders import Folder, materialized
 
 _SMALL_WRITE_BYTES = 16 * 2**20
@@ -135,6 +136,20 @@ class PartitionedTable:
             self.append(join_null_safe(batch, known, key, "left_anti"))
         return partitions
 
+    def append_distinct(self, rows: DataFrame, key: Sequence[str]) -> set[str]:
+        """Like `append_new`, for `rows` that may hold exact copies of each other.
+
+        A first load joins nothing, so a single shuffle by range both brings the copies together
+        and regroups the rows for the write. A large partition or account spans several ranges.
+        """
+        if self.partitions():
+            return self.append_new(rows.distinct(), key)
+        order = [self.column, *key]
+        dealt = rows.repartitionByRange(tasks_for(rows), *order)
+        as_dealt = copy(self)
+        as_dealt._regroup = False
+        return as_dealt.append_new(_sorted_distinct(dealt, order), key)
+
     def matching(self, rows: DataFrame, key: Sequence[str], partitions: set[str]) -> DataFrame:
         """The stored rows with the key of one of `rows`. Other users' rows are not shuffled."""
         stored = self.read(partitions)
@@ -299,5 +314,11 @@ def _among(part: str, partitions: Collection[str] | None) -> bool:
     return partitions is None or part in partitions or _top(part) in partitions
 
 
+def _sorted_distinct(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key. It shares the sort of a write, where `distinct` would add two hash tables."""
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0)))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def _distinct(rows: DataFrame, name: Column) -> set[str]:
     return {value for (value,) in rows.select(name).distinct().collect()}

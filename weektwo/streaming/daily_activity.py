@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weektwo.functions.columns import named
@@ -43,8 +43,8 @@ class DailyActivity(StreamJob):
         self.counts = self._table("counts", COUNTS_SCHEMA, "month")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        plays = counted_events(batch).select(PLAY_SCHEMA.names).distinct()
-        dates = self.plays.append_new(plays.withColumn("batch_id", F.lit(batch_id)), PLAY)
+        plays = counted_events(batch).select(PLAY_SCHEMA.names)
+        dates = self.plays.append_distinct(plays.withColumn("batch_id", F.lit(batch_id)), PLAY)
         new = self.plays.read(dates).where(F.col("batch_id") == batch_id)
         added = new.groupBy(*_PLAYER_DAY, "batch_id").agg(F.count("*").alias("n_plays"))
         dates = self.player_days.append_new(added, [*_PLAYER_DAY, "batch_id"])
@@ -55,13 +55,16 @@ class DailyActivity(StreamJob):
         return self.counts.read().drop("month")
 
     def _count(self, dates: set[str]) -> DataFrame:
-        player_days = self.player_days.read(dates).groupBy(_PLAYER_DAY).agg(*named(n="sum(n_plays)"))
+        # A player is counted in the first batch of each date. One shuffle serves this and the join.
+        is_first = F.row_number().over(Window.partitionBy(_PLAYER_DAY).orderBy("batch_id")) == 1
+        by_player = self.player_days.read(dates).repartition(*PLAYER)
+        player_days = by_player.withColumn("is_first", is_first)
         observed = F.sequence(*(F.date_add("install_date", n) for n in self._windows.observation))
         recent = F.arrays_overlap(observed, F.lit(sorted(dates)).cast("array<date>"))
         counts = named(
-            n_plays="sum(n)",
-            n_players="count(*)",
-            n_first_week=f"count_if({within_any_install(self._windows.observation)})",
+            n_plays="sum(n_plays)",
+            n_players="count_if(is_first)",
+            n_first_week=f"count_if(is_first AND {within_any_install(self._windows.observation)})",
         )
         return (
             with_install_days(player_days, self._installs().where(recent))
