@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows, tuples
 from tests.made_up import event, install, write_tables
 from weektwo.sources.partitioned import PartitionedTable
 from weektwo.streaming.daily_activity import DailyActivity
+from weektwo.streaming.ingest import EventIngest
 from weektwo.streaming.runner import event_stream, install_reader
 
 BROKEN = [event(None, "2024-01-01"), event(1, "2024-01-01") | {"ts": None}]
@@ -73,3 +74,30 @@ def test_nulls_and_copies_count_once_in_the_first_batch_and_later(spark, tmp_pat
     assert_same_rows(tuples(count_plays(spark, tmp_path, first).current()), [(*day, 2, 1, 1)])
     later = [play, play | {"level": 1}, play | {"level": 1}, event(2, "2024-01-01")]
     assert_same_rows(tuples(count_plays(spark, tmp_path, later).current()), [(*day, 4, 2, 1)])
+
+
+def ingest(spark, folder, plays):
+    job = EventIngest(spark, str(folder / "job"))
+    job.catch_up(event_stream(spark, write_tables(folder / "inbox", play_levels=plays)))
+    return job
+
+
+def test_events_are_shuffled_once_and_a_crowded_date_is_spread(spark, tmp_path, written_plans):
+    job = ingest(spark, tmp_path, HEAVY * 2)
+    assert [len(shuffles(written_plans[name])) for name in ("events", "quarantine")] == [1, 0]
+    loads = rows_per_file(job.events, "2024-01-01")
+    assert sum(loads) == 3000 and max(loads) < 900
+
+
+@pytest.mark.parametrize("measured_dates", [1, 1000])
+def test_odd_events_are_stored_once_or_set_aside(spark, tmp_path, monkeypatch, measured_dates):
+    monkeypatch.setattr("weektwo.operators.date_ranges._LARGEST_DATES", measured_dates)
+    assert ingest(spark, tmp_path, []).events.read().isEmpty()
+    assert ingest(spark, tmp_path, BROKEN).events.read().isEmpty()
+    days = [date(1969, 12, 31), date(2024, 1, 1), date(2036, 2, 7)]
+    expected = [(day, level) for day in days for level in (None, 0)]
+    job = ingest(spark, tmp_path, [*(event(1, day, level=n) for day, n in expected), *BROKEN] * 2)
+    assert_same_rows(tuples(job.events.read().select("event_date", "level")), expected)
+    assert spark.read.parquet(job.events.folder.path).columns == job.events.schema.names
+    verdicts = job.quarantine.read().groupBy("verdict").count()
+    assert_same_rows(tuples(verdicts), [("null_player", 3), ("null_ts", 3)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weektwo.operators.date_ranges import observe_dates
 from weektwo.operators.events import EVENT, broken_events, counted_events
 from weektwo.schemas import BIGINT, DATE, INT, PLAYER_SCHEMA, STRING, TIMESTAMP, schema_of
 from weektwo.streaming.runner import StreamJob
@@ -36,7 +37,8 @@ class EventIngest(StreamJob):
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA, "batch_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        broken = broken_events(batch).hint("rebalance")
-        self.quarantine.replace(broken.withColumn("batch_id", F.lit(batch_id)))
-        events = counted_events(batch).select(ACTIVITY_SCHEMA.names).distinct()
-        self.events.append_new(events, EVENT)
+        stored_date = "IF(is_counted AND defect IS NULL, event_date, NULL)"
+        observed, date_sizes = observe_dates(batch, stored_date)
+        self.quarantine.replace(broken_events(observed).withColumn("batch_id", F.lit(batch_id)))
+        events = counted_events(batch).select(ACTIVITY_SCHEMA.names)
+        self.events.append_distinct(events, EVENT, date_sizes())
